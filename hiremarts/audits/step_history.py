@@ -26,7 +26,7 @@ def step_history_breaks(spark: SparkSession, source: SourceLike) -> DataFrame:
 def current_step_mismatches(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Applications that have no history, have no current step, or are not at the step where it ends."""
     tables = open_source(spark, source)
-    changes = timed_changes(tables).select("app_id", "to_step", "state_change_date")
+    changes = timed_changes(tables["application_state_history"]).select("app_id", "to_step", "state_change_date")
     latest = last_per_key(changes, ["app_id"], ["state_change_date"]).toDF("app_id", "history_step", "history_at")
     problem = (
         F.when(F.isnull("history_step"), "no_history")

@@ -2,12 +2,26 @@
 
 import importlib
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date, datetime, timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
 _MODULES = ("sources", "marts", "marts.tracing", "plans", "audits", "reports", "history", "network", "models")
 
+# How to read a parameter's value from text, by the type of its default. Spans of time are given in days.
+_READERS = {
+    int: int,
+    float: float,
+    Fraction: Fraction,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda days: timedelta(float(days)),
+    str: str,
+    type(None): str,
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
@@ -18,6 +32,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def parse_parameters(job: Callable, settings: Iterable[str]) -> dict[str, object]:
+    """Turn texts such as ``cutoff=2025-06-01`` into keyword arguments for ``job``."""
+    parameters = inspect.signature(job).parameters.values()
+    readers = {each.name: _READERS[type(each.default)] for each in parameters if type(each.default) in _READERS}
+    given = dict(setting.partition("=")[::2] for setting in settings)
+    if unknown := given.keys() - readers.keys():
+        raise ValueError(f"{job.__name__} has no parameter {sorted(unknown)}; it takes {list(readers)}")
+    return {name: readers[name](text) for name, text in given.items()}
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]

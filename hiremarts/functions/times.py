@@ -61,6 +61,12 @@ def epoch_micros(time: ColumnOrName) -> Column:
     return micros_between(moment(EPOCH), time)
 
 
+def period_no(time: ColumnOrName, length: timedelta) -> Column:
+    """Which of the back-to-back periods of this length since 1970 the time falls in."""
+    micros, period = epoch_micros(time), length // timedelta(microseconds=1)
+    return divide_down(micros - F.pmod(micros, period), period)
+
+
 def epoch_millis(time: ColumnOrName) -> Column:
     """Whole milliseconds since 1970, halves going away from zero."""
     return divide_nearest(epoch_micros(time), 1000)

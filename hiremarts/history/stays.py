@@ -18,15 +18,15 @@ CHANGE_ORDER = ("state_change_date", "to_step", "from_step")
 DWELL_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 
-def timed_changes(tables: Source) -> DataFrame:
+def timed_changes(changes: DataFrame) -> DataFrame:
     """The step changes that say which application went where, and when. Repeats are still in."""
-    return require_values(tables["application_state_history"], "app_id", "to_step", "state_change_date")
+    return require_values(changes, "app_id", "to_step", "state_change_date")
 
 
 def walk_changes(tables: Source, **measures: Measure) -> DataFrame:
     """The distinct step changes, with measures taken along each application's history."""
-    changes = slice_hot_groups(timed_changes(tables), "app_id", "state_change_date").distinct()
-    return running(changes, ["app_id"], CHANGE_ORDER, **measures)
+    changes = slice_hot_groups(timed_changes(tables["application_state_history"]), "app_id", "state_change_date")
+    return running(changes.distinct(), ["app_id"], CHANGE_ORDER, **measures)
 
 
 def application_step_intervals(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -57,7 +57,7 @@ def daily_step_backlog(spark: SparkSession, source: SourceLike) -> DataFrame:
     Only arrivals and departures are counted, and quiet days are filled in at the very end. Both windows
     run over one row per day, so the calendar bounds them.
     """
-    history = timed_changes(open_source(spark, source))
+    history = timed_changes(open_source(spark, source)["application_state_history"])
     closing = (
         history.groupBy("app_id", day_of("state_change_date").alias("day"))
         .agg(F.max(F.struct("state_change_date", "to_step"))["to_step"].alias("arrived_at"))
@@ -85,7 +85,7 @@ def hiring_path_variants(spark: SparkSession, source: SourceLike) -> DataFrame:
     A route lists steps in the order first entered, so it is no longer than the list of step codes.
     ``with_rework`` counts applications that came back to a step.
     """
-    changes = timed_changes(open_source(spark, source))
+    changes = timed_changes(open_source(spark, source)["application_state_history"])
     visits = changes.groupBy("app_id", "to_step").agg(
         F.min("state_change_date").alias("first_at"), F.max("state_change_date").alias("last_at")
     )

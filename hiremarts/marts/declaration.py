@@ -60,14 +60,18 @@ class Mart:
         merged = merge_by_key(extracts, [self.anchor], self.order)
         return restrict_to_keys(merged, self.keys(spark, tables), self.anchor)
 
+    def build(self, spark: SparkSession, source: SourceLike, *extra_columns: str) -> DataFrame:
+        """The rows that a refresh would load, led by any ``extra_columns`` that the extracts have."""
+        return conform(self.merged(spark, source), self.fields, keep=extra_columns).rows
+
     def rows(self, spark: SparkSession, source: SourceLike, *opening_columns: str) -> DataFrame:
-        """The mart's rows: the stored ones if the source holds them, otherwise built afresh.
+        """The mart for reports to read: as stored if the source holds it, otherwise built afresh.
 
-        The four built-in marts can add columns of each row's opening, such as ``tenant``.
+        The four core marts can add columns of each row's opening, such as ``tenant``.
         """
         tables = open_source(spark, source)
         if self.name not in tables.stored_marts:
-            return conform(self.merged(spark, tables), self.fields, keep=opening_columns).rows
+            return self.build(spark, tables, *opening_columns)
         stored = tables.stored_marts[self.name]
         if not opening_columns:
             return stored

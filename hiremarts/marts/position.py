@@ -11,7 +11,7 @@ from hiremarts.marts.declaration import Mart
 from hiremarts.marts.eligibility import active_openings, eligible_positions, positions_at
 from hiremarts.marts.matches import Match, join_matches, status_match
 from hiremarts.marts.milestones import position_approvals, requisition_approvals
-from hiremarts.operators.conform import Field, conform
+from hiremarts.operators.conform import Field
 from hiremarts.sources import Source, SourceLike, open_source
 
 REQUIRED_MATCHES = (
@@ -116,4 +116,4 @@ def position_as_of(spark: SparkSession, source: SourceLike, cutoff: datetime = d
         req_positions=tables["req_positions"].drop("approved_status").join(of_seats, ["pos_no", "req_id"]),
         open_state_hist=history,
     )
-    return conform(POSITION.merged(spark, rewound), POSITION.fields).rows
+    return POSITION.build(spark, rewound)

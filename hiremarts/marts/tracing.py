@@ -88,6 +88,11 @@ def application_sources(spark: SparkSession, source: SourceLike) -> DataFrame:
     return matched.select("app_id", "source_id", "src", "src_cat")
 
 
+def metadata_last_steps(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The step number in every application's metadata, known step or not; null if there is no number."""
+    return with_last_step_id(open_source(spark, source)["application"]).select("app_id", "last_step_id")
+
+
 def named_last_steps(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The applications whose metadata names a known last step."""
     tables = open_source(spark, source)

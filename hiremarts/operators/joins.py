@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremarts.operators.skew import hot_keys, input_bytes, piece_count
+from hiremarts.operators.skew import hot_key_test, input_bytes, piece_count
 
 SMALL_TABLE_BYTES = 8 << 20
 SMALL_TABLE_ROWS = 100_000
@@ -49,16 +49,14 @@ def lookup(
     if facts.isStreaming or within_broadcast_limit(dimension):
         return facts.join(dimension, columns, how)
 
-    # A hot combination of columns is also hot in its first column.
-    leading = columns[0]
-    hot = hot_keys(facts if keys_like is None else keys_like, leading)
+    hot = hot_key_test(facts if keys_like is None else keys_like, columns)
     keeps_null_keys = how in ("left", "left_anti")
-    if not hot and not keeps_null_keys:
+    if hot is None and not keeps_null_keys:
         return facts.join(dimension, columns, how)
 
     salts = piece_count(facts.sparkSession)
-    is_hot = F.col(leading).isin(hot)
-    own_salt = F.when(is_hot | F.isnull(leading), F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(0)
+    is_hot = F.lit(False) if hot is None else hot
+    own_salt = F.when(is_hot | F.isnull(columns[0]), F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.when(is_hot, salts - 1).otherwise(0)))
     salted = facts.withColumn("_salt", own_salt)
     return salted.join(dimension.withColumn("_salt", every_salt), [*columns, "_salt"], how).drop("_salt")

@@ -3,6 +3,7 @@
 They are estimates, and only ever move rows between tasks. No result depends on them.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
@@ -13,7 +14,7 @@ MAX_PIECES = 4096
 _PROFILED_BYTES = 4 << 20
 _UNKNOWN_BYTES = 2**63 - 1
 
-_known_hot_keys: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -55,9 +56,10 @@ def profile_skew(rows: DataFrame, key: str, position: Column | None = None) -> S
     )
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The hot values of ``key``, measured once per DataFrame."""
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition that holds for the hot values of a key, or None if it has none. Measured once per DataFrame."""
+    marker = F.col(key[0]) if len(key) == 1 else F.xxhash64(*key)
     known = _known_hot_keys.setdefault(rows, {})
-    if key not in known:
-        known[key] = profile_skew(rows, key).hot_keys
-    return known[key]
+    if tuple(key) not in known:
+        known[tuple(key)] = profile_skew(rows.select(marker.alias("marker")), "marker").hot_keys
+    return marker.isin(known[tuple(key)]) if known[tuple(key)] else None

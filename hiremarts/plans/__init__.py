@@ -13,7 +13,7 @@ from hiremarts.plans.refresh import (
     refresh_tenant,
 )
 from hiremarts.plans.requests import RefreshService, Reply
-from hiremarts.plans.tenants import RunLedger, read_tenant_marts, refresh_all_tenants, refresh_tenants
+from hiremarts.plans.tenants import RunLedger, read_tenant_marts, refresh_all_tenants, refresh_tenants, with_tenant_marts
 
 __all__ = [
     "RefreshResult",
@@ -35,4 +35,5 @@ __all__ = [
     "refresh_tenants",
     "refresh_with_changes",
     "touched_applications",
+    "with_tenant_marts",
 ]

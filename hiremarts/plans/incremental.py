@@ -9,7 +9,6 @@ from hiremarts.functions.times import moment
 from hiremarts.marts import QUALIFIED_APLS, Mart
 from hiremarts.marts.eligibility import applications_at
 from hiremarts.names import require_safe_name
-from hiremarts.operators.conform import conform
 from hiremarts.operators.joins import restrict_to_keys, within_broadcast_limit
 from hiremarts.operators.keyed import classify_changes, require_values, stack
 from hiremarts.plans.refresh import DEFAULT_SCHEMA, TargetLike, refresh_and_read
@@ -75,7 +74,7 @@ def refresh_with_changes(
     A row is ``inserted``, ``updated`` or ``unchanged``, or ``retained`` if this run did not produce it.
     """
     table = mart.table(warehouse, schema)
-    batch = materialize(conform(mart.merged(spark, source), mart.fields).rows)
+    batch = materialize(mart.build(spark, source))
     changes = materialize(classify_changes(table.read(), batch, [mart.anchor]))
     table.upsert(batch)
     return table.read().join(changes, mart.anchor).select(*mart.schema.names, "change_kind")

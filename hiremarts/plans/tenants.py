@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from hiremarts.marts import CORE_MARTS, Mart
 from hiremarts.names import require_safe_name
-from hiremarts.operators.conform import conform
 from hiremarts.operators.keyed import stack
 from hiremarts.plans.refresh import open_warehouse
 from hiremarts.session import literal_table, run_concurrently
 from hiremarts.sinks import ParquetWarehouse
-from hiremarts.sources import SourceLike, list_tenants, open_source
+from hiremarts.sources import Source, SourceLike, list_tenants, open_source
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +67,7 @@ def refresh_tenants(
         if not pending:
             return
         narrowed = tables.replacing(opening=tables["opening"].where(F.col("tenant").isin(pending)))
-        rows = conform(mart.merged(spark, narrowed), mart.fields, keep=["tenant"]).rows
+        rows = mart.build(spark, narrowed, "tenant")
         for tenant, rows_loaded in warehouse.upsert_by_schema(rows, "tenant", pending, mart.name, [mart.anchor]):
             ledger.record(mart, tenant, attempt)
             log.info("Refreshed %s.%s with %d rows in attempt %d", tenant, mart.name, rows_loaded, attempt)
@@ -82,6 +81,12 @@ def read_tenant_marts(mart: Mart, warehouse: ParquetWarehouse, tenants: Sequence
     return warehouse.read_by_schema("tenant", tenants, mart.name, mart.schema, [mart.anchor])
 
 
+def with_tenant_marts(tables: Source, warehouse: ParquetWarehouse) -> Source:
+    """The source together with all its tenants' stored marts, for reports to read."""
+    tenants = list_tenants(tables)
+    return tables.with_stored_marts(**{name: read_tenant_marts(mart, warehouse, tenants) for name, mart in CORE_MARTS.items()})
+
+
 def refresh_all_tenants(
     spark: SparkSession, source: SourceLike, target: ParquetWarehouse | str | None = None, run_id: str | None = None
 ) -> DataFrame:

@@ -5,12 +5,17 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_tables: ContextVar[list[OwnPath]] = ContextVar("temporary_tables")
+
 
 class StoragePath:
     """A file or folder, reached with the session's own Hadoop configuration."""
@@ -119,6 +124,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     cache, the files outlive lost executors and give the planner true sizes.
     """
     spark = rows.sparkSession
-    path = str(scratch_folder(spark, "step"))
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    _temporary_tables.get([]).append(folder)
+    rows.write.mode("append").parquet(str(folder))
+    return spark.read.schema(rows.schema).parquet(str(folder))
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that a block materializes when it ends, so that a long-running job leaves none."""
+    made = []
+    token = _temporary_tables.set(made)
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(token)
+        for folder in made:
+            folder.remove()
