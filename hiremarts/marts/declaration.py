@@ -73,10 +73,10 @@ class Mart:
         if self.name not in tables.stored_marts:
             return self.build(spark, tables, *opening_columns)
         stored = tables.stored_marts[self.name]
-        if not opening_columns:
-            return stored
-        openings = tables["opening"].select(F.col("opening_id").alias("rid"), *opening_columns)
-        return lookup(stored, openings, "rid", spread_by=self.anchor).select(*opening_columns, *stored.columns)
+        if lacking := [name for name in opening_columns if name not in stored.columns]:
+            openings = tables["opening"].select(F.col("opening_id").alias("rid"), *lacking)
+            stored = lookup(stored, openings, "rid", spread_by=self.anchor)
+        return stored.select(*opening_columns, *self.schema.names)
 
     def table(self, warehouse: Warehouse, schema: str) -> KeyedTable:
         """Where the mart is stored in one schema of a warehouse."""

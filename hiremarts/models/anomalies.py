@@ -14,7 +14,7 @@ from hiremarts.functions.times import MICROS_PER_HOUR, micros_between
 from hiremarts.history.stays import walk_changes
 from hiremarts.marts.milestones import evaluation_spans
 from hiremarts.operators.joins import lookup
-from hiremarts.operators.ordered import Previous, Total, running, slice_by_range
+from hiremarts.operators.ordered import Previous, rank_rows
 from hiremarts.sources import Source, SourceLike, open_source
 from hiremarts.storage import materialize
 
@@ -53,10 +53,7 @@ def detect_unusual_histories(spark: SparkSession, source: SourceLike) -> DataFra
     scored = observed.withColumns(bits).select(
         "app_id", "changes", sum(map(F.col, SIGNALS)).alias("score"), main_signal["name"].alias("main_signal"), *SIGNALS
     )
-
-    order = ["usualness", "app_id"]
-    sliced = slice_by_range(scored.withColumns({"everyone": F.lit(True), "usualness": -F.col("score")}), [], order)
-    ranked = running(sliced, ["everyone"], order, anomaly_rank=Total(F.lit(1)))
+    ranked = rank_rows(scored, [], [F.desc("score"), "app_id"], "anomaly_rank")
     return ranked.select("app_id", "anomaly_rank", "score", "main_signal", "changes", *SIGNALS)
 
 

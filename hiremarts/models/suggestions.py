@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hiremarts.functions.text import tidy_label
 from hiremarts.operators.joins import lookup
 from hiremarts.operators.keyed import require_values, stack
-from hiremarts.operators.ordered import Following, Total, running, slice_by_range, slice_hot_groups
+from hiremarts.operators.ordered import Following, Total, rank_rows, running, slice_hot_groups
 from hiremarts.sources import Source, SourceLike, open_source
 from hiremarts.storage import materialize
 
@@ -69,12 +69,10 @@ def _ranked_lists(known: DataFrame, openings: DataFrame) -> DataFrame:
     drawn = known.groupBy("opening_id").agg(F.count("*").alias("appeal"))
     overall = openings.join(drawn, "opening_id", "left").fillna({"appeal": 0})
     entries = stack(
-        rows.select(_list_name(kind).alias("list"), (-F.col("appeal")).alias("obscurity"), "opening_id")
+        rows.select(_list_name(kind).alias("list"), "appeal", "opening_id")
         for kind, rows in enumerate([upcoming, overall, overall])
     )
-    order = ["obscurity", "opening_id"]
-    ranked = running(slice_by_range(entries, ["list"], order), ["list"], order, place=Total(F.lit(1)))
-    return ranked.select("list", "place", "opening_id")
+    return rank_rows(entries, ["list"], [F.desc("appeal"), "opening_id"], "place").drop("appeal")
 
 
 def _best_new_openings(latest: DataFrame, known: DataFrame, lists: DataFrame, suggestions: int) -> DataFrame:

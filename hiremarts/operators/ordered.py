@@ -37,12 +37,20 @@ def slice_hot_groups(rows: DataFrame, key: str, time: str) -> DataFrame:
     return spans.transform(placed).withColumn(SLICE, F.col("_span").cast("int")).drop("_position", "_span")
 
 
-def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut all groups by a range partitioning. This suits a few large groups in any order.
+def rank_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number each group's rows from 1 in any order, with one distributed sort and no window over the rows.
 
-    The rows are written out, because Spark may pick other ranges each time it runs the plan.
+    The sorted rows are written out, because Spark may pick other ranges each time it runs the sort.
     """
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+    places = {SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*keys, *order).withColumns(places))
+    rows_before = F.coalesce(F.sum("_rows").over(_earlier(Window.partitionBy(*keys).orderBy(SLICE))), F.lit(0))
+    shifts = (
+        placed.groupBy(*keys, SLICE)
+        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first_place"))
+        .select(*keys, SLICE, (rows_before + 1 - F.col("_first_place")).alias("_shift"))
+    )
+    return placed.join(shifts, [*keys, SLICE]).select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
 class Measure(ABC):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hiremarts.operators.joins import lookup
 from hiremarts.operators.keyed import require_values
-from hiremarts.operators.ordered import Total, running, slice_by_range
+from hiremarts.operators.ordered import rank_rows
 from hiremarts.storage import materialize
 
 
@@ -38,21 +38,18 @@ def similar_sets(memberships: DataFrame, least_jaccard: Fraction, least_size: in
 
 
 def _shareable_members(memberships: DataFrame, least_size: int) -> DataFrame:
-    """The items that are in several sets, with their set's full size, sliced from common to rare."""
+    """The items that are in several sets, with their set's full ``size`` and its items from each ``onward``."""
     members = materialize(require_values(memberships.toDF("set_id", "item"), "set_id", "item").distinct())
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= least_size)
-    rarities = members.groupBy("item").agg((-F.count("*")).alias("rarity")).where("rarity < -1")
-    shareable = lookup(members, rarities, "item", spread_by="set_id")
+    shareable = lookup(members, members.groupBy("item").count().where("count > 1"), "item", spread_by="set_id")
     sized = lookup(shareable, sizes, "set_id", spread_by="item", keys_like=members)
-    return slice_by_range(sized, ["set_id"], ["rarity", "item"])
+    return rank_rows(sized, ["set_id"], [F.desc("count"), "item"], "onward").select("item", "set_id", "size", "onward")
 
 
 def _candidate_pairs(members: DataFrame, least_jaccard: Fraction, least_size: int) -> DataFrame:
-    ranked = running(members, ["set_id"], ["rarity", "item"], onward=Total(F.lit(1)))
-    ranked = ranked.select("item", "set_id", "size", "onward")
     size, onward = F.col("size"), F.col("onward")
-    as_small = ranked.where(_suffices(onward, 2 * size, least_jaccard))
-    as_large = ranked.where(
+    as_small = members.where(_suffices(onward, 2 * size, least_jaccard))
+    as_large = members.where(
         _suffices(onward, size + least_size, least_jaccard)
         & (onward * least_jaccard.denominator >= size * least_jaccard.numerator)
     )

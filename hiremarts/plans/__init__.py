@@ -11,6 +11,7 @@ from hiremarts.plans.refresh import (
     refresh_qualified_apls,
     refresh_rejected_apls,
     refresh_tenant,
+    refused_rows,
 )
 from hiremarts.plans.requests import RefreshService, Reply
 from hiremarts.plans.tenants import RunLedger, read_tenant_marts, refresh_all_tenants, refresh_tenants, with_tenant_marts
@@ -34,6 +35,7 @@ __all__ = [
     "refresh_tenant",
     "refresh_tenants",
     "refresh_with_changes",
+    "refused_rows",
     "touched_applications",
     "with_tenant_marts",
 ]

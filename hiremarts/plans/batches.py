@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hiremarts.functions.numbers import divide_up
 from hiremarts.marts import CORE_MARTS
 from hiremarts.operators.keyed import stack
-from hiremarts.operators.ordered import Total, running, slice_by_range
+from hiremarts.operators.ordered import rank_rows
 from hiremarts.sources import SourceLike, open_source
 from hiremarts.storage import materialize
 
@@ -15,6 +15,5 @@ def eligible_key_batches(spark: SparkSession, source: SourceLike, batch_size: in
     """Each mart's eligible keys with their ascending rank and the batch that the rank falls in."""
     tables = open_source(spark, source)
     keys = stack(mart.keys(spark, tables).select(F.lit(name).alias("mart"), "ids") for name, mart in CORE_MARTS.items())
-    sliced = slice_by_range(materialize(keys), ["mart"], ["ids"])
-    ranked = running(sliced, ["mart"], ["ids"], key_rank=Total(F.lit(1)))
-    return ranked.select("mart", "ids", "key_rank", divide_up("key_rank", batch_size).alias("batch_no"))
+    ranked = rank_rows(materialize(keys), ["mart"], ["ids"], "key_rank")
+    return ranked.withColumn("batch_no", divide_up("key_rank", batch_size))

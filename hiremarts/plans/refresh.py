@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from hiremarts.marts import NPS, POSITION, QUALIFIED_APLS, REJECTED_APLS, Mart
 from hiremarts.names import require_safe_name
 from hiremarts.operators.conform import conform
-from hiremarts.sinks import ParquetWarehouse, Warehouse
+from hiremarts.sinks import KeyedTable, ParquetWarehouse, Warehouse
 from hiremarts.sources import SourceLike, TenantSources
 from hiremarts.storage import StoragePath, materialize, scratch_folder
 
@@ -60,7 +60,7 @@ def refresh_mart(
     rows_refused = 0
     if conformed.refused is not None:
         conformed = conform(materialize(merged), mart.fields)
-        rows_refused = _record_refused(conformed.refused, warehouse, schema, f"{mart.name}_refused")
+        rows_refused = refused_rows(warehouse, schema, mart.name).upsert(_described(conformed.refused))
     result = RefreshResult(table.upsert(conformed.rows), rows_refused)
     log.log(logging.WARNING if rows_refused else logging.INFO, "Refreshed %s.%s: %s", schema, mart.name, result)
     return result
@@ -109,8 +109,11 @@ def refresh_and_read(spark: SparkSession, mart: Mart, source: SourceLike, target
     return mart.table(warehouse, schema).read()
 
 
-def _record_refused(refused: DataFrame, warehouse: Warehouse, schema: str, name: str) -> int:
-    """Refused rows are keyed by their content, since the bad integer may be the anchor itself."""
-    described = refused.select("bad_columns", F.to_json(F.struct(*refused.drop("bad_columns").columns)).alias("raw_row"))
-    keyed = described.withColumn("fingerprint", F.xxhash64("raw_row"))
-    return warehouse.table(schema, name, _REFUSED_SCHEMA, ["fingerprint"]).upsert(keyed)
+def refused_rows(warehouse: Warehouse, schema: str, mart_name: str) -> KeyedTable:
+    """The rows that a mart's refreshes refused. They are keyed by content, as the anchor itself may be bad."""
+    return warehouse.table(schema, f"{mart_name}_refused", _REFUSED_SCHEMA, ["fingerprint"])
+
+
+def _described(refused: DataFrame) -> DataFrame:
+    raw_row = F.to_json(F.struct(*refused.drop("bad_columns").columns))
+    return refused.select("bad_columns", raw_row.alias("raw_row")).withColumn("fingerprint", F.xxhash64("raw_row"))

@@ -2,13 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiremarts.functions.text import tidy_label
 from hiremarts.marts import REJECTED_APLS
 from hiremarts.operators.joins import lookup
-from hiremarts.operators.ordered import Total, running, slice_by_range
+from hiremarts.operators.ordered import rank_rows
 from hiremarts.operators.selection import sample_by_digest
 from hiremarts.sources import SourceLike
 from hiremarts.storage import materialize
@@ -17,24 +17,30 @@ from hiremarts.storage import materialize
 def rejection_reason_pareto(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each step's rejection reasons from most to least common, with their share and running share.
 
-    Reasons may be free text, so one step can have nearly as many reasons as rejections.
+    Reasons may be free text, so a step can have nearly as many reasons as rejections. The window therefore
+    runs over tiers of equally common reasons, of which there are few, and ties are numbered by a sort.
     """
-    reasons = (
-        REJECTED_APLS.rows(spark, source)
-        .groupBy("from_step", tidy_label("rejection_reason").alias("reason"))
-        .agg(F.count("*").alias("rejections"), (-F.count("*")).alias("rarity"))
+    reasons = REJECTED_APLS.rows(spark, source).groupBy("from_step", tidy_label("rejection_reason").alias("reason"))
+    tier = ["from_step", "rejections"]
+    tied = rank_rows(reasons.agg(F.count("*").alias("rejections")), tier, ["reason"], "place")
+
+    step = Window.partitionBy("from_step")
+    better = step.orderBy(F.desc("rejections")).rowsBetween(Window.unboundedPreceding, -1)
+    in_tier = F.col("count") * F.col("rejections")
+    tiers = tied.groupBy(*tier).count()
+    tiers = tiers.select(
+        *tier,
+        F.coalesce(F.sum("count").over(better), F.lit(0)).alias("reasons_before"),
+        F.coalesce(F.sum(in_tier).over(better), F.lit(0)).alias("rejections_before"),
+        F.sum(in_tier).over(step).alias("total"),
     )
-    step, order = ["from_step"], ["rarity", "reason"]
-    sliced = slice_by_range(reasons, step, order)
-    ranked = running(sliced, step, order, reason_rank=Total(F.lit(1)), so_far=Total("rejections"))
-    totals = sliced.groupBy(*step).agg(F.sum("rejections").alias("total"))
-    return lookup(ranked, totals, "from_step", spread_by="reason_rank", keys_like=sliced).select(
+    return lookup(tied, tiers, tier, spread_by="place").select(
         "from_step",
         "reason",
         "rejections",
-        "reason_rank",
+        (F.col("reasons_before") + F.col("place")).alias("reason_rank"),
         (F.col("rejections") / F.col("total")).alias("share"),
-        (F.col("so_far") / F.col("total")).alias("running_share"),
+        ((F.col("rejections_before") + F.col("place") * F.col("rejections")) / F.col("total")).alias("running_share"),
     )
 
 

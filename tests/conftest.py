@@ -34,6 +34,11 @@ def messy_folder(tmp_path_factory) -> str:
     return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=1)
 
 
+@pytest.fixture(params=["sample_folder", "messy_folder"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> ParquetWarehouse:
     return ParquetWarehouse(spark, tmp_path / "warehouse")
