@@ -6,7 +6,7 @@ which only succeeds if it is exactly one value, and fields are read as variants,
 Of repeated fields the last counts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,20 +21,17 @@ def _enclosed(text: ColumnOrName) -> Column:
     return F.concat(F.lit("["), as_column(text), F.lit(f',{{"{_END_FIELD}":true}}]'))
 
 
-def json_fields(text: ColumnOrName, fields: Sequence[str]) -> Column:
-    """A struct of the named top-level fields as variants; null unless the text is a valid JSON object."""
+def with_json_fields(
+    rows: DataFrame, text: ColumnOrName, fields: Sequence[str], convert: Callable[[Column], Column]
+) -> DataFrame:
+    """Add a column per top-level field: ``convert`` of its variant, which is null unless the text is an object."""
     columns = ", ".join(f"`{field}`: variant" for field in fields)
-    parsed = F.from_json(_enclosed(text), f"array<struct<{columns}, {_END_FIELD}: boolean>>", _STRICT)
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_END_FIELD], F.get(parsed, 0))
-
-
-def with_json_fields(rows: DataFrame, text: ColumnOrName, fields: Sequence[str]) -> DataFrame:
-    """Add one variant column per field, parsing each document once.
-
-    The one-element ``explode`` keeps the optimizer from copying the parse into later filters.
-    """
-    parsed = rows.withColumn("_fields", F.explode(F.array(json_fields(text, fields))))
-    return parsed.withColumns({field: F.col("_fields")[field] for field in fields}).drop("_fields")
+    parse = F.from_json(_enclosed(text), f"array<struct<{columns}, {_END_FIELD}: boolean>>", _STRICT)
+    parsed = F.col("_parsed")
+    document = F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_END_FIELD], F.get(parsed, 0))
+    values = F.struct(*(convert(document[field]).alias(field) for field in fields))
+    # One-element generators keep the optimizer from copying either costly step into every use of its result.
+    return rows.withColumn("_parsed", F.explode(F.array(parse))).select("*", F.inline(F.array(values))).drop("_parsed")
 
 
 def may_have_field(text: ColumnOrName, field: str) -> Column:
@@ -48,21 +45,21 @@ def is_valid_json(text: ColumnOrName) -> Column:
     return F.coalesce((F.size(parsed) == 2) & F.get(parsed, 1).contains(_END_FIELD), F.lit(False))
 
 
-def is_number(variant: ColumnOrName) -> Column:
-    kind = F.schema_of_variant(variant)
-    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+def is_number(variant: Column) -> Column:
+    return F.schema_of_variant(variant).rlike("^(BIGINT|DECIMAL|DOUBLE)")
 
 
-def as_double(variant: ColumnOrName) -> Column:
+def as_double(variant: Column) -> Column:
     """A JSON number as a double; null for anything else, quoted numbers included."""
-    return F.when(is_number(variant), as_column(variant).try_cast("double"))
+    return F.when(is_number(variant), variant.try_cast("double"))
 
 
-def as_nearest_integer(variant: ColumnOrName) -> Column:
-    """A JSON number as the nearest integer, halves away from zero; null if it is none or beyond 64 bits."""
-    return F.when(is_number(variant), F.round(as_column(variant).try_cast("decimal(38,19)")).try_cast("long"))
+def as_exact_integer(variant: Column) -> Column:
+    """A JSON number written without a fraction or exponent; null for anything else."""
+    return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast("long"))
 
 
-def as_exact_integer(variant: ColumnOrName) -> Column:
-    """A JSON number written without a fraction or exponent; null for anything else."""
-    return F.when(F.schema_of_variant(variant) == "BIGINT", as_column(variant).try_cast("long"))
+def as_nearest_integer(variant: Column) -> Column:
+    """A JSON number as the nearest integer, halves away from zero; null if it is none or beyond 64 bits."""
+    nearest = F.round(variant.try_cast("decimal(38,19)")).try_cast("long")
+    return F.coalesce(as_exact_integer(variant), F.when(is_number(variant), nearest))

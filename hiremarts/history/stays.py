@@ -25,8 +25,9 @@ def timed_changes(changes: DataFrame) -> DataFrame:
 
 def walk_changes(tables: Source, **measures: Measure) -> DataFrame:
     """The distinct step changes, with measures taken along each application's history."""
-    changes = slice_hot_groups(timed_changes(tables["application_state_history"]), "app_id", "state_change_date")
-    return running(changes.distinct(), ["app_id"], CHANGE_ORDER, **measures)
+    changes = timed_changes(tables["application_state_history"])
+    sliced = slice_hot_groups(changes, "app_id", "state_change_date", distinct=True)
+    return running(sliced, ["app_id"], CHANGE_ORDER, **measures)
 
 
 def application_step_intervals(spark: SparkSession, source: SourceLike) -> DataFrame:

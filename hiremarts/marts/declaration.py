@@ -51,13 +51,13 @@ class Mart:
     def schema(self) -> StructType:
         return schema_of(self.fields)
 
-    def merged(self, spark: SparkSession, source: SourceLike) -> DataFrame:
-        """One raw row per eligible anchor, before defaults and conversions."""
+    def merged(self, spark: SparkSession, source: SourceLike, *apart: str) -> DataFrame:
+        """One raw row per eligible anchor and value of the ``apart`` columns, before defaults and conversions."""
         tables = open_source(spark, source)
         extracts = [extract(spark, tables) for extract in self.extracts]
         if self.premerged:
             return extracts[0]
-        merged = merge_by_key(extracts, [self.anchor], self.order)
+        merged = merge_by_key(extracts, [*apart, self.anchor], self.order)
         return restrict_to_keys(merged, self.keys(spark, tables), self.anchor)
 
     def build(self, spark: SparkSession, source: SourceLike, *extra_columns: str) -> DataFrame:

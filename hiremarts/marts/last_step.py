@@ -1,6 +1,6 @@
 """The last step that an application reached, which is kept in its JSON metadata."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremarts.functions.json_fields import as_nearest_integer, is_number, is_valid_json, with_json_fields
@@ -11,8 +11,8 @@ LAST_STEP_FIELD = "lastStepReached"
 
 def with_last_step_id(applications: DataFrame) -> DataFrame:
     """Add ``last_step_id``; it is null unless the metadata is valid JSON that holds the step as a number."""
-    parsed = with_json_fields(applications, "app_meta_data", [LAST_STEP_FIELD])
-    return parsed.withColumn("last_step_id", as_nearest_integer(LAST_STEP_FIELD))
+    parsed = with_json_fields(applications, "app_meta_data", [LAST_STEP_FIELD], as_nearest_integer)
+    return parsed.withColumnRenamed(LAST_STEP_FIELD, "last_step_id")
 
 
 def last_step_reached(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -29,11 +29,16 @@ def last_step_reached(spark: SparkSession, source: SourceLike) -> DataFrame:
     outcome = (
         F.when(is_named, "ok")
         .when(F.isnull("app_meta_data"), "no_metadata")
-        .when(is_number(LAST_STEP_FIELD), "unknown_step")
+        .when(F.col("is_number"), "unknown_step")
         .when(~is_valid_json("app_meta_data"), "invalid")
         .when(F.array_contains(F.json_object_keys("app_meta_data"), LAST_STEP_FIELD), "not_number")
         .otherwise("missing")
     )
     step_id = F.when(is_named, F.col("last_step_id"))
-    named = with_last_step_id(tables["application"]).join(steps, "last_step_id", "left")
+    parsed = with_json_fields(tables["application"], "app_meta_data", [LAST_STEP_FIELD], _reading)
+    named = parsed.select("*", f"{LAST_STEP_FIELD}.*").join(steps, "last_step_id", "left")
     return named.select("app_id", outcome.alias("outcome"), step_id.alias("last_step_id"), "last_step_name")
+
+
+def _reading(value: Column) -> Column:
+    return F.struct(as_nearest_integer(value).alias("last_step_id"), is_number(value).alias("is_number"))

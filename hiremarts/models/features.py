@@ -34,8 +34,7 @@ def with_arrival_facts(tables: Source, applications: DataFrame) -> DataFrame:
 
 def with_screening_numbers(applications: DataFrame) -> DataFrame:
     """Add each screening number; null if it is absent, not a number or out of its range."""
-    parsed = with_json_fields(applications, "app_meta_data", list(SCREENING_NUMBERS))
-    numbers = parsed.withColumns({name: as_double(name) for name in SCREENING_NUMBERS})
+    numbers = with_json_fields(applications, "app_meta_data", list(SCREENING_NUMBERS), as_double)
     return numbers.withColumns(
         {name: F.when(F.col(name).between(0, top), F.col(name)) for name, top in SCREENING_NUMBERS.items()}
     )

@@ -116,9 +116,9 @@ def _chances(labelled: DataFrame, outcome: str, is_past: Column) -> DataFrame:
 
 
 def _arrival_examples(applications: DataFrame, *columns: Column) -> DataFrame:
-    """Stored once, so that training and scoring do not repeat the joins and the JSON parsing."""
-    facts = materialize(applications.select("app_id", *columns, *ARRIVAL_CATEGORIES, *SCREENING_NUMBERS))
-    return with_features(facts, ARRIVAL_CATEGORIES, list(SCREENING_NUMBERS))
+    """Stored once, so that no pass of the training repeats the joins, the JSON parsing or the hashing."""
+    examples = with_features(applications, ARRIVAL_CATEGORIES, list(SCREENING_NUMBERS))
+    return materialize(examples.select("app_id", *columns, "features"))
 
 
 def _usual_reasons(past: DataFrame, size: int) -> list[str]:

@@ -25,8 +25,8 @@ def transfer_chain_origins(spark: SparkSession, source: SourceLike) -> DataFrame
     )
     mentions = applications.where(may_have_field("app_meta_data", MOVED_FROM_FIELD))
     claimed = materialize(
-        with_json_fields(mentions, "app_meta_data", [MOVED_FROM_FIELD])
-        .select("app_id", as_exact_integer(MOVED_FROM_FIELD).alias("origin_app_id"))
+        with_json_fields(mentions, "app_meta_data", [MOVED_FROM_FIELD], as_exact_integer)
+        .select("app_id", F.col(MOVED_FROM_FIELD).alias("origin_app_id"))
         .where(F.isnotnull("origin_app_id"))
     )
     moves = lookup(claimed, origins, "origin_app_id", spread_by="app_id").select("app_id", "origin_app_id")

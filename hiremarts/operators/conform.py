@@ -85,6 +85,11 @@ def schema_of(fields: Sequence[Field]) -> T.StructType:
     return T.StructType([T.StructField(field.name, field.spark_type) for field in fields])
 
 
+def may_refuse(rows: DataFrame, fields: Sequence[Field]) -> list[Field]:
+    """The fields for which a row can be refused: integers that the rows hold as another type."""
+    return [field for field in fields if field.tag == "int" and field.needs_conversion(rows.schema)]
+
+
 def conform(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> Conformed:
     """Emit the ``keep`` columns and then exactly the declared ones, filled and converted.
 
@@ -93,7 +98,7 @@ def conform(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ())
     """
     schema = rows.schema
     columns = [*keep, *(field.conformed(schema).alias(field.name) for field in fields)]
-    checked = [field for field in fields if field.tag == "int" and field.needs_conversion(schema)]
+    checked = may_refuse(rows, fields)
     if not checked:
         return Conformed(rows.select(*columns), None)
     bad_columns = F.concat_ws(",", *(F.when(field.fails(schema), field.name) for field in checked))

@@ -21,6 +21,12 @@ def require_values(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
+def split_by(rows: DataFrame, column: str) -> list[DataFrame]:
+    """One table per value of a column that has few, such as a run number, in rising order."""
+    values = sorted(value for (value,) in require_values(rows, column).select(column).distinct().collect())
+    return [rows.where(F.col(column) == value) for value in values]
+
+
 def last_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), count_as: str | None = None
 ) -> DataFrame:

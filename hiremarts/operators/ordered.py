@@ -26,15 +26,25 @@ from hiremarts.storage import materialize
 SLICE = "_slice"
 
 
-def slice_hot_groups(rows: DataFrame, key: str, time: str) -> DataFrame:
-    """Cut the few largest groups into spans of ``time``, which is never null, and keep the rest whole."""
+def slice_hot_groups(rows: DataFrame, key: str, time: str, *, distinct: bool = False) -> DataFrame:
+    """Cut the few largest groups into spans of ``time``, which is never null, and keep the rest whole.
+
+    ``distinct`` also removes repeated rows. That shares the windows' shuffle, unless so many rows have
+    the same time that they may be copies of one, which must be collapsed before they meet in a task.
+    """
     position = epoch_micros(time)
     profile = profile_skew(rows, key, position)
-    if not profile.hot_keys:
+    cuts = sorted(set(profile.cut_points))
+    placement = [key]
+    if profile.hot_keys:
+        spans = Bucketizer(splits=[-inf, *cuts, inf], inputCol="_position", outputCol="_span")
+        placed = rows.withColumn("_position", F.when(F.col(key).isin(profile.hot_keys), position))
+        rows = spans.transform(placed).withColumn(SLICE, F.col("_span").cast("int")).drop("_position", "_span")
+        placement.append(SLICE)
+    if not distinct:
         return rows
-    spans = Bucketizer(splits=[-inf, *profile.cut_points, inf], inputCol="_position", outputCol="_span")
-    placed = rows.withColumn("_position", F.when(F.col(key).isin(profile.hot_keys), position))
-    return spans.transform(placed).withColumn(SLICE, F.col("_span").cast("int")).drop("_position", "_span")
+    has_crowded_time = len(cuts) < len(profile.cut_points)
+    return rows.distinct() if has_crowded_time else rows.repartition(*placement).distinct()
 
 
 def rank_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:

@@ -39,8 +39,8 @@ def piece_count(spark: SparkSession) -> int:
 def profile_skew(rows: DataFrame, key: str, position: Column | None = None) -> SkewProfile:
     """Find the keys that hold more than one piece's share of the rows, in one pass over two columns.
 
-    If a numeric ``position`` is given, also find the values that cut the rows into equal pieces.
-    Both lists have at most ``piece_count`` entries.
+    If a numeric ``position`` is given, also find the values that cut the rows into equal pieces; a value
+    that fills several pieces repeats. Both lists have at most ``piece_count`` entries.
     """
     pieces = piece_count(rows.sparkSession)
     size = input_bytes(rows)
@@ -52,7 +52,7 @@ def profile_skew(rows: DataFrame, key: str, position: Column | None = None) -> S
     found = profiled.agg(*measures).first().asDict()
     return SkewProfile(
         hot_keys=[item for item, count in found["top"] or [] if item is not None and count * pieces > found["total"]],
-        cut_points=sorted(set(found.get("cuts") or [])),
+        cut_points=found.get("cuts") or [],
     )
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from hiremarts.marts import NPS, POSITION, QUALIFIED_APLS, REJECTED_APLS, Mart
 from hiremarts.names import require_safe_name
-from hiremarts.operators.conform import conform
+from hiremarts.operators.conform import conform, may_refuse
+from hiremarts.operators.keyed import split_by
 from hiremarts.sinks import KeyedTable, ParquetWarehouse, Warehouse
 from hiremarts.sources import SourceLike, TenantSources
 from hiremarts.storage import StoragePath, materialize, scratch_folder
@@ -48,20 +49,24 @@ def open_warehouse(spark: SparkSession, target: TargetLike) -> Warehouse:
 
 
 def refresh_mart(
-    spark: SparkSession, mart: Mart, source: SourceLike, warehouse: Warehouse, schema: str
+    spark: SparkSession, mart: Mart, source: SourceLike, warehouse: Warehouse, schema: str, run_column: str | None = None
 ) -> RefreshResult:
     """Refresh one mart in one schema of a warehouse.
 
-    Rows with a bad integer are not loaded. They are kept as JSON in the table ``<mart>_refused``.
+    Rows with a bad integer are not loaded, and are kept in the table ``<mart>_refused`` instead.
+    If the extracts hold several runs, name their ``run_column``: runs are then merged apart from each
+    other, still in one pass, and upserted one by one in rising order.
     """
     table = mart.table(warehouse, schema)
-    merged = mart.merged(spark, source)
-    conformed = conform(merged, mart.fields)
-    rows_refused = 0
-    if conformed.refused is not None:
-        conformed = conform(materialize(merged), mart.fields)
-        rows_refused = refused_rows(warehouse, schema, mart.name).upsert(_described(conformed.refused))
-    result = RefreshResult(table.upsert(conformed.rows), rows_refused)
+    apart = [run_column] if run_column else []
+    merged = mart.merged(spark, source, *apart)
+    if run_column or may_refuse(merged, mart.fields):
+        merged = materialize(merged)
+    rows, refused = conform(merged, mart.fields, keep=apart)
+
+    rows_refused = 0 if refused is None else refused_rows(warehouse, schema, mart.name).upsert(_described(refused))
+    batches = split_by(rows, run_column) if run_column else [rows]
+    result = RefreshResult(sum(table.upsert(batch) for batch in batches), rows_refused)
     log.log(logging.WARNING if rows_refused else logging.INFO, "Refreshed %s.%s: %s", schema, mart.name, result)
     return result
 

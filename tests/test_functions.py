@@ -95,6 +95,11 @@ def test_dates_from_text(spark):
 NOT_JSON = ["", " ", '{"n": 1', '{"n": 1} x', '{"n": 1}]', '{"n": 1},{"n": 2}', "{'n': 1}", '{"n": NaN}', '{"n": 1,}']
 
 
+def check_json(spark, convert, cases):
+    documents = literal_table(spark, [(document,) for document in cases], "a string")
+    assert dict(json_fields.with_json_fields(documents, "a", ["n"], convert).collect()) == cases
+
+
 def test_only_exactly_one_json_value_is_valid(spark):
     cases = dict.fromkeys(['{"n": 1}', " [] ", "3", "null", '"s"', '{"n": 1, "n": 2}'], True)
     check(spark, "a string", json_fields.is_valid_json("a"), cases | dict.fromkeys([*NOT_JSON, None], False))
@@ -111,13 +116,12 @@ def test_json_numbers_to_the_nearest_integer(spark):
         '{"inner": {"n": 1, "n": 1}, "n": 3}': 3,
     }
     no_number = ['{"n": "702"}', '{"n": true}', '{"n": 1, "n": null}', '{"N": 1}', '[{"n": 1}]', '{"n": 1e400}']
-    field = json_fields.json_fields("a", ["n"])["n"]
-    check(spark, "a string", json_fields.as_nearest_integer(field), cases | dict.fromkeys(no_number + NOT_JSON))
+    check_json(spark, json_fields.as_nearest_integer, cases | dict.fromkeys(no_number + NOT_JSON))
 
 
 def test_exact_json_integers_keep_all_64_bits(spark):
     cases = {'{"n": 9223372036854775807}': 2**63 - 1, '{"n": 9223372036854775808}': None, '{"n": 5.0}': None}
-    check(spark, "a string", json_fields.as_exact_integer(json_fields.json_fields("a", ["n"])["n"]), cases)
+    check_json(spark, json_fields.as_exact_integer, cases)
 
 
 def test_the_quick_field_test_allows_for_escaped_names(spark):
