@@ -4,7 +4,6 @@ They are built from the marts' own steps, and most cover all source rows, eligib
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hiremarts.functions import times
 from hiremarts.functions.numbers import clamp_at_zero

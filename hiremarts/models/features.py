@@ -7,7 +7,7 @@ to be collected and values never seen in training do no harm.
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +24,14 @@ ARRIVAL_CATEGORIES = ("source_id", "app_source_cat_id", *OPENING_CATEGORIES)
 _HASHED_FEATURES = 512
 
 
+def tidy_openings(tables: Source) -> DataFrame:
+    """The openings with one spelling for each of their hand-typed labels."""
+    return tables["opening"].withColumns({name: tidy_label(name) for name in ("employment_type", "skill_family")})
+
+
 def with_arrival_facts(tables: Source, applications: DataFrame) -> DataFrame:
     """Add the opening's categories, the source's category and the screening numbers; null where unknown."""
-    openings = tables["opening"].select("opening_id", *OPENING_CATEGORIES)
+    openings = tidy_openings(tables).select("opening_id", *OPENING_CATEGORIES)
     sources = tables.code_table("applicant_source_details").withColumnRenamed("applicant_source_id", "source_id")
     screened = with_screening_numbers(applications).join(sources, "source_id", "left")
     return lookup(screened, openings, "opening_id", spread_by="app_id", how="left", keys_like=tables["application"])
@@ -42,9 +47,7 @@ def with_screening_numbers(applications: DataFrame) -> DataFrame:
 
 def with_features(rows: DataFrame, categories: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
     """Add the vector ``features``. That a number is missing is a feature of its own."""
-    labels = {f"_{name}_label": tidy_label(F.col(name).cast("string")) for name in categories}
-    labels |= {f"_{name}_missing": F.when(F.isnull(name), "yes") for name in numbers}
-    values = {f"_{name}_value": F.coalesce(name, F.lit(0.0)) for name in numbers}
-    hasher = FeatureHasher(inputCols=list(labels), outputCol="_hashed", numFeatures=_HASHED_FEATURES)
-    assembler = VectorAssembler(inputCols=[*values, "_hashed"], outputCol="features")
-    return assembler.transform(hasher.transform(rows.withColumns(labels | values))).drop(*labels, *values, "_hashed")
+    labels = {f"_{name}": F.col(name).cast("string") for name in categories}
+    labels |= {f"_{name}": F.when(F.isnull(name), "missing") for name in numbers}
+    hasher = FeatureHasher(inputCols=[*labels, *numbers], outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hasher.transform(rows.withColumns(labels)).drop(*labels)

@@ -20,6 +20,7 @@ from hiremarts.models.features import (
     ARRIVAL_CATEGORIES,
     OPENING_CATEGORIES,
     SCREENING_NUMBERS,
+    tidy_openings,
     with_arrival_facts,
     with_features,
     with_screening_numbers,
@@ -78,8 +79,9 @@ def predict_rejection_reason(spark: SparkSession, source: SourceLike, cutoff: da
     tables = open_source(spark, source)
     rejected = tables["application"].where(F.col("status_id") == tables.codes.rejected_status)
     numbers = with_screening_numbers(rejected).select(F.col("app_id").alias("apl_id"), *SCREENING_NUMBERS)
+    mart = REJECTED_APLS.build(spark, tables.replacing(opening=tidy_openings(tables)), *OPENING_CATEGORIES)
     rejections = materialize(
-        require_values(REJECTED_APLS.rows(spark, tables, *OPENING_CATEGORIES), "rejected_on")
+        require_values(mart, "rejected_on")
         .withColumn("reason", F.nullif(tidy_label("rejection_reason"), F.lit("")))
         .drop("rid", "rejection_code", "rejection_reason")
         .join(numbers, "apl_id", "left")

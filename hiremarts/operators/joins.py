@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremarts.operators.skew import hot_key_test, input_bytes, piece_count
+from hiremarts.operators.skew import hot_key_test, input_bytes, piece_count, within_broadcast_limit
 
 SMALL_TABLE_BYTES = 8 << 20
 SMALL_TABLE_ROWS = 100_000
@@ -18,13 +18,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small else table
 
 
-def within_broadcast_limit(table: DataFrame) -> bool:
-    """Whether all that ``table`` reads is small enough for the session to broadcast."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = input_bytes(table)
-    return size is not None and size <= limit
-
-
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -36,7 +29,7 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has one row, or a few, per key.
 
-    A dimension within the session's broadcast limit is left to Spark. Beyond it, the facts' hot keys
+    A dimension within the session's broadcast limit is broadcast. Beyond it, the facts' hot keys
     are salted: their rows are spread by a hash of ``spread_by``, and only their dimension rows are
     copied. Adaptive execution alone is not enough here, as it cannot split a join with an aggregate.
 
@@ -46,7 +39,9 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join")
     columns = [key] if isinstance(key, str) else list(key)
-    if facts.isStreaming or within_broadcast_limit(dimension):
+    if within_broadcast_limit(dimension):
+        return facts.join(F.broadcast(dimension), columns, how)
+    if facts.isStreaming:
         return facts.join(dimension, columns, how)
 
     hot = hot_key_test(facts if keys_like is None else keys_like, columns)

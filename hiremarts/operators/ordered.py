@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hiremarts.functions.numbers import ColumnOrName
 from hiremarts.functions.times import epoch_micros
-from hiremarts.operators.skew import profile_skew
+from hiremarts.operators.skew import profile_skew, within_broadcast_limit
 from hiremarts.storage import materialize
 
 # Never decreases along a group's order. It is null throughout a group that is kept whole.
@@ -29,9 +29,13 @@ SLICE = "_slice"
 def slice_hot_groups(rows: DataFrame, key: str, time: str, *, distinct: bool = False) -> DataFrame:
     """Cut the few largest groups into spans of ``time``, which is never null, and keep the rest whole.
 
+    A table that is small enough to broadcast has no group that needs cutting.
+
     ``distinct`` also removes repeated rows. That shares the windows' shuffle, unless so many rows have
     the same time that they may be copies of one, which must be collapsed before they meet in a task.
     """
+    if within_broadcast_limit(rows):
+        return rows.repartition(key).distinct() if distinct else rows
     position = epoch_micros(time)
     profile = profile_skew(rows, key, position)
     cuts = sorted(set(profile.cut_points))

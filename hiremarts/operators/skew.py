@@ -30,6 +30,13 @@ def input_bytes(rows: DataFrame) -> int | None:
     return total if total < _UNKNOWN_BYTES else None
 
 
+def within_broadcast_limit(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``, and so fits any task."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = input_bytes(rows)
+    return size is not None and size <= limit
+
+
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces a hot group is split: a few for each task that can run at once."""
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

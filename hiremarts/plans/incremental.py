@@ -9,8 +9,9 @@ from hiremarts.functions.times import moment
 from hiremarts.marts import QUALIFIED_APLS, Mart
 from hiremarts.marts.eligibility import applications_at
 from hiremarts.names import require_safe_name
-from hiremarts.operators.joins import restrict_to_keys, within_broadcast_limit
+from hiremarts.operators.joins import restrict_to_keys
 from hiremarts.operators.keyed import classify_changes, require_values, stack
+from hiremarts.operators.skew import within_broadcast_limit
 from hiremarts.plans.refresh import DEFAULT_SCHEMA, TargetLike, refresh_and_read
 from hiremarts.sinks import Warehouse
 from hiremarts.sources import SourceLike, open_source

@@ -17,7 +17,7 @@ from hiremarts.names import require_safe_name
 from hiremarts.operators.conform import conform, may_refuse
 from hiremarts.operators.keyed import split_by
 from hiremarts.sinks import KeyedTable, ParquetWarehouse, Warehouse
-from hiremarts.sources import SourceLike, TenantSources
+from hiremarts.sources import SourceLike, TenantSources, open_source
 from hiremarts.storage import StoragePath, materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -80,38 +80,60 @@ def refresh_tenant(
     return refresh_mart(spark, mart, sources.source(tenant), warehouse, schema)
 
 
+def refresh_and_read(
+    spark: SparkSession, mart: Mart, source: SourceLike, target: TargetLike, schema: str, tenant: str | None = None
+) -> DataFrame:
+    """Refresh a mart for one ``tenant`` of a shared folder, or for the whole source, and return it as stored."""
+    warehouse = open_warehouse(spark, target)
+    if tenant is None:
+        refresh_mart(spark, mart, source, warehouse, schema)
+    else:
+        refresh_tenant(spark, mart, open_source(spark, source), tenant, warehouse, schema)
+    return mart.table(warehouse, schema).read()
+
+
 def refresh_nps(
-    spark: SparkSession, source: SourceLike, target: TargetLike = None, schema: str = DEFAULT_SCHEMA
+    spark: SparkSession,
+    source: SourceLike,
+    target: TargetLike = None,
+    schema: str = DEFAULT_SCHEMA,
+    tenant: str | None = None,
 ) -> DataFrame:
     """Refresh the candidate-feedback mart, and return it as stored."""
-    return refresh_and_read(spark, NPS, source, target, schema)
+    return refresh_and_read(spark, NPS, source, target, schema, tenant)
 
 
 def refresh_position(
-    spark: SparkSession, source: SourceLike, target: TargetLike = None, schema: str = DEFAULT_SCHEMA
+    spark: SparkSession,
+    source: SourceLike,
+    target: TargetLike = None,
+    schema: str = DEFAULT_SCHEMA,
+    tenant: str | None = None,
 ) -> DataFrame:
     """Refresh the position register, and return it as stored."""
-    return refresh_and_read(spark, POSITION, source, target, schema)
+    return refresh_and_read(spark, POSITION, source, target, schema, tenant)
 
 
 def refresh_qualified_apls(
-    spark: SparkSession, source: SourceLike, target: TargetLike = None, schema: str = DEFAULT_SCHEMA
+    spark: SparkSession,
+    source: SourceLike,
+    target: TargetLike = None,
+    schema: str = DEFAULT_SCHEMA,
+    tenant: str | None = None,
 ) -> DataFrame:
     """Refresh the application-funnel mart, and return it as stored."""
-    return refresh_and_read(spark, QUALIFIED_APLS, source, target, schema)
+    return refresh_and_read(spark, QUALIFIED_APLS, source, target, schema, tenant)
 
 
 def refresh_rejected_apls(
-    spark: SparkSession, source: SourceLike, target: TargetLike = None, schema: str = DEFAULT_SCHEMA
+    spark: SparkSession,
+    source: SourceLike,
+    target: TargetLike = None,
+    schema: str = DEFAULT_SCHEMA,
+    tenant: str | None = None,
 ) -> DataFrame:
     """Refresh the rejections mart, and return it as stored."""
-    return refresh_and_read(spark, REJECTED_APLS, source, target, schema)
-
-
-def refresh_and_read(spark: SparkSession, mart: Mart, source: SourceLike, target: TargetLike, schema: str) -> DataFrame:
-    warehouse = open_warehouse(spark, target)
-    refresh_mart(spark, mart, source, warehouse, schema)
-    return mart.table(warehouse, schema).read()
+    return refresh_and_read(spark, REJECTED_APLS, source, target, schema, tenant)
 
 
 def refused_rows(warehouse: Warehouse, schema: str, mart_name: str) -> KeyedTable:

@@ -6,7 +6,7 @@ tenants there are. The output is split by tenant as it is written, and then publ
 
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hiremarts.marts import CORE_MARTS, Mart
 from hiremarts.names import require_safe_name
+from hiremarts.operators.joins import broadcast_if_small
 from hiremarts.operators.keyed import stack
 from hiremarts.plans.refresh import open_warehouse
 from hiremarts.session import literal_table, run_concurrently
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 
 
 class RunLedger:
-    """The stored record of a run: its attempts, and which attempt finished which tenant's mart."""
+    """The stored record of a run: its attempts, and which attempt finished which mart in which schema."""
 
     def __init__(self, warehouse: ParquetWarehouse, run_id: str):
         # The hyphen keeps this folder apart from every schema.
@@ -35,13 +36,13 @@ class RunLedger:
         self._folder.create_file(f"attempt-{attempt}")
         return attempt
 
-    def record(self, mart: Mart, tenant: str, attempt: int) -> None:
-        (self._folder / mart.name).create_file(f"{tenant}.{attempt}.done")
+    def record(self, mart: Mart, schema: str, attempt: int) -> None:
+        (self._folder / mart.name).create_file(f"{schema}.{attempt}.done")
 
     def finished(self, mart: Mart) -> dict[str, int]:
-        """The finishing attempt by tenant."""
+        """The finishing attempt by schema."""
         entries = (name.split(".") for name in (self._folder / mart.name).child_names() if name.endswith(".done"))
-        return {tenant: int(attempt) for tenant, attempt, _ in entries}
+        return {schema: int(attempt) for schema, attempt, _ in entries}
 
 
 def refresh_tenants(
@@ -50,30 +51,35 @@ def refresh_tenants(
     source: SourceLike,
     warehouse: ParquetWarehouse,
     run_id: str | None = None,
+    schemas: Mapping[str, str] | None = None,
 ) -> list[str]:
-    """Refresh the marts of every tenant with a safe name into the schema of that name; return the names.
+    """Refresh the marts of many tenants, and return the names of their target schemas.
 
-    Call it again with the same ``run_id`` after a failure, and it skips what is finished. A tenant is
+    ``schemas`` maps tenants to schemas. By default, every tenant with a safe name gets a schema of that name.
+    Call it again with the same ``run_id`` after a failure, and it skips what is finished. A schema is
     recorded only after its mart is published, so at worst one upsert is repeated, which changes nothing.
     """
     ledger = RunLedger(warehouse, run_id or f"run_{uuid.uuid4().hex}")
     tables = open_source(spark, source)
-    tenants = list_tenants(tables)
+    if schemas is None:
+        schemas = {tenant: tenant for tenant in list_tenants(tables)}
+    targets = list(dict.fromkeys(require_safe_name(schema, "target") for schema in schemas.values()))
     attempt = ledger.begin_attempt()
 
     def refresh(mart: Mart) -> None:
         finished = ledger.finished(mart)
-        pending = [tenant for tenant in tenants if tenant not in finished]
+        pending = {tenant: schema for tenant, schema in schemas.items() if schema not in finished}
         if not pending:
             return
-        narrowed = tables.replacing(opening=tables["opening"].where(F.col("tenant").isin(pending)))
-        rows = mart.build(spark, narrowed, "tenant")
-        for tenant, rows_loaded in warehouse.upsert_by_schema(rows, "tenant", pending, mart.name, [mart.anchor]):
-            ledger.record(mart, tenant, attempt)
-            log.info("Refreshed %s.%s with %d rows in attempt %d", tenant, mart.name, rows_loaded, attempt)
+        routes = literal_table(spark, list(pending.items()), "tenant string, target string")
+        routed = tables.replacing(opening=tables["opening"].join(broadcast_if_small(routes), "tenant"))
+        rows = mart.build(spark, routed, "target")
+        for schema, loaded in warehouse.upsert_by_schema(rows, "target", pending.values(), mart.name, [mart.anchor]):
+            ledger.record(mart, schema, attempt)
+            log.info("Refreshed %s.%s with %d rows in attempt %d", schema, mart.name, loaded, attempt)
 
     run_concurrently(spark, refresh, marts)
-    return tenants
+    return targets
 
 
 def read_tenant_marts(mart: Mart, warehouse: ParquetWarehouse, tenants: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ frequent small loads do not rewrite a large table. Each table takes one writer a
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from itertools import zip_longest
@@ -120,7 +120,7 @@ class ParquetWarehouse:
         return ParquetTable(self.spark, path, columns, key)
 
     def upsert_by_schema(
-        self, rows: DataFrame, schema_column: str, schemas: Sequence[str], name: str, key: Sequence[str]
+        self, rows: DataFrame, schema_column: str, schemas: Iterable[str], name: str, key: Sequence[str]
     ) -> Iterator[tuple[str, int]]:
         """Upsert each row into table ``name`` of the schema that it names, with one write for all.
 

@@ -1,5 +1,6 @@
 """Splitting tables that all tenants share into one folder per tenant."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,30 +9,23 @@ from pyspark.sql import functions as F
 from hiremarts.names import is_safe_name
 from hiremarts.operators.joins import lookup
 from hiremarts.session import run_concurrently
-from hiremarts.sources.parquet import COMMON_TABLES, TenantFolders, open_source, table_path
-from hiremarts.sources.schemas import declared_schema
-from hiremarts.sources.source import Source, SourceLike
+from hiremarts.sources.parquet import TenantFolders, open_source, table_path
+from hiremarts.sources.schemas import COMMON_TABLES, OWNERS, declared_schema
+from hiremarts.sources.source import Source, SourceLike, owner_rows
 from hiremarts.storage import StoragePath, scratch_folder
 
+log = logging.getLogger(__name__)
+
 # Holds the rows without a valid tenant. No tenant can have this name, because of the hyphen.
 SET_ASIDE = "set-aside"
 
-# For each owned table: its parent table, its link to the parent, and a column that varies within a parent.
-_OWNERS = {
-    "req_positions": ("opening", "req_id", "pos_no"),
-    "open_state_hist": ("opening", "opening_id", "state_enter_date"),
-    "application": ("opening", "opening_id", "app_id"),
-    "application_state_history": ("application", "app_id", "state_change_date"),
-    "application_exit": ("application", "application_id", "exit_code"),
-    "evaluation": ("application", "application_id", "eval_id"),
-    "offer_extracts": ("application", "apl_id", "row_no"),
-}
-
 
 def list_tenants(tables: Source) -> list[str]:
-    """The tenants that own an opening, sorted. Names that are not safe are left out."""
-    names = (row.tenant for row in tables["opening"].select("tenant").distinct().collect())
-    return sorted(filter(is_safe_name, names))
+    """The tenants that own an opening, sorted. Names that are not safe are logged and left out."""
+    names = sorted(row.tenant for row in tables["opening"].select("tenant").dropna().distinct().collect())
+    if unsafe := [name for name in names if not is_safe_name(name)]:
+        log.warning("Skipping tenants with unsafe names: %r", unsafe)
+    return list(filter(is_safe_name, names))
 
 
 def land_by_tenant(spark: SparkSession, source: SourceLike, root: str, names: Sequence[str]) -> TenantFolders:
@@ -75,10 +69,6 @@ def _land_table(tables: Source, name: str, root: StoragePath, tenants: list[str]
 def _with_tenant(tables: Source, name: str) -> DataFrame:
     if name == "opening":
         return tables[name]
-    if name == "applicant_attributes":
-        # A person who applied to several tenants is known to each of them.
-        owners = _with_tenant(tables, "application").select("applicant_id", "tenant").distinct()
-        return lookup(tables[name], owners, "applicant_id", spread_by="gender", how="left")
-    parent, link, spread_by = _OWNERS[name]
-    owners = _with_tenant(tables, parent).select(F.col(declared_schema(parent).names[0]).alias(link), "tenant")
+    parent, link, spread_by = OWNERS[name]
+    owners = owner_rows(name, _with_tenant(tables, parent), "tenant")
     return lookup(tables[name], owners, link, spread_by=spread_by, how="left").select(*tables[name].columns, "tenant")

@@ -8,14 +8,12 @@ from pyspark.sql.types import StructType
 
 from hiremarts.codes import Codes
 from hiremarts.names import is_safe_name, require_safe_name
-from hiremarts.session import literal_table
-from hiremarts.sources.schemas import CODE_TABLES, SHARED_OPENING_SCHEMA, declared_schema, require_columns
-from hiremarts.sources.source import Source, SourceLike
+from hiremarts.operators.joins import lookup
+from hiremarts.session import literal_table, run_concurrently
+from hiremarts.sources.schemas import COMMON_TABLES, OWNERS, SHARED_OPENING_SCHEMA, declared_schema, require_columns
+from hiremarts.sources.source import Source, SourceLike, owner_rows
 from hiremarts.storage import StoragePath
 
-# Tables that tenants with their own folders may still have in common.
-COMMON_TABLES = (*CODE_TABLES, "employee")
-
 
 def open_source(spark: SparkSession, source: SourceLike) -> Source:
     return source if isinstance(source, Source) else SharedFolder(spark, source)
@@ -28,10 +26,14 @@ def table_path(folder: StoragePath, table: str) -> StoragePath:
 def read_declared(schema: StructType, *paths: StoragePath) -> DataFrame:
     """Read Parquet with a declared schema. A missing column is an error rather than a column of nulls."""
     spark = paths[0].spark
-    for path in paths:
+
+    def check(path: StoragePath) -> None:
         if not path.exists():
             raise FileNotFoundError(f"There is no table at {path}")
         require_columns(str(path), schema, _stored_columns(spark, str(path), path.modified_at()))
+
+    check(paths[0])
+    run_concurrently(spark, check, paths[1:])
     return spark.read.schema(schema).parquet(*map(str, paths))
 
 
@@ -49,9 +51,8 @@ class SharedFolder(Source):
         self.folder = StoragePath(spark, folder)
 
     def source(self, tenant: str) -> Source:
-        """The tables with only this tenant's openings, through which every mart selects its rows."""
-        require_safe_name(tenant, "tenant")
-        return self.replacing(opening=self["opening"].where(F.col("tenant") == tenant))
+        """This tenant's openings and the rows under them."""
+        return _TenantShare(self, require_safe_name(tenant, "tenant"))
 
     def _read(self, name: str) -> DataFrame:
         schema = SHARED_OPENING_SCHEMA if name == "opening" else declared_schema(name)
@@ -84,6 +85,25 @@ class TenantFolders:
         return read_declared(schema, *paths).select(tenant.alias("tenant"), *schema.names)
 
 
+class _TenantShare(Source):
+    def __init__(self, shared: Source, tenant: str):
+        super().__init__(shared.codes)
+        self.shared = shared
+        self.tenant = tenant
+
+    def _read(self, name: str) -> DataFrame:
+        if name == "opening":
+            return self.shared[name].where(F.col("tenant") == self.tenant)
+        if name not in OWNERS:
+            return self.shared[name]
+        parent, link, spread_by = OWNERS[name]
+        rows = self.shared[name]
+        return lookup(rows, owner_rows(name, self[parent]), link, spread_by=spread_by, how="left_semi").select(rows.columns)
+
+    def _is_stored(self, name: str) -> bool:
+        return name in self.shared
+
+
 class _TenantFolder(Source):
     def __init__(self, root: StoragePath, tenant: str, codes: Codes):
         super().__init__(codes)

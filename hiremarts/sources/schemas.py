@@ -1,5 +1,7 @@
 """Declared schemas of the applicant-tracking tables. Times have no zone and mean UTC."""
 
+from typing import NamedTuple
+
 from pyspark.sql import types as T
 
 _ID = T.LongType()
@@ -102,6 +104,29 @@ PACKED_CODE_TABLES = {
 
 CODE_TABLES = ("status", "status_codes", "lookups", *PACKED_CODE_TABLES)
 
+
+class Owner(NamedTuple):
+    """The table through which a row belongs to a tenant, its link there, and a column that varies per link."""
+
+    parent: str
+    link: str
+    spread_by: str
+
+
+OWNERS = {
+    "req_positions": Owner("opening", "req_id", "pos_no"),
+    "open_state_hist": Owner("opening", "opening_id", "state_enter_date"),
+    "application": Owner("opening", "opening_id", "app_id"),
+    "application_state_history": Owner("application", "app_id", "state_change_date"),
+    "application_exit": Owner("application", "application_id", "exit_code"),
+    "evaluation": Owner("application", "application_id", "eval_id"),
+    "offer_extracts": Owner("application", "apl_id", "row_no"),
+    "applicant_attributes": Owner("application", "applicant_id", "gender"),
+}
+
+# Tables that belong to no tenant in particular.
+COMMON_TABLES = (*CODE_TABLES, "employee")
+
 # Large tables whose first column is their primary key.
 KEYED_TABLES = ("opening", "req_positions", "application", "evaluation", "employee", "offer_extracts")
 

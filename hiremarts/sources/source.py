@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hiremarts.codes import Codes
 from hiremarts.operators.joins import broadcast_if_small
-from hiremarts.sources.schemas import PACKED_CODE_TABLES, declared_schema
+from hiremarts.sources.schemas import OWNERS, PACKED_CODE_TABLES, declared_schema
 
 
 class Source:
@@ -44,8 +44,9 @@ class Source:
         return broadcast_if_small(unpacked.toDF(*declared_schema(name).names))
 
     def replacing(self, **tables: DataFrame) -> Source:
-        """The same source with some tables swapped or added."""
+        """The same source with some tables swapped or added. Stored marts no longer fit it and are let go."""
         changed = copy.copy(self)
+        changed.stored_marts = {}
         changed._tables = {**self._tables, **tables}
         return changed
 
@@ -62,6 +63,15 @@ class Source:
         return False
 
 
+def owner_rows(name: str, parents: DataFrame, *columns: str) -> DataFrame:
+    """What a table's rows can link to among its ``parents``, under the link's name, with further ``columns``."""
+    parent, link, _ = OWNERS[name]
+    if link == "applicant_id":
+        # A person who applied to several tenants is known to each of them.
+        return parents.select(link, *columns).distinct()
+    return parents.select(F.col(declared_schema(parent).names[0]).alias(link), *columns)
+
+
 class TenantSources(Protocol):
     """A place that holds the tables of many tenants."""
 

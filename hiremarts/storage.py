@@ -92,6 +92,7 @@ class OwnPath(StoragePath):
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         self._fs.mkdirs(self._path)

@@ -60,7 +60,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         return repeated
 
     openings, applications, people, employees = ids(40), ids(700), ids(30), ids(12)
-    tenants = ["north", "north", "south", "east_2"]
+    tenants = ["north", "north", "south", "east_2", "Wést/Co."]
     seats = [(seat, link(openings), code(), maybe([3, 4, 8, 9]), maybe(TEXTS, 0.5), link(applications)) for seat in ids(200)]
     seat_keys = [(opening, seat) for seat, opening, *_ in seats] + [(opening, 0) for opening in openings] * 2
     seat_keys += [(1, 0)] * 100 + [(1, None), (2, 5)]

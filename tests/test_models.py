@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hiremarts import models
 from hiremarts.sources import SharedFolder
 from tests.compare import rows_of, sql_rows
-from tests.tables import APPLICATION, OPENING, OneTenant, at
+from tests.tables import APPLICATION, OneTenant, at
 
 VISITS = """
     SELECT applicant_id, opening_id

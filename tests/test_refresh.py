@@ -167,9 +167,9 @@ def test_a_failed_run_is_never_answered_with_success(spark, warehouse, three_ten
     assert message["error"] and "timeTaken" not in message
 
 
-def test_reports_read_stored_marts_without_the_detail_tables(spark, warehouse, messy_folder):
-    plans.refresh_tenants(spark, CORE_MARTS.values(), messy_folder, warehouse)
-    stored = plans.with_tenant_marts(Source(opening=SharedFolder(spark, messy_folder)["opening"]), warehouse)
+def test_reports_read_stored_marts_without_the_detail_tables(spark, warehouse, sample_folder):
+    plans.refresh_tenants(spark, CORE_MARTS.values(), sample_folder, warehouse)
+    stored = plans.with_tenant_marts(Source(opening=SharedFolder(spark, sample_folder)["opening"]), warehouse)
     for report in (reports.opening_scorecard, reports.gender_selection_rates, reports.rejection_audit_sample):
-        assert_matches_sql(report(spark, stored), messy_folder, plain_sql(report))
+        assert_matches_sql(report(spark, stored), sample_folder, plain_sql(report))
     assert NPS.rows(spark, stored).columns == NPS.schema.names

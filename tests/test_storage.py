@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 from hiremarts.names import UnsafeNameError, is_safe_name
 from hiremarts.session import literal_table
 from hiremarts.sources import SharedFolder, TenantFolders, land_by_tenant
-from hiremarts.sources.schemas import SchemaMismatchError
+from hiremarts.sources.schemas import OWNERS, SchemaMismatchError
 from hiremarts.storage import StoragePath, materialize, shared_folder, temporary_tables
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.tables import APPLICATION, ONE_TENANT, OPENING, arrow_table, write_tables
 
 COLUMNS = "k bigint, v string"
@@ -69,6 +69,16 @@ def test_landing_keeps_tenants_apart_and_sets_the_rest_aside(spark, tmp_path):
         land_by_tenant(spark, source, root, ["application"])
 
 
+def test_a_tenants_share_of_a_folder_equals_its_landed_tables(spark, messy_folder, tmp_path):
+    names = ["opening", *OWNERS]
+    landed = land_by_tenant(spark, messy_folder, tmp_path, names).source("south")
+    shared = SharedFolder(spark, messy_folder)
+    for name in names:
+        own = rows_of(shared.source("south")[name])
+        assert_same_rows(own, rows_of(landed[name]))
+        assert 0 < len(own) < shared[name].count()
+
+
 def test_an_upsert_inserts_replaces_and_retains(spark, table):
     assert rows_of(table.read()) == []
     table.upsert(literal_table(spark, [(1, "a"), (2, "b")], COLUMNS))
