@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremarts.marts import CORE_MARTS
+from hiremarts.functions.text import tidy_label
+from hiremarts.marts import CORE_MARTS, Mart
 from hiremarts.operators.keyed import stack
 from hiremarts.operators.profiling import count_orphans, profile_columns
 from hiremarts.session import literal_table
@@ -45,3 +46,28 @@ def mart_column_profile(spark: SparkSession, source: SourceLike) -> DataFrame:
         profile_columns(mart.rows(spark, tables)).select(F.lit(name).alias("mart"), "*")
         for name, mart in CORE_MARTS.items()
     )
+
+
+def split_labels(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Mart labels that occur in several spellings and so split one group in two on a dashboard.
+
+    Spellings count as one ``label`` if they differ only in padding spaces and ASCII case.
+    """
+    tables = open_source(spark, source)
+
+    def spellings(mart: Mart) -> DataFrame:
+        texts = [field.name for field in mart.fields if field.tag == "str"]
+        cells = mart.rows(spark, tables).unpivot([], texts, "column_name", "spelling")
+        return cells.groupBy(F.lit(mart.name).alias("mart"), "column_name", "spelling").count()
+
+    return (
+        stack(map(spellings, CORE_MARTS.values()))
+        .groupBy("mart", "column_name", tidy_label("spelling").alias("label"))
+        .agg(
+            F.count("*").alias("spellings"),
+            F.min(F.struct(-F.col("count"), "spelling"))["spelling"].alias("usual_spelling"),
+            F.sum("count").alias("row_count"),
+            (F.sum("count") - F.max("count")).alias("stray_rows"),
+        )
+        .where("spellings > 1")
+    )

@@ -96,7 +96,8 @@ def _refresh(arguments: argparse.Namespace) -> int:
         "scrSchemaName": arguments.tenant,
         "dstSchemaName": arguments.tenant if arguments.schema is None else arguments.schema,
     }
-    reply = RefreshService(spark, _sources(spark, arguments), _warehouse(spark, arguments)).serve(arguments.mart, request)
+    service = RefreshService(spark, _sources(spark, arguments), _warehouse(spark, arguments))
+    reply = service.serve(arguments.mart, request)
     print(json.dumps(reply.as_message()))
     return 1 if reply.error else 0
 

@@ -22,7 +22,7 @@ _FLAGS = {
     "repeated_steps": "returns > 0",
     "broken_chain": "has_break",
     "back_dated": "least(first_change_at, first_eval_at, offer_released_date) < created_date - INTERVAL 1 DAY",
-    "bypassed_interviews": "offer_released_date IS NOT NULL AND NOT coalesce(first_eval_at <= offer_released_date, false)",
+    "bypassed_interviews": "coalesce(first_eval_at > offer_released_date, offer_released_date IS NOT NULL)",
     "no_history": "changes IS NULL",
 }
 SIGNALS = ("rare_move", "odd_timing", *_FLAGS)
@@ -67,7 +67,11 @@ def _history_traits(tables: Source) -> DataFrame:
     moves = materialize(
         changes.withColumns(kind)
         .groupBy("app_id", "origin", "to_step", "wait")
-        .agg(F.count("*").alias("changes"), F.bool_or(is_break).alias("has_break"), F.min("state_change_date").alias("at"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.bool_or(is_break).alias("has_break"),
+            F.min("state_change_date").alias("at"),
+        )
     )
 
     from_origin = F.sum("count").over(Window.partitionBy("origin"))

@@ -35,12 +35,14 @@ def cluster_opening_funnels(
     )
 
     axes = [F.log("applications"), *map(F.col, shares)]
-    spreads = funnels.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes)).first()
+    moments = (F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes)
+    spreads = funnels.agg(*moments).first()
     scores = [(axis - mean) / deviation for axis, (mean, deviation, varies) in zip(axes, spreads) if varies]
     if not scores:
         return funnels.withColumn("cluster_no", F.lit(0).cast("long"))
 
     points = funnels.withColumn("features", array_to_vector(F.array(*scores)))
-    fits = run_concurrently(spark, lambda seed: KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(points), range(restarts))
+    starts = [KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01) for seed in range(restarts)]
+    fits = run_concurrently(spark, lambda start: start.fit(points), starts)
     tightest = min(fits, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).select(*funnels.columns, F.col("prediction").cast("long").alias("cluster_no"))

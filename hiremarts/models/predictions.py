@@ -67,7 +67,8 @@ def predict_days_to_join(spark: SparkSession, source: SourceLike, cutoff: date =
     )
     past, new = examples.where("is_past"), examples.where("is_new")
     if size := past.count():
-        ridge = LinearRegression(labelCol="actual_days", solver="normal", regParam=_DAYS_PRIOR / size, standardization=False)
+        penalty = _DAYS_PRIOR / size
+        ridge = LinearRegression(labelCol="actual_days", solver="normal", regParam=penalty, standardization=False)
         scored = ridge.fit(past).transform(new)
     else:
         scored = new.withColumn("prediction", F.lit(0.0))

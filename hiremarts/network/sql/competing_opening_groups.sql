@@ -3,7 +3,8 @@ WITH RECURSIVE applied AS (
     FROM application SEMI JOIN opening USING (opening_id)
     WHERE applicant_id IS NOT NULL
 ), links AS (
-    SELECT DISTINCT here.opening_id AS here, there.opening_id AS there FROM applied here JOIN applied there USING (applicant_id)
+    SELECT DISTINCT here.opening_id AS here, there.opening_id AS there
+    FROM applied here JOIN applied there USING (applicant_id)
 ), labels (opening_id, group_id) USING KEY (opening_id) AS (
     SELECT opening_id, opening_id FROM opening
     UNION ALL

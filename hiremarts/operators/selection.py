@@ -41,7 +41,7 @@ def sample_by_digest(rows: DataFrame, strata: Sequence[str], unique: str, share:
     rows that a sampled row stands for.
     """
     digested = rows.withColumn("_digest", F.sha2(F.col(unique).cast("string"), 256))
-    bucketed = digested.withColumn("_bucket", F.conv(F.substring("_digest", 1, _DIGEST_BUCKET_DIGITS), 16, 10).cast("int"))
+    bucketed = digested.withColumn("_bucket", F.substring("_digest", 1, _DIGEST_BUCKET_DIGITS))
     quota = _rank_at(share)
     wanted = _histogram(bucketed, strata).where(F.col("_before") < quota)
     rank = F.col("_before") + F.row_number().over(Window.partitionBy(*strata, "_bucket").orderBy("_digest"))

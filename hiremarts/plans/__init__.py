@@ -14,7 +14,13 @@ from hiremarts.plans.refresh import (
     refused_rows,
 )
 from hiremarts.plans.requests import RefreshService, Reply
-from hiremarts.plans.tenants import RunLedger, read_tenant_marts, refresh_all_tenants, refresh_tenants, with_tenant_marts
+from hiremarts.plans.tenants import (
+    RunLedger,
+    read_tenant_marts,
+    refresh_all_tenants,
+    refresh_tenants,
+    with_tenant_marts,
+)
 
 __all__ = [
     "RefreshResult",

@@ -49,7 +49,12 @@ def open_warehouse(spark: SparkSession, target: TargetLike) -> Warehouse:
 
 
 def refresh_mart(
-    spark: SparkSession, mart: Mart, source: SourceLike, warehouse: Warehouse, schema: str, run_column: str | None = None
+    spark: SparkSession,
+    mart: Mart,
+    source: SourceLike,
+    warehouse: Warehouse,
+    schema: str,
+    run_column: str | None = None,
 ) -> RefreshResult:
     """Refresh one mart in one schema of a warehouse.
 

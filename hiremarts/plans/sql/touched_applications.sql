@@ -5,6 +5,7 @@ FROM (
     FROM application
     UNION ALL SELECT app_id, state_change_date FROM application_state_history
     UNION ALL SELECT application_id, greatest(eval_start_time, eval_by_time) FROM evaluation
-    UNION ALL SELECT app_id, state_enter_date FROM application JOIN open_state_hist USING (opening_id) WHERE position_id = 0
+    UNION ALL
+    SELECT app_id, state_enter_date FROM application JOIN open_state_hist USING (opening_id) WHERE position_id = 0
 )
 WHERE app_id IS NOT NULL AND touched_at >= TIMESTAMP '2025-10-01'

@@ -90,7 +90,8 @@ def read_tenant_marts(mart: Mart, warehouse: ParquetWarehouse, tenants: Sequence
 def with_tenant_marts(tables: Source, warehouse: ParquetWarehouse) -> Source:
     """The source together with all its tenants' stored marts, for reports to read."""
     tenants = list_tenants(tables)
-    return tables.with_stored_marts(**{name: read_tenant_marts(mart, warehouse, tenants) for name, mart in CORE_MARTS.items()})
+    stored = {name: read_tenant_marts(mart, warehouse, tenants) for name, mart in CORE_MARTS.items()}
+    return tables.with_stored_marts(**stored)
 
 
 def refresh_all_tenants(

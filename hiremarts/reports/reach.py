@@ -76,4 +76,5 @@ def approx_busiest_openings(spark: SparkSession, source: SourceLike, least_perce
 
 def _sketch_applicants(applications: DataFrame, *keys: Column | str) -> DataFrame:
     groups = require_values(applications, "applicant_id").groupBy(*keys)
-    return groups.agg(F.count("*").alias("applications"), F.hll_sketch_agg("applicant_id", _SKETCH_BITS).alias("sketch"))
+    sketch = F.hll_sketch_agg("applicant_id", _SKETCH_BITS)
+    return groups.agg(F.count("*").alias("applications"), sketch.alias("sketch"))

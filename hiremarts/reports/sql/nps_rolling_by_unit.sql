@@ -7,4 +7,5 @@ SELECT DISTINCT bu_id, on_day, count(*) OVER recent AS responses, avg(points) OV
     avg(points) OVER earlier AS previous_score
 FROM responses
 WINDOW recent AS (PARTITION BY bu_id ORDER BY on_day RANGE INTERVAL 89 DAY PRECEDING),
-    earlier AS (PARTITION BY bu_id ORDER BY on_day RANGE BETWEEN INTERVAL 179 DAY PRECEDING AND INTERVAL 90 DAY PRECEDING)
+    earlier AS (PARTITION BY bu_id ORDER BY on_day
+                RANGE BETWEEN INTERVAL 179 DAY PRECEDING AND INTERVAL 90 DAY PRECEDING)

@@ -11,7 +11,8 @@ WITH lifetimes AS (
         ON pos_approved_at < taken_at AND taken_at <= coalesce(ended_at, 'infinity')
 )
 SELECT tenant, snapshot_day,
-    CASE WHEN days <= 30 THEN '0-30' WHEN days <= 90 THEN '31-90' WHEN days <= 180 THEN '91-180' ELSE '181+' END AS age_band,
+    CASE WHEN days <= 30 THEN '0-30' WHEN days <= 90 THEN '31-90' WHEN days <= 180 THEN '91-180' ELSE '181+' END
+        AS age_band,
     count(*) AS positions, count(DISTINCT req_id) AS openings, avg(days) AS mean_age_days
 FROM open_seats
 GROUP BY ALL

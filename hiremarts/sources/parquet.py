@@ -97,8 +97,8 @@ class _TenantShare(Source):
         if name not in OWNERS:
             return self.shared[name]
         parent, link, spread_by = OWNERS[name]
-        rows = self.shared[name]
-        return lookup(rows, owner_rows(name, self[parent]), link, spread_by=spread_by, how="left_semi").select(rows.columns)
+        rows, owners = self.shared[name], owner_rows(name, self[parent])
+        return lookup(rows, owners, link, spread_by=spread_by, how="left_semi").select(*rows.columns)
 
     def _is_stored(self, name: str) -> bool:
         return name in self.shared

@@ -18,7 +18,9 @@ from hiremarts.sources import SourceLike, open_source
 from hiremarts.streaming.live import LiveTable
 
 
-def live_current_steps(changes: DataFrame, warehouse: ParquetWarehouse, schema: str, codes: Codes = Codes()) -> LiveTable:
+def live_current_steps(
+    changes: DataFrame, warehouse: ParquetWarehouse, schema: str, codes: Codes = Codes()
+) -> LiveTable:
     """Each application's current step and latest qualifying time, from step changes in any order."""
     by_application = timed_changes(changes).groupBy("app_id")
     states = by_application.agg(

@@ -19,7 +19,9 @@ from hiremarts.sources import Source, SourceLike, open_source
 from hiremarts.storage import materialize
 from hiremarts.streaming.live import LiveTable
 
-_COLUMNS = "opening_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, changes bigint, rejections bigint"
+_COLUMNS = (
+    "opening_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, changes bigint, rejections bigint"
+)
 
 
 def live_opening_sessions(
@@ -76,11 +78,11 @@ def _merge(bursts: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
     pieces = running(pieces, key, order, last_opened_at=Previous("opened_at"))
 
     # Each piece counts toward its session. A stored one also rewrites its old row, if need be to nothing.
+    own_share = "coalesce(opened_at, last_opened_at), changes, rejections"
+    old_row = "if(is_stored, session_start, NULL), 0L, 0L"
     shares = pieces.selectExpr(
-        "opening_id",
-        "session_end",
-        "stack(2, coalesce(opened_at, last_opened_at), changes, rejections, if(is_stored, session_start, NULL), 0L, 0L)",
-    ).toDF("opening_id", "session_end", "session_start", "changes", "rejections")
+        "opening_id", "session_end", f"stack(2, {own_share}, {old_row}) AS (session_start, changes, rejections)"
+    )
     return (
         require_values(shares, "session_start")
         .groupBy("opening_id", "session_start")

@@ -39,7 +39,7 @@ def live_stalled_applications(
         return ~F.col("step_id").isin(*codes.final_steps) & (waited_until > F.col("since") + patience)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        arrived = timed_changes(batch).select("app_id", "state_change_date", "to_step").toDF("app_id", "since", "step_id")
+        arrived = timed_changes(batch).selectExpr("app_id", "state_change_date AS since", "to_step AS step_id")
         events = materialize(_one_per_moment(arrived))
         newest = events.agg(F.max("since")).first()[0]
         if newest is None:

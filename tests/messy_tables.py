@@ -16,9 +16,9 @@ SHIFTS = [timedelta(microseconds=micros) for micros in (0, 0, 0, 1, -1, 400, 500
 STEPS = [701, 701, 702, 702, 703, 707, 708, 709, 710, 711, 712, 799]
 TEXTS = ["", " ", "fit", "Fit", " fit ", "Émile", "émile", "émile", "～", "\U0001f600", 'a "b"\nc', "x" * 900]
 STEP_VALUES = ["701", "702", "703", "701.5", "702.4", "7.02e2", '"702"', "null", "true", "[702]", "-3", "1e30", "799"]
-BROKEN_DOCUMENTS = ["", "{}", "[]", "7", '{"lastStepReached": 70', '{"lastStepReached": 701} x', '{"laststepreached": 701}']
-INTEGERS = ["30", " 30 ", "+30", "-0", "007", "30.0", "", "3 0", "30\n", "٣", "9223372036854775807", "9223372036854775808"]
-DATES = ["2024-03-05", "2024-3-5", "2024-02-30", "2024", " 2024-03-05", "2024-03-05 10:00:00", "0000-01-01", "0987-6-5", ""]
+BAD_DOCUMENTS = ["", "{}", "[]", "7", '{"lastStepReached": 70', '{"lastStepReached": 701} x', '{"laststepreached": 7}']
+INTEGERS = ["30", " 30 ", "+30", "-0", "007", "30.0", "", "3 0", "30\n", "٣", str(2**63 - 1), str(2**63)]
+DATES = ["2024-03-05", "2024-3-5", "2024-02-30", "2024", " 2024-03-05", "2024-03-05 10:00", "0000-1-1", "0987-6-5", ""]
 AMOUNTS = [0.0, 1.9, -1.9, 1e18, 2.0**63, -1e300, float("inf"), float("nan"), 12.5, 99.0, 3.0, 4.0]
 KINDS = ["business_unit", "office_location", "job_level", "career_stream", "source", "source_category"]
 
@@ -48,11 +48,12 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
 
     def document():
         if draw.random() < 0.1:
-            return maybe(BROKEN_DOCUMENTS, 0.2)
+            return maybe(BAD_DOCUMENTS, 0.2)
         moved_from = draw.choice([link(applications) or 0, draw.choice(applications), '"5"', 5.5, "null"])
         step = draw.choice(STEP_VALUES[:3] * 8 + STEP_VALUES)
         numbers = f'"screenScore": {draw.choice([-5, 40, 80, 1e300])}, "noticeDays": {draw.choice([0, 30, '"x"'])}'
-        return f'{{"a": {{"lastStepReached": 3}},\n "lastStepReached" : {step}, "movedFromAppId": {moved_from}, {numbers}}}'
+        nested = '"draft": {"lastStepReached": 3}'
+        return f'{{{nested},\n "lastStepReached" : {step}, "movedFromAppId": {moved_from}, {numbers}}}'
 
     def with_repeats(rows: list[tuple]) -> list[tuple]:
         repeated = rows + draw.choices(rows, k=len(rows) // 8)
@@ -61,7 +62,9 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
 
     openings, applications, people, employees = ids(40), ids(700), ids(30), ids(12)
     tenants = ["north", "north", "south", "east_2", "Wést/Co."]
-    seats = [(seat, link(openings), code(), maybe([3, 4, 8, 9]), maybe(TEXTS, 0.5), link(applications)) for seat in ids(200)]
+    seats = [
+        (seat, link(openings), code(), maybe([3, 4, 8, 9]), maybe(TEXTS, 0.5), link(applications)) for seat in ids(200)
+    ]
     seat_keys = [(opening, seat) for seat, opening, *_ in seats] + [(opening, 0) for opening in openings] * 2
     seat_keys += [(1, 0)] * 100 + [(1, None), (2, 5)]
 
@@ -74,7 +77,8 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
 
     def application(key: int) -> tuple:
         state = maybe([12, 13, 13, 14, 15]), maybe(STEPS)
-        return key, link(openings), link(people), code(), *state, document(), time(), time(), time(0.3), time(0.3), time(0.3)
+        times = time(), time(), time(0.3), time(0.3), time(0.3)
+        return key, link(openings), link(people), code(), *state, document(), *times
 
     def offer(row_no: int) -> tuple:
         place = draw.choice([1, 2, 5]), draw.choice([1, 1, 2, 2, 3, 3, 4]), link(applications[:60])
@@ -87,12 +91,16 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     return {
         "opening": [opening(key) for key in openings] + [(500, 6, None, 1, 1, 1, 1, 1, None, None, "idle")],
         "req_positions": seats,
-        "open_state_hist": with_repeats([(*draw.choice(seat_keys), maybe([3, 3, 4, 6, 8]), time()) for _ in range(1500)]),
+        "open_state_hist": with_repeats(
+            [(*draw.choice(seat_keys), maybe([3, 3, 4, 6, 8]), time()) for _ in range(1500)]
+        ),
         "application": [application(key) for key in applications],
         "application_state_history": with_repeats(
             [(link(applications[:200]), maybe(STEPS), maybe(STEPS), time()) for _ in range(3000)]
         ),
-        "application_exit": with_repeats([(link(applications), maybe(STEPS), maybe(TEXTS), maybe(TEXTS)) for _ in range(2000)]),
+        "application_exit": with_repeats(
+            [(link(applications), maybe(STEPS), maybe(TEXTS), maybe(TEXTS)) for _ in range(2000)]
+        ),
         "evaluation": [evaluation(key) for key in ids(1200)],
         "applicant_attributes": with_repeats([(link(people), maybe(TEXTS[:5], 0.2)) for _ in range(90)]),
         "employee": [(key, maybe(TEXTS, 0.3), maybe(TEXTS, 0.3)) for key in employees],

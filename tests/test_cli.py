@@ -33,7 +33,8 @@ def test_a_report_from_the_nightly_marts(places, warehouse, tmp_path, capsys):
     main(["refresh-all", *places])
     assert [json.loads(line)["row_count"] for line in capsys.readouterr().out.splitlines()] == [2, 1, 1, 1]
     output = tmp_path / "report"
-    main(["run", "nps_rolling_by_unit", *places[:2], "--marts", str(warehouse.root), "--set", "days=7", "--output", str(output)])
+    options = ["--marts", str(warehouse.root), "--set", "days=7", "--output", str(output)]
+    main(["run", "nps_rolling_by_unit", *places[:2], *options])
     assert pq.read_table(output)["score"].to_pylist() == [100.0]
 
 

@@ -113,7 +113,9 @@ def test_degenerate_rating_regressions(spark, length, rejected, fit):
     source = OneTenant(
         spark,
         application=[APPLICATION | {"app_id": 0, "status_id": None}, APPLICATION | {"app_id": 1}],
-        evaluation=[(n, rejected(n), 702, 9002, 8, start, start + timedelta(hours=length(n))) for n, start in starts.items()],
+        evaluation=[
+            (n, rejected(n), 702, 9002, 8, start, start + timedelta(hours=length(n))) for n, start in starts.items()
+        ],
     )
     assert rows_of(models.rating_driver_regression(spark, source)) == [("acme", 30, *fit)]
 
@@ -123,7 +125,9 @@ def test_outcome_chances_with_loops_dead_ends_and_traps(spark):
     history = [(1000, *move, None) for move in moves] + [(1000, 701, 702, at("2024-01-01"))] * 5 + [(7, 701, 711, None)]
     chances = rows_of(models.step_outcome_probabilities(spark, OneTenant(spark, application_state_history=history)))
     expected = {701: (1 / 3, 2 / 3, 0), 702: (2 / 3, 1 / 3, 0), 703: (0, 0, 0), 704: (0, 0, 0), 705: (0, 0, 0.5)}
-    assert {row[1]: row[2:] for row in chances} == {step: pytest.approx(ends, abs=0, rel=1e-12) for step, ends in expected.items()}
+    assert [row[1:] for row in chances] == [
+        pytest.approx((step, *ends), abs=0, rel=1e-12) for step, ends in expected.items()
+    ]
 
 
 def test_outcome_chances_equal_a_long_walk(spark, folder):
@@ -148,7 +152,8 @@ def test_clusters_are_tight_and_settled(spark, sample_folder):
     funnels = frame(models.cluster_opening_funnels(spark, sample_folder))
     described = """
         SELECT opening_id, count(*),
-            avg(EXISTS (FROM application_state_history WHERE app_id = own.app_id AND from_step = 701 AND to_step = 702)::INT),
+            avg(EXISTS (FROM application_state_history
+                        WHERE app_id = own.app_id AND from_step = 701 AND to_step = 702)::INT),
             avg((status_id IS NOT DISTINCT FROM 13)::INT), count(offer_released_date) / count(*)
         FROM application own WHERE opening_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 10 ORDER BY 1
     """

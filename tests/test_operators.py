@@ -115,7 +115,8 @@ def brute_force_running(rows):
         after = [v for k, p, v in sorted(rows, key=lambda row: row[1]) if k == key and p > position and v is not None]
         so_far = before + [value] * (value is not None)
         total = sum(so_far) if so_far else None
-        yield key, position, value, total, max(before, default=None), next(reversed(before), None), next(iter(after), None)
+        neighbours = next(reversed(before), None), next(iter(after), None)
+        yield key, position, value, total, max(before, default=None), *neighbours
 
 
 def all_measures(sliced):
@@ -223,7 +224,8 @@ def test_similar_sets_equal_comparing_every_pair(spark, least_jaccard, least_siz
     ]
     rows = [(name, item) for name in sets for item in sets[name]] * 2 + [(None, 1), (1, None)]
     assert expected
-    assert rows_of(similar_sets(literal_table(spark, rows, "s bigint, i bigint"), least_jaccard, least_size)) == expected
+    memberships = literal_table(spark, rows, "s bigint, i bigint")
+    assert rows_of(similar_sets(memberships, least_jaccard, least_size)) == expected
 
 
 def test_profiles_of_empty_tables_are_zeros(spark):

@@ -51,7 +51,8 @@ def test_the_funnel_mart_reads_each_large_table_once_and_parses_once(plan_of):
 
 def test_filters_reach_the_scans(plan_of):
     plan = plan_of(marts.qualified_apls_mart)
-    for pushed in ("In(status_id, [3,4,5])", "Not(EqualTo(confidential,true))", "EqualTo(to_step,702)", "EqualTo(position_id,0)"):
+    of_openings = "In(status_id, [3,4,5])", "Not(EqualTo(confidential,true))"
+    for pushed in (*of_openings, "EqualTo(to_step,702)", "EqualTo(position_id,0)"):
         assert pushed in plan
 
 

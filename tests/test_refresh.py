@@ -19,7 +19,8 @@ from tests.compare import assert_matches_sql, rows_of
 from tests.tables import APPLICATION, ONE_TENANT, OPENING, OneTenant, at, write_tables
 
 FAILING_NPS = replace(
-    NPS, extracts=[lambda spark, tables: NPS.merged(spark, tables).withColumn("nps", F.raise_error("boom").cast("long"))]
+    NPS,
+    extracts=[lambda spark, tables: NPS.merged(spark, tables).withColumn("nps", F.raise_error("boom").cast("long"))],
 )
 
 

@@ -30,7 +30,8 @@ def test_applicant_reach(spark, folder):
 def test_rolling_applicants_from_summaries_stored_in_two_runs(spark, folder, tmp_path):
     exact = """
         SELECT DISTINCT tenant, month, count(*) OVER year, count(DISTINCT applicant_id) OVER year
-        FROM (SELECT *, date_trunc('month', created_date)::DATE AS month FROM application) JOIN opening USING (opening_id)
+        FROM (SELECT *, date_trunc('month', created_date)::DATE AS month FROM application)
+        JOIN opening USING (opening_id)
         WHERE applicant_id IS NOT NULL AND month IS NOT NULL
         WINDOW year AS (PARTITION BY tenant ORDER BY month RANGE INTERVAL 11 MONTH PRECEDING)
     """

@@ -7,7 +7,6 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hiremarts.names import UnsafeNameError, is_safe_name
@@ -53,7 +52,10 @@ def test_landing_keeps_tenants_apart_and_sets_the_rest_aside(spark, tmp_path):
     owners = {10: "acme", 11: "null", 12: "Not/Safe", 13: "idle"}
     shared = ONE_TENANT | {
         "opening": [OPENING | {"opening_id": key, "tenant": tenant} for key, tenant in owners.items()],
-        "application": [APPLICATION | {"app_id": 1000 + n, "opening_id": key} for n, key in enumerate([10, 11, 12, 99, None])],
+        "application": [
+            APPLICATION | {"app_id": key, "opening_id": opening}
+            for key, opening in enumerate([10, 11, 12, 99, None], start=1000)
+        ],
     }
     source, root = write_tables(tmp_path / "shared", shared), tmp_path / "landed"
     folders = land_by_tenant(spark, source, root, ["application", "evaluation", "applicant_attributes", "status"])
@@ -110,7 +112,7 @@ def test_small_batches_leave_a_large_table_unwritten(spark, warehouse, table):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.upsert(literal_table(spark, [(1, "a")], COLUMNS), note={"position": 1})
-    failing = spark.range(100).select(F.col("id").alias("k"), F.when(F.col("id") == 99, F.raise_error("boom")).otherwise("x").alias("v"))
+    failing = spark.range(100).selectExpr("id AS k", "if(id = 99, raise_error('boom'), 'x') AS v")
     with pytest.raises(PySparkException, match="boom"):
         table.upsert(failing, note={"position": 2})
     assert rows_of(table.read()) == [(1, "a")]
