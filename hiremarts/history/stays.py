@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hiremarts.functions.numbers import divide_down
 from hiremarts.functions.times import day_of, days_between, days_from_to, micros_between
 from hiremarts.operators.keyed import require_values
-from hiremarts.operators.ordered import Following, Measure, Total, running, slice_hot_groups
+from hiremarts.operators.ordered import Following, Measure, Total, running, slice_without_repeats
 from hiremarts.sources import Source, SourceLike, open_source
 from hiremarts.storage import materialize
 
@@ -25,9 +25,8 @@ def timed_changes(changes: DataFrame) -> DataFrame:
 
 def walk_changes(tables: Source, **measures: Measure) -> DataFrame:
     """The distinct step changes, with measures taken along each application's history."""
-    changes = timed_changes(tables["application_state_history"])
-    sliced = slice_hot_groups(changes, "app_id", "state_change_date", distinct=True)
-    return running(sliced, ["app_id"], CHANGE_ORDER, **measures)
+    changes = slice_without_repeats(timed_changes(tables["application_state_history"]), "app_id", CHANGE_ORDER)
+    return running(changes, ["app_id"], CHANGE_ORDER, **measures)
 
 
 def application_step_intervals(spark: SparkSession, source: SourceLike) -> DataFrame:

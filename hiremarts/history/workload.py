@@ -8,8 +8,8 @@ from hiremarts.functions.times import MICROS_PER_HOUR, micros_between
 from hiremarts.marts.eligibility import evaluations_of, known_applications
 from hiremarts.marts.milestones import is_started_evaluation
 from hiremarts.operators.ordered import Following, Total, running, slice_hot_groups
+from hiremarts.operators.skew import materialize_if_large
 from hiremarts.sources import SourceLike, open_source
-from hiremarts.storage import materialize
 
 _MANAGER = "hiring_manager_emp_id"
 
@@ -21,7 +21,7 @@ def evaluation_peak_load(spark: SparkSession, source: SourceLike) -> DataFrame:
     as another starts does not overlap it.
     """
     tables = open_source(spark, source)
-    edges = materialize(
+    edges = materialize_if_large(
         evaluations_of(tables, known_applications(tables).where(F.isnotnull(_MANAGER)))
         .where(is_started_evaluation(tables.codes) & (F.col("eval_by_time") > F.col("eval_start_time")))
         .selectExpr(_MANAGER, "stack(2, eval_start_time, 1, eval_by_time, -1) AS (at, change)")

@@ -13,12 +13,14 @@ from hiremarts.functions.text import tidy_label
 from hiremarts.operators.joins import lookup
 from hiremarts.operators.keyed import require_values, stack
 from hiremarts.operators.ordered import Following, Total, rank_rows, running, slice_hot_groups
+from hiremarts.operators.skew import materialize_if_large
 from hiremarts.sources import Source, SourceLike, open_source
 from hiremarts.storage import materialize
 
 # What names a list, from the narrowest kind to the widest.
 _LIST_KEYS = (("tenant", "family", "month_no"), ("tenant",), ())
 _MONTHS_AHEAD = 24
+_LONGER_THAN_ANY_LIST = 2**60
 
 
 def recommend_openings(spark: SparkSession, source: SourceLike, suggestions: int = 10) -> DataFrame:
@@ -46,9 +48,9 @@ def _visits(tables: Source, openings: DataFrame) -> DataFrame:
     """Each applicant's different openings, numbered in the order first applied to."""
     applications = require_values(tables["application"], "applicant_id", "created_date")
     placed = lookup(applications, openings, "opening_id", spread_by="app_id", keys_like=tables["application"])
-    firsts = materialize(placed.groupBy("applicant_id", *openings.columns).agg(F.min("created_date").alias("at")))
+    firsts = placed.groupBy("applicant_id", *openings.columns).agg(F.min("created_date").alias("at"))
     visits = running(
-        slice_hot_groups(firsts, "applicant_id", "at"),
+        slice_hot_groups(materialize_if_large(firsts), "applicant_id", "at"),
         ["applicant_id"],
         ["at", "opening_id"],
         visit_no=Total(F.lit(1)),
@@ -92,7 +94,7 @@ def _best_new_openings(latest: DataFrame, known: DataFrame, lists: DataFrame, su
         lookup(wanted, lists, ["list", "place"], spread_by="applicant_id")
         .join(known.select("applicant_id", "opening_id"), ["applicant_id", "opening_id"], "left_anti")
         .groupBy("applicant_id", "opening_id", "hidden_id")
-        .agg(F.min(F.struct("kind", "place")).alias("standing"))
+        .agg(F.min(F.col("kind") * _LONGER_THAN_ANY_LIST + F.col("place")).alias("standing"))
         .withColumn("suggestion_rank", rank)
         .where(F.col("suggestion_rank") <= suggestions)
         .withColumn("suggestion_rank", F.col("suggestion_rank").cast("long"))

@@ -19,36 +19,31 @@ from pyspark.sql import functions as F
 
 from hiremarts.functions.numbers import ColumnOrName
 from hiremarts.functions.times import epoch_micros
-from hiremarts.operators.skew import profile_skew, within_broadcast_limit
+from hiremarts.operators.skew import SkewProfile, profile_skew
 from hiremarts.storage import materialize
 
 # Never decreases along a group's order. It is null throughout a group that is kept whole.
 SLICE = "_slice"
 
 
-def slice_hot_groups(rows: DataFrame, key: str, time: str, *, distinct: bool = False) -> DataFrame:
-    """Cut the few largest groups into spans of ``time``, which is never null, and keep the rest whole.
+def slice_hot_groups(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """Cut the few largest groups into spans of ``time``, which is never null, and keep the rest whole."""
+    return _cut(rows, key, time, profile_skew(rows, key, epoch_micros(time)))
 
-    A table that is small enough to broadcast has no group that needs cutting.
 
-    ``distinct`` also removes repeated rows. That shares the windows' shuffle, unless so many rows have
-    the same time that they may be copies of one, which must be collapsed before they meet in a task.
+def slice_without_repeats(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Like ``slice_hot_groups``, but keep one of equal rows. ``order`` lists all other columns, the time first.
+
+    Equal rows are neighbours in the sort that the windows need anyway, so this costs no shuffle of its
+    own. Only if so many rows share one time that they could swamp a task are they collapsed beforehand.
     """
-    if within_broadcast_limit(rows):
-        return rows.repartition(key).distinct() if distinct else rows
-    position = epoch_micros(time)
-    profile = profile_skew(rows, key, position)
-    cuts = sorted(set(profile.cut_points))
-    placement = [key]
-    if profile.hot_keys:
-        spans = Bucketizer(splits=[-inf, *cuts, inf], inputCol="_position", outputCol="_span")
-        placed = rows.withColumn("_position", F.when(F.col(key).isin(profile.hot_keys), position))
-        rows = spans.transform(placed).withColumn(SLICE, F.col("_span").cast("int")).drop("_position", "_span")
-        placement.append(SLICE)
-    if not distinct:
-        return rows
-    has_crowded_time = len(cuts) < len(profile.cut_points)
-    return rows.distinct() if has_crowded_time else rows.repartition(*placement).distinct()
+    profile = profile_skew(rows, key, epoch_micros(order[0]))
+    sliced = _cut(rows, key, order[0], profile)
+    if len(set(profile.cut_points)) < len(profile.cut_points):
+        return sliced.distinct()
+    one_slice = _one_slice(sliced, [key], order)
+    is_first = F.row_number().over(one_slice) == F.rank().over(one_slice)
+    return sliced.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
 
 def rank_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -162,24 +157,30 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measur
     The slice column stays, so a further call reuses the same shuffle. Rows that were never sliced get
     plain windows.
     """
+    one_slice = _one_slice(rows, keys, order)
+    within = rows.withColumns({name: measure.within(one_slice) for name, measure in measures.items()})
     if SLICE not in rows.columns:
-        whole_group = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: measure.within(whole_group) for name, measure in measures.items()})
+        return within
 
-    one_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
     all_slices = Window.partitionBy(*keys).orderBy(SLICE)
-    carried = (
-        rows.where(F.col(SLICE).isNotNull())
-        .groupBy(*keys, SLICE)
-        .agg(*(measure.summary(F.struct(*order)).alias(name) for name, measure in measures.items()))
-        .select(*keys, SLICE, *(m.carried(name, all_slices).alias(f"_carried_{name}") for name, m in measures.items()))
-    )
-    return (
-        rows.withColumns({name: measure.within(one_slice) for name, measure in measures.items()})
-        .join(carried, [*keys, SLICE], "left")
-        .withColumns({name: m.combined(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()})
-        .drop(*(f"_carried_{name}" for name in measures))
-    )
+    summaries = (measure.summary(F.struct(*order)).alias(name) for name, measure in measures.items())
+    carries = F.struct(*(measure.carried(name, all_slices).alias(name) for name, measure in measures.items()))
+    carried = rows.where(F.isnotnull(SLICE)).groupBy(*keys, SLICE).agg(*summaries)
+    joined = within.join(carried.select(*keys, SLICE, carries.alias("_carried")), [*keys, SLICE], "left")
+    combined = {name: measure.combined(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
+    return joined.withColumns(combined).drop("_carried")
+
+
+def _cut(rows: DataFrame, key: str, time: str, profile: SkewProfile) -> DataFrame:
+    if not profile.hot_keys:
+        return rows
+    spans = Bucketizer(splits=[-inf, *sorted(set(profile.cut_points)), inf], inputCol="_position", outputCol="_span")
+    placed = rows.withColumn("_position", F.when(F.col(key).isin(profile.hot_keys), epoch_micros(time)))
+    return spans.transform(placed).withColumn(SLICE, F.col("_span").cast("int")).drop("_position", "_span")
+
+
+def _one_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy([*keys, SLICE] if SLICE in rows.columns else [*keys]).orderBy(*order)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

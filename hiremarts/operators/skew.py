@@ -10,6 +10,8 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiremarts.storage import materialize
+
 MAX_PIECES = 4096
 _PROFILED_BYTES = 4 << 20
 _UNKNOWN_BYTES = 2**63 - 1
@@ -37,6 +39,11 @@ def within_broadcast_limit(rows: DataFrame) -> bool:
     return size is not None and size <= limit
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """For rows that are read several times: write them out, unless computing them again is quicker."""
+    return rows if within_broadcast_limit(rows) else materialize(rows)
+
+
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces a hot group is split: a few for each task that can run at once."""
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -47,20 +54,22 @@ def profile_skew(rows: DataFrame, key: str, position: Column | None = None) -> S
     """Find the keys that hold more than one piece's share of the rows, in one pass over two columns.
 
     If a numeric ``position`` is given, also find the values that cut the rows into equal pieces; a value
-    that fills several pieces repeats. Both lists have at most ``piece_count`` entries.
+    that fills several pieces repeats. Both lists have at most ``piece_count`` entries, and both are empty
+    for a table that fits any task. A large table is judged by a few megabytes' worth of random rows.
     """
+    if within_broadcast_limit(rows):
+        return SkewProfile([], [])
     pieces = piece_count(rows.sparkSession)
     size = input_bytes(rows)
     profiled = rows.sample(_PROFILED_BYTES / size, seed=0) if size and size > _PROFILED_BYTES else rows
-    measures = [F.count("*").alias("total"), F.expr(f"approx_top_k(`{key}`, {pieces}, {8 * pieces})").alias("top")]
+    cuts = F.lit(None)
     if position is not None:
         fractions = F.expr(f"array({', '.join(f'{piece / pieces}d' for piece in range(1, pieces))})")
-        measures.append(F.percentile_approx(position.cast("double"), fractions, 4 * pieces).alias("cuts"))
-    found = profiled.agg(*measures).first().asDict()
-    return SkewProfile(
-        hot_keys=[item for item, count in found["top"] or [] if item is not None and count * pieces > found["total"]],
-        cut_points=found.get("cuts") or [],
-    )
+        cuts = F.percentile_approx(position.cast("double"), fractions, 4 * pieces)
+    commonest = F.expr(f"approx_top_k(`{key}`, {pieces}, {8 * pieces})")
+    total, top, cut_points = profiled.agg(F.count("*"), commonest, cuts).first()
+    hot_keys = [item for item, count in top or [] if item is not None and count * pieces > total]
+    return SkewProfile(hot_keys, cut_points or [])
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:

@@ -1,7 +1,7 @@
 """Whether qualified applications get an evaluation soon, matched across two streams.
 
 A stream-to-stream outer join would need a watermark and lose late rows. Instead both sides are stored,
-and each batch recomputes only the periods of the applications that it has rows for.
+and each batch recomputes only the qualifications near its own rows.
 """
 
 from datetime import timedelta
@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hiremarts.codes import Codes
-from hiremarts.functions.times import period_no
 from hiremarts.marts.milestones import is_qualifying, is_started_evaluation
-from hiremarts.operators.keyed import last_per_key, require_values, stack
+from hiremarts.operators.keyed import require_values, stack
 from hiremarts.operators.ordered import Following, Total, running, slice_hot_groups
+from hiremarts.operators.skew import materialize_if_large
 from hiremarts.sinks import ParquetWarehouse
-from hiremarts.storage import materialize
-from hiremarts.streaming.live import LiveTable
+from hiremarts.streaming.live import LiveTable, with_batch_span
 
-_MATCH_COLUMNS = (
-    "app_id bigint, qualified_at timestamp_ntz, evaluations bigint, first_eval_id bigint, first_eval_at timestamp_ntz"
+# Evaluations are stored beside the qualifications, which have an ``eval_id`` of 0 only to complete the key.
+_KEY = ("app_id", "at", "is_evaluation", "eval_id")
+_COLUMNS = (
+    "app_id bigint, at timestamp_ntz, is_evaluation boolean, eval_id bigint, "
+    "evaluations bigint, first_eval_id bigint, first_eval_at timestamp_ntz"
 )
 
 
@@ -34,54 +36,45 @@ def live_follow_ups(
 ) -> LiveTable:
     """Each qualification with the number of evaluations that start ``within`` its time, and the first.
 
-    Either side may arrive first, and however late.
+    Either side may arrive first, however late, and more than once.
     """
-    qualified = changes.where(is_qualifying(codes)).select("app_id", F.col("state_change_date").alias("at"))
-    started = evaluations.where(is_started_evaluation(codes)).select("application_id", "eval_start_time", "eval_id")
-    events = require_values(stack([qualified, started.toDF("app_id", "at", "eval_id")]), "app_id", "at")
-
-    matches = warehouse.table(schema, "follow_ups", StructType.fromDDL(_MATCH_COLUMNS), ["app_id", "qualified_at"])
-    seen = warehouse.table(schema, "follow_up_evaluations", events.schema, ["eval_id"])
-
-    def near(rows: DataFrame, batch: DataFrame, *shifts: int) -> DataFrame:
-        """The rows that lie so many periods away from a batch row of their application."""
-        periods = batch.select("app_id", F.explode(F.array(*(period() + shift for shift in shifts))).alias("period"))
-        return rows.withColumn("period", period()).join(periods.distinct(), periods.columns, "left_semi").drop("period")
-
-    def period() -> Column:
-        return period_no("at", within)
+    qualified = changes.where(is_qualifying(codes)).selectExpr("app_id", "state_change_date", "false", "0L")
+    started = evaluations.where(is_started_evaluation(codes))
+    started = started.selectExpr("application_id", "eval_start_time", "true", "eval_id")
+    events = require_values(qualified.toDF(*_KEY).union(started), *_KEY)
+    table = warehouse.table(schema, "follow_ups", StructType.fromDDL(_COLUMNS), _KEY)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        seen.upsert(last_per_key(batch, ["eval_id"]))
-        earlier = near(matches.read().select("app_id", F.col("qualified_at").alias("at")), batch, -1, 0)
-        qualifications = stack([batch.where(F.isnull("eval_id")), earlier]).distinct()
-        matches.upsert(_match(materialize(stack([qualifications, near(seen.read(), batch, -1, 0, 1)])), within))
+        needed_until = F.when(F.col("is_evaluation"), F.col("latest") + within).otherwise(F.col("latest"))
+        is_near = F.col("at").between(F.col("earliest") - within, needed_until)
+        near = with_batch_span(table.read(), batch, "app_id", "at").where(is_near).select(*_KEY)
+        table.upsert(stack([_match(batch.union(near).distinct(), within), batch.where("is_evaluation").distinct()]))
+
+    def qualifications(stored: DataFrame) -> DataFrame:
+        matched = stored.where("NOT is_evaluation").drop("is_evaluation", "eval_id")
+        return matched.withColumnRenamed("at", "qualified_at")
 
-    return LiveTable(matches, events, apply)
+    return LiveTable(table, events, apply, qualifications)
 
 
 def _match(events: DataFrame, within: timedelta) -> DataFrame:
     """Sweep each application's timeline. An evaluation is in view from ``within`` before its start until it."""
-    at, is_evaluation = F.col("at"), F.isnotnull("eval_id")
 
     def mark(time: Column, phase: int) -> Column:
-        return F.struct(time.alias("time"), F.lit(phase).alias("phase"))
+        return F.struct(time.alias("at"), F.lit(phase).alias("phase"))
 
-    marks = F.when(is_evaluation, F.array(mark(at - within, -1), mark(at, 1))).otherwise(F.array(mark(at, 0)))
-    timeline = events.select("app_id", "eval_id", F.inline(marks))
-    timeline = timeline.withColumn("start", F.when(F.col("phase") == 1, F.struct("eval_id", "time")))
+    at = F.col("at")
+    marks = F.when(F.col("is_evaluation"), F.array(mark(at - within, -1), mark(at, 1))).otherwise(F.array(mark(at, 0)))
+    timeline = materialize_if_large(events).select("app_id", "is_evaluation", "eval_id", F.inline(marks))
+    timeline = timeline.withColumn("start", F.when(F.col("phase") == 1, F.struct("eval_id", "at")))
     swept = running(
-        slice_hot_groups(timeline, "app_id", "time"),
+        slice_hot_groups(timeline, "app_id", "at"),
         ["app_id"],
-        ["time", "phase", "eval_id"],
+        ["at", "phase", "eval_id"],
         evaluations=Total(-F.col("phase")),
         next_start=Following("start"),
     )
     first = F.when(F.col("evaluations") > 0, F.col("next_start"))
     return swept.where("phase = 0").select(
-        "app_id",
-        F.col("time").alias("qualified_at"),
-        "evaluations",
-        first["eval_id"].alias("first_eval_id"),
-        first["time"].alias("first_eval_at"),
+        *_KEY, "evaluations", first["eval_id"].alias("first_eval_id"), first["at"].alias("first_eval_at")
     )

@@ -4,8 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hiremarts.operators.joins import lookup
 from hiremarts.sinks import ParquetTable
 from hiremarts.sources.schemas import declared_schema
 from hiremarts.storage import StoragePath, temporary_tables
@@ -19,6 +21,15 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return reader.parquet(str(StoragePath(spark, folder)))
 
 
+def with_batch_span(stored: DataFrame, batch: DataFrame, key: str, time: str, how: str = "inner") -> DataFrame:
+    """Add the ``earliest`` and ``latest`` time that the batch has for a stored row's key.
+
+    They tell which stored rows the batch can affect, so that the others are neither recomputed nor rewritten.
+    """
+    spans = batch.groupBy(key).agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
+    return lookup(stored, spans, key, spread_by=time, how=how)
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """Each batch of ``changes`` is upserted into ``table``: as it is, or by ``apply``, which also gets its number.

@@ -17,7 +17,7 @@ from hiremarts.operators.ordered import HighestBefore, Previous, running, slice_
 from hiremarts.sinks import ParquetWarehouse
 from hiremarts.sources import Source, SourceLike, open_source
 from hiremarts.storage import materialize
-from hiremarts.streaming.live import LiveTable
+from hiremarts.streaming.live import LiveTable, with_batch_span
 
 _COLUMNS = (
     "opening_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, changes bigint, rejections bigint"
@@ -61,12 +61,11 @@ def _bursts(batch: DataFrame, tables: Source, gap: timedelta) -> DataFrame:
 
 
 def _merge(bursts: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
-    reach = bursts.groupBy("opening_id").agg(
-        (F.min("session_start") - gap).alias("earliest"), (F.max("session_end") + gap).alias("latest")
-    )
+    # The last burst may end up to one gap after its start, and reach one gap further.
     within_reach = (
-        lookup(stored, reach, "opening_id", spread_by="session_start")
-        .where("session_end >= earliest AND session_start <= latest")
+        with_batch_span(stored, bursts, "opening_id", "session_start")
+        .where(F.col("session_end") >= F.col("earliest") - gap)
+        .where(F.col("session_start") <= F.col("latest") + 2 * gap)
         .select(*stored.columns, F.lit(True).alias("is_stored"))
     )
 

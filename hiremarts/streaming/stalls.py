@@ -9,12 +9,11 @@ from pyspark.sql.types import StructType
 from hiremarts.codes import Codes
 from hiremarts.functions.times import moment
 from hiremarts.history.stays import timed_changes
-from hiremarts.operators.joins import lookup
 from hiremarts.operators.keyed import stack
 from hiremarts.operators.ordered import Following, running, slice_hot_groups
+from hiremarts.operators.skew import materialize_if_large
 from hiremarts.sinks import ParquetWarehouse
-from hiremarts.storage import materialize
-from hiremarts.streaming.live import LiveTable
+from hiremarts.streaming.live import LiveTable, with_batch_span
 
 _COLUMNS = "app_id bigint, since timestamp_ntz, step_id bigint, resumed_at timestamp_ntz, stalled boolean"
 
@@ -40,27 +39,21 @@ def live_stalled_applications(
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         arrived = timed_changes(batch).selectExpr("app_id", "state_change_date AS since", "to_step AS step_id")
-        events = materialize(_one_per_moment(arrived))
-        newest = events.agg(F.max("since")).first()[0]
+        newest = arrived.agg(F.max("since")).first()[0]
         if newest is None:
             return
         clock = max(newest, datetime.fromisoformat(table.version().note.get("clock", newest.isoformat())))
 
-        earliest = events.groupBy("app_id").agg(F.min("since").alias("earliest_new"))
-        stored = lookup(table.read(), earliest, "app_id", spread_by="since", how="left")
-        affected = stored.where("coalesce(resumed_at, earliest_new) >= earliest_new").select(*events.columns)
-        newly_due = stored.where(F.isnull("earliest_new") & ~F.col("stalled") & is_stalled(clock))
-
-        sliced = slice_hot_groups(stack([events, affected]), "app_id", "since")
-        stays = running(_one_per_moment(sliced), ["app_id"], ["since"], resumed_at=Following("since"))
-        table.upsert(stack([stays, newly_due]).withColumn("stalled", is_stalled(clock)), {"clock": clock.isoformat()})
+        is_affected = F.coalesce("resumed_at", "earliest") >= F.col("earliest")
+        is_newly_due = F.isnull("resumed_at") & ~F.col("stalled") & is_stalled(clock)
+        reopened = with_batch_span(table.read(), arrived, "app_id", "since", "left").where(is_affected | is_newly_due)
+        # An application's rows at one time are one event, at the greatest of their steps.
+        events = stack([arrived, reopened]).groupBy("app_id", "since").agg(F.max("step_id").alias("step_id"))
+        sliced = slice_hot_groups(materialize_if_large(events), "app_id", "since")
+        stays = running(sliced, ["app_id"], ["since"], resumed_at=Following("since"))
+        table.upsert(stays.withColumn("stalled", is_stalled(clock)), note={"clock": clock.isoformat()})
 
     def alerts(stored: DataFrame) -> DataFrame:
         return stored.where("stalled").select("app_id", F.col("since").alias("stalled_since"), "step_id", "resumed_at")
 
     return LiveTable(table, changes, apply, alerts)
-
-
-def _one_per_moment(events: DataFrame) -> DataFrame:
-    """An application's rows at one time are one event, at the greatest of their steps."""
-    return events.groupBy(*events.drop("step_id").columns).agg(F.max("step_id").alias("step_id"))

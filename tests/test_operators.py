@@ -160,6 +160,13 @@ def test_a_hot_group_in_a_burst_of_time_is_spread_over_the_tasks(unaided):
     assert largest_task_share(result) < 0.35
 
 
+@pytest.mark.parametrize("copies", [2, 3000])
+def test_repeats_are_removed_whether_few_or_a_large_share(unaided, copies):
+    rows = [(key % 3, at("2024-01-01") + timedelta(key // 2), key % 2 or None) for key in range(600)]
+    repeated = literal_table(unaided, rows * 2 + rows[:1] * copies, "k bigint, p timestamp_ntz, v bigint")
+    assert rows_of(ordered.slice_without_repeats(repeated, "k", ["p", "v"]).drop(ordered.SLICE)) == in_order(rows)
+
+
 def test_exact_percentiles_equal_sorting(spark):
     draw = random.Random(0)
     groups = {"one": [5], "ties": [7] * 9 + [8], "wide": [draw.randrange(-(2**62), 2**62) for _ in range(101)]}
