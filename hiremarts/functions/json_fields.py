@@ -1,9 +1,9 @@
 """Strict reading of numbers from JSON text that may be broken.
 
 Spark's JSON functions stop at the end of the first value and so accept trailing junk, and most of them
-cannot tell ``702`` from ``"702"``. Here the text is parsed as the first element of a two-element array,
-which only succeeds if it is exactly one value, and fields are read as variants, which keep their type.
-Of repeated fields the last counts.
+cannot tell ``702`` from ``"702"``. Here the text is parsed as the first element of an array whose second
+is an end marker, which only succeeds if it is exactly one value. Fields are read as variants, which keep
+their type. Of repeated fields the last counts.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,25 +13,23 @@ from pyspark.sql import functions as F
 
 from hiremarts.functions.numbers import ColumnOrName, as_column
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "skipped"}
 _END_FIELD = "_end_of_document"
 
 
-def _enclosed(text: ColumnOrName) -> Column:
-    return F.concat(F.lit("["), as_column(text), F.lit(f',{{"{_END_FIELD}":true}}]'))
-
-
 def with_json_fields(
     rows: DataFrame, text: ColumnOrName, fields: Sequence[str], convert: Callable[[Column], Column]
 ) -> DataFrame:
     """Add a column per top-level field: ``convert`` of its variant, which is null unless the text is an object."""
     columns = ", ".join(f"`{field}`: variant" for field in fields)
-    parse = F.from_json(_enclosed(text), f"array<struct<{columns}, {_END_FIELD}: boolean>>", _STRICT)
-    parsed = F.col("_parsed")
-    document = F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_END_FIELD], F.get(parsed, 0))
-    values = F.struct(*(convert(document[field]).alias(field) for field in fields))
-    # One-element generators keep the optimizer from copying either costly step into every use of its result.
-    return rows.withColumn("_parsed", F.explode(F.array(parse))).select("*", F.inline(F.array(values))).drop("_parsed")
+    parsed = rows.withColumn("_parsed", _parse(text, f"struct<{columns}, {_END_FIELD}: boolean>"))
+    items = F.col("_parsed.items")
+    # Spark skips a wanted value that it cannot read. Only a second look tells whether the text was at fault.
+    is_sound = F.when(F.isnull("_parsed.skipped"), True).when(items.isNotNull(), is_valid_json(text))
+    document = F.when(is_sound & (F.size(items) == 2) & F.get(items, 1)[_END_FIELD], F.get(items, 0))
+    # The one-element generator keeps the optimizer from copying the parse into later filters and join keys.
+    values = F.inline(F.array(F.struct(*(convert(F.col("_document")[field]).alias(field) for field in fields))))
+    return parsed.withColumn("_document", document).select(*rows.columns, values)
 
 
 def may_have_field(text: ColumnOrName, field: str) -> Column:
@@ -41,8 +39,9 @@ def may_have_field(text: ColumnOrName, field: str) -> Column:
 
 def is_valid_json(text: ColumnOrName) -> Column:
     """True if the text is exactly one JSON value of any kind; never null."""
-    parsed = F.from_json(_enclosed(text), "array<string>", _STRICT)
-    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, 1).contains(_END_FIELD), F.lit(False))
+    parsed = _parse(text, "string")
+    is_whole = (F.size(parsed["items"]) == 2) & F.get(parsed["items"], 1).contains(_END_FIELD)
+    return F.coalesce(is_whole & parsed["skipped"].isNull(), F.lit(False))
 
 
 def is_number(variant: Column) -> Column:
@@ -63,3 +62,8 @@ def as_nearest_integer(variant: Column) -> Column:
     """A JSON number as the nearest integer, halves away from zero; null if it is none or beyond 64 bits."""
     nearest = F.round(variant.try_cast("decimal(38,19)")).try_cast("long")
     return F.coalesce(as_exact_integer(variant), F.when(is_number(variant), nearest))
+
+
+def _parse(text: ColumnOrName, item_type: str) -> Column:
+    enclosed = F.concat(F.lit('{"items":['), as_column(text), F.lit(f',{{"{_END_FIELD}":true}}]}}'))
+    return F.from_json(enclosed, f"items array<{item_type}>, skipped string", _STRICT)

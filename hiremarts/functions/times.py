@@ -37,6 +37,15 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def month_no(time: ColumnOrName) -> Column:
+    """Calendar months since January 1970."""
+    return (F.year(time) - EPOCH.year) * 12 + F.month(time) - 1
+
+
+def first_day_of(month_number: ColumnOrName) -> Column:
+    return F.add_months(F.lit(EPOCH.date()), as_column(month_number))
+
+
 def calendar_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """How many midnights lie between two times; negative if they run backward."""
     return F.datediff(day_of(end), day_of(start)).cast("long")

@@ -209,7 +209,7 @@ def competing_exits(spark: SparkSession, source: SourceLike) -> DataFrame:
     """All exits at a known step of each eligible rejection, before one of them wins."""
     tables = open_source(spark, source)
     rejections = eligibility.public_rejections(spark, tables).select("app_id", "opening_id")
-    exits = lookup(named_exits(tables), rejections, "app_id", spread_by="rejection_reason")
+    exits = lookup(named_exits(tables), rejections, "app_id")
     return exits.select("app_id", "opening_id", "exit_step_id", "from_step", "rejection_code", "rejection_reason")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiremarts.functions.text import tidy_label
+from hiremarts.functions.times import month_no
 from hiremarts.operators.joins import lookup
 from hiremarts.operators.keyed import require_values, stack
 from hiremarts.operators.ordered import Following, Total, rank_rows, running, slice_hot_groups
@@ -56,8 +57,8 @@ def _visits(tables: Source, openings: DataFrame) -> DataFrame:
         visit_no=Total(F.lit(1)),
         next_id=Following("opening_id"),
     )
-    month_no = (F.year("at") * 12 + F.month("at")).alias("month_no")
-    return visits.select("applicant_id", *openings.columns, month_no, "visit_no", F.isnull("next_id").alias("is_last"))
+    derived = month_no("at").alias("month_no"), F.isnull("next_id").alias("is_last")
+    return visits.select("applicant_id", *openings.columns, "visit_no", *derived)
 
 
 def _ranked_lists(known: DataFrame, openings: DataFrame) -> DataFrame:

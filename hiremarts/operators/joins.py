@@ -23,15 +23,18 @@ def lookup(
     dimension: DataFrame,
     key: str | Sequence[str],
     *,
-    spread_by: str,
+    spread_by: str | None = None,
     how: str = "inner",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a dimension that has one row, or a few, per key.
 
-    A dimension within the session's broadcast limit is broadcast. Beyond it, the facts' hot keys
-    are salted: their rows are spread by a hash of ``spread_by``, and only their dimension rows are
-    copied. Adaptive execution alone is not enough here, as it cannot split a join with an aggregate.
+    A dimension within the session's broadcast limit is broadcast. Beyond it, the facts' hot keys are
+    salted: their rows are spread over many tasks, and only their dimension rows are copied. Adaptive
+    execution alone is not enough here, as it cannot split a join with an aggregate.
+
+    Rows are spread by the column ``spread_by``, best their id. Without one they are spread by input
+    partition, which also parts exact copies, but keeps later filters from reaching the facts' scan.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``keys_like`` is a cheaper table with
     the same spread of keys, such as the scan that the facts come from, to find the hot keys in.
@@ -51,7 +54,8 @@ def lookup(
 
     salts = piece_count(facts.sparkSession)
     is_hot = F.lit(False) if hot is None else hot
-    own_salt = F.when(is_hot | F.isnull(columns[0]), F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(0)
+    spread = F.xxhash64(spread_by) if spread_by else F.spark_partition_id().cast("long")
+    own_salt = F.when(is_hot | F.isnull(columns[0]), F.pmod(spread, salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.when(is_hot, salts - 1).otherwise(0)))
     salted = facts.withColumn("_salt", own_salt)
     return salted.join(dimension.withColumn("_salt", every_salt), [*columns, "_salt"], how).drop("_salt")

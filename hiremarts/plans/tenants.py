@@ -7,6 +7,7 @@ tenants there are. The output is split by tenant as it is written, and then publ
 import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,10 @@ def refresh_tenants(
     targets = list(dict.fromkeys(require_safe_name(schema, "target") for schema in schemas.values()))
     attempt = ledger.begin_attempt()
 
+    def record(mart: Mart, schema: str, rows_loaded: int) -> None:
+        ledger.record(mart, schema, attempt)
+        log.info("Refreshed %s.%s with %d rows in attempt %d", schema, mart.name, rows_loaded, attempt)
+
     def refresh(mart: Mart) -> None:
         finished = ledger.finished(mart)
         pending = {tenant: schema for tenant, schema in schemas.items() if schema not in finished}
@@ -74,9 +79,7 @@ def refresh_tenants(
         routes = literal_table(spark, list(pending.items()), "tenant string, target string")
         routed = tables.replacing(opening=tables["opening"].join(broadcast_if_small(routes), "tenant"))
         rows = mart.build(spark, routed, "target")
-        for schema, loaded in warehouse.upsert_by_schema(rows, "target", pending.values(), mart.name, [mart.anchor]):
-            ledger.record(mart, schema, attempt)
-            log.info("Refreshed %s.%s with %d rows in attempt %d", schema, mart.name, loaded, attempt)
+        warehouse.upsert_by_schema(rows, "target", pending.values(), mart.name, [mart.anchor], partial(record, mart))
 
     run_concurrently(spark, refresh, marts)
     return targets

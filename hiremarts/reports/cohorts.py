@@ -35,7 +35,7 @@ def funnel_step_conversion(spark: SparkSession, source: SourceLike) -> DataFrame
     for stage, step in stages.items():
         entries = history.where(F.col("to_step") == step)
         reached[stage] = current = materialize(
-            lookup(entries, current, "app_id", spread_by="state_change_date", keys_like=history)
+            lookup(entries, current, "app_id", keys_like=history)
             .where(F.col("state_change_date") >= F.col("reached_at"))
             .groupBy("app_id", *_COHORT)
             .agg(F.min("state_change_date").alias("reached_at"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremarts.functions.ratings import is_rating
-from hiremarts.functions.times import calendar_days, month_of
+from hiremarts.functions.times import calendar_days, first_day_of, month_no
 from hiremarts.marts import NPS, POSITION, QUALIFIED_APLS, REJECTED_APLS
 from hiremarts.marts.eligibility import positions_at
 from hiremarts.marts.milestones import position_approvals
@@ -85,14 +85,15 @@ def open_position_aging(
 
     Each seat lists only the months in which it was open, so seats are never paired with the calendar.
     """
-    first_open = F.greatest(F.add_months(month_of("pos_approved_at"), 1), month_of(F.lit(first)))
-    last_open = F.least(month_of("ended_at"), month_of(F.lit(last)))
+    first_open = F.greatest(month_no("pos_approved_at") + 1, month_no(F.lit(first)))
+    last_open = F.least(month_no("ended_at"), month_no(F.lit(last)))
     age = calendar_days("pos_approved_at", "snapshot_day")
     band = F.when(age <= 30, "0-30").when(age <= 90, "31-90").when(age <= 180, "91-180").otherwise("181+")
     return (
         _seat_lifetimes(spark, open_source(spark, source))
         .where(first_open <= last_open)
-        .withColumn("snapshot_day", F.explode(F.sequence(first_open, last_open, F.expr("INTERVAL 1 MONTH"))))
+        .withColumn("month_no", F.explode(F.sequence(first_open, last_open)))
+        .withColumn("snapshot_day", first_day_of("month_no"))
         .groupBy("tenant", "snapshot_day", band.alias("age_band"))
         .agg(
             F.count("*").alias("positions"),
@@ -112,7 +113,7 @@ def _seat_lifetimes(spark: SparkSession, tables: Source) -> DataFrame:
         .withColumnsRenamed({"opening_id": "req_id", "position_id": "pos_no"})
     )
     first_ends = (
-        lookup(ends, approved, seat, spread_by="state_enter_date")
+        lookup(ends, approved, seat)
         .where(F.col("state_enter_date") >= F.col("pos_approved_at"))
         .groupBy(*seat)
         .agg(F.min("state_enter_date").alias("ended_at"))

@@ -7,7 +7,7 @@ can be stored and merged, so no applicant id is ever shuffled.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hiremarts.functions.times import month_of
+from hiremarts.functions.times import month_no, month_of
 from hiremarts.marts.eligibility import known_applications
 from hiremarts.operators.joins import lookup
 from hiremarts.operators.keyed import require_values
@@ -47,8 +47,7 @@ def approx_rolling_applicants(spark: SparkSession, source: SourceLike, summary_f
     summaries = ParquetTable(spark, folder, monthly.schema, ["tenant", "month_start"])
     summaries.upsert(monthly)
 
-    month_no = F.year("month_start") * 12 + F.month("month_start")
-    year = Window.partitionBy("tenant").orderBy(month_no).rangeBetween(-11, 0)
+    year = Window.partitionBy("tenant").orderBy(month_no("month_start")).rangeBetween(-11, 0)
     return summaries.read().select(
         "tenant",
         "month_start",

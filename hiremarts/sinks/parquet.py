@@ -9,7 +9,7 @@ frequent small loads do not rewrite a large table. Each table takes one writer a
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from itertools import zip_longest
@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 
 from hiremarts.names import require_safe_name
 from hiremarts.operators.keyed import upsert_rows
-from hiremarts.session import literal_table
-from hiremarts.storage import OwnPath, StoragePath
+from hiremarts.session import literal_table, run_concurrently
+from hiremarts.storage import OwnPath, StoragePath, write_split
 
 # An older folder stays as it is only if it has this many times the rows of everything laid on top.
 # That bounds both the number of folders and the rewrites per row by the logarithm of the table's size.
@@ -120,11 +120,17 @@ class ParquetWarehouse:
         return ParquetTable(self.spark, path, columns, key)
 
     def upsert_by_schema(
-        self, rows: DataFrame, schema_column: str, schemas: Iterable[str], name: str, key: Sequence[str]
-    ) -> Iterator[tuple[str, int]]:
+        self,
+        rows: DataFrame,
+        schema_column: str,
+        schemas: Iterable[str],
+        name: str,
+        key: Sequence[str],
+        on_published: Callable[[str, int], None],
+    ) -> None:
         """Upsert each row into table ``name`` of the schema that it names, with one write for all.
 
-        Yields each of ``schemas`` with its batch's row count as soon as its table is published.
+        The tables are then published independently. ``on_published`` gets each schema and its row count.
         """
         columns = rows.drop(schema_column).schema
         tables = {schema: self.table(schema, name, columns, key) for schema in schemas}
@@ -135,12 +141,14 @@ class ParquetWarehouse:
                 (staging / f"{schema_column}={schema}").move_to(folder)
             return counts.get(schema, 0)
 
+        def publish(schema: str) -> None:
+            on_published(schema, tables[schema].upsert_files(partial(move_in, schema)))
+
         try:
-            rows.write.partitionBy(schema_column).parquet(str(staging))
+            write_split(rows, schema_column, len(tables), staging)
             staged = self.spark.read.schema(rows.schema).parquet(str(staging))
             counts = dict(staged.groupBy(schema_column).count().collect())
-            for schema, table in tables.items():
-                yield schema, table.upsert_files(partial(move_in, schema))
+            run_concurrently(self.spark, publish, tables)
         finally:
             staging.remove()
 

@@ -12,7 +12,7 @@ from hiremarts.session import run_concurrently
 from hiremarts.sources.parquet import TenantFolders, open_source, table_path
 from hiremarts.sources.schemas import COMMON_TABLES, OWNERS, declared_schema
 from hiremarts.sources.source import Source, SourceLike, owner_rows
-from hiremarts.storage import StoragePath, scratch_folder
+from hiremarts.storage import StoragePath, scratch_folder, write_split
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def _land_table(tables: Source, name: str, root: StoragePath, tenants: list[str]
     folder = F.when(F.col("tenant").isin(tenants), F.col("tenant")).otherwise(SET_ASIDE)
     staging = root.new_child("_landing")
     try:
-        _with_tenant(tables, name).withColumn("tenant", folder).write.partitionBy("tenant").parquet(str(staging))
+        write_split(_with_tenant(tables, name).withColumn("tenant", folder), "tenant", len(tenants), staging)
         for tenant in [*tenants, SET_ASIDE]:
             written, target = staging / f"tenant={tenant}", table_path(root / tenant, name)
             if written.exists():

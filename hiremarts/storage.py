@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FILES_PER_TASK = 32
 
 _temporary_tables: ContextVar[list[OwnPath]] = ContextVar("temporary_tables")
 
@@ -131,6 +132,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(str(folder))
 
 
+def write_split(rows: DataFrame, column: str, values: int, folder: OwnPath) -> None:
+    """Write one subfolder ``<column>=<value>`` for each of so many ``values``.
+
+    Every task writes a file for each value that it meets. With many values the rows are first gathered by
+    value, in a shuffle that still splits a large value among tasks.
+    """
+    gathered = rows.hint("rebalance", column) if values > _FILES_PER_TASK else rows
+    gathered.write.partitionBy(column).parquet(str(folder))
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Remove the tables that a block materializes when it ends, so that a long-running job leaves none."""

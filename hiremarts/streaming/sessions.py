@@ -50,7 +50,7 @@ def live_opening_sessions(
 def _bursts(batch: DataFrame, tables: Source, gap: timedelta) -> DataFrame:
     """Rows in the same stretch of one gap's length surely share a session, so they are summed up early."""
     openings = require_values(tables["application"], "opening_id").select("app_id", "opening_id")
-    placed = lookup(require_values(batch, "state_change_date"), openings, "app_id", spread_by="state_change_date")
+    placed = lookup(require_values(batch, "state_change_date"), openings, "app_id")
     stretches = placed.groupBy("opening_id", period_no("state_change_date", gap).alias("stretch"))
     return stretches.agg(
         F.min("state_change_date").alias("session_start"),

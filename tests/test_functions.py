@@ -1,6 +1,9 @@
 """Column expressions, on values worked out by hand."""
 
+import json
+import random
 from datetime import UTC, date, datetime, timedelta, timezone
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,6 +122,31 @@ def test_json_numbers_to_the_nearest_integer(spark):
     check_json(spark, json_fields.as_nearest_integer, cases | dict.fromkeys(no_number + NOT_JSON))
 
 
+def test_json_reading_agrees_with_a_strict_parser_on_damaged_documents(spark):
+    draw = random.Random(0)
+    whole = ['{"a":[1,{"n":3}],"n":701.5,"s":"x\\"y"}', '{ "n" : "7" , "n":[1,2], "n" : -12 }', '{"n":{"n":true}}']
+
+    def damaged(document):
+        for _ in range(draw.randrange(3)):
+            place = draw.randrange(len(document) + 1)
+            patch = draw.choice([*'{}[]",:\\ 0.-e\tn', ""])
+            document = document[:place] + patch + document[place + draw.randrange(3) :]
+        return document
+
+    valid, integers = {}, {}
+    for document in (damaged(draw.choice(whole)) for _ in range(20_000)):
+        valid[document], integers[document] = True, None
+        try:
+            parsed = json.loads(document, parse_float=Decimal, parse_int=Decimal)
+        except json.JSONDecodeError:
+            valid[document] = False
+            continue
+        if isinstance(parsed, dict) and isinstance(parsed.get("n"), Decimal) and abs(parsed["n"]) < 2**63:
+            integers[document] = int(parsed["n"].to_integral_value(ROUND_HALF_UP))
+    check(spark, "a string", json_fields.is_valid_json("a"), valid)
+    check_json(spark, json_fields.as_nearest_integer, integers)
+
+
 def test_exact_json_integers_keep_all_64_bits(spark):
     cases = {'{"n": 9223372036854775807}': 2**63 - 1, '{"n": 9223372036854775808}': None, '{"n": 5.0}': None}
     check_json(spark, json_fields.as_exact_integer, cases)

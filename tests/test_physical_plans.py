@@ -46,7 +46,7 @@ def test_the_funnel_mart_reads_each_large_table_once_and_parses_once(plan_of):
     plan = plan_of(marts.qualified_apls_mart)
     large = [name for name in tables_read(plan) if name not in ("lookups", "status_codes")]
     assert len(large) == len(set(large)) == 7
-    assert plan.count("from_json") == 1
+    assert plan.count("StructField(lastStepReached,VariantType") == 1
 
 
 def test_filters_reach_the_scans(plan_of):
