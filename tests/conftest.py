@@ -1,14 +1,21 @@
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from hiremarts.jdbc import Database
+from hiremarts.plain_sql import plain_sql
 from hiremarts.session import build_session, session_settings
 from hiremarts.sinks import ParquetWarehouse
+from tests.compare import assert_matches_sql
 from tests.messy_tables import write_messy_tables
 
+# No table counts as small, so hot keys are salted and sliced, and the time zone skips a midnight each year.
+UNFRIENDLY_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.session.timeZone": "America/Santiago"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -52,7 +59,23 @@ def database() -> Database:
 
 @pytest.fixture
 def unfriendly_session(spark):
-    """No automatic broadcasts, as with large tables, and a time zone with daylight-saving gaps."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.session.timeZone": "America/Santiago"}
-    with session_settings(spark, settings):
+    with session_settings(spark, UNFRIENDLY_SETTINGS):
         yield spark
+
+
+@pytest.fixture(scope="module", params=["sample_folder", "messy_folder"])
+def sql_comparisons(request, spark) -> dict[Callable, Future]:
+    """Per ``job`` of the selected tests, its comparison with its SQL. Messy tables get the unfriendly session.
+
+    Jobs on small tables mostly wait for Spark to plan them, so they are run side by side.
+    """
+    folder = request.getfixturevalue(request.param)
+    tests = (test for test in request.session.items if test.module is request.module)
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests if request.fixturename in test.fixturenames)
+
+    def compare(job: Callable) -> None:
+        assert_matches_sql(job(spark, folder), folder, plain_sql(job))
+
+    settings = UNFRIENDLY_SETTINGS if request.param == "messy_folder" else {}
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(compare, job) for job in jobs}

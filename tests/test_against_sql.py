@@ -4,16 +4,8 @@ import pytest
 
 from hiremarts.catalog import jobs
 from hiremarts.plain_sql import plain_sql
-from tests.compare import assert_matches_sql
 
-STATED_JOBS = [pytest.param(job, id=name) for name, job in jobs().items() if plain_sql(job)]
 
-
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_the_sample_tables(spark, sample_folder, job):
-    assert_matches_sql(job(spark, sample_folder), sample_folder, plain_sql(job))
-
-
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_messy_tables_without_broadcasts_and_outside_utc(unfriendly_session, messy_folder, job):
-    assert_matches_sql(job(unfriendly_session, messy_folder), messy_folder, plain_sql(job))
+@pytest.mark.parametrize("job", [job for job in jobs().values() if plain_sql(job)])
+def test_the_result_matches(sql_comparisons, job):
+    sql_comparisons[job].result()
