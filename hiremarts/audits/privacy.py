@@ -1,32 +1,30 @@
 """Stored rows that should no longer be shown."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremarts.marts import NPS, QUALIFIED_APLS, REJECTED_APLS, Mart
+from hiremarts.marts import NPS, QUALIFIED_APLS, REJECTED_APLS
 from hiremarts.operators.joins import lookup
 from hiremarts.operators.keyed import stack
-from hiremarts.sinks import Warehouse
 from hiremarts.sources import SourceLike, open_source
 
+# The position register is not among them, as it is meant to include confidential openings.
+PUBLIC_ONLY_MARTS = (NPS, QUALIFIED_APLS, REJECTED_APLS)
+
 
-def confidential_rows(
-    spark: SparkSession,
-    source: SourceLike,
-    warehouse: Warehouse,
-    schema: str,
-    marts: Sequence[Mart] = (NPS, QUALIFIED_APLS, REJECTED_APLS),
-) -> DataFrame:
-    """Stored mart rows whose opening is now confidential, or no longer known to be public.
+def confidential_rows(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Rows of the source's stored marts whose opening is now confidential, or no longer known to be public.
 
     A refresh stops updating such rows but never deletes them. Neither does this audit.
     """
-    openings = open_source(spark, source)["opening"].where(~F.col("confidential").eqNullSafe(False))
-    hidden = openings.select(F.col("opening_id").alias("rid"), "tenant", "confidential")
+    tables = open_source(spark, source)
+    marts = [mart for mart in PUBLIC_ONLY_MARTS if mart.name in tables.stored_marts]
+    if not marts:
+        raise ValueError("This audit needs a source with stored marts, since a freshly built one has no such rows")
     stored = stack(
-        mart.table(warehouse, schema).read().select(F.lit(mart.name), mart.anchor, "rid").toDF("mart", "ids", "rid")
+        mart.rows(spark, tables).select(F.lit(mart.name).alias("mart"), F.col(mart.anchor).alias("ids"), "rid")
         for mart in marts
     )
+    openings = tables["opening"].where(~F.col("confidential").eqNullSafe(False))
+    hidden = openings.select(F.col("opening_id").alias("rid"), "tenant", "confidential")
     return lookup(stored, hidden, "rid", spread_by="ids").select("mart", "ids", "rid", "tenant", "confidential")

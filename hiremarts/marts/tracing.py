@@ -139,32 +139,32 @@ def stage_endpoints(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def arrival_to_approval(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Every application's ``tts``; only the opening history is read."""
+    """Every application's ``tts``, from its arrival to its opening's approval."""
     return milestones.funnel_durations(spark, source).select("app_id", "tts")
 
 
 def arrival_to_qualified(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Every application's ``ttq``; only the step history is read."""
+    """Every application's ``ttq``, from its arrival to when it last qualified."""
     return milestones.funnel_durations(spark, source).select("app_id", "ttq")
 
 
 def evaluation_to_qualified(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Every application's ``tte``, from the evaluations and the step history."""
+    """Every application's ``tte``, from its first evaluation to when it last qualified."""
     return milestones.funnel_durations(spark, source).select("app_id", "tte")
 
 
 def evaluation_to_offer(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Every application's ``tto``; only the evaluations are read."""
+    """Every application's ``tto``, from its last evaluation to its offer."""
     return milestones.funnel_durations(spark, source).select("app_id", "tto")
 
 
 def offer_to_acceptance(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Every application's ``ttob``, from its own times."""
+    """Every application's ``ttob``, from its offer to the acceptance."""
     return milestones.funnel_durations(spark, source).select("app_id", "ttob")
 
 
 def acceptance_to_joining(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Every application's ``ttj``, from its own times."""
+    """Every application's ``ttj``, from the acceptance to joining."""
     return milestones.funnel_durations(spark, source).select("app_id", "ttj")
 
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from hiremarts.functions.numbers import ColumnOrName
 from hiremarts.functions.times import epoch_micros
-from hiremarts.operators.skew import SkewProfile, profile_skew
+from hiremarts.operators.joins import lookup
+from hiremarts.operators.skew import SkewProfile, materialize_if_large, profile_skew
 from hiremarts.storage import materialize
 
 # Never decreases along a group's order. It is null throughout a group that is kept whole.
@@ -59,7 +60,8 @@ def rank_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
         .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first_place"))
         .select(*keys, SLICE, (rows_before + 1 - F.col("_first_place")).alias("_shift"))
     )
-    return placed.join(shifts, [*keys, SLICE]).select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    shifted = lookup(placed, materialize_if_large(shifts), [*keys, SLICE], spread_by="_place")
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
 class Measure(ABC):

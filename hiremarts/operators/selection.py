@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremarts.functions.numbers import divide_up
+from hiremarts.operators.joins import lookup
+from hiremarts.operators.skew import materialize_if_large
 
 # A bucket spans about a million integers: few enough to sort in a task, and for durations in
 # milliseconds, a century still makes only three million buckets.
@@ -26,9 +28,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, shares:
     holds_a_rank = F.lit(False)
     for rank in ranks.values():
         holds_a_rank |= (F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_rows"))
-    wanted = _histogram(bucketed, keys).where(holds_a_rank)
-
-    counts = bucketed.join(wanted, [*keys, "_bucket"]).groupBy(*keys, "_bucket", "_before", "_size", value).count()
+    counts = _in_buckets(bucketed, keys, holds_a_rank).groupBy(*keys, "_bucket", "_before", "_size", value).count()
     reached = F.col("_before") + F.sum("count").over(Window.partitionBy(*keys, "_bucket").orderBy(value))
     picks = (F.min(F.when(F.col("_reached") >= rank, F.col(value))).alias(name) for name, rank in ranks.items())
     return counts.withColumn("_reached", reached).groupBy(*keys).agg(*picks)
@@ -43,22 +43,22 @@ def sample_by_digest(rows: DataFrame, strata: Sequence[str], unique: str, share:
     digested = rows.withColumn("_digest", F.sha2(F.col(unique).cast("string"), 256))
     bucketed = digested.withColumn("_bucket", F.substring("_digest", 1, _DIGEST_BUCKET_DIGITS))
     quota = _rank_at(share)
-    wanted = _histogram(bucketed, strata).where(F.col("_before") < quota)
     rank = F.col("_before") + F.row_number().over(Window.partitionBy(*strata, "_bucket").orderBy("_digest"))
     return (
-        bucketed.join(wanted, [*strata, "_bucket"])
+        _in_buckets(bucketed, strata, F.col("_before") < quota)
         .withColumn("_rank", rank)
         .where(F.col("_rank") <= quota)
         .select(*rows.columns, F.col("_size").alias("stratum_size"), (F.col("_size") / quota).alias("weight"))
     )
 
 
-def _histogram(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per bucket: its ``_rows``, the rows ``_before`` it, and the ``_size`` of its group."""
+def _in_buckets(bucketed: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
+    """The rows in buckets that are ``wanted`` for their ``_rows``, the rows ``_before`` and the group's ``_size``."""
     group = Window.partitionBy(*keys)
     counts = bucketed.groupBy(*keys, "_bucket").agg(F.count("*").alias("_rows"))
     before = F.sum("_rows").over(group.orderBy("_bucket")) - F.col("_rows")
-    return counts.withColumns({"_before": before, "_size": F.sum("_rows").over(group)})
+    histogram = counts.withColumns({"_before": before, "_size": F.sum("_rows").over(group)})
+    return lookup(bucketed, materialize_if_large(histogram.where(wanted)), [*keys, "_bucket"])
 
 
 def _rank_at(share: Fraction) -> Column:

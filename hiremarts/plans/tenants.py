@@ -34,11 +34,11 @@ class RunLedger:
 
     def begin_attempt(self) -> int:
         attempt = 1 + sum(name.startswith("attempt-") for name in self._folder.child_names())
-        self._folder.create_file(f"attempt-{attempt}")
+        (self._folder / f"attempt-{attempt}").create()
         return attempt
 
     def record(self, mart: Mart, schema: str, attempt: int) -> None:
-        (self._folder / mart.name).create_file(f"{schema}.{attempt}.done")
+        (self._folder / mart.name / f"{schema}.{attempt}.done").create()
 
     def finished(self, mart: Mart) -> dict[str, int]:
         """The finishing attempt by schema."""

@@ -9,6 +9,7 @@ from hiremarts.functions.times import calendar_days, day_of, month_of
 from hiremarts.marts.eligibility import applications_at, known_applications, public_openings
 from hiremarts.operators.joins import lookup
 from hiremarts.operators.keyed import require_values, stack
+from hiremarts.operators.skew import materialize_if_large
 from hiremarts.sources import SourceLike, open_source
 from hiremarts.storage import materialize
 
@@ -21,13 +22,15 @@ def funnel_step_conversion(spark: SparkSession, source: SourceLike) -> DataFrame
     Stages count only in that order: each is the first change to its step at or after the one before.
     """
     tables = open_source(spark, source)
-    codes, history = tables.codes, tables["application_state_history"]
+    codes = tables.codes
     stages = {
         "qualified": codes.qualified_step,
         "offered": codes.offered_step,
         "accepted": codes.accepted_step,
         "joined": codes.joined_step,
     }
+    changes = tables["application_state_history"].drop("from_step")
+    history = materialize_if_large(changes.where(F.col("to_step").isin(*stages.values())))
     current = require_values(known_applications(tables), "created_date").select(
         "app_id", "tenant", month_of("created_date").alias("month_start"), F.col("created_date").alias("reached_at")
     )

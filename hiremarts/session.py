@@ -30,16 +30,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""
     earlier = {name: spark.conf.get(name, None) for name in settings}
+    changed = [name for name, value in settings.items() if earlier[name] != str(value)]
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, str(value))
+        for name in changed:
+            spark.conf.set(name, str(settings[name]))
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
+        for name in changed:
+            if earlier[name] is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, earlier[name])
 
 
 def run_concurrently[T, R](

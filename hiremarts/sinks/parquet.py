@@ -43,12 +43,17 @@ class ParquetTable:
         self.path = StoragePath(spark, path)
         self.columns = columns.toNullable()
         self.key = list(key)
-        self._versions = self.path / "_versions"
 
     def version(self) -> Version:
         """The latest published version; number 0 before the first load."""
-        published = [name for name in self._versions.child_names() if name.endswith(".json")]
-        return Version(**json.loads((self._versions / published[-1]).read_text())) if published else Version()
+        # Versions are numbered without gaps, so a few probes do where a listing would grow with every load.
+        number, stride = 0, 1
+        while stride:
+            if self._version_file(number + stride).exists():
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
 
     def read(self) -> DataFrame:
         """The rows of the latest version. Later upserts do not change the returned DataFrame."""
@@ -97,7 +102,10 @@ class ParquetTable:
         return self._scan(folder.name).count()
 
     def _publish(self, version: Version) -> None:
-        self._versions.create_file(f"{version.number:012d}.json", json.dumps(asdict(version)))
+        self._version_file(version.number).create(json.dumps(asdict(version)))
+
+    def _version_file(self, number: int) -> StoragePath:
+        return self.path / "_versions" / f"{number:012d}.json"
 
     def _scan(self, folder_name: str) -> DataFrame:
         return self.spark.read.schema(self.columns).parquet(str(self.path / folder_name))

@@ -64,15 +64,15 @@ class StoragePath:
         finally:
             stream.close()
 
-    def create_file(self, name: str, text: str = "") -> None:
-        """Add a file to this folder. It appears whole or not at all, and never replaces another."""
-        draft = self.new_child("_draft")
+    def create(self, text: str = "") -> None:
+        """Create this file. It appears whole or not at all, and never replaces another."""
+        draft = StoragePath(self.spark, self._path.getParent().toString()).new_child("_draft")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self / name)
+        draft.move_to(self)
 
     def move_to(self, target: StoragePath) -> None:
         if target.exists():

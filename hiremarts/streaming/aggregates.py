@@ -1,7 +1,7 @@
 """Running aggregates in Spark's state store. Each batch upserts only the rows that it changed.
 
 There is no watermark, because source rows come months late and must still count. State therefore grows
-with the number of keys; on a cluster, keep it in the RocksDB state store.
+with the number of keys.
 """
 
 from pyspark.sql import DataFrame

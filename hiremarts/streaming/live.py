@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hiremarts.operators.joins import lookup
+from hiremarts.session import session_settings
 from hiremarts.sinks import ParquetTable
 from hiremarts.sources.schemas import declared_schema
 from hiremarts.storage import StoragePath, temporary_tables
 
+# State is never evicted, so unless the session says otherwise it is kept on disk rather than on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``folder`` as a stream, with the declared schema of ``table``."""
@@ -57,7 +67,9 @@ class LiveTable:
 
         writer = self.changes.writeStream.outputMode("update").foreachBatch(apply_batch)
         writer = writer.option("checkpointLocation", str(self.table.path / "_checkpoint"))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        spark = self.changes.sparkSession
+        with session_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""

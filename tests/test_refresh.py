@@ -43,9 +43,10 @@ def test_a_repeat_or_a_run_without_eligible_keys_changes_nothing(spark, warehous
 
     hidden = OneTenant(spark, opening=[OPENING | {"confidential": None}])
     assert plans.refresh_mart(spark, NPS, hidden, warehouse, "marts") == plans.RefreshResult(rows_loaded=0)
-    assert rows_of(NPS.table(warehouse, "marts").read()) == first
+    stored = NPS.table(warehouse, "marts").read()
+    assert rows_of(stored) == first
     retained = [("nps", 1, 10, "acme", None), ("nps", 2, 10, "acme", None)]
-    assert rows_of(confidential_rows(spark, hidden, warehouse, "marts")) == retained
+    assert rows_of(confidential_rows(spark, hidden.with_stored_marts(nps=stored))) == retained
 
 
 def test_a_failed_refresh_raises_and_keeps_the_earlier_mart(spark, warehouse):
@@ -115,6 +116,21 @@ def test_every_tenant_gets_only_its_own_rows(spark, warehouse, three_tenants):
     assert rows_of(plans.refresh_all_tenants(spark, three_tenants, warehouse)) == report
 
 
+def test_a_refresh_can_be_limited_to_one_tenant(spark, three_tenants):
+    assert rows_of(plans.refresh_qualified_apls(spark, three_tenants, tenant="c").select("apl_id")) == [(3,)]
+    with pytest.raises(UnsafeNameError):
+        plans.refresh_qualified_apls(spark, three_tenants, tenant="")
+
+
+def test_many_tenants_get_one_file_each_from_many_tasks(spark, warehouse):
+    names = [f"tenant_{number}" for number in range(40)]
+    rows = spark.range(0, 400, numPartitions=4).selectExpr("concat('tenant_', id % 40) AS target", "id")
+    loaded = {}
+    warehouse.upsert_by_schema(rows, "target", names, "things", ["id"], loaded.__setitem__)
+    stored = warehouse.read_by_schema("target", names, "things", rows.drop("target").schema, ["id"])
+    assert (loaded, rows_of(stored), len(stored.inputFiles())) == (dict.fromkeys(names, 10), rows_of(rows), 40)
+
+
 def test_a_stopped_run_resumes_without_redoing_finished_tenants(spark, warehouse, three_tenants, monkeypatch):
     publish = ParquetTable._publish
 
