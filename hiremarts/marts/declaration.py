@@ -57,7 +57,10 @@ class Mart:
         extracts = [extract(spark, tables) for extract in self.extracts]
         if self.premerged:
             return extracts[0]
-        merged = merge_by_key(extracts, [*apart, self.anchor], self.order)
+        # The anchor is converted first, so that two spellings of one key cannot give two rows.
+        anchor = next(field for field in self.fields if field.name == self.anchor)
+        keyed = [extract.withColumn(self.anchor, anchor.converted(extract.schema)) for extract in extracts]
+        merged = merge_by_key(keyed, [*apart, self.anchor], self.order)
         return restrict_to_keys(merged, self.keys(spark, tables), self.anchor)
 
     def build(self, spark: SparkSession, source: SourceLike, *extra_columns: str) -> DataFrame:

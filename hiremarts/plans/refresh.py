@@ -142,7 +142,7 @@ def refresh_rejected_apls(
 
 
 def refused_rows(warehouse: Warehouse, schema: str, mart_name: str) -> KeyedTable:
-    """The rows that a mart's refreshes refused. They are keyed by content, as the anchor itself may be bad."""
+    """The rows that a mart's refreshes refused. They are keyed by content, so a rerun adds none."""
     return warehouse.table(schema, f"{mart_name}_refused", _REFUSED_SCHEMA, ["fingerprint"])
 
 

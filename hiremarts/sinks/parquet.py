@@ -25,7 +25,7 @@ from hiremarts.storage import OwnPath, StoragePath, write_split
 
 # An older folder stays as it is only if it has this many times the rows of everything laid on top.
 # That bounds both the number of folders and the rewrites per row by the logarithm of the table's size.
-_SIZE_STEP = 4
+_SIZE_STEP = 2
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Reading applicant-tracking tables from Parquet folders and relational databases."""
 
-from hiremarts.sources.database import TenantSchemas, scan_key_ranges, scan_query
+from hiremarts.sources.database import TenantSchemas, key_cuts, scan_query, scan_table
 from hiremarts.sources.landing import land_by_tenant, list_tenants, scan_tenant_table
 from hiremarts.sources.parquet import SharedFolder, TenantFolders, open_source
 from hiremarts.sources.source import Source, SourceLike, TenantSources
@@ -12,10 +12,11 @@ __all__ = [
     "TenantFolders",
     "TenantSchemas",
     "TenantSources",
+    "key_cuts",
     "land_by_tenant",
     "list_tenants",
     "open_source",
-    "scan_key_ranges",
     "scan_query",
+    "scan_table",
     "scan_tenant_table",
 ]

@@ -13,6 +13,7 @@ from hiremarts.audits import confidential_rows
 from hiremarts.marts import CORE_MARTS, NPS, REJECTED_APLS, Field, Mart
 from hiremarts.names import UnsafeNameError
 from hiremarts.plain_sql import plain_sql
+from hiremarts.session import literal_table
 from hiremarts.sinks import ParquetTable
 from hiremarts.sources import SharedFolder, Source
 from tests.compare import assert_matches_sql, rows_of
@@ -105,6 +106,13 @@ def test_a_mart_of_your_own(spark, warehouse):
     assert rows_of(arrivals.table(warehouse, "acme").read()) == expected
 
 
+def test_spellings_of_one_anchor_give_one_row(spark):
+    fetched = literal_table(spark, [(1, "7", "old"), (2, " +7", "new"), (3, "x", "")], "no int, k string, v string")
+    keys = spark.range(10)
+    mart = Mart("spelled", "k", [Field("k", "int"), Field("v", "str")], lambda *_: keys, [lambda *_: fetched], ["no"])
+    assert rows_of(mart.build(spark, Source())) == [(7, "new")]
+
+
 def test_every_tenant_gets_only_its_own_rows(spark, warehouse, three_tenants):
     report = rows_of(plans.refresh_all_tenants(spark, three_tenants, warehouse))
     assert [row for row in report if row[1] == "nps"] == [
