@@ -31,10 +31,14 @@ LIVE_TABLES = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hiremarts").setLevel(logging.INFO)
-    return arguments.command(arguments) or 0
+    try:
+        return arguments.command(arguments) or 0
+    except (ValueError, FileNotFoundError) as error:
+        parser.error(str(error))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -126,8 +130,10 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Keep a stored table current from files as they arrive."""
-    spark = build_session(arguments.master)
     define, streamed, needs_source = LIVE_TABLES[arguments.table]
+    if needs_source and not arguments.source:
+        raise ValueError(f"The live table {arguments.table} needs --source")
+    spark = build_session(arguments.master)
     feeds = [streaming.read_feed(spark, f"{arguments.feeds}/{table}", table) for table in streamed]
     static = [arguments.source] if needs_source else []
     live = define(*feeds, *static, ParquetWarehouse(spark, arguments.target), arguments.schema)

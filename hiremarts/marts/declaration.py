@@ -14,7 +14,7 @@ from hiremarts.operators.keyed import merge_by_key
 from hiremarts.sinks import KeyedTable, Warehouse
 from hiremarts.sources import Source, SourceLike, open_source
 
-type Query = Callable[[SparkSession, Source], DataFrame]
+Query = Callable[[SparkSession, Source], DataFrame]
 
 
 @dataclass(frozen=True)

@@ -37,10 +37,14 @@ def reportable_openings(spark: SparkSession, source: SourceLike) -> DataFrame:
     return active_openings(spark, source).where(_IS_PUBLIC)
 
 
-def applications_at(tables: Source, openings: DataFrame) -> DataFrame:
-    """The applications made to ``openings``, with their opening's columns."""
+def applications_at(tables: Source, openings: DataFrame, prepared: DataFrame | None = None) -> DataFrame:
+    """The applications made to ``openings``, with their opening's columns.
+
+    ``prepared`` stands in for the application table where columns have to be derived before the join.
+    """
+    scan = tables["application"]
     openings = openings.withColumnRenamed("status_id", "opening_status_id")
-    return lookup(tables["application"], openings, "opening_id", spread_by="app_id")
+    return lookup(scan if prepared is None else prepared, openings, "opening_id", spread_by="app_id", keys_like=scan)
 
 
 def known_applications(tables: Source) -> DataFrame:

@@ -39,6 +39,7 @@ def _extract(spark: SparkSession, tables: Source) -> DataFrame:
 NPS = Mart(
     name="nps",
     anchor="eval_id",
+    # The stored columns in order, each with its type and the value that replaces null.
     fields=(
         Field("eval_id", "int", 0),
         Field("rid", "int", 0),

@@ -69,6 +69,7 @@ def _extract(spark: SparkSession, tables: Source) -> DataFrame:
 POSITION = Mart(
     name="position",
     anchor="pid",
+    # The stored columns in order, each with its type and the value that replaces null.
     fields=(
         Field("pid", "int", 0),
         Field("rid", "int", 0),

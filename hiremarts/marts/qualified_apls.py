@@ -9,6 +9,7 @@ from hiremarts.marts.last_step import with_last_step_id
 from hiremarts.marts.matches import Match, join_matches, status_match
 from hiremarts.marts.milestones import STAGES, held_positions, whole_opening_approvals, with_own_milestones
 from hiremarts.operators.conform import Field
+from hiremarts.operators.skew import within_broadcast_limit
 from hiremarts.sources import Source, SourceLike
 
 REQUIRED_MATCHES = ("source", "source_category", "current_step", "last_step", "attributes")
@@ -32,7 +33,12 @@ def matched_applications(spark: SparkSession, tables: Source, how: str = "inner"
         status_match(tables, "last_step", "last_step_id", "last_step_name"),
     ]
     openings = reportable_openings(spark, tables).join(whole_opening_approvals(tables), "opening_id", "left")
-    return join_matches(with_last_step_id(applications_at(tables, openings)), matches, tables["application"], how)
+    if within_broadcast_limit(openings):
+        applications = with_last_step_id(applications_at(tables, openings))
+    else:
+        # Parsing ineligible applications too costs less than sending the long metadata through a shuffle.
+        applications = applications_at(tables, openings, with_last_step_id(tables["application"]))
+    return join_matches(applications, matches, tables["application"], how)
 
 
 def _extract(spark: SparkSession, tables: Source) -> DataFrame:
@@ -47,6 +53,7 @@ def _extract(spark: SparkSession, tables: Source) -> DataFrame:
 QUALIFIED_APLS = Mart(
     name="qualified_apls",
     anchor="apl_id",
+    # The stored columns in order, each with its type and the value that replaces null.
     fields=(
         Field("rid", "int", 0),
         Field("pid", "int", 0),

@@ -37,6 +37,7 @@ def _extract(spark: SparkSession, tables: Source) -> DataFrame:
 REJECTED_APLS = Mart(
     name="rejected_apls",
     anchor="apl_id",
+    # The stored columns in order, each with its type and the value that replaces null.
     fields=(
         Field("rid", "int", 0),
         Field("apl_id", "int", 0),

@@ -49,9 +49,10 @@ def detect_unusual_histories(spark: SparkSession, source: SourceLike) -> DataFra
     bits = {name: F.col(name).cast("int") * log2((total + 1) / (count + 1)) for name, count in zip(_FLAGS, flagged)}
     # Each doubling of the returns is as surprising again as the first return.
     bits["repeated_steps"] *= F.log2(1 + F.col("returns"))
-    main_signal = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in SIGNALS))
+    strongest = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in SIGNALS))
+    main_signal = F.when(strongest["bits"] > 0, strongest["name"])
     scored = observed.withColumns(bits).select(
-        "app_id", "changes", sum(map(F.col, SIGNALS)).alias("score"), main_signal["name"].alias("main_signal"), *SIGNALS
+        "app_id", "changes", sum(map(F.col, SIGNALS)).alias("score"), main_signal.alias("main_signal"), *SIGNALS
     )
     ranked = rank_rows(scored, [], [F.desc("score"), "app_id"], "anomaly_rank")
     return ranked.select("app_id", "anomaly_rank", "score", "main_signal", "changes", *SIGNALS)

@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 DEFAULT_SCHEMA = "marts"
 
 # A warehouse, the root folder of a Parquet one, or None for a trial run into scratch space.
-type TargetLike = Warehouse | str | os.PathLike | None
+TargetLike = Warehouse | str | os.PathLike | None
 
 _REFUSED_SCHEMA = T.StructType(
     [

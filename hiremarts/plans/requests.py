@@ -1,24 +1,31 @@
-"""Serving refresh requests from a scheduler or a message queue.
-
-A request is a mapping with ``clientId``, ``scrSchemaName`` (the source tenant; callers spell it so) and
-``dstSchemaName`` (the target schema).
-"""
+"""Serving refresh requests from a scheduler or a message queue."""
 
 import logging
 import time
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hiremarts.marts import CORE_MARTS, Mart
+from hiremarts.names import is_safe_name, require_safe_name
 from hiremarts.plans.refresh import refresh_tenant
 from hiremarts.session import literal_table, run_concurrently
 from hiremarts.sinks import Warehouse
-from hiremarts.sources import TenantSources
+from hiremarts.sources import SharedFolder, TenantSources
+from hiremarts.storage import scratch_folder, temporary_tables, write_split
 
 log = logging.getLogger(__name__)
 
+Request = Mapping[str, str]
+
+# The fields of a request, spelled as callers send them: who asks, the source tenant and the target schema.
+CLIENT = "clientId"
+SOURCE = "scrSchemaName"
+TARGET = "dstSchemaName"
+
 REPLY_SCHEMA = (
     "client_id string, schema_name string, job_status string, rows_loaded bigint, error string, "
     "time_taken double, completed_time string"
@@ -59,23 +66,54 @@ class RefreshService:
         self.warehouse = warehouse
         self.marts = marts
 
-    def serve(self, job: str, request: Mapping[str, str]) -> Reply:
+    def serve(self, job: str, request: Request) -> Reply:
         """Refresh the mart named ``job``. Any failure is answered with ``Failed`` rather than raised."""
-        client, tenant, schema = (request.get(field) for field in ("clientId", "scrSchemaName", "dstSchemaName"))
+        return self._serve(job, request, prebuilt=None)
+
+    def serve_all(self, job: str, requests: Sequence[Request]) -> DataFrame:
+        """Serve requests side by side, and return the replies. Those for the same target take turns."""
+        queues = defaultdict(list)
+        for request in requests:
+            queues[str(request.get(TARGET))].append(request)
+
+        def work_through(queue: list[Request]) -> list[Reply]:
+            return [self._serve(job, request, prebuilt) for request in queue]
+
+        with temporary_tables():
+            prebuilt = self._build_once(job, requests)
+            served = run_concurrently(self.spark, work_through, queues.values())
+        return literal_table(self.spark, [reply for replies in served for reply in replies], REPLY_SCHEMA)
+
+    def _serve(self, job: str, request: Request, prebuilt: DataFrame | None) -> Reply:
+        client, tenant = request.get(CLIENT), request.get(SOURCE)
         started = time.monotonic()
         try:
-            if job not in self.marts:
-                raise ValueError(f"There is no job {job!r}; choose from {list(self.marts)}")
-            result = refresh_tenant(self.spark, self.marts[job], self.sources, tenant, self.warehouse, schema)
+            rows_loaded = self._refresh(job, tenant, request.get(TARGET), prebuilt)
         except Exception as error:
             log.error("The %s refresh for client %s failed: %s", job, client, error)
             return Reply(client, tenant, "Failed", None, f"{type(error).__name__}: {error}", None, str(time.time()))
-        return Reply(client, tenant, "Success", result.rows_loaded, None, time.monotonic() - started, str(time.time()))
+        return Reply(client, tenant, "Success", rows_loaded, None, time.monotonic() - started, str(time.time()))
 
-    def serve_all(self, job: str, requests: Iterable[Mapping[str, str]]) -> DataFrame:
-        """Serve requests side by side, and return the replies. Those for the same target take turns."""
-        queues: dict[str, list[Mapping[str, str]]] = {}
-        for request in requests:
-            queues.setdefault(str(request.get("dstSchemaName")), []).append(request)
-        served = run_concurrently(self.spark, lambda queue: [self.serve(job, one) for one in queue], queues.values())
-        return literal_table(self.spark, [reply for replies in served for reply in replies], REPLY_SCHEMA)
+    def _refresh(self, job: str, tenant: str, schema: str, prebuilt: DataFrame | None) -> int:
+        require_safe_name(tenant, "source")
+        require_safe_name(schema, "target")
+        if job not in self.marts:
+            raise ValueError(f"There is no job {job!r}; choose from {list(self.marts)}")
+        if prebuilt is None:
+            return refresh_tenant(self.spark, self.marts[job], self.sources, tenant, self.warehouse, schema).rows_loaded
+        return self.marts[job].table(self.warehouse, schema).upsert(prebuilt.where(F.col("tenant") == tenant))
+
+    def _build_once(self, job: str, requests: Sequence[Request]) -> DataFrame | None:
+        """A core mart for all tenants of the valid requests, where each would otherwise scan the same tables."""
+        valid = (request for request in requests if all(is_safe_name(request.get(name)) for name in (SOURCE, TARGET)))
+        tenants = {request[SOURCE] for request in valid}
+        shared, mart = self.sources, self.marts.get(job)
+        if not isinstance(shared, SharedFolder) or mart not in CORE_MARTS.values() or len(tenants) < 2:
+            return None
+        try:
+            wanted = shared.replacing(opening=shared["opening"].where(F.col("tenant").isin(*tenants)))
+            rows = mart.build(self.spark, wanted, "tenant")
+            return write_split(rows, "tenant", len(tenants), scratch_folder(self.spark, "requests"))
+        except Exception as error:
+            log.warning("The common %s build failed, so each request will run on its own: %s", job, error)
+            return None

@@ -3,12 +3,16 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -43,9 +47,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, earlier[name])
 
 
-def run_concurrently[T, R](
-    spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int = 8
-) -> list[R]:
+def run_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> list[Result]:
     """Submit ``job`` for each item from its own thread, so that small jobs share the cluster."""
     with ThreadPoolExecutor(at_once) as pool:
         submitted = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

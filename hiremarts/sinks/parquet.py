@@ -153,8 +153,7 @@ class ParquetWarehouse:
             on_published(schema, tables[schema].upsert_files(partial(move_in, schema)))
 
         try:
-            write_split(rows, schema_column, len(tables), staging)
-            staged = self.spark.read.schema(rows.schema).parquet(str(staging))
+            staged = write_split(rows, schema_column, len(tables), staging)
             counts = dict(staged.groupBy(schema_column).count().collect())
             run_concurrently(self.spark, publish, tables)
         finally:

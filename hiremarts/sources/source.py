@@ -80,4 +80,4 @@ class TenantSources(Protocol):
 
 
 # What every job takes: a source, or the path of a Parquet folder that all tenants share.
-type SourceLike = Source | str | os.PathLike
+SourceLike = Source | str | os.PathLike

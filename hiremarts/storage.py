@@ -113,12 +113,26 @@ def shared_folder(spark: SparkSession) -> StoragePath:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnPath:
-    """A new folder on shared storage that lasts until the Spark application ends."""
+    """A new folder on shared storage. It lasts until the application ends, or a ``temporary_tables`` block does."""
     folder = shared_folder(spark).new_child(f"hiremarts-{purpose}")
     folder.remove_at_exit()
+    _temporary_tables.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, so that a long-running job leaves none."""
+    made = []
+    token = _temporary_tables.set(made)
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and return a scan of them.
 
@@ -126,30 +140,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     cache, the files outlive lost executors and give the planner true sizes.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    _temporary_tables.get([]).append(folder)
-    rows.write.mode("append").parquet(str(folder))
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    path = str(scratch_folder(spark, "step"))
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def write_split(rows: DataFrame, column: str, values: int, folder: OwnPath) -> None:
-    """Write one subfolder ``<column>=<value>`` for each of so many ``values``.
+def write_split(rows: DataFrame, column: str, values: int, folder: OwnPath) -> DataFrame:
+    """Write one subfolder ``<column>=<value>`` for each of so many ``values``, and return a scan of them all.
 
     Every task writes a file for each value that it meets. With many values the rows are first gathered by
     value, in a shuffle that still splits a large value among tasks.
     """
     gathered = rows.hint("rebalance", column) if values > _FILES_PER_TASK else rows
-    gathered.write.partitionBy(column).parquet(str(folder))
-
-
-@contextmanager
-def temporary_tables() -> Iterator[None]:
-    """Remove the tables that a block materializes when it ends, so that a long-running job leaves none."""
-    made = []
-    token = _temporary_tables.set(made)
-    try:
-        yield
-    finally:
-        _temporary_tables.reset(token)
-        for folder in made:
-            folder.remove()
+    gathered.write.mode("append").partitionBy(column).parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

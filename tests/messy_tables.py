@@ -51,7 +51,8 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
             return maybe(BAD_DOCUMENTS, 0.2)
         moved_from = draw.choice([link(applications) or 0, draw.choice(applications), '"5"', 5.5, "null"])
         step = draw.choice(STEP_VALUES[:3] * 8 + STEP_VALUES)
-        numbers = f'"screenScore": {draw.choice([-5, 40, 80, 1e300])}, "noticeDays": {draw.choice([0, 30, '"x"'])}'
+        score, notice = draw.choice([-5, 40, 80, 1e300]), draw.choice([0, 30, '"x"'])
+        numbers = f'"screenScore": {score}, "noticeDays": {notice}'
         nested = '"draft": {"lastStepReached": 3}'
         return f'{{{nested},\n "lastStepReached" : {step}, "movedFromAppId": {moved_from}, {numbers}}}'
 

@@ -44,6 +44,12 @@ def test_a_stream_catches_up(places, warehouse, tmp_path):
     assert NPS.table(warehouse, "live").read().count() == 2
 
 
+def test_a_mistake_in_the_arguments_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["stream", "nps", "--feeds", "feeds", "--target", "target"])
+    assert "needs --source" in capsys.readouterr().err
+
+
 def test_parameters_are_read_by_the_type_of_their_default():
     assert catalog.parse_parameters(models.predict_qualification, ["cutoff=2025-06-01"]) == {"cutoff": date(2025, 6, 1)}
     assert catalog.parse_parameters(reports.rejection_audit_sample, ["share=1/10"]) == {"share": Fraction(1, 10)}

@@ -235,6 +235,13 @@ def test_similar_sets_equal_comparing_every_pair(spark, least_jaccard, least_siz
     assert rows_of(similar_sets(memberships, least_jaccard, least_size)) == expected
 
 
+def test_an_item_that_is_in_every_set_pairs_none_of_them(spark):
+    # Pairing all sets through item -1 would take five billion rows.
+    sets = spark.range(100_000).selectExpr("id", "if(id = 1, 0, id) * 4 AS first")
+    memberships = sets.selectExpr("id", "explode(array(-1, first, first + 1, first + 2, first + 3))")
+    assert rows_of(similar_sets(memberships, Fraction(1, 5), 5)) == [(0, 1, 5, 1.0)]
+
+
 def test_profiles_of_empty_tables_are_zeros(spark):
     empty = literal_table(spark, [], "n bigint, day date")
     assert rows_of(profile_columns(empty)) == [("day", 0, 0, 0, 0), ("n", 0, 0, 0, 0)]

@@ -184,6 +184,13 @@ def test_a_failed_request_writes_nothing_and_affects_no_other(spark, warehouse,
     assert rows_of(NPS.table(warehouse, "both").read().select("eval_id")) == [(1,), (3,)]
 
 
+def test_requests_are_still_answered_when_their_common_build_fails(spark, warehouse, tmp_path):
+    requests = [{"clientId": tenant, "scrSchemaName": tenant, "dstSchemaName": tenant} for tenant in "ab"]
+    replies = plans.RefreshService(spark, SharedFolder(spark, tmp_path / "gone"), warehouse).serve_all("nps", requests)
+    assert rows_of(replies.select("client_id", "job_status")) == [("a", "Failed"), ("b", "Failed")]
+    assert warehouse.root.child_names() == []
+
+
 @pytest.mark.parametrize("job", ["failing", "unknown"])
 def test_a_failed_run_is_never_answered_with_success(spark, warehouse, three_tenants, job):
     service = plans.RefreshService(spark, SharedFolder(spark, three_tenants), warehouse, {"failing": FAILING_NPS})
