@@ -7,7 +7,7 @@ to be collected and values never seen in training do no harm.
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,8 @@ OPENING_CATEGORIES = ("bu_id", "jl_id", "employment_type", "skill_family")
 ARRIVAL_CATEGORIES = ("source_id", "app_source_cat_id", *OPENING_CATEGORIES)
 
 _HASHED_FEATURES = 512
+# Of the order of the numbers themselves, so that a ridge penalty treats the mark like a number.
+_MISSING_MARK = 10
 
 
 def tidy_openings(tables: Source) -> DataFrame:
@@ -46,8 +48,17 @@ def with_screening_numbers(applications: DataFrame) -> DataFrame:
 
 
 def with_features(rows: DataFrame, categories: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
-    """Add the vector ``features``. That a number is missing is a feature of its own."""
+    """Add the vector ``features``.
+
+    Each number gets two slots that no category can collide with: its value, and a mark if it is missing.
+    """
     labels = {f"_{name}": F.col(name).cast("string") for name in categories}
-    labels |= {f"_{name}": F.when(F.isnull(name), "missing") for name in numbers}
-    hasher = FeatureHasher(inputCols=[*labels, *numbers], outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(rows.withColumns(labels)).drop(*labels)
+    hasher = FeatureHasher(inputCols=list(labels), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hashed = hasher.transform(rows.withColumns(labels)).drop(*labels)
+    if not numbers:
+        return hashed
+    slots = {f"_{name}": F.coalesce(name, F.lit(0.0)) for name in numbers}
+    slots |= {f"_{name}_missing": F.isnull(name).cast("double") * _MISSING_MARK for name in numbers}
+    assembler = VectorAssembler(inputCols=[*slots, "_hashed"], outputCol="features")
+    inputs = hashed.withColumnRenamed("features", "_hashed").withColumns(slots)
+    return assembler.transform(inputs).drop(*slots, "_hashed")

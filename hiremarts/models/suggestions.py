@@ -1,9 +1,13 @@
 """Suggesting further openings to returning applicants.
 
-People mostly come back to the same tenant and line of work, and soon. So openings are ranked in three
-kinds of lists, from narrow to wide: by the applicants they drew in and after a given month within a
-tenant's skill family, by applicants within a tenant, and by applicants overall. An applicant gets the
-best openings that are new to them from the lists of their latest application, narrowest list first.
+Openings are ranked in four kinds of lists, from narrow to wide:
+
+- per opening, by how many people applied to them just before or after it;
+- per tenant, skill family and month, by the applicants they drew in and soon after that month;
+- per tenant, and overall, by all the applicants they drew.
+
+An opening's score is its share of a list, times how often applicants are seen to move within such a
+list. An applicant gets the best-scored openings that are new to them from the lists of their latest one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,15 +17,21 @@ from hiremarts.functions.text import tidy_label
 from hiremarts.functions.times import month_no
 from hiremarts.operators.joins import lookup
 from hiremarts.operators.keyed import require_values, stack
-from hiremarts.operators.ordered import Following, Total, rank_rows, running, slice_hot_groups
+from hiremarts.operators.ordered import Following, Previous, Total, rank_rows, running, slice_hot_groups
 from hiremarts.operators.skew import materialize_if_large
 from hiremarts.sources import Source, SourceLike, open_source
 from hiremarts.storage import materialize
 
-# What names a list, from the narrowest kind to the widest.
-_LIST_KEYS = (("tenant", "family", "month_no"), ("tenant",), ())
+# The columns that name a list of each kind.
+_LIST_KEYS = {
+    "neighbours": ("from_id",),
+    "family": ("tenant", "family", "month_no"),
+    "tenant": ("tenant",),
+    "all": (),
+}
 _MONTHS_AHEAD = 24
-_LONGER_THAN_ANY_LIST = 2**60
+# Added to the applicants of every list, so that a share of very few applicants is not taken at face value.
+_DOUBT = 3
 
 
 def recommend_openings(spark: SparkSession, source: SourceLike, suggestions: int = 10) -> DataFrame:
@@ -35,10 +45,8 @@ def recommend_openings(spark: SparkSession, source: SourceLike, suggestions: int
     is_hidden = F.col("is_last") & (F.col("visit_no") > 1)
     known = visits.where(~is_hidden)
 
-    hidden = visits.where(is_hidden).select(
-        "applicant_id", (F.col("visit_no") - 1).alias("visit_no"), F.col("opening_id").alias("hidden_id")
-    )
-    latest = known.join(hidden, ["applicant_id", "visit_no"]).select("applicant_id", "hidden_id", *_LIST_KEYS[0])
+    hidden = visits.where(is_hidden).select("applicant_id", F.col("opening_id").alias("hidden_id"), "before.*")
+    latest = hidden.withColumnRenamed("opening_id", "from_id")
     best = _best_new_openings(latest, known, _ranked_lists(known, openings), suggestions)
     return best.select(
         "applicant_id", "suggestion_rank", "opening_id", (F.col("opening_id") == F.col("hidden_id")).alias("is_hidden")
@@ -46,36 +54,64 @@ def recommend_openings(spark: SparkSession, source: SourceLike, suggestions: int
 
 
 def _visits(tables: Source, openings: DataFrame) -> DataFrame:
-    """Each applicant's different openings, numbered in the order first applied to."""
+    """Each applicant's different openings, numbered in the order first applied to, with the one ``before``."""
     applications = require_values(tables["application"], "applicant_id", "created_date")
     placed = lookup(applications, openings, "opening_id", spread_by="app_id", keys_like=tables["application"])
     firsts = placed.groupBy("applicant_id", *openings.columns).agg(F.min("created_date").alias("at"))
+    sliced = slice_hot_groups(materialize_if_large(firsts), "applicant_id", "at")
     visits = running(
-        slice_hot_groups(materialize_if_large(firsts), "applicant_id", "at"),
+        sliced.withColumn("visit", F.struct(*openings.columns, month_no("at").alias("month_no"))),
         ["applicant_id"],
         ["at", "opening_id"],
         visit_no=Total(F.lit(1)),
+        before=Previous("visit"),
         next_id=Following("opening_id"),
     )
-    derived = month_no("at").alias("month_no"), F.isnull("next_id").alias("is_last")
-    return visits.select("applicant_id", *openings.columns, "visit_no", *derived)
+    return visits.select("applicant_id", "visit.*", "visit_no", "before", F.isnull("next_id").alias("is_last"))
 
 
 def _ranked_lists(known: DataFrame, openings: DataFrame) -> DataFrame:
+    moves = known.where(F.col("visit_no") > 1)
+    both_ways = "stack(2, before.opening_id, opening_id, opening_id, before.opening_id) AS (from_id, opening_id)"
     upcoming = (
         known.groupBy(*openings.columns, "month_no")
         .count()
         .withColumn("months_ahead", F.explode(F.sequence(F.lit(0), F.lit(_MONTHS_AHEAD))))
         .groupBy(*openings.columns, (F.col("month_no") - F.col("months_ahead")).alias("month_no"))
-        .agg(F.sum(F.col("count") * F.floor(1000 / (1 + F.col("months_ahead")))).alias("appeal"))
+        .agg(F.round(F.sum(F.col("count") / (1 + F.col("months_ahead"))), 6).alias("count"))
+    )
+    overall = openings.join(known.groupBy("opening_id").count(), "opening_id", "left").fillna({"count": 0})
+    drawn = {
+        "neighbours": moves.selectExpr(both_ways).groupBy("from_id", "opening_id").count(),
+        "family": upcoming,
+        "tenant": overall,
+        "all": overall,
+    }
+
+    weights = _list_weights(moves)
+    entries = materialize(
+        stack(
+            rows.select(_list_name(kind).alias("list"), "opening_id", "count", F.lit(weights[kind]).alias("weight"))
+            for kind, rows in drawn.items()
+        )
     )
-    drawn = known.groupBy("opening_id").agg(F.count("*").alias("appeal"))
-    overall = openings.join(drawn, "opening_id", "left").fillna({"appeal": 0})
-    entries = stack(
-        rows.select(_list_name(kind).alias("list"), "appeal", "opening_id")
-        for kind, rows in enumerate([upcoming, overall, overall])
+    totals = materialize_if_large(entries.groupBy("list").agg(F.sum("count").alias("total")))
+    ranked = rank_rows(entries, ["list"], [F.desc("count"), "opening_id"], "place")
+    score = F.col("weight") * F.col("count") / (F.col("total") + _DOUBT)
+    shared = lookup(ranked, totals, "list", spread_by="place", keys_like=entries)
+    return shared.select("list", "place", "opening_id", score.alias("score"))
+
+
+def _list_weights(moves: DataFrame) -> dict[str, float]:
+    """How often a move stays in its skill family, stays only in its tenant, or leaves that too."""
+    reach = (
+        F.when(F.col("tenant") != F.col("before.tenant"), "all")
+        .when(F.col("family").eqNullSafe(F.col("before.family")), "family")
+        .otherwise("tenant")
     )
-    return rank_rows(entries, ["list"], [F.desc("appeal"), "opening_id"], "place").drop("appeal")
+    seen = dict(moves.groupBy(reach).count().collect())
+    shares = {kind: (seen.get(kind, 0) + 1) / (sum(seen.values()) + 3) for kind in ("family", "tenant", "all")}
+    return {"neighbours": 1.0, **shares}
 
 
 def _best_new_openings(latest: DataFrame, known: DataFrame, lists: DataFrame, suggestions: int) -> DataFrame:
@@ -87,20 +123,20 @@ def _best_new_openings(latest: DataFrame, known: DataFrame, lists: DataFrame, su
     places = F.sequence(F.when(F.col("visit_no") == 1, 1).otherwise(last_place), last_place)
     wanted = (
         lookup(known.select("applicant_id", "visit_no"), latest, "applicant_id", spread_by="visit_no")
-        .select("*", F.posexplode(F.array(*map(_list_name, range(len(_LIST_KEYS))))).alias("kind", "list"))
+        .withColumn("list", F.explode(F.array(*map(_list_name, _LIST_KEYS))))
         .withColumn("place", F.explode(places))
     )
-    rank = F.row_number().over(Window.partitionBy("applicant_id").orderBy("standing"))
+    rank = F.row_number().over(Window.partitionBy("applicant_id").orderBy(F.desc("score"), "opening_id"))
     return (
         lookup(wanted, lists, ["list", "place"], spread_by="applicant_id")
         .join(known.select("applicant_id", "opening_id"), ["applicant_id", "opening_id"], "left_anti")
         .groupBy("applicant_id", "opening_id", "hidden_id")
-        .agg(F.min(F.col("kind") * _LONGER_THAN_ANY_LIST + F.col("place")).alias("standing"))
+        .agg(F.max("score").alias("score"))
         .withColumn("suggestion_rank", rank)
         .where(F.col("suggestion_rank") <= suggestions)
         .withColumn("suggestion_rank", F.col("suggestion_rank").cast("long"))
     )
 
 
-def _list_name(kind: int) -> Column:
+def _list_name(kind: str) -> Column:
     return F.concat_ws("/", F.lit(kind), *_LIST_KEYS[kind])
