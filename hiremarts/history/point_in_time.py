@@ -33,8 +33,9 @@ def opening_status_at_application(spark: SparkSession, source: SourceLike) -> Da
     is_placed = F.isnotnull("opening_id") & F.isnotnull("at")
 
     # States have no app_id and so come first, which makes one entered at the very moment count.
-    timeline = slice_hot_groups(stack([states, arrivals.where(is_placed)]), "opening_id", "at")
-    placed = running(timeline, ["opening_id"], ["at", "app_id"], state=Previous("entered")).where(F.isnotnull("app_id"))
+    order = ["at", "app_id"]
+    timeline = slice_hot_groups(stack([states, arrivals.where(is_placed)]), "opening_id", order)
+    placed = running(timeline, ["opening_id"], order, state=Previous("entered")).where(F.isnotnull("app_id"))
     return stack([placed, arrivals.where(~is_placed)]).select(
         "app_id",
         "opening_id",
@@ -69,7 +70,7 @@ def reapplications_after_rejection(
     )
 
     key, order = ["applicant_id"], ["at", "after_arrivals", "app_id"]
-    sliced = slice_hot_groups(timeline, "applicant_id", "at")
+    sliced = slice_hot_groups(timeline, "applicant_id", order)
     walked = running(sliced, key, order, in_force=Total("change"), latest=Previous("rejection"))
     superseded = walked.withColumn("superseded", F.when(F.isnotnull("rejection"), F.col("latest")))
     walked = running(superseded, key, order, second_latest=Previous("superseded"))

@@ -28,7 +28,7 @@ def evaluation_peak_load(spark: SparkSession, source: SourceLike) -> DataFrame:
         .groupBy(_MANAGER, "at")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
     )
-    sliced = slice_hot_groups(edges, _MANAGER, "at")
+    sliced = slice_hot_groups(edges, _MANAGER, ["at"])
     levels = running(sliced, [_MANAGER], ["at"], level=Total("change"), until=Following("at"))
     return levels.groupBy(_MANAGER).agg(
         F.sum("starts").alias("evaluations"),

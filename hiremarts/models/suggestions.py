@@ -58,11 +58,12 @@ def _visits(tables: Source, openings: DataFrame) -> DataFrame:
     applications = require_values(tables["application"], "applicant_id", "created_date")
     placed = lookup(applications, openings, "opening_id", spread_by="app_id", keys_like=tables["application"])
     firsts = placed.groupBy("applicant_id", *openings.columns).agg(F.min("created_date").alias("at"))
-    sliced = slice_hot_groups(materialize_if_large(firsts), "applicant_id", "at")
+    order = ["at", "opening_id"]
+    sliced = slice_hot_groups(materialize_if_large(firsts), "applicant_id", order)
     visits = running(
         sliced.withColumn("visit", F.struct(*openings.columns, month_no("at").alias("month_no"))),
         ["applicant_id"],
-        ["at", "opening_id"],
+        order,
         visit_no=Total(F.lit(1)),
         before=Previous("visit"),
         next_id=Following("opening_id"),

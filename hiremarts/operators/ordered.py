@@ -4,7 +4,7 @@ A plain window sorts each group in a single task. Here a group is first cut into
 its order. Windows run inside the slices, and a one-row summary of each slice carries totals and
 neighbours across the cuts. The result equals that of the plain window wherever the cuts fall.
 
-    sliced = slice_hot_groups(history, "app_id", "changed_at")
+    sliced = slice_hot_groups(history, "app_id", ["changed_at"])
     running(sliced, ["app_id"], ["changed_at"], change_no=Total(F.lit(1)), left_at=Following("changed_at"))
 """
 
@@ -16,31 +16,35 @@ from math import inf
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from hiremarts.functions.numbers import ColumnOrName
 from hiremarts.functions.times import epoch_micros
 from hiremarts.operators.joins import lookup
-from hiremarts.operators.skew import SkewProfile, materialize_if_large, profile_skew
+from hiremarts.operators.skew import materialize_if_large, profile_skew
 from hiremarts.storage import materialize
 
 # Never decreases along a group's order. It is null throughout a group that is kept whole.
 SLICE = "_slice"
 
 
-def slice_hot_groups(rows: DataFrame, key: str, time: str) -> DataFrame:
-    """Cut the few largest groups into spans of ``time``, which is never null, and keep the rest whole."""
-    return _cut(rows, key, time, profile_skew(rows, key, epoch_micros(time)))
+def slice_hot_groups(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Cut the few largest groups into slices along ``order``, and keep the rest whole.
+
+    The order's columns are times or numbers, and the first is never null. Cuts fall between values of
+    the first; a value that is itself crowded, such as the time of a bulk import, is cut by the next.
+    """
+    return _cut(rows, key, order)[0]
 
 
 def slice_without_repeats(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Like ``slice_hot_groups``, but keep one of equal rows. ``order`` lists all other columns, the time first.
+    """Like ``slice_hot_groups``, but keep one of equal rows. ``order`` lists all columns but the key.
 
     Equal rows are neighbours in the sort that the windows need anyway, so this costs no shuffle of its
-    own. Only if so many rows share one time that they could swamp a task are they collapsed beforehand.
+    own. Only if one row may have so many copies that they would swamp a task are they collapsed beforehand.
     """
-    profile = profile_skew(rows, key, epoch_micros(order[0]))
-    sliced = _cut(rows, key, order[0], profile)
-    if len(set(profile.cut_points)) < len(profile.cut_points):
+    sliced, is_crowded = _cut(rows, key, order)
+    if is_crowded:
         return sliced.distinct()
     one_slice = _one_slice(sliced, [key], order)
     is_first = F.row_number().over(one_slice) == F.rank().over(one_slice)
@@ -173,12 +177,30 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measur
     return joined.withColumns(combined).drop("_carried")
 
 
-def _cut(rows: DataFrame, key: str, time: str, profile: SkewProfile) -> DataFrame:
-    if not profile.hot_keys:
-        return rows
-    spans = Bucketizer(splits=[-inf, *sorted(set(profile.cut_points)), inf], inputCol="_position", outputCol="_span")
-    placed = rows.withColumn("_position", F.when(F.col(key).isin(profile.hot_keys), epoch_micros(time)))
-    return spans.transform(placed).withColumn(SLICE, F.col("_span").cast("int")).drop("_position", "_span")
+def _cut(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The sliced rows, and whether a value of the first column was crowded."""
+    placed, spans, to_cut, any_crowded = rows, [], F.lit(True), False
+    for column in order:
+        is_time = rows.schema[column].dataType == TimestampNTZType()
+        position = (epoch_micros(column) if is_time else F.col(column)).cast("double")
+        profile = profile_skew(rows.where(to_cut), key, position)
+        if not profile.hot_keys:
+            break
+        to_cut &= F.col(key).isin(profile.hot_keys)
+        # A crowded value gets a span to itself, so that later columns can cut it further.
+        cuts = sorted({*profile.cut_points, *(value + 1 for value in profile.crowded_values)})
+        spans.append(f"_span_{column}")
+        cutter = Bucketizer(splits=[-inf, *cuts, inf], inputCol="_position", outputCol=spans[-1])
+        placed = cutter.transform(placed.withColumn("_position", F.when(to_cut, position))).drop("_position")
+        if not profile.crowded_values:
+            break
+        to_cut &= position.isin(profile.crowded_values)
+        any_crowded = True
+    if not spans:
+        return rows, False
+    first, *later = (F.col(span).cast("int") for span in spans)
+    slice_id = F.when(first.isNotNull(), F.struct(first, *later)) if later else first
+    return placed.withColumn(SLICE, slice_id).drop(*spans), any_crowded
 
 
 def _one_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -5,6 +5,7 @@ They are estimates, and only ever move rows between tasks. No result depends on
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,11 @@ class SkewProfile:
     hot_keys: list
     cut_points: list[float]
 
+    @property
+    def crowded_values(self) -> list[float]:
+        """The positions that fill more than one piece. Beyond 2^53 a double stands for several integers."""
+        return sorted({low for low, high in pairwise(self.cut_points) if low == high and abs(low) < 2**53})
+
 
 def input_bytes(rows: DataFrame) -> int | None:
     """The size of everything that ``rows`` reads, or None if a source, such as a database, cannot tell."""

@@ -30,7 +30,7 @@ def funnel_step_conversion(spark: SparkSession, source: SourceLike) -> DataFrame
         "joined": codes.joined_step,
     }
     changes = tables["application_state_history"].drop("from_step")
-    history = materialize_if_large(changes.where(F.col("to_step").isin(*stages.values())))
+    history = materialize_if_large(changes.where(F.col("to_step").isin(*stages.values())).distinct())
     current = require_values(known_applications(tables), "created_date").select(
         "app_id", "tenant", month_of("created_date").alias("month_start"), F.col("created_date").alias("reached_at")
     )
@@ -38,7 +38,7 @@ def funnel_step_conversion(spark: SparkSession, source: SourceLike) -> DataFrame
     for stage, step in stages.items():
         entries = history.where(F.col("to_step") == step)
         reached[stage] = current = materialize(
-            lookup(entries, current, "app_id", keys_like=history)
+            lookup(entries, current, "app_id", spread_by="state_change_date", keys_like=history)
             .where(F.col("state_change_date") >= F.col("reached_at"))
             .groupBy("app_id", *_COHORT)
             .agg(F.min("state_change_date").alias("reached_at"))

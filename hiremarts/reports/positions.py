@@ -11,6 +11,7 @@ from hiremarts.marts import NPS, POSITION, QUALIFIED_APLS, REJECTED_APLS
 from hiremarts.marts.eligibility import positions_at
 from hiremarts.marts.milestones import position_approvals
 from hiremarts.operators.joins import lookup
+from hiremarts.operators.skew import materialize_if_large
 from hiremarts.sources import Source, SourceLike, open_source
 
 CUBE_DIMENSIONS = ("org_unit_name", "location_group", "jl_name", "pos_current_step")
@@ -110,10 +111,11 @@ def _seat_lifetimes(spark: SparkSession, tables: Source) -> DataFrame:
     ends = (
         tables["open_state_hist"]
         .where(F.col("status_id").isin(*tables.codes.seat_end_statuses))
-        .withColumnsRenamed({"opening_id": "req_id", "position_id": "pos_no"})
+        .selectExpr("opening_id AS req_id", "position_id AS pos_no", "state_enter_date")
+        .distinct()
     )
     first_ends = (
-        lookup(ends, approved, seat)
+        lookup(materialize_if_large(ends), approved, seat, spread_by="state_enter_date")
         .where(F.col("state_enter_date") >= F.col("pos_approved_at"))
         .groupBy(*seat)
         .agg(F.min("state_enter_date").alias("ended_at"))

@@ -67,13 +67,9 @@ def _match(events: DataFrame, within: timedelta) -> DataFrame:
     marks = F.when(F.col("is_evaluation"), F.array(mark(at - within, -1), mark(at, 1))).otherwise(F.array(mark(at, 0)))
     timeline = materialize_if_large(events).select("app_id", "is_evaluation", "eval_id", F.inline(marks))
     timeline = timeline.withColumn("start", F.when(F.col("phase") == 1, F.struct("eval_id", "at")))
-    swept = running(
-        slice_hot_groups(timeline, "app_id", "at"),
-        ["app_id"],
-        ["at", "phase", "eval_id"],
-        evaluations=Total(-F.col("phase")),
-        next_start=Following("start"),
-    )
+    order = ["at", "phase", "eval_id"]
+    sliced = slice_hot_groups(timeline, "app_id", order)
+    swept = running(sliced, ["app_id"], order, evaluations=Total(-F.col("phase")), next_start=Following("start"))
     first = F.when(F.col("evaluations") > 0, F.col("next_start"))
     return swept.where("phase = 0").select(
         *_KEY, "evaluations", first["eval_id"].alias("first_eval_id"), first["at"].alias("first_eval_at")

@@ -6,7 +6,7 @@ keep an opening in one task. Here a batch is merged with only the stored session
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,15 +49,20 @@ def live_opening_sessions(
 
 def _bursts(batch: DataFrame, tables: Source, gap: timedelta) -> DataFrame:
     """Rows in the same stretch of one gap's length surely share a session, so they are summed up early."""
+    per_application = (
+        require_values(batch, "app_id", "state_change_date")
+        .groupBy("app_id", period_no("state_change_date", gap).alias("stretch"))
+        .agg(
+            F.min("state_change_date").alias("session_start"),
+            F.max("state_change_date").alias("session_end"),
+            F.count("*").alias("changes"),
+            F.count_if(F.col("to_step") == tables.codes.rejected_step).alias("rejections"),
+        )
+    )
     openings = require_values(tables["application"], "opening_id").select("app_id", "opening_id")
-    placed = lookup(require_values(batch, "state_change_date"), openings, "app_id")
-    stretches = placed.groupBy("opening_id", period_no("state_change_date", gap).alias("stretch"))
-    return stretches.agg(
-        F.min("state_change_date").alias("session_start"),
-        F.max("state_change_date").alias("session_end"),
-        F.count("*").alias("changes"),
-        F.count_if(F.col("to_step") == tables.codes.rejected_step).alias("rejections"),
-    ).drop("stretch")
+    placed = lookup(per_application, openings, "app_id", spread_by="stretch", keys_like=batch)
+    first_start = F.min("session_start").alias("session_start")
+    return placed.groupBy("opening_id", "stretch").agg(first_start, *_totals()).drop("stretch")
 
 
 def _merge(bursts: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
@@ -70,7 +75,7 @@ def _merge(bursts: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
     )
 
     key, order = ["opening_id"], ["session_start", "is_stored"]
-    pieces = slice_hot_groups(stack([bursts, within_reach]), "opening_id", "session_start")
+    pieces = slice_hot_groups(stack([bursts, within_reach]), "opening_id", order)
     pieces = running(pieces, key, order, active_until=HighestBefore("session_end"))
     opens_session = F.isnull("active_until") | (F.col("session_start") > F.col("active_until") + gap)
     pieces = pieces.withColumn("opened_at", F.when(opens_session, F.col("session_start")))
@@ -82,12 +87,8 @@ def _merge(bursts: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
     shares = pieces.selectExpr(
         "opening_id", "session_end", f"stack(2, {own_share}, {old_row}) AS (session_start, changes, rejections)"
     )
-    return (
-        require_values(shares, "session_start")
-        .groupBy("opening_id", "session_start")
-        .agg(
-            F.max("session_end").alias("session_end"),
-            F.sum("changes").alias("changes"),
-            F.sum("rejections").alias("rejections"),
-        )
-    )
+    return require_values(shares, "session_start").groupBy("opening_id", "session_start").agg(*_totals())
+
+
+def _totals() -> list[Column]:
+    return [F.max("session_end").alias("session_end"), *(F.sum(name).alias(name) for name in ("changes", "rejections"))]

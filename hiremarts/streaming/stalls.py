@@ -49,7 +49,7 @@ def live_stalled_applications(
         reopened = with_batch_span(table.read(), arrived, "app_id", "since", "left").where(is_affected | is_newly_due)
         # An application's rows at one time are one event, at the greatest of their steps.
         events = stack([arrived, reopened]).groupBy("app_id", "since").agg(F.max("step_id").alias("step_id"))
-        sliced = slice_hot_groups(materialize_if_large(events), "app_id", "since")
+        sliced = slice_hot_groups(materialize_if_large(events), "app_id", ["since"])
         stays = running(sliced, ["app_id"], ["since"], resumed_at=Following("since"))
         table.upsert(stays.withColumn("stalled", is_stalled(clock)), note={"clock": clock.isoformat()})
 

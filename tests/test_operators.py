@@ -155,11 +155,22 @@ def test_a_hot_group_in_a_burst_of_time_is_spread_over_the_tasks(unaided):
     burst = [(1, at("2024-06-01") + timedelta(microseconds=step), draw.choice([None, 1, 5])) for step in range(400)]
     others = [(draw.randrange(2, 300), at("2023-01-01") + timedelta(step), draw.randrange(9)) for step in range(400)]
     rows = literal_table(unaided, burst + others, "k bigint, p timestamp_ntz, v bigint")
-    result = all_measures(ordered.slice_hot_groups(rows, "k", "p"))
+    result = all_measures(ordered.slice_hot_groups(rows, "k", ["p"]))
     assert rows_of(result) == in_order(brute_force_running(burst + others))
     assert largest_task_share(result) < 0.35
 
 
+def test_a_hot_group_at_a_single_instant_is_cut_by_the_later_columns(unaided):
+    imported = [(1, at("2024-06-01"), number % 2, number) for number in range(1500)]
+    others = [(n % 50, at("2024-06-01") + timedelta(microseconds=n - 251), None, -n) for n in range(500)]
+    rows = literal_table(unaided, imported + others, "k bigint, p timestamp_ntz, phase int, id bigint")
+    order = ["p", "phase", "id"]
+    measures = {"number": ordered.Total(F.lit(1)), "before": ordered.Previous("id"), "after": ordered.Following("id")}
+    result = ordered.running(ordered.slice_hot_groups(rows, "k", order), ["k"], order, **measures).drop(ordered.SLICE)
+    assert rows_of(result) == rows_of(ordered.running(rows, ["k"], order, **measures))
+    assert largest_task_share(result) < 0.35
+
+
 @pytest.mark.parametrize("copies", [2, 3000])
 def test_repeats_are_removed_whether_few_or_a_large_share(unaided, copies):
     rows = [(key % 3, at("2024-01-01") + timedelta(key // 2), key % 2 or None) for key in range(600)]
