@@ -1,3 +1,4 @@
+-- For an empty mart the job also gives rows of zeros, which this statement leaves out.
 WITH typed_cells AS (
     SELECT 'nps' AS mart, * FROM (
         UNPIVOT (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM {{nps_mart}}) ON COLUMNS(*))

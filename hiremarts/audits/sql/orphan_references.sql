@@ -1,3 +1,4 @@
+-- For an empty table the job also gives rows of zeros, which this statement leaves out.
 WITH links (link, target, id) AS (
     SELECT 'application.opening_id', 'opening', opening_id FROM application
     UNION ALL SELECT 'req_positions.req_id', 'opening', req_id FROM req_positions

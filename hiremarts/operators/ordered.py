@@ -31,7 +31,7 @@ SLICE = "_slice"
 def slice_hot_groups(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Cut the few largest groups into slices along ``order``, and keep the rest whole.
 
-    The order's columns are times or numbers, and the first is never null. Cuts fall between values of
+    The order's columns are times or integers, and the first is never null. Cuts fall between values of
     the first; a value that is itself crowded, such as the time of a bulk import, is cut by the next.
     """
     return _cut(rows, key, order)[0]
@@ -184,7 +184,7 @@ def _cut(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, bo
         is_time = rows.schema[column].dataType == TimestampNTZType()
         position = (epoch_micros(column) if is_time else F.col(column)).cast("double")
         profile = profile_skew(rows.where(to_cut), key, position)
-        if not profile.hot_keys:
+        if not profile.hot_keys or not profile.cut_points:
             break
         to_cut &= F.col(key).isin(profile.hot_keys)
         # A crowded value gets a span to itself, so that later columns can cut it further.

@@ -1,7 +1,5 @@
 """Source tables in Parquet. A table is the file or folder ``<name>.parquet``."""
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +12,9 @@ from hiremarts.sources.schemas import COMMON_TABLES, OWNERS, SHARED_OPENING_SCHE
 from hiremarts.sources.source import Source, SourceLike, owner_rows
 from hiremarts.storage import StoragePath
 
+# Reading a footer takes a Spark job, so each table's column names are kept with its modification time.
+_footers: dict[str, tuple[int, list[str]]] = {}
+
 
 def open_source(spark: SparkSession, source: SourceLike) -> Source:
     return source if isinstance(source, Source) else SharedFolder(spark, source)
@@ -26,21 +27,20 @@ def table_path(folder: StoragePath, table: str) -> StoragePath:
 def read_declared(schema: StructType, *paths: StoragePath) -> DataFrame:
     """Read Parquet with a declared schema. A missing column is an error rather than a column of nulls."""
     spark = paths[0].spark
-
-    def check(path: StoragePath) -> None:
-        if not path.exists():
-            raise FileNotFoundError(f"There is no table at {path}")
-        require_columns(str(path), schema, _stored_columns(spark, str(path), path.modified_at()))
-
-    check(paths[0])
-    run_concurrently(spark, check, paths[1:])
+    stored = run_concurrently(spark, _stored_columns, paths) if len(paths) > 1 else [_stored_columns(paths[0])]
+    for path, columns in zip(paths, stored):
+        require_columns(str(path), schema, columns)
     return spark.read.schema(schema).parquet(*map(str, paths))
 
 
-@lru_cache(maxsize=1024)
-def _stored_columns(spark: SparkSession, path: str, modified_at: int) -> list[str]:
-    """Reading a footer takes a Spark job, so the answer is kept until the table is modified."""
-    return spark.read.parquet(path).columns
+def _stored_columns(path: StoragePath) -> list[str]:
+    if not path.exists():
+        raise FileNotFoundError(f"There is no table at {path}")
+    read_at, columns = _footers.get(str(path), (None, []))
+    if read_at != (modified_at := path.modified_at()):
+        columns = path.spark.read.parquet(str(path)).columns
+        _footers[str(path)] = modified_at, columns
+    return columns
 
 
 class SharedFolder(Source):

@@ -1,14 +1,16 @@
 """The command line, end to end."""
 
 import json
+import re
 from datetime import date, timedelta
 from fractions import Fraction
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from hiremarts import catalog, history, models, reports
-from hiremarts.cli import main
+from hiremarts.cli import LIVE_TABLES, main
 from hiremarts.marts import NPS
 from tests.tables import ONE_TENANT, write_tables
 
@@ -23,6 +25,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog.jobs())
 
 
+def test_the_guide_names_every_job_and_live_table():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    jobs = [name for name, job in catalog.jobs().items() if not job.__module__.endswith("tracing")]
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted([*jobs, *LIVE_TABLES])
+
+
 @pytest.mark.parametrize("tenant, status, code", [("acme", "Success", 0), ("a;b", "Failed", 1)])
 def test_a_refresh_prints_its_reply_and_sets_the_exit_code(places, capsys, tenant, status, code):
     assert main(["refresh", "nps", "--tenant", tenant, *places]) == code

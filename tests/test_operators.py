@@ -171,6 +171,11 @@ def test_a_hot_group_at_a_single_instant_is_cut_by_the_later_columns(unaided):
     assert largest_task_share(result) < 0.35
 
 
+def test_a_crowded_instant_with_nothing_further_to_cut_by(unaided):
+    rows = literal_table(unaided, [(1, at("2024-06-01"), None)] * 3, "k bigint, p timestamp_ntz, v bigint")
+    assert rows_of(ordered.slice_hot_groups(rows, "k", ["p", "v"]).drop(ordered.SLICE)) == rows_of(rows)
+
+
 @pytest.mark.parametrize("copies", [2, 3000])
 def test_repeats_are_removed_whether_few_or_a_large_share(unaided, copies):
     rows = [(key % 3, at("2024-01-01") + timedelta(key // 2), key % 2 or None) for key in range(600)]
