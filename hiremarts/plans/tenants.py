@@ -57,6 +57,8 @@ def refresh_tenants(
     """Refresh the marts of many tenants, and return the names of their target schemas.
 
     ``schemas`` maps tenants to schemas. By default, every tenant with a safe name gets a schema of that name.
+    Rows are routed by their opening, so a mart's extract must keep the opening's columns, as the core marts do.
+
     Call it again with the same ``run_id`` after a failure, and it skips what is finished. A schema is
     recorded only after its mart is published, so at worst one upsert is repeated, which changes nothing.
     """
