@@ -20,11 +20,11 @@ from hiremarts.storage import materialize
 def similar_sets(memberships: DataFrame, least_jaccard: Fraction, least_size: int = 1) -> DataFrame:
     """From (set, item) rows, the pairs ``set_a`` < ``set_b`` with their ``shared`` items and ``jaccard``."""
     members = _shareable_members(memberships, least_size)
-    candidates = _candidate_pairs(members, least_jaccard, least_size)
+    candidates = materialize(_candidate_pairs(members, least_jaccard, least_size))
 
     items = members.select("set_id", "item")
     shared = (
-        candidates.join(items.toDF("small", "item"), "small")
+        lookup(items.toDF("small", "item"), candidates, "small", spread_by="item")
         .join(items.toDF("large", "item"), ["large", "item"], "left_semi")
         .groupBy("small", "large", "sizes")
         .agg(F.count("*").alias("shared"))
