@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hiremarts.functions.json_fields import as_double, with_json_fields
 from hiremarts.functions.text import tidy_label
 from hiremarts.operators.joins import lookup
+from hiremarts.operators.skew import spread_if_small
 from hiremarts.sources import Source
 
 # The numbers in an application's metadata, each with the largest value that is taken seriously.
@@ -41,7 +42,8 @@ def with_arrival_facts(tables: Source, applications: DataFrame) -> DataFrame:
 
 def with_screening_numbers(applications: DataFrame) -> DataFrame:
     """Add each screening number; null if it is absent, not a number or out of its range."""
-    numbers = with_json_fields(applications, "app_meta_data", list(SCREENING_NUMBERS), as_double)
+    spread = spread_if_small(applications, "app_id")
+    numbers = with_json_fields(spread, "app_meta_data", list(SCREENING_NUMBERS), as_double)
     return numbers.withColumns(
         {name: F.when(F.col(name).between(0, top), F.col(name)) for name, top in SCREENING_NUMBERS.items()}
     )

@@ -50,6 +50,13 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if within_broadcast_limit(rows) else materialize(rows)
 
 
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly work per row: deal a small table, which is scanned by one task, out to all cores."""
+    if not within_broadcast_limit(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces a hot group is split: a few for each task that can run at once."""
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
