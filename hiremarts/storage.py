@@ -64,12 +64,12 @@ class StoragePath:
         finally:
             stream.close()
 
-    def create(self, text: str = "") -> None:
+    def create(self, content: str | bytes = "") -> None:
         """Create this file. It appears whole or not at all, and never replaces another."""
         draft = StoragePath(self.spark, self._path.getParent().toString()).new_child("_draft")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         draft.move_to(self)
