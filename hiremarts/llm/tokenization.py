@@ -67,6 +67,7 @@ class Encoder:
             content = data.tobytes()
             before, after = (np.frombuffer(content.translate(side), np.uint8) for side in (self._before, self._after))
             flags = before[:-1] & after[1:]
+            flags[offsets[(offsets > 0) & (offsets < len(data))] - 1] = 0
             cut[1:-1] = (flags != 0) & (data[:-1] != 0x20)
             cut[:-2] |= flags == _BLANK
             if any(token in content for token in self._added):
