@@ -112,7 +112,7 @@ class _Page:
             self._parts.append(" ")
         elif tag == "a":
             self._in_link = True
-        if (hidden or tag in BLOCK_TAGS) and tag not in VOID_TAGS:
+        if (hidden or self._open[tag] or tag in BLOCK_TAGS) and tag not in VOID_TAGS:
             hidden = self._current.hidden or (hidden and tag not in ("html", "body"))
             self._current = Element(tag, names, self._current, hidden)
             self._open[tag] += 1
