@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremarts.operators.skew import hot_key_test, input_bytes, piece_count, within_broadcast_limit
+from hiremarts.operators.skew import hot_values, input_bytes, is_plain_scan, piece_count, within_broadcast_limit
 
 SMALL_TABLE_BYTES = 8 << 20
 SMALL_TABLE_ROWS = 100_000
@@ -23,7 +23,7 @@ def lookup(
     dimension: DataFrame,
     key: str | Sequence[str],
     *,
-    spread_by: str | None = None,
+    spread_by: Column | str | None = None,
     how: str = "inner",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
@@ -33,8 +33,8 @@ def lookup(
     salted: their rows are spread over many tasks, and only their dimension rows are copied. Adaptive
     execution alone is not enough here, as it cannot split a join with an aggregate.
 
-    Rows are spread by the column ``spread_by``, best their id. Without one they are spread by input
-    partition, which also parts exact copies, but keeps later filters from reaching the facts' scan.
+    Rows are spread by the column ``spread_by``, best their id or their ``row_position``. Without one they are
+    spread by input partition, which keeps later filters from reaching the facts' scan.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``keys_like`` is a cheaper table with
     the same spread of keys, such as the scan that the facts come from, to find the hot keys in.
@@ -44,23 +44,36 @@ def lookup(
     columns = [key] if isinstance(key, str) else list(key)
     if within_broadcast_limit(dimension):
         return facts.join(F.broadcast(dimension), columns, how)
-    if facts.isStreaming:
-        return facts.join(dimension, columns, how)
 
-    hot = hot_key_test(facts if keys_like is None else keys_like, columns)
+    marker = F.col(columns[0]) if len(columns) == 1 else F.xxhash64(*columns)
+    hot = hot_values(facts if keys_like is None else keys_like, marker)
     keeps_null_keys = how in ("left", "left_anti")
-    if hot is None and not keeps_null_keys:
+    if not hot and not keeps_null_keys:
         return facts.join(dimension, columns, how)
 
-    salts = piece_count(facts.sparkSession)
-    is_hot = F.lit(False) if hot is None else hot
-    spread = F.xxhash64(spread_by) if spread_by else F.spark_partition_id().cast("long")
-    own_salt = F.when(is_hot | F.isnull(columns[0]), F.pmod(spread, salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = facts.withColumn("_salt", own_salt)
-    return salted.join(dimension.withColumn("_salt", every_salt), [*columns, "_salt"], how).drop("_salt")
+    pieces = piece_count(facts.sparkSession)
+    salts = F.lit(1).cast("long")
+    if hot:
+        # The n-th commonest key has at most an n-th of the rows, so it needs fewer copies of its dimension rows.
+        needed = F.least(F.ceil(4 * pieces / F.array_position(F.lit(hot), marker)), F.lit(pieces))
+        salts = F.when(marker.isin(hot), needed).otherwise(salts)
+    spread = F.spark_partition_id().cast("long") if spread_by is None else F.xxhash64(spread_by)
+    salted = facts.withColumn("_salt", F.pmod(spread, F.when(F.isnull(columns[0]), pieces).otherwise(salts)))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    return salted.join(copied, [*columns, "_salt"], how).drop("_salt")
+
+
+def row_position(scan: DataFrame) -> Column:
+    """Where a row of a source table is stored. It parts exact copies, and is the same when a task is run again.
+
+    Rows that come out of a shuffle have no fixed order, so they are told apart only by their values and partition.
+    """
+    hidden = scan._jdf.queryExecution().analyzed().metadataOutput()
+    if hidden.size() == 1 and "row_index" in hidden.head().dataType().catalogString():
+        return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    return F.monotonically_increasing_id() if is_plain_scan(scan) else F.xxhash64(*scan.columns, F.spark_partition_id())
 
 
-def restrict_to_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def restrict_to_keys(rows: DataFrame, keys: DataFrame, key: str, spread_by: Column | str | None = None) -> DataFrame:
     """Keep the rows whose ``key`` is in the one-column table ``keys``, however often it is listed."""
-    return rows.join(keys.toDF(key), key, "left_semi")
+    return lookup(rows, keys.toDF(key), key, spread_by=spread_by, how="left_semi")

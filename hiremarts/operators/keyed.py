@@ -10,6 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MOST_LISTED_VALUES = 100_000
+
+
+class BadKeysError(ValueError):
+    """Rows that should have one key each repeat a key or lack one."""
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null there."""
@@ -21,10 +27,30 @@ def require_values(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
+def listed_values(rows: DataFrame, column: str) -> list:
+    """The sorted values of a column that should have few, such as the tenant. Too many are an error, never cut."""
+    values = require_values(rows, column).select(column).distinct().take(MOST_LISTED_VALUES + 1)
+    if len(values) > MOST_LISTED_VALUES:
+        raise ValueError(f"The column {column} has over {MOST_LISTED_VALUES} values, too many to handle one by one")
+    return sorted(value for (value,) in values)
+
+
+def count_keyed(rows: DataFrame, key: Sequence[str], by: str | None = None) -> dict:
+    """The number of rows per value of ``by``, or under None. A null or repeated key raises ``BadKeysError``."""
+    per_key = rows.groupBy((F.col(by) if by else F.lit(None).cast("int")).alias("_group"), *key).agg(
+        F.count("*").alias("_rows")
+    )
+    is_bad = F.expr(" OR ".join(["_rows > 1", *(f"`{column}` IS NULL" for column in key)]))
+    groups = per_key.groupBy("_group").agg(F.count("*"), F.count_if(is_bad)).collect()
+    if bad := sum(bad_keys for *_, bad_keys in groups):
+        example = per_key.where(is_bad).select(*key).first().asDict()
+        raise BadKeysError(f"{bad} keys are null or repeated, such as {example}")
+    return {group: size for group, size, _ in groups}
+
+
 def split_by(rows: DataFrame, column: str) -> list[DataFrame]:
     """One table per value of a column that has few, such as a run number, in rising order."""
-    values = sorted(value for (value,) in require_values(rows, column).select(column).distinct().collect())
-    return [rows.where(F.col(column) == value) for value in values]
+    return [rows.where(F.col(column) == value) for value in listed_values(rows, column)]
 
 
 def last_per_key(
@@ -69,8 +95,13 @@ def upsert_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
     return batch.unionByName(stored.join(batch, list(key), "left_anti"))
 
 
-def classify_changes(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, what an upsert does: ``change_kind`` is inserted, updated, unchanged or retained."""
+def classify_changes(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], columns_as: str | None = None
+) -> DataFrame:
+    """Per key, what an upsert does: ``change_kind`` is inserted, updated, unchanged or retained.
+
+    ``columns_as`` names an added column that lists, for an updated row, the columns that differ.
+    """
     before = stored.select(*key, F.struct(*stored.columns).alias("before"))
     after = batch.select(*key, F.struct(*stored.columns).alias("after"))
     kind = (
@@ -79,7 +110,11 @@ def classify_changes(stored: DataFrame, batch: DataFrame, key: Sequence[str]) ->
         .when(F.col("before") == F.col("after"), "unchanged")
         .otherwise("updated")
     )
-    return before.join(after, list(key), "full").select(*key, kind.alias("change_kind"))
+    findings = [kind.alias("change_kind")]
+    if columns_as:
+        differing = (F.when(~F.col("before")[name].eqNullSafe(F.col("after")[name]), name) for name in stored.columns)
+        findings.append(F.when(kind == "updated", F.concat_ws(",", *differing)).alias(columns_as))
+    return before.join(after, list(key), "full").select(*key, *findings)
 
 
 def _ranked_columns(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> list[str]:

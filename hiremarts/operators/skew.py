@@ -3,21 +3,21 @@
 They are estimates, and only ever move rows between tasks. No result depends on them.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremarts.storage import materialize
 
-MAX_PIECES = 4096
-_PROFILED_BYTES = 4 << 20
+# Spark's sketch of frequent values tracks a million at most, and eight are tracked per piece.
+MAX_PIECES = 125_000
+_PROFILED_BYTES_PER_PIECE = 128 << 10
+_REMEMBERED_PROFILES = 1024
 _UNKNOWN_BYTES = 2**63 - 1
 
-_known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list]] = WeakKeyDictionary()
+_known_hot_keys: dict[tuple, list] = {}
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,14 @@ def input_bytes(rows: DataFrame) -> int | None:
     return total if total < _UNKNOWN_BYTES else None
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` only filters and projects one table, and so keeps its order."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def within_broadcast_limit(rows: DataFrame) -> bool:
     """Whether all that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``, and so fits any task."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -63,32 +71,42 @@ def piece_count(spark: SparkSession) -> int:
     return min(4 * tasks, MAX_PIECES)
 
 
-def profile_skew(rows: DataFrame, key: str, position: Column | None = None) -> SkewProfile:
+def profile_skew(rows: DataFrame, key: str, position: Column | None = None, least_rows: int = 0) -> SkewProfile:
     """Find the keys that hold more than one piece's share of the rows, in one pass over two columns.
 
     If a numeric ``position`` is given, also find the values that cut the rows into equal pieces; a value
     that fills several pieces repeats. Both lists have at most ``piece_count`` entries, and both are empty
-    for a table that fits any task. A large table is judged by a few megabytes' worth of random rows.
+    for a table that fits any task. A large table is judged by random rows, more of them for more pieces.
+    A key with fewer than ``least_rows`` rows is never hot.
     """
     if within_broadcast_limit(rows):
         return SkewProfile([], [])
     pieces = piece_count(rows.sparkSession)
-    size = input_bytes(rows)
-    profiled = rows.sample(_PROFILED_BYTES / size, seed=0) if size and size > _PROFILED_BYTES else rows
+    share = min(1.0, pieces * _PROFILED_BYTES_PER_PIECE / (input_bytes(rows) or 1))
+    profiled = rows.sample(share, seed=0) if share < 1 else rows
     cuts = F.lit(None)
     if position is not None:
         fractions = F.expr(f"array({', '.join(f'{piece / pieces}d' for piece in range(1, pieces))})")
         cuts = F.percentile_approx(position.cast("double"), fractions, 4 * pieces)
     commonest = F.expr(f"approx_top_k(`{key}`, {pieces}, {8 * pieces})")
     total, top, cut_points = profiled.agg(F.count("*"), commonest, cuts).first()
-    hot_keys = [item for item, count in top or [] if item is not None and count * pieces > total]
+    usual = max(total / pieces, least_rows * share)
+    hot_keys = [item for item, count in top or [] if item is not None and count > usual]
     return SkewProfile(hot_keys, cut_points or [])
 
 
-def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds for the hot values of a key, or None if it has none. Measured once per DataFrame."""
-    marker = F.col(key[0]) if len(key) == 1 else F.xxhash64(*key)
-    known = _known_hot_keys.setdefault(rows, {})
-    if tuple(key) not in known:
-        known[tuple(key)] = profile_skew(rows.select(marker.alias("marker")), "marker").hot_keys
-    return marker.isin(known[tuple(key)]) if known[tuple(key)] else None
+def hot_values(rows: DataFrame, value: Column) -> list:
+    """The hot values of an expression that have more rows than there are pieces, commonest first.
+
+    They are remembered by the optimized plan, so a source column is measured once, whichever job, projection or
+    stream batch asks for it.
+    """
+    values = rows.select(value.alias("value"))
+    plan = values._jdf.queryExecution().optimizedPlan().semanticHash(), input_bytes(values), values.dtypes[0]
+    known = _known_hot_keys.get(plan)
+    if known is None:
+        if len(_known_hot_keys) >= _REMEMBERED_PROFILES:
+            _known_hot_keys.clear()
+        profile = profile_skew(values, "value", least_rows=piece_count(rows.sparkSession))
+        known = _known_hot_keys[plan] = profile.hot_keys
+    return known

@@ -16,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FILES_PER_TASK = 32
 
 _temporary_tables: ContextVar[list[OwnPath]] = ContextVar("temporary_tables")
+_local_folders: dict[str, str] = {}
 
 
 class StoragePath:
@@ -101,15 +102,18 @@ class OwnPath(StoragePath):
 
 
 def shared_folder(spark: SparkSession) -> StoragePath:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. A one-process session without it gets a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not configured:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hiremarts-"))
-        configured = context.getCheckpointDir()
-    return StoragePath(spark, configured)
+    if configured:
+        return StoragePath(spark, configured)
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    if context.applicationId not in _local_folders:
+        folder = StoragePath(spark, f"file:{tempfile.gettempdir()}").new_child("hiremarts")
+        folder.remove_at_exit()
+        _local_folders.setdefault(context.applicationId, str(folder))
+    return StoragePath(spark, _local_folders[context.applicationId])
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnPath:
