@@ -6,6 +6,7 @@ is an end marker, which only succeeds if it is exactly one value. Fields are rea
 their type. Of repeated fields the last counts.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from hiremarts.functions.numbers import ColumnOrName, as_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "skipped"}
-_END_FIELD = "_end_of_document"
+# Drawn anew by each process, so that no text can bring an end marker of its own.
+_END_FIELD = f"end_{secrets.token_hex(8)}"
 
 
 def with_json_fields(
@@ -27,9 +29,17 @@ def with_json_fields(
     # Spark skips a wanted value that it cannot read. Only a second look tells whether the text was at fault.
     is_sound = F.when(F.isnull("_parsed.skipped"), True).when(items.isNotNull(), is_valid_json(text))
     document = F.when(is_sound & (F.size(items) == 2) & F.get(items, 1)[_END_FIELD], F.get(items, 0))
+
+    def last_value(field: str) -> Column:
+        # What Spark skips is an object or array, and an earlier value of the same field must not stand in for it.
+        as_text = F.get(_parse(text, f"struct<`{field}`: string>")["items"], 0)[field]
+        was_read = F.when(F.isnull("_parsed.skipped"), True).otherwise(~as_text.rlike(r"^[\[{]"))
+        return F.when(was_read, F.col("_document")[field])
+
+    read = parsed.withColumn("_document", document).withColumns({f"_{field}": last_value(field) for field in fields})
     # The one-element generator keeps the optimizer from copying the parse into later filters and join keys.
-    values = F.inline(F.array(F.struct(*(convert(F.col("_document")[field]).alias(field) for field in fields))))
-    return parsed.withColumn("_document", document).select(*rows.columns, values)
+    values = F.inline(F.array(F.struct(*(convert(F.col(f"_{field}")).alias(field) for field in fields))))
+    return read.select(*rows.columns, values)
 
 
 def may_have_field(text: ColumnOrName, field: str) -> Column:
@@ -59,8 +69,11 @@ def as_exact_integer(variant: Column) -> Column:
 
 
 def as_nearest_integer(variant: Column) -> Column:
-    """A JSON number as the nearest integer, halves away from zero; null if it is none or beyond 64 bits."""
-    nearest = F.round(variant.try_cast("decimal(38,19)")).try_cast("long")
+    """A JSON number as the nearest integer, halves away from zero; null if it is none or beyond 64 bits.
+
+    It is rounded once. Only a number with an exponent or over 38 digits is first read as a double.
+    """
+    nearest = variant.try_cast("decimal(38,0)").try_cast("long")
     return F.coalesce(as_exact_integer(variant), F.when(is_number(variant), nearest))
 
 
