@@ -2,6 +2,14 @@
 
 from hiremarts.sinks.database import DatabaseTable, DatabaseWarehouse
 from hiremarts.sinks.parquet import ParquetTable, ParquetWarehouse
-from hiremarts.sinks.target import KeyedTable, Warehouse
+from hiremarts.sinks.target import AbsentTableError, KeyedTable, Warehouse
 
-__all__ = ["DatabaseTable", "DatabaseWarehouse", "KeyedTable", "ParquetTable", "ParquetWarehouse", "Warehouse"]
+__all__ = [
+    "AbsentTableError",
+    "DatabaseTable",
+    "DatabaseWarehouse",
+    "KeyedTable",
+    "ParquetTable",
+    "ParquetWarehouse",
+    "Warehouse",
+]

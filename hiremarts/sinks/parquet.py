@@ -14,13 +14,14 @@ from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hiremarts.names import require_safe_name
-from hiremarts.operators.keyed import upsert_rows
+from hiremarts.operators.keyed import count_keyed, upsert_rows
 from hiremarts.session import literal_table, run_concurrently
+from hiremarts.sinks.target import AbsentTableError
 from hiremarts.storage import OwnPath, StoragePath, write_split
 
 # An older folder stays as it is only if it has this many times the rows of everything laid on top.
@@ -38,11 +39,24 @@ class Version:
 
 
 class ParquetTable:
-    def __init__(self, spark: SparkSession, path: str | StoragePath, columns: StructType, key: Sequence[str]):
+    """With an ``order``, files are written sorted by it, so that Parquet's statistics let selective reads skip."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | StoragePath,
+        columns: StructType,
+        key: Sequence[str],
+        order: Sequence[Column | str] = (),
+    ):
         self.spark = spark
         self.path = StoragePath(spark, path)
         self.columns = columns.toNullable()
         self.key = list(key)
+        self.order = order
+
+    def exists(self) -> bool:
+        return self._version_file(1).exists()
 
     def version(self) -> Version:
         """The latest published version; number 0 before the first load."""
@@ -55,12 +69,32 @@ class ParquetTable:
                 stride //= 2
         return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
 
-    def read(self) -> DataFrame:
-        """The rows of the latest version. Later upserts do not change the returned DataFrame."""
-        return self._overlay(list(self.version().folders))
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """The rows of the latest version. Later upserts do not change the returned DataFrame.
+
+        ``keys`` is a condition on key columns alone, which is applied as every folder is scanned.
+        """
+        return self._overlay(list(self.version().folders), keys)
 
     def upsert(self, batch: DataFrame, note: Mapping | None = None) -> int:
-        return self.upsert_files(lambda folder: self._append(batch.to(self.columns), folder), note)
+        def fill(folder: OwnPath) -> int:
+            return sum(count_keyed(self._append(batch.to(self.columns), folder), self.key).values())
+
+        return self.upsert_files(fill, note)
+
+    def delete(self, keys: DataFrame) -> None:
+        """Publish a version without these keys. Earlier versions still hold them, in ``unused_folders``."""
+        current = self.version()
+        stored, listed = self._overlay(list(current.folders)), keys.select(*self.key)
+        if stored.join(listed, self.key, "left_semi").isEmpty():
+            return
+        folder = self.path.new_child("rows")
+        try:
+            rows = self._append(stored.join(listed, self.key, "left_anti"), folder).count()
+        except BaseException:
+            folder.remove()
+            raise
+        self._publish(Version(current.number + 1, {folder.name: rows}, current.note))
 
     def upsert_files(self, fill: Callable[[OwnPath], int], note: Mapping | None = None) -> int:
         """Upsert the rows that ``fill`` puts into a new folder; it returns their number."""
@@ -94,12 +128,14 @@ class ParquetTable:
             rows += kept.pop(name)
         if taken:
             survivors = self._overlay(taken).join(self._scan(folder.name), self.key, "left_anti")
-            rows = self._append(survivors.select(*self.columns.names), folder)
+            rows = self._append(survivors, folder).count()
         return {**kept, folder.name: rows}
 
-    def _append(self, rows: DataFrame, folder: OwnPath) -> int:
-        rows.write.mode("append").parquet(str(folder))
-        return self._scan(folder.name).count()
+    def _append(self, rows: DataFrame, folder: OwnPath) -> DataFrame:
+        """Write rows into a folder, and return all that it then holds."""
+        declared = rows.select(*self.columns.names)
+        (declared.orderBy(*self.order) if self.order else declared).write.mode("append").parquet(str(folder))
+        return self._scan(folder.name)
 
     def _publish(self, version: Version) -> None:
         self._version_file(version.number).create(json.dumps(asdict(version)))
@@ -110,10 +146,11 @@ class ParquetTable:
     def _scan(self, folder_name: str) -> DataFrame:
         return self.spark.read.schema(self.columns).parquet(str(self.path / folder_name))
 
-    def _overlay(self, folder_names: list[str]) -> DataFrame:
+    def _overlay(self, folder_names: list[str], keys: Column | None = None) -> DataFrame:
         if not folder_names:
             return literal_table(self.spark, [], self.columns)
-        return reduce(lambda older, newer: upsert_rows(older, newer, self.key), map(self._scan, folder_names))
+        layers = (scan if keys is None else scan.where(keys) for scan in map(self._scan, folder_names))
+        return reduce(lambda older, newer: upsert_rows(older, newer, self.key), layers)
 
 
 class ParquetWarehouse:
@@ -123,9 +160,11 @@ class ParquetWarehouse:
         self.spark = spark
         self.root = StoragePath(spark, root)
 
-    def table(self, schema: str, name: str, columns: StructType, key: Sequence[str]) -> ParquetTable:
+    def table(
+        self, schema: str, name: str, columns: StructType, key: Sequence[str], order: Sequence[Column | str] = ()
+    ) -> ParquetTable:
         path = self.root / require_safe_name(schema, "schema") / require_safe_name(name, "table")
-        return ParquetTable(self.spark, path, columns, key)
+        return ParquetTable(self.spark, path, columns, key, order)
 
     def upsert_by_schema(
         self,
@@ -154,7 +193,7 @@ class ParquetWarehouse:
 
         try:
             staged = write_split(rows, schema_column, len(tables), staging)
-            counts = dict(staged.groupBy(schema_column).count().collect())
+            counts = count_keyed(staged, key, by=schema_column)
             run_concurrently(self.spark, publish, tables)
         finally:
             staging.remove()
@@ -162,8 +201,13 @@ class ParquetWarehouse:
     def read_by_schema(
         self, schema_column: str, schemas: Sequence[str], name: str, columns: StructType, key: Sequence[str]
     ) -> DataFrame:
-        """Table ``name`` of many schemas, led by the schema's name, in a plan that does not grow with them."""
-        tables = (self.table(schema, name, columns, key) for schema in schemas)
+        """Table ``name`` of many schemas, led by the schema's name, in a plan that does not grow with them.
+
+        A schema that lacks the table is an error, since its rows would be missed without a trace.
+        """
+        tables = [self.table(schema, name, columns, key) for schema in schemas]
+        if absent := [schema for schema, table in zip(schemas, tables) if not table.exists()]:
+            raise AbsentTableError(f"{self.root} has no table {name} in {len(absent)} schemas, such as {absent[0]}")
         folders = ([str(table.path / folder) for folder in table.version().folders] for table in tables)
         schema_name = F.element_at(F.split("_metadata.file_path", "/"), -4).alias(schema_column)
         layers = [

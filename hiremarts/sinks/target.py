@@ -7,19 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
+class AbsentTableError(FileNotFoundError):
+    """A table that a job must read has never been loaded."""
+
+
 class KeyedTable(Protocol):
     """A stored table with one row per key."""
 
+    def exists(self) -> bool:
+        """Whether it has ever been loaded, if only with no rows."""
+
     def read(self) -> DataFrame:
         """The stored rows; none before the first load."""
 
     def upsert(self, batch: DataFrame) -> int:
         """Insert new keys and replace the rows of known ones, nulls too. Return the batch's row count.
 
-        The batch must have one row per key and no null key; ``last_per_key`` makes it so. It is applied
-        wholly or not at all, nothing is ever deleted, and applying it again changes nothing.
+        A batch with a null or repeated key raises ``BadKeysError``; ``last_per_key`` prevents that. It is
+        applied wholly or not at all, deletes nothing, and applying it again changes nothing.
         """
 
+    def delete(self, keys: DataFrame) -> None:
+        """Take the rows with these keys out of the table, all or none. Unknown keys are ignored."""
+
 
 class Warehouse(Protocol):
     """Keyed tables in named schemas, usually one schema per tenant."""

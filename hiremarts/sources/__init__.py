@@ -3,9 +3,10 @@
 from hiremarts.sources.database import TenantSchemas, key_cuts, scan_query, scan_table
 from hiremarts.sources.landing import land_by_tenant, list_tenants, scan_tenant_table
 from hiremarts.sources.parquet import SharedFolder, TenantFolders, open_source
-from hiremarts.sources.source import Source, SourceLike, TenantSources
+from hiremarts.sources.source import Need, Source, SourceLike, TenantSources
 
 __all__ = [
+    "Need",
     "SharedFolder",
     "Source",
     "SourceLike",

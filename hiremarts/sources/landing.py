@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremarts.names import is_safe_name
-from hiremarts.operators.joins import lookup
+from hiremarts.operators.joins import lookup, row_position
+from hiremarts.operators.keyed import listed_values
 from hiremarts.session import run_concurrently
 from hiremarts.sources.parquet import TenantFolders, open_source, table_path
 from hiremarts.sources.schemas import COMMON_TABLES, OWNERS, declared_schema
@@ -22,7 +23,7 @@ SET_ASIDE = "set-aside"
 
 def list_tenants(tables: Source) -> list[str]:
     """The tenants that own an opening, sorted. Names that are not safe are logged and left out."""
-    names = sorted(row.tenant for row in tables["opening"].select("tenant").dropna().distinct().collect())
+    names = listed_values(tables["opening"], "tenant")
     if unsafe := [name for name in names if not is_safe_name(name)]:
         log.warning("Skipping tenants with unsafe names: %r", unsafe)
     return list(filter(is_safe_name, names))
@@ -69,6 +70,6 @@ def _land_table(tables: Source, name: str, root: StoragePath, tenants: list[str]
 def _with_tenant(tables: Source, name: str) -> DataFrame:
     if name == "opening":
         return tables[name]
-    parent, link, spread_by = OWNERS[name]
-    owners = owner_rows(name, _with_tenant(tables, parent), "tenant")
-    return lookup(tables[name], owners, link, spread_by=spread_by, how="left").select(*tables[name].columns, "tenant")
+    parent, link = OWNERS[name]
+    rows, owners = tables[name], owner_rows(name, _with_tenant(tables, parent), "tenant")
+    return lookup(rows, owners, link, spread_by=row_position(rows), how="left").select(*rows.columns, "tenant")

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from hiremarts.codes import Codes
 from hiremarts.names import is_safe_name, require_safe_name
-from hiremarts.operators.joins import lookup
+from hiremarts.operators.joins import lookup, row_position
 from hiremarts.session import literal_table, run_concurrently
 from hiremarts.sources.schemas import COMMON_TABLES, OWNERS, SHARED_OPENING_SCHEMA, declared_schema, require_columns
 from hiremarts.sources.source import Source, SourceLike, owner_rows
@@ -55,7 +55,7 @@ class SharedFolder(Source):
         return _TenantShare(self, require_safe_name(tenant, "tenant"))
 
     def _read(self, name: str) -> DataFrame:
-        schema = SHARED_OPENING_SCHEMA if name == "opening" else declared_schema(name)
+        schema = SHARED_OPENING_SCHEMA if name == "opening" else self.schema_of(name)
         return read_declared(schema, table_path(self.folder, name))
 
     def _is_stored(self, name: str) -> bool:
@@ -94,11 +94,15 @@ class _TenantShare(Source):
     def _read(self, name: str) -> DataFrame:
         if name == "opening":
             return self.shared[name].where(F.col("tenant") == self.tenant)
+        if name in self.own_schemas:
+            if "tenant" not in self.own_schemas[name].names:
+                raise ValueError(f"The shared table {name} needs a tenant column to tell whose its rows are")
+            return self.shared.declaring(self.own_schemas)[name].where(F.col("tenant") == self.tenant)
         if name not in OWNERS:
             return self.shared[name]
-        parent, link, spread_by = OWNERS[name]
+        parent, link = OWNERS[name]
         rows, owners = self.shared[name], owner_rows(name, self[parent])
-        return lookup(rows, owners, link, spread_by=spread_by, how="left_semi").select(*rows.columns)
+        return lookup(rows, owners, link, spread_by=row_position(rows), how="left_semi").select(*rows.columns)
 
     def _is_stored(self, name: str) -> bool:
         return name in self.shared
@@ -115,7 +119,7 @@ class _TenantFolder(Source):
         return table_path(self.root, name) if name in COMMON_TABLES and not own.exists() else own
 
     def _read(self, name: str) -> DataFrame:
-        rows = read_declared(declared_schema(name), self._path(name))
+        rows = read_declared(self.schema_of(name), self._path(name))
         return rows.withColumn("tenant", F.lit(self.tenant)) if name == "opening" else rows
 
     def _is_stored(self, name: str) -> bool:

@@ -76,6 +76,9 @@ SCHEMAS = {
         start_date=_TEXT,
         remarks=_TEXT,
     ),
+    "row_updates": _table(
+        update_no=_ID, updated_at=_TIME, opening_id=_ID, pos_no=_ID, employee_id=_ID, applicant_id=_ID
+    ),
     # Code tables, one per kind, as the tracking system's database has them.
     "status": _table(status_id=_ID, status_name=_TEXT),
     "business_unit": _table(bu_id=_ID, bu_name=_TEXT),
@@ -106,29 +109,28 @@ CODE_TABLES = ("status", "status_codes", "lookups", *PACKED_CODE_TABLES)
 
 
 class Owner(NamedTuple):
-    """The table through which a row belongs to a tenant, its link there, and a column that varies per link."""
+    """The table through which a row belongs to a tenant, and its link there."""
 
     parent: str
     link: str
-    spread_by: str
 
 
 OWNERS = {
-    "req_positions": Owner("opening", "req_id", "pos_no"),
-    "open_state_hist": Owner("opening", "opening_id", "state_enter_date"),
-    "application": Owner("opening", "opening_id", "app_id"),
-    "application_state_history": Owner("application", "app_id", "state_change_date"),
-    "application_exit": Owner("application", "application_id", "exit_code"),
-    "evaluation": Owner("application", "application_id", "eval_id"),
-    "offer_extracts": Owner("application", "apl_id", "row_no"),
-    "applicant_attributes": Owner("application", "applicant_id", "gender"),
+    "req_positions": Owner("opening", "req_id"),
+    "open_state_hist": Owner("opening", "opening_id"),
+    "application": Owner("opening", "opening_id"),
+    "application_state_history": Owner("application", "app_id"),
+    "application_exit": Owner("application", "application_id"),
+    "evaluation": Owner("application", "application_id"),
+    "offer_extracts": Owner("application", "apl_id"),
+    "applicant_attributes": Owner("application", "applicant_id"),
 }
 
 # Tables that belong to no tenant in particular.
-COMMON_TABLES = (*CODE_TABLES, "employee")
+COMMON_TABLES = (*CODE_TABLES, "employee", "row_updates")
 
 # Large tables whose first column is their primary key.
-KEYED_TABLES = ("opening", "req_positions", "application", "evaluation", "employee", "offer_extracts")
+KEYED_TABLES = ("opening", "req_positions", "application", "evaluation", "employee", "offer_extracts", "row_updates")
 
 
 def declared_schema(table: str) -> T.StructType:
@@ -139,6 +141,6 @@ def declared_schema(table: str) -> T.StructType:
 
 def require_columns(place: str, declared: T.StructType, found: list[str]) -> None:
     present = {name.lower() for name in found}
-    missing = [name for name in declared.names if name not in present]
+    missing = [name for name in declared.names if name.lower() not in present]
     if missing:
         raise SchemaMismatchError(f"{place} lacks the declared columns {missing}")

@@ -4,16 +4,28 @@ from __future__ import annotations
 
 import copy
 import os
-from typing import Protocol
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hiremarts.codes import Codes
 from hiremarts.operators.joins import broadcast_if_small
 from hiremarts.sources.schemas import OWNERS, PACKED_CODE_TABLES, declared_schema
 
 
+class Need(NamedTuple):
+    """The columns of a table that a job reads, and an SQL condition that all the rows it can use meet.
+
+    In the condition, the table is called ``own``, and ``{schema}`` stands for the schema of the others.
+    """
+
+    columns: Sequence[str]
+    condition: str
+
+
 class Source:
     """Tables by name, with their declared schemas, and the code values that they use.
 
@@ -23,6 +35,8 @@ class Source:
     def __init__(self, codes: Codes = Codes(), **tables: DataFrame):
         self.codes = codes
         self.stored_marts: dict[str, DataFrame] = {}
+        self.shared_steps: dict[str, DataFrame] = {}
+        self.own_schemas: dict[str, StructType] = {}
         self._tables = tables
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -44,9 +58,9 @@ class Source:
         return broadcast_if_small(unpacked.toDF(*declared_schema(name).names))
 
     def replacing(self, **tables: DataFrame) -> Source:
-        """The same source with some tables swapped or added. Stored marts no longer fit it and are let go."""
+        """The same source with some tables swapped or added. What was derived from it no longer fits and is let go."""
         changed = copy.copy(self)
-        changed.stored_marts = {}
+        changed.stored_marts, changed.shared_steps = {}, {}
         changed._tables = {**self._tables, **tables}
         return changed
 
@@ -56,6 +70,26 @@ class Source:
         changed.stored_marts = {**self.stored_marts, **marts}
         return changed
 
+    def with_shared_steps(self, **steps: DataFrame) -> Source:
+        """The same source, on which several marts read these results instead of each computing them."""
+        changed = copy.copy(self)
+        changed.shared_steps = {**self.shared_steps, **steps}
+        return changed
+
+    def declaring(self, schemas: Mapping[str, StructType]) -> Source:
+        """The same source, from which these further tables can be read."""
+        changed = copy.copy(self)
+        changed.own_schemas = {**self.own_schemas, **schemas}
+        changed._tables = {name: rows for name, rows in self._tables.items() if name not in self.own_schemas}
+        return changed
+
+    def fetching(self, needs: Mapping[str, Need]) -> Source:
+        """A source that has at least what is needed. Files are pruned by Spark itself, so this one stays as it is."""
+        return self
+
+    def schema_of(self, name: str) -> StructType:
+        return self.own_schemas.get(name) or declared_schema(name)
+
     def _read(self, name: str) -> DataFrame:
         raise KeyError(f"The source has no table {name!r}")
 
@@ -65,7 +99,7 @@ class Source:
 
 def owner_rows(name: str, parents: DataFrame, *columns: str) -> DataFrame:
     """What a table's rows can link to among its ``parents``, under the link's name, with further ``columns``."""
-    parent, link, _ = OWNERS[name]
+    parent, link = OWNERS[name]
     if link == "applicant_id":
         # A person who applied to several tenants is known to each of them.
         return parents.select(link, *columns).distinct()
