@@ -20,17 +20,22 @@ from hiremarts.marts.milestones import (
 )
 from hiremarts.marts.nps import NPS, nps_mart
 from hiremarts.marts.offers import OFFERS, conform_report, conform_table, dedupe_by_key, merge_extracts, refused_offers
+from hiremarts.marts.order_book import ORDER_BOOK
 from hiremarts.marts.position import POSITION, employee_names, position_as_of, position_mart
-from hiremarts.marts.qualified_apls import QUALIFIED_APLS, qualified_apls_mart
+from hiremarts.marts.qualified_apls import QUALIFIED_APLS, qualified_apls_mart, sharing_applications
 from hiremarts.marts.rejected_apls import REJECTED_APLS, rejected_apls_mart
 from hiremarts.operators.conform import Field
 
 CORE_MARTS = {mart.name: mart for mart in (NPS, POSITION, QUALIFIED_APLS, REJECTED_APLS)}
+# These are about applications at public openings. The position register includes confidential ones.
+CANDIDATE_MARTS = (NPS, QUALIFIED_APLS, REJECTED_APLS)
 
 __all__ = [
+    "CANDIDATE_MARTS",
     "CORE_MARTS",
     "NPS",
     "OFFERS",
+    "ORDER_BOOK",
     "POSITION",
     "QUALIFIED_APLS",
     "REJECTED_APLS",
@@ -60,4 +65,5 @@ __all__ = [
     "refused_offers",
     "rejected_apls_mart",
     "requisition_approvals",
+    "sharing_applications",
 ]

@@ -1,18 +1,22 @@
 """How a mart is declared. The built-in marts and your own are run by the same code."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from dataclasses import field as dataclass_field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hiremarts.codes import Codes
+from hiremarts.marts.query_text import run_query_text
 from hiremarts.names import require_safe_name
 from hiremarts.operators.conform import Field, conform, schema_of
-from hiremarts.operators.joins import lookup, restrict_to_keys
+from hiremarts.operators.joins import lookup
 from hiremarts.operators.keyed import merge_by_key
-from hiremarts.sinks import KeyedTable, Warehouse
-from hiremarts.sources import Source, SourceLike, open_source
+from hiremarts.sinks import AbsentTableError, KeyedTable, Warehouse
+from hiremarts.sources import Need, Source, SourceLike, open_source
+from hiremarts.sources.schemas import SCHEMAS
 
 Query = Callable[[SparkSession, Source], DataFrame]
 
@@ -23,7 +27,10 @@ class Mart:
 
     ``keys`` returns the anchors to refresh, as its only column. Each of the ``extracts`` returns the
     anchor and some of the ``fields``; a later extract overwrites the columns it has. Where an extract
-    repeats an anchor, its last row by the ``order`` columns stands.
+    repeats an anchor, its last row by the ``order`` columns stands. Each is a function or Spark SQL text.
+
+    They can read the applicant-tracking tables, and any others whose schemas ``tables`` gives, such as
+    ``{"visit": "app_id bigint, visited_on date"}``. ``needs`` tells a relational source which rows to send.
 
     Set ``premerged`` if there is one extract and it already has at most one row per eligible key and no
     other rows. That saves a shuffle and a join.
@@ -32,13 +39,17 @@ class Mart:
     name: str
     anchor: str
     fields: Sequence[Field]
-    keys: Query
-    extracts: Sequence[Query]
+    keys: Query | str
+    extracts: Sequence[Query | str]
     order: Sequence[str] = ()
     premerged: bool = False
+    tables: Mapping[str, StructType | str] = dataclass_field(default_factory=dict, hash=False)
+    needs: Callable[[Codes], Mapping[str, Need]] | None = None
 
     def __post_init__(self):
         require_safe_name(self.name, "mart")
+        if built_in := [name for name in self.tables if require_safe_name(name, "table") in SCHEMAS]:
+            raise ValueError(f"Mart {self.name} declares the built-in tables {built_in} anew")
         names = [require_safe_name(field.name, "column") for field in self.fields]
         if len(set(names)) < len(names):
             raise ValueError(f"Mart {self.name} declares a column twice")
@@ -51,17 +62,26 @@ class Mart:
     def schema(self) -> StructType:
         return schema_of(self.fields)
 
+    def fetch(self, spark: SparkSession, source: SourceLike) -> Source:
+        """The source for a refresh. A relational one sends what this mart needs, once; any other is as it was."""
+        tables = open_source(spark, source)
+        return tables.fetching(self.needs(tables.codes)) if self.needs else tables
+
+    def eligible_keys(self, spark: SparkSession, source: SourceLike) -> DataFrame:
+        """The answer to the key query, under the anchor's name."""
+        return self._run(self.keys, spark, open_source(spark, source)).toDF(self.anchor)
+
     def merged(self, spark: SparkSession, source: SourceLike, *apart: str) -> DataFrame:
         """One raw row per eligible anchor and value of the ``apart`` columns, before defaults and conversions."""
         tables = open_source(spark, source)
-        extracts = [extract(spark, tables) for extract in self.extracts]
+        extracts = [self._run(extract, spark, tables) for extract in self.extracts]
         if self.premerged:
             return extracts[0]
         # The anchor is converted first, so that two spellings of one key cannot give two rows.
         anchor = next(field for field in self.fields if field.name == self.anchor)
         keyed = [extract.withColumn(self.anchor, anchor.converted(extract.schema)) for extract in extracts]
         merged = merge_by_key(keyed, [*apart, self.anchor], self.order)
-        return restrict_to_keys(merged, self.keys(spark, tables), self.anchor)
+        return merged.join(self.eligible_keys(spark, tables), self.anchor, "left_semi")
 
     def build(self, spark: SparkSession, source: SourceLike, *extra_columns: str) -> DataFrame:
         """The rows that a refresh would load, led by any ``extra_columns`` that the extracts have."""
@@ -84,3 +104,15 @@ class Mart:
     def table(self, warehouse: Warehouse, schema: str) -> KeyedTable:
         """Where the mart is stored in one schema of a warehouse."""
         return warehouse.table(require_safe_name(schema, "target"), self.name, self.schema, [self.anchor])
+
+    def stored(self, warehouse: Warehouse, schema: str) -> DataFrame:
+        """The stored rows. A mart that was never loaded there is an error rather than an empty table."""
+        table = self.table(warehouse, schema)
+        if not table.exists():
+            raise AbsentTableError(f"The mart {self.name} is not stored in the schema {schema}")
+        return table.read()
+
+    def _run(self, query: Query | str, spark: SparkSession, source: Source) -> DataFrame:
+        schemas = {name: StructType.fromDDL(own) if isinstance(own, str) else own for name, own in self.tables.items()}
+        tables = source.declaring(schemas) if schemas else source
+        return run_query_text(spark, tables, query) if isinstance(query, str) else query(spark, tables)

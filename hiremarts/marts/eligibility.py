@@ -10,14 +10,19 @@ rejected_apls                   yes             yes
 ==============  ==============  ==============  ====================
 
 Rows keep the columns of their opening, so later steps need not join it again; Spark prunes unused ones.
+The key queries can ``keep`` some of them, such as the tenant.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremarts.operators.joins import lookup
 from hiremarts.sources import Source, SourceLike, open_source
 
+PUBLIC_APPLICATIONS = "public_applications"
+
 _IS_PUBLIC = "confidential = false"
 
 
@@ -64,34 +69,47 @@ def evaluations_of(tables: Source, applications: DataFrame) -> DataFrame:
     return lookup(tables["evaluation"], applications, "application_id", spread_by="eval_id")
 
 
+def public_applications(spark: SparkSession, tables: Source) -> DataFrame:
+    """The applications at public openings, with their opening's columns. Three of the marts start from them."""
+    if PUBLIC_APPLICATIONS in tables.shared_steps:
+        return tables.shared_steps[PUBLIC_APPLICATIONS]
+    return applications_at(tables, public_openings(spark, tables))
+
+
+def reportable_applications(spark: SparkSession, tables: Source) -> DataFrame:
+    return public_applications(spark, tables).where(is_at_active_opening(tables))
+
+
+def is_at_active_opening(tables: Source) -> Column:
+    return F.col("opening_status_id").isin(*tables.codes.active_statuses)
+
+
 def reportable_evaluations(spark: SparkSession, source: SourceLike) -> DataFrame:
     tables = open_source(spark, source)
-    return evaluations_of(tables, applications_at(tables, reportable_openings(spark, tables)))
+    return evaluations_of(tables, reportable_applications(spark, tables))
 
 
 def public_rejections(spark: SparkSession, source: SourceLike) -> DataFrame:
     tables = open_source(spark, source)
-    applications = applications_at(tables, public_openings(spark, tables))
-    return applications.where(F.col("status_id") == tables.codes.rejected_status)
+    return public_applications(spark, tables).where(F.col("status_id") == tables.codes.rejected_status)
 
 
-def eligible_evaluations(spark: SparkSession, source: SourceLike) -> DataFrame:
+def eligible_evaluations(spark: SparkSession, source: SourceLike, keep: Sequence[str] = ()) -> DataFrame:
     """Keys of the feedback mart: evaluations at active, public openings."""
-    return reportable_evaluations(spark, source).select(F.col("eval_id").alias("ids"))
+    return reportable_evaluations(spark, source).select(*keep, F.col("eval_id").alias("ids"))
 
 
-def eligible_positions(spark: SparkSession, source: SourceLike) -> DataFrame:
+def eligible_positions(spark: SparkSession, source: SourceLike, keep: Sequence[str] = ()) -> DataFrame:
     """Keys of the position register: seats of active openings, confidential ones included."""
     tables = open_source(spark, source)
-    return positions_at(tables, active_openings(spark, tables)).select(F.col("pos_no").alias("ids"))
+    return positions_at(tables, active_openings(spark, tables)).select(*keep, F.col("pos_no").alias("ids"))
 
 
-def eligible_applications(spark: SparkSession, source: SourceLike) -> DataFrame:
+def eligible_applications(spark: SparkSession, source: SourceLike, keep: Sequence[str] = ()) -> DataFrame:
     """Keys of the funnel mart: applications at active, public openings, whether they qualified or not."""
-    tables = open_source(spark, source)
-    return applications_at(tables, reportable_openings(spark, tables)).select(F.col("app_id").alias("ids"))
+    return reportable_applications(spark, open_source(spark, source)).select(*keep, F.col("app_id").alias("ids"))
 
 
-def eligible_rejections(spark: SparkSession, source: SourceLike) -> DataFrame:
+def eligible_rejections(spark: SparkSession, source: SourceLike, keep: Sequence[str] = ()) -> DataFrame:
     """Keys of the rejections mart: rejected applications at public openings, closed ones included."""
-    return public_rejections(spark, source).select(F.col("app_id").alias("ids"))
+    return public_rejections(spark, source).select(*keep, F.col("app_id").alias("ids"))

@@ -7,6 +7,7 @@ from hiremarts.functions.times import day_of
 from hiremarts.marts.declaration import Mart
 from hiremarts.marts.eligibility import eligible_evaluations, reportable_evaluations
 from hiremarts.marts.matches import join_matches, status_match
+from hiremarts.marts.needs import feedback_needs
 from hiremarts.operators.conform import Field
 from hiremarts.sources import Source, SourceLike
 
@@ -52,6 +53,7 @@ NPS = Mart(
     keys=eligible_evaluations,
     extracts=(_extract,),
     premerged=True,
+    needs=feedback_needs,
 )
 
 

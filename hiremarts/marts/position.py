@@ -11,6 +11,7 @@ from hiremarts.marts.declaration import Mart
 from hiremarts.marts.eligibility import active_openings, eligible_positions, positions_at
 from hiremarts.marts.matches import Match, join_matches, status_match
 from hiremarts.marts.milestones import position_approvals, requisition_approvals
+from hiremarts.marts.needs import position_needs
 from hiremarts.operators.conform import Field
 from hiremarts.sources import Source, SourceLike, open_source
 
@@ -91,6 +92,7 @@ POSITION = Mart(
     keys=eligible_positions,
     extracts=(_extract,),
     premerged=True,
+    needs=position_needs,
 )
 
 
@@ -105,16 +107,19 @@ def position_as_of(spark: SparkSession, source: SourceLike, cutoff: datetime = d
     Statuses and approvals are rewound from the state history; at equal times the greater status counts.
     Names and places have no history and are those of today.
     """
-    tables = open_source(spark, source)
+    return POSITION.build(spark, with_earlier_statuses(open_source(spark, source), cutoff))
+
+
+def with_earlier_statuses(tables: Source, cutoff: datetime) -> Source:
+    """The source with openings, seats and their history rewound. A status that did not yet exist is null."""
     history = tables["open_state_hist"].where(F.isnotnull("status_id") & (F.col("state_enter_date") < moment(cutoff)))
     statuses = history.groupBy("opening_id", "position_id").agg(
         F.max(F.struct("state_enter_date", "status_id"))["status_id"].alias("status_id")
     )
     of_openings = statuses.where(F.col("position_id") == tables.codes.whole_opening_position).drop("position_id")
     of_seats = statuses.toDF("req_id", "pos_no", "approved_status")
-    rewound = tables.replacing(
-        opening=tables["opening"].drop("status_id").join(of_openings, "opening_id"),
-        req_positions=tables["req_positions"].drop("approved_status").join(of_seats, ["pos_no", "req_id"]),
+    return tables.replacing(
+        opening=tables["opening"].drop("status_id").join(of_openings, "opening_id", "left"),
+        req_positions=tables["req_positions"].drop("approved_status").join(of_seats, ["pos_no", "req_id"], "left"),
         open_state_hist=history,
     )
-    return POSITION.build(spark, rewound)

@@ -4,13 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremarts.marts.declaration import Mart
-from hiremarts.marts.eligibility import applications_at, eligible_applications, reportable_openings
+from hiremarts.marts.eligibility import (
+    PUBLIC_APPLICATIONS,
+    applications_at,
+    eligible_applications,
+    is_at_active_opening,
+    public_openings,
+    reportable_applications,
+    reportable_openings,
+)
 from hiremarts.marts.last_step import with_last_step_id
 from hiremarts.marts.matches import Match, join_matches, status_match
 from hiremarts.marts.milestones import STAGES, held_positions, whole_opening_approvals, with_own_milestones
+from hiremarts.marts.needs import funnel_needs
 from hiremarts.operators.conform import Field
 from hiremarts.operators.skew import within_broadcast_limit
 from hiremarts.sources import Source, SourceLike
+from hiremarts.storage import materialize
 
 REQUIRED_MATCHES = ("source", "source_category", "current_step", "last_step", "attributes")
 
@@ -32,15 +42,30 @@ def matched_applications(spark: SparkSession, tables: Source, how: str = "inner"
         status_match(tables, "current_step", "step_id", "current_step_name"),
         status_match(tables, "last_step", "last_step_id", "last_step_name"),
     ]
-    openings = reportable_openings(spark, tables).join(whole_opening_approvals(tables), "opening_id", "left")
-    if within_broadcast_limit(openings):
-        applications = with_last_step_id(applications_at(tables, openings))
+    if PUBLIC_APPLICATIONS in tables.shared_steps:
+        applications = reportable_applications(spark, tables)
     else:
-        # Parsing ineligible applications too costs less than sending the long metadata through a shuffle.
-        applications = applications_at(tables, openings, with_last_step_id(tables["application"]))
+        applications = _applications(tables, reportable_openings(spark, tables))
     return join_matches(applications, matches, tables["application"], how)
 
 
+def sharing_applications(spark: SparkSession, tables: Source) -> Source:
+    """The source with applications joined to their openings once, for building several marts together."""
+    joined = _applications(tables, public_openings(spark, tables))
+    used = is_at_active_opening(tables) | (F.col("status_id") == tables.codes.rejected_status)
+    return tables.with_shared_steps(**{PUBLIC_APPLICATIONS: materialize(joined.where(used).drop("app_meta_data"))})
+
+
+def _applications(tables: Source, openings: DataFrame) -> DataFrame:
+    """The applications at ``openings``, with their opening's approval and, if that is active, their last step."""
+    approved = openings.join(whole_opening_approvals(tables), "opening_id", "left")
+    if within_broadcast_limit(approved):
+        metadata = F.when(is_at_active_opening(tables), F.col("app_meta_data"))
+        return with_last_step_id(applications_at(tables, approved).withColumn("app_meta_data", metadata))
+    # Parsing ineligible applications too costs less than sending the long metadata through a shuffle.
+    return applications_at(tables, approved, with_last_step_id(tables["application"]))
+
+
 def _extract(spark: SparkSession, tables: Source) -> DataFrame:
     return (
         with_own_milestones(spark, tables, matched_applications(spark, tables))
@@ -69,6 +94,7 @@ QUALIFIED_APLS = Mart(
     keys=eligible_applications,
     extracts=(_extract,),
     premerged=True,
+    needs=funnel_needs,
 )
 
 

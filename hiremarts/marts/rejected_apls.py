@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiremarts.marts.declaration import Mart
 from hiremarts.marts.eligibility import eligible_rejections, public_rejections
+from hiremarts.marts.needs import rejection_needs
 from hiremarts.operators.conform import Field
 from hiremarts.operators.keyed import last_per_key
 from hiremarts.sources import Source, SourceLike
@@ -49,6 +50,7 @@ REJECTED_APLS = Mart(
     keys=eligible_rejections,
     extracts=(_extract,),
     premerged=True,
+    needs=rejection_needs,
 )
 
 

@@ -16,6 +16,7 @@ from hiremarts.marts.qualified_apls import QUALIFIED_APLS, source_matches
 from hiremarts.marts.rejected_apls import REJECTED_APLS, named_exits
 from hiremarts.operators.conform import conform
 from hiremarts.operators.joins import lookup, restrict_to_keys
+from hiremarts.operators.keyed import stack
 from hiremarts.sources import SourceLike, open_source
 
 # Feedback
@@ -230,7 +231,7 @@ def status_change_days(spark: SparkSession, source: SourceLike) -> DataFrame:
 def eligible_offer_rows(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The fetched offer rows whose application is eligible."""
     tables = open_source(spark, source)
-    return restrict_to_keys(tables["offer_extracts"], OFFERS.keys(spark, tables), OFFERS.anchor)
+    return restrict_to_keys(tables["offer_extracts"], OFFERS.keys(spark, tables), OFFERS.anchor, spread_by="row_no")
 
 
 def offer_defaults(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -240,8 +241,10 @@ def offer_defaults(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def offer_integers(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Per fetched row, what its integers convert to."""
-    return _converted_offers(spark, source, "int")
+    """Per fetched row, its integers as loaded, or the ``bad_columns`` for which it would be refused."""
+    fields = [field for field in OFFERS.fields if field.tag == "int"]
+    loadable, refused = conform(open_source(spark, source)["offer_extracts"], fields, keep=["row_no"])
+    return stack([loadable, refused.select("row_no", "bad_columns")])
 
 
 def offer_booleans(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -21,17 +21,27 @@ _BUCKET_BITS = 20
 _DIGEST_BUCKET_DIGITS = 3
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction]) -> DataFrame:
-    """Per group, one column per share: the integer ``value`` at rank ceil(share * n), with no interpolation."""
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction], summary_as: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, one column per share: the integer ``value`` at rank ceil(share * n), with no interpolation.
+
+    ``summary_as`` names added columns for the count, maximum and mean, which the histogram gives on the way.
+    """
     bucketed = rows.select(*keys, value, F.shiftright(value, _BUCKET_BITS).alias("_bucket"))
     ranks = {name: _rank_at(share) for name, share in shares.items()}
     holds_a_rank = F.lit(False)
     for rank in ranks.values():
         holds_a_rank |= (F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_rows"))
-    counts = _in_buckets(bucketed, keys, holds_a_rank).groupBy(*keys, "_bucket", "_before", "_size", value).count()
+    group = Window.partitionBy(*keys)
+    histogram = _histogram(bucketed, keys, F.max(value).alias("_max"), F.sum(F.col(value).cast("double")).alias("_sum"))
+    summary = F.col("_size"), F.max("_max").over(group), F.sum("_sum").over(group) / F.col("_size")
+    wanted = histogram.withColumns(dict(zip(summary_as, summary))).where(holds_a_rank)
+    of_bucket = *keys, *summary_as, "_bucket", "_before", "_size"
+    counts = _in_buckets(bucketed, keys, wanted).groupBy(*of_bucket, value).count()
     reached = F.col("_before") + F.sum("count").over(Window.partitionBy(*keys, "_bucket").orderBy(value))
     picks = (F.min(F.when(F.col("_reached") >= rank, F.col(value))).alias(name) for name, rank in ranks.items())
-    return counts.withColumn("_reached", reached).groupBy(*keys).agg(*picks)
+    return counts.withColumn("_reached", reached).groupBy(*keys, *summary_as).agg(*picks)
 
 
 def sample_by_digest(rows: DataFrame, strata: Sequence[str], unique: str, share: Fraction) -> DataFrame:
@@ -45,20 +55,23 @@ def sample_by_digest(rows: DataFrame, strata: Sequence[str], unique: str, share:
     quota = _rank_at(share)
     rank = F.col("_before") + F.row_number().over(Window.partitionBy(*strata, "_bucket").orderBy("_digest"))
     return (
-        _in_buckets(bucketed, strata, F.col("_before") < quota)
+        _in_buckets(bucketed, strata, _histogram(bucketed, strata).where(F.col("_before") < quota))
         .withColumn("_rank", rank)
         .where(F.col("_rank") <= quota)
         .select(*rows.columns, F.col("_size").alias("stratum_size"), (F.col("_size") / quota).alias("weight"))
     )
 
 
-def _in_buckets(bucketed: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
-    """The rows in buckets that are ``wanted`` for their ``_rows``, the rows ``_before`` and the group's ``_size``."""
+def _histogram(bucketed: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Per bucket, its ``_rows`` and further ``measures``, the rows ``_before`` it, and its group's ``_size``."""
     group = Window.partitionBy(*keys)
-    counts = bucketed.groupBy(*keys, "_bucket").agg(F.count("*").alias("_rows"))
+    counts = bucketed.groupBy(*keys, "_bucket").agg(F.count("*").alias("_rows"), *measures)
     before = F.sum("_rows").over(group.orderBy("_bucket")) - F.col("_rows")
-    histogram = counts.withColumns({"_before": before, "_size": F.sum("_rows").over(group)})
-    return lookup(bucketed, materialize_if_large(histogram.where(wanted)), [*keys, "_bucket"])
+    return counts.withColumns({"_before": before, "_size": F.sum("_rows").over(group)})
+
+
+def _in_buckets(bucketed: DataFrame, keys: Sequence[str], buckets: DataFrame) -> DataFrame:
+    return lookup(bucketed, materialize_if_large(buckets), [*keys, "_bucket"])
 
 
 def _rank_at(share: Fraction) -> Column:

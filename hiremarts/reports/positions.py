@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hiremarts.functions.ratings import is_rating
 from hiremarts.functions.times import calendar_days, first_day_of, month_no
-from hiremarts.marts import NPS, POSITION, QUALIFIED_APLS, REJECTED_APLS
+from hiremarts.marts import CANDIDATE_MARTS, NPS, POSITION, QUALIFIED_APLS, REJECTED_APLS, sharing_applications
 from hiremarts.marts.eligibility import positions_at
 from hiremarts.marts.milestones import position_approvals
 from hiremarts.operators.joins import lookup
@@ -64,6 +64,8 @@ def time_to_fill(spark: SparkSession, source: SourceLike) -> DataFrame:
 def opening_scorecard(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Seats, applications, hires, rejections and feedback of every opening that any mart holds."""
     tables = open_source(spark, source)
+    if sum(mart.name not in tables.stored_marts for mart in CANDIDATE_MARTS) > 1:
+        tables = sharing_applications(spark, tables)
     seats = POSITION.rows(spark, tables).groupBy("rid")
     funnel = QUALIFIED_APLS.rows(spark, tables).groupBy("rid")
     steps = REJECTED_APLS.rows(spark, tables).groupBy("rid", "from_step").count().groupBy("rid")

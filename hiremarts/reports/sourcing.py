@@ -59,11 +59,9 @@ def stage_duration_percentiles(spark: SparkSession, source: SourceLike) -> DataF
     stages = QUALIFIED_APLS.rows(spark, source).select("src_cat", *STAGES)
     durations = materialize(stages).unpivot("src_cat", list(STAGES), "measure", "millis").where("millis > 0")
     keys = ["src_cat", "measure"]
-    percentiles = exact_percentiles(durations, keys, "millis", {"p50_ms": Fraction(1, 2), "p90_ms": Fraction(9, 10)})
-    moments = durations.groupBy(*keys).agg(
-        F.count("*").alias("value_count"), F.max("millis").alias("max_ms"), F.avg("millis").alias("mean_ms")
-    )
-    return moments.join(percentiles, keys).select(*keys, "value_count", "p50_ms", "p90_ms", "max_ms", "mean_ms")
+    shares = {"p50_ms": Fraction(1, 2), "p90_ms": Fraction(9, 10)}
+    described = exact_percentiles(durations, keys, "millis", shares, summary_as=("value_count", "max_ms", "mean_ms"))
+    return described.select(*keys, "value_count", "p50_ms", "p90_ms", "max_ms", "mean_ms")
 
 
 def gender_selection_rates(spark: SparkSession, source: SourceLike, least_group: int = 30) -> DataFrame:
