@@ -1,10 +1,12 @@
 """Checks on the source tables and on what the marts make of them."""
 
 from hiremarts.audits.bookings import double_booked_evaluations, seat_holder_conflicts
+from hiremarts.audits.extracts import fetched_funnel_rows
 from hiremarts.audits.freshness import source_freshness
 from hiremarts.audits.privacy import confidential_rows
 from hiremarts.audits.quality import mart_column_profile, orphan_references, split_labels
 from hiremarts.audits.reconciliation import ambiguous_winner_audit, dropped_key_audit, duration_zero_causes
+from hiremarts.audits.staleness import stale_rows
 from hiremarts.audits.step_history import current_step_mismatches, step_history_breaks
 
 __all__ = [
@@ -14,10 +16,12 @@ __all__ = [
     "double_booked_evaluations",
     "dropped_key_audit",
     "duration_zero_causes",
+    "fetched_funnel_rows",
     "mart_column_profile",
     "orphan_references",
     "seat_holder_conflicts",
     "source_freshness",
     "split_labels",
+    "stale_rows",
     "step_history_breaks",
 ]

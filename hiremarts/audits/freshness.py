@@ -1,11 +1,14 @@
 """Whether each tenant's data is still coming in. A refresh succeeds just as well on a feed that has stopped."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremarts.functions.times import days_between
+from hiremarts.functions.times import days_between, moment
 from hiremarts.marts.eligibility import known_applications
 from hiremarts.operators.keyed import stack
+from hiremarts.operators.skew import materialize_if_large
 from hiremarts.sources import SourceLike, open_source
 from hiremarts.sources.schemas import OWNERS
 from hiremarts.sources.source import owner_rows
@@ -18,16 +21,25 @@ EVENT_TIMES = {
 }
 
 
-def source_freshness(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Per tenant and event table, the latest event and how many days it lags the freshest tenant's."""
+def source_freshness(spark: SparkSession, source: SourceLike, as_of: datetime = datetime(2026, 1, 1)) -> DataFrame:
+    """For every tenant and event table, the latest event up to ``as_of`` and how many days before it that was.
+
+    Both are null where a tenant has no such event, which may be a feed that never started.
+    """
     tables = open_source(spark, source)
-    parents = {"opening": tables["opening"], "application": known_applications(tables)}
+    applications = materialize_if_large(known_applications(tables).select("app_id", "tenant"))
+    parents = {"opening": tables["opening"], "application": applications}
 
-    def latest_by_tenant(name: str) -> DataFrame:
-        parent, link, _ = OWNERS[name]
-        latest = tables[name].groupBy(link).agg(F.max(EVENT_TIMES[name]).alias("latest_at"))
+    def latest_events(name: str) -> DataFrame:
+        (parent, link), time = OWNERS[name], F.col(EVENT_TIMES[name])
+        latest = tables[name].where(time <= moment(as_of)).groupBy(link).agg(F.max(time).alias("latest_at"))
         owned = latest.join(owner_rows(name, parents[parent], "tenant"), link)
-        return owned.groupBy("tenant", F.lit(name).alias("table_name")).agg(F.max("latest_at").alias("latest_at"))
+        return owned.select("tenant", F.lit(name).alias("table_name"), "latest_at")
 
-    freshest = F.max("latest_at").over(Window.partitionBy("table_name"))
-    return stack(map(latest_by_tenant, EVENT_TIMES)).withColumn("days_behind", days_between("latest_at", freshest))
+    expected = tables["opening"].select("tenant").distinct().withColumn("table_name", F.explode(F.lit([*EVENT_TIMES])))
+    return (
+        stack([expected, *map(latest_events, EVENT_TIMES)])
+        .groupBy("tenant", "table_name")
+        .agg(F.max("latest_at").alias("latest_at"))
+        .withColumn("days_behind", days_between("latest_at", moment(as_of)))
+    )

@@ -3,22 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremarts.marts import NPS, QUALIFIED_APLS, REJECTED_APLS
+from hiremarts.marts import CANDIDATE_MARTS
 from hiremarts.operators.joins import lookup
 from hiremarts.operators.keyed import stack
 from hiremarts.sources import SourceLike, open_source
 
-# The position register is not among them, as it is meant to include confidential openings.
-PUBLIC_ONLY_MARTS = (NPS, QUALIFIED_APLS, REJECTED_APLS)
-
 
 def confidential_rows(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Rows of the source's stored marts whose opening is now confidential, or no longer known to be public.
 
-    A refresh stops updating such rows but never deletes them. Neither does this audit.
+    A refresh stops updating such rows but never deletes them. ``plans.purge_confidential`` does.
     """
     tables = open_source(spark, source)
-    marts = [mart for mart in PUBLIC_ONLY_MARTS if mart.name in tables.stored_marts]
+    marts = [mart for mart in CANDIDATE_MARTS if mart.name in tables.stored_marts]
     if not marts:
         raise ValueError("This audit needs a source with stored marts, since a freshly built one has no such rows")
     stored = stack(

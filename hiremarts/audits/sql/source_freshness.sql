@@ -7,7 +7,12 @@ WITH events (table_name, opening_id, event_at) AS (
     UNION ALL
     SELECT 'evaluation', opening_id, eval_start_time FROM evaluation JOIN application ON app_id = application_id
 ), latest AS (
-    SELECT tenant, table_name, max(event_at) AS latest_at FROM events JOIN opening USING (opening_id) GROUP BY ALL
+    SELECT tenant, table_name, max(event_at) AS latest_at
+    FROM events JOIN opening USING (opening_id) WHERE event_at <= TIMESTAMP '2026-01-01' GROUP BY ALL
+), expected AS (
+    SELECT DISTINCT tenant,
+        unnest(['application', 'open_state_hist', 'application_state_history', 'evaluation']) AS table_name
+    FROM opening
 )
-SELECT *, (epoch_us(max(latest_at) OVER (PARTITION BY table_name)) - epoch_us(latest_at)) / 86400e6 AS days_behind
-FROM latest
+SELECT *, (epoch_us(TIMESTAMP '2026-01-01') - epoch_us(latest_at)) / 86400e6 AS days_behind
+FROM expected LEFT JOIN latest USING (tenant, table_name)

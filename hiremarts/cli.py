@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from hiremarts import catalog, streaming
 from hiremarts.jdbc import Database
 from hiremarts.marts import CORE_MARTS
-from hiremarts.plans import RefreshService, refresh_all_tenants, with_tenant_marts
+from hiremarts.plans import RefreshService, purge_confidential, refresh_all_tenants, with_tenant_marts
 from hiremarts.session import build_session
 from hiremarts.sinks import DatabaseWarehouse, ParquetWarehouse, Warehouse
 from hiremarts.sources import SharedFolder, TenantFolders, TenantSchemas, TenantSources
@@ -55,14 +55,15 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh)
     refresh.add_argument("mart", choices=CORE_MARTS)
-    refresh.add_argument("--source", required=True, help="Parquet folder or JDBC URL")
-    refresh.add_argument("--tenant", required=True)
-    refresh.add_argument("--tenant-folders", action="store_true", help="the source has one folder per tenant")
-    refresh.add_argument("--target", required=True, help="Parquet folder or JDBC URL")
-    refresh.add_argument("--schema", help="target schema; by default the tenant's name")
     refresh.add_argument("--client-id", help="echoed in the reply")
-    refresh.add_argument("--source-properties", type=Path, help="JSON file of JDBC properties, such as the password")
-    refresh.add_argument("--target-properties", type=Path, help="JSON file of JDBC properties")
+    for of_tenant in (refresh, command("purge", _purge)):
+        of_tenant.add_argument("--source", required=True, help="Parquet folder or JDBC URL")
+        of_tenant.add_argument("--tenant", required=True)
+        of_tenant.add_argument("--tenant-folders", action="store_true", help="the source has one folder per tenant")
+        of_tenant.add_argument("--target", required=True, help="Parquet folder or JDBC URL")
+        of_tenant.add_argument("--schema", help="target schema; by default the tenant's name")
+        of_tenant.add_argument("--source-properties", type=Path, help="JSON file of JDBC properties")
+        of_tenant.add_argument("--target-properties", type=Path, help="JSON file of JDBC properties")
 
     refresh_all = command("refresh-all", _refresh_all)
     refresh_all.add_argument("--source", required=True, help="Parquet folder that all tenants share")
@@ -106,6 +107,14 @@ def _refresh(arguments: argparse.Namespace) -> int:
     return 1 if reply.error else 0
 
 
+def _purge(arguments: argparse.Namespace) -> None:
+    """Delete rows of confidential openings from one tenant's candidate marts, and print the counts as JSON."""
+    spark = build_session(arguments.master)
+    source = _sources(spark, arguments).source(arguments.tenant)
+    schema = arguments.tenant if arguments.schema is None else arguments.schema
+    print(json.dumps(purge_confidential(spark, source, _warehouse(spark, arguments), schema)))
+
+
 def _refresh_all(arguments: argparse.Namespace) -> None:
     """Refresh all four marts of every tenant and print what they hold as JSON lines."""
     report = refresh_all_tenants(build_session(arguments.master), arguments.source, arguments.target, arguments.run_id)

@@ -10,10 +10,32 @@ from hiremarts.operators.ordered import rank_rows
 from hiremarts.sources import SourceLike, open_source
 from hiremarts.storage import materialize
 
+BATCH_SIZE = 500
 
-def eligible_key_batches(spark: SparkSession, source: SourceLike, batch_size: int = 500) -> DataFrame:
+
+def eligible_key_batches(spark: SparkSession, source: SourceLike, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Each mart's eligible keys with their ascending rank and the batch that the rank falls in."""
     tables = open_source(spark, source)
     keys = stack(mart.keys(spark, tables).select(F.lit(name).alias("mart"), "ids") for name, mart in CORE_MARTS.items())
-    ranked = rank_rows(materialize(keys), ["mart"], ["ids"], "key_rank")
+    return in_batches(keys, "mart", batch_size)
+
+
+def in_batches(keys: DataFrame, group: str, batch_size: int) -> DataFrame:
+    """Add the ``key_rank`` of ``ids`` within each ``group``, and the ``batch_no``. Both count from 1."""
+    ranked = rank_rows(materialize(keys), [group], ["ids"], "key_rank")
     return ranked.withColumn("batch_no", divide_up("key_rank", batch_size))
+
+
+def describe_batches(batched: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Per ``batch_no``: its number of keys, the first and the last, and how many of them are stored."""
+    stored = stored_keys.toDF("ids").withColumn("is_stored", F.lit(True))
+    return (
+        batched.join(stored, "ids", "left")
+        .groupBy("batch_no")
+        .agg(
+            F.count("*").alias("key_count"),
+            F.min("ids").alias("first_key"),
+            F.max("ids").alias("last_key"),
+            F.count("is_stored").alias("rows_loaded"),
+        )
+    )

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremarts.functions.times import moment
-from hiremarts.marts import QUALIFIED_APLS, Mart
-from hiremarts.marts.eligibility import applications_at
+from hiremarts.marts import POSITION, QUALIFIED_APLS, Mart
+from hiremarts.marts.eligibility import applications_at, positions_at
 from hiremarts.names import require_safe_name
 from hiremarts.operators.joins import restrict_to_keys
-from hiremarts.operators.keyed import classify_changes, require_values, stack
-from hiremarts.operators.skew import within_broadcast_limit
-from hiremarts.plans.refresh import DEFAULT_SCHEMA, TargetLike, refresh_and_read
+from hiremarts.operators.key_sets import KeySet, any_of
+from hiremarts.operators.keyed import classify_changes, stack
+from hiremarts.operators.skew import materialize_if_large
+from hiremarts.plans.refresh import DEFAULT_SCHEMA, TargetLike, open_warehouse, refresh_and_read
 from hiremarts.sinks import Warehouse
-from hiremarts.sources import SourceLike, open_source
+from hiremarts.sources import Source, SourceLike, open_source
 from hiremarts.storage import materialize
 
 DEFAULT_LAST_RUN = datetime(2025, 10, 1)
@@ -26,23 +27,61 @@ def touched_applications(spark: SparkSession, source: SourceLike, since: datetim
     That may be one of their own, of a step change or evaluation, or of a state entry of their opening.
     """
     tables = open_source(spark, source)
-
-    def recent(table: str, *times: str) -> DataFrame:
-        is_recent = F.lit(False)
-        for time in times:
-            is_recent |= F.col(time) >= moment(since)
-        return tables[table].where(is_recent)
-
     own_times = "created_date", "last_status_change_date", "offer_released_date", "offer_acceptance_date", "joined_date"
     is_whole_opening = F.col("position_id") == tables.codes.whole_opening_position
-    openings = recent("open_state_hist", "state_enter_date").where(is_whole_opening).select("opening_id").distinct()
+    entries = _recent(tables["open_state_hist"], since, "state_enter_date").where(is_whole_opening)
+    evaluations = _recent(tables["evaluation"], since, "eval_start_time", "eval_by_time")
     touches = [
-        recent("application", *own_times),
-        recent("application_state_history", "state_change_date"),
-        recent("evaluation", "eval_start_time", "eval_by_time").withColumnRenamed("application_id", "app_id"),
-        applications_at(tables, openings),
+        _recent(tables["application"], since, *own_times),
+        _recent(tables["application_state_history"], since, "state_change_date"),
+        evaluations.withColumnRenamed("application_id", "app_id"),
+        applications_at(tables, entries.select("opening_id").distinct()),
     ]
-    return require_values(stack(rows.select("app_id") for rows in touches), "app_id").distinct()
+    named = stack(rows.select("app_id") for rows in touches).distinct()
+    return tables["application"].select("app_id").join(named, "app_id", "left_semi")
+
+
+def touched_positions(spark: SparkSession, source: SourceLike, since: datetime = DEFAULT_LAST_RUN) -> DataFrame:
+    """The seats whose own row, opening or owners were edited at or after ``since``, or whose opening changed state."""
+    tables = open_source(spark, source)
+    edits = _recent(tables["row_updates"], since, "updated_at")
+    edited_people = edits.select("employee_id").distinct()
+    with_edited_owner = restrict_to_keys(_owners(tables["opening"]), edited_people, "employee_id", "opening_id")
+    touches = edits, with_edited_owner, _recent(tables["open_state_hist"], since, "state_enter_date")
+    openings = stack(rows.select("opening_id") for rows in touches).distinct()
+    named = stack(rows.select("pos_no") for rows in (edits, positions_at(tables, openings))).distinct()
+    return tables["req_positions"].select("pos_no").join(named, "pos_no", "left_semi")
+
+
+def narrowed_to_applications(tables: Source, keys: DataFrame) -> Source:
+    """The source with only what the funnel mart reads for these applications. Nothing else reaches an aggregate."""
+    chosen = KeySet(keys)
+    applications = chosen.narrow(tables["application"], "app_id")
+    parents = materialize_if_large(applications.select("opening_id", "applicant_id"))
+    openings, applicants = (KeySet(parents.select(link)) for link in parents.columns)
+    links = {
+        "application_state_history": (chosen, "app_id"),
+        "evaluation": (chosen, "application_id"),
+        "req_positions": (chosen, "application_id"),
+        "applicant_attributes": (applicants, "applicant_id"),
+        "opening": (openings, "opening_id"),
+        "open_state_hist": (openings, "opening_id"),
+    }
+    details = {name: key_set.narrow(tables[name], link) for name, (key_set, link) in links.items()}
+    return tables.replacing(application=applications, **details)
+
+
+def narrowed_to_positions(tables: Source, keys: DataFrame) -> Source:
+    """The source with only what the position register reads for these seats."""
+    seats = materialize(KeySet(keys).narrow(tables["req_positions"], "pos_no"))
+    their_openings = KeySet(seats.select("req_id"))
+    openings = materialize_if_large(their_openings.narrow(tables["opening"], "opening_id"))
+    return tables.replacing(
+        req_positions=seats,
+        opening=openings,
+        open_state_hist=their_openings.narrow(tables["open_state_hist"], "opening_id"),
+        employee=KeySet(_owners(openings).select("employee_id")).narrow(tables["employee"], "employee_id"),
+    )
 
 
 def refresh_changed_keys(
@@ -58,13 +97,28 @@ def refresh_changed_keys(
     """
     require_safe_name(schema, "target")
     tables = open_source(spark, source)
-    touched = materialize(touched_applications(spark, tables, last_run))
-    links = {"application": "app_id"}
-    if within_broadcast_limit(touched):
-        # A small key set also thins the detail tables as they are scanned, at no cost in shuffles.
-        links |= {"application_state_history": "app_id", "evaluation": "application_id"}
-    narrowed = {name: restrict_to_keys(tables[name], touched, link) for name, link in links.items()}
-    return refresh_and_read(spark, QUALIFIED_APLS, tables.replacing(**narrowed), target, schema)
+    narrowed = narrowed_to_applications(tables, touched_applications(spark, tables, last_run))
+    return refresh_and_read(spark, QUALIFIED_APLS, narrowed, target, schema)
+
+
+def refresh_touched_positions(
+    spark: SparkSession,
+    source: SourceLike,
+    target: TargetLike = None,
+    schema: str = DEFAULT_SCHEMA,
+    last_run: datetime = DEFAULT_LAST_RUN,
+) -> DataFrame:
+    """Refresh the position register only for seats touched since ``last_run``, and return it as stored.
+
+    ``refreshed`` marks the rows that this run wrote. All others keep their values, even if these are outdated.
+    """
+    table = POSITION.table(open_warehouse(spark, target), schema)
+    tables = open_source(spark, source)
+    narrowed = narrowed_to_positions(tables, touched_positions(spark, tables, last_run))
+    batch = materialize(POSITION.build(spark, narrowed))
+    table.upsert(batch)
+    marked = table.read().join(batch.select("pid", F.lit(True).alias("refreshed")), "pid", "left")
+    return marked.withColumn("refreshed", F.isnotnull("refreshed"))
 
 
 def refresh_with_changes(
@@ -75,7 +129,16 @@ def refresh_with_changes(
     A row is ``inserted``, ``updated`` or ``unchanged``, or ``retained`` if this run did not produce it.
     """
     table = mart.table(warehouse, schema)
-    batch = materialize(mart.build(spark, source))
+    batch = materialize(mart.build(spark, mart.fetch(spark, source)))
     changes = materialize(classify_changes(table.read(), batch, [mart.anchor]))
     table.upsert(batch)
     return table.read().join(changes, mart.anchor).select(*mart.schema.names, "change_kind")
+
+
+def _recent(rows: DataFrame, since: datetime, *times: str) -> DataFrame:
+    return rows.where(any_of([F.col(time) >= moment(since) for time in times]))
+
+
+def _owners(openings: DataFrame) -> DataFrame:
+    roles = F.array("hiring_manager_emp_id", "coordinator_employee_id")
+    return openings.select("opening_id", F.explode(roles).alias("employee_id"))

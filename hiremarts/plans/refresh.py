@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hiremarts.marts import NPS, POSITION, QUALIFIED_APLS, REJECTED_APLS, Mart
+from hiremarts.marts import NPS, ORDER_BOOK, POSITION, QUALIFIED_APLS, REJECTED_APLS, Mart
 from hiremarts.names import require_safe_name
 from hiremarts.operators.conform import conform, may_refuse
-from hiremarts.operators.keyed import split_by
+from hiremarts.operators.keyed import last_per_key, split_by
 from hiremarts.sinks import KeyedTable, ParquetWarehouse, Warehouse
 from hiremarts.sources import SourceLike, TenantSources, open_source
 from hiremarts.storage import StoragePath, materialize, scratch_folder
@@ -64,7 +64,7 @@ def refresh_mart(
     """
     table = mart.table(warehouse, schema)
     apart = [run_column] if run_column else []
-    merged = mart.merged(spark, source, *apart)
+    merged = mart.merged(spark, mart.fetch(spark, source), *apart)
     if run_column or may_refuse(merged, mart.fields):
         merged = materialize(merged)
     rows, refused = conform(merged, mart.fields, keep=apart)
@@ -141,6 +141,13 @@ def refresh_rejected_apls(
     return refresh_and_read(spark, REJECTED_APLS, source, target, schema, tenant)
 
 
+def refresh_order_book(
+    spark: SparkSession, source: SourceLike, target: TargetLike = None, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
+    """Refresh the order book, a mart declared by query text over tables of its own, and return it as stored."""
+    return refresh_and_read(spark, ORDER_BOOK, source, target, schema)
+
+
 def refused_rows(warehouse: Warehouse, schema: str, mart_name: str) -> KeyedTable:
     """The rows that a mart's refreshes refused. They are keyed by content, so a rerun adds none."""
     return warehouse.table(schema, f"{mart_name}_refused", _REFUSED_SCHEMA, ["fingerprint"])
@@ -148,4 +155,5 @@ def refused_rows(warehouse: Warehouse, schema: str, mart_name: str) -> KeyedTabl
 
 def _described(refused: DataFrame) -> DataFrame:
     raw_row = F.to_json(F.struct(*refused.drop("bad_columns").columns))
-    return refused.select("bad_columns", raw_row.alias("raw_row")).withColumn("fingerprint", F.xxhash64("raw_row"))
+    described = refused.select("bad_columns", raw_row.alias("raw_row")).withColumn("fingerprint", F.xxhash64("raw_row"))
+    return last_per_key(described, ["fingerprint"])

@@ -6,16 +6,17 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hiremarts.marts import CORE_MARTS, Mart
 from hiremarts.names import is_safe_name, require_safe_name
-from hiremarts.plans.refresh import refresh_tenant
+from hiremarts.plans.batches import BATCH_SIZE, describe_batches, in_batches
+from hiremarts.plans.refresh import refresh_mart
 from hiremarts.session import literal_table, run_concurrently
 from hiremarts.sinks import Warehouse
 from hiremarts.sources import SharedFolder, TenantSources
-from hiremarts.storage import scratch_folder, temporary_tables, write_split
+from hiremarts.storage import StoragePath, scratch_folder, temporary_tables, write_split
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +27,8 @@ CLIENT = "clientId"
 SOURCE = "scrSchemaName"
 TARGET = "dstSchemaName"
 
-REPLY_SCHEMA = (
-    "client_id string, schema_name string, job_status string, rows_loaded bigint, error string, "
+_OUTCOME_SCHEMA = (
+    "request_no int, client_id string, schema_name string, job_status string, rows_loaded bigint, error string, "
     "time_taken double, completed_time string"
 )
 
@@ -41,79 +42,136 @@ class Reply(NamedTuple):
     time_taken: float | None
     # Seconds since 1970, as text.
     completed_time: str
+    # On success, one status for each batch of eligible keys, or a single one if there are none.
+    message: list[Row] | None
 
     def as_message(self) -> dict[str, object]:
         """The reply with the field names that callers use, and without the fields that do not apply."""
-        message = {
+        common = {
             "jobStatus": self.job_status,
             "clientId": self.client_id,
             "schemaName": self.schema_name,
             "completedTime": self.completed_time,
         }
         if self.error:
-            return message | {"error": self.error}
-        return message | {"timeTaken": self.time_taken, "rowsLoaded": self.rows_loaded}
+            return common | {"error": self.error}
+        names = "batchNo", "jobStatus", "keyCount", "firstKey", "lastKey", "rowsLoaded"
+        batches = [dict(zip(names, batch, strict=True)) for batch in self.message]
+        return common | {"timeTaken": self.time_taken, "rowsLoaded": self.rows_loaded, "message": batches}
+
+
+class _CommonBuild(NamedTuple):
+    """A mart's rows and batched keys for several tenants."""
+
+    rows: DataFrame
+    keys: DataFrame
 
 
 class RefreshService:
-    """Refreshes marts from one set of tenant sources into one warehouse, on request."""
+    """Refreshes marts from one set of tenant sources into one warehouse, on request.
+
+    A mart is loaded all at once. The batches of a reply only describe its keys, ``batch_size`` at a time, and are
+    taken from the target after the load.
+    """
 
     def __init__(
-        self, spark: SparkSession, sources: TenantSources, warehouse: Warehouse, marts: Mapping[str, Mart] = CORE_MARTS
+        self,
+        spark: SparkSession,
+        sources: TenantSources,
+        warehouse: Warehouse,
+        marts: Mapping[str, Mart] = CORE_MARTS,
+        batch_size: int = BATCH_SIZE,
     ):
         self.spark = spark
         self.sources = sources
         self.warehouse = warehouse
         self.marts = marts
+        self.batch_size = batch_size
 
     def serve(self, job: str, request: Request) -> Reply:
         """Refresh the mart named ``job``. Any failure is answered with ``Failed`` rather than raised."""
-        return self._serve(job, request, prebuilt=None)
+        with temporary_tables():
+            return Reply(*self.serve_all(job, [request]).first())
 
     def serve_all(self, job: str, requests: Sequence[Request]) -> DataFrame:
-        """Serve requests side by side, and return the replies. Those for the same target take turns."""
-        queues = defaultdict(list)
-        for request in requests:
-            queues[str(request.get(TARGET))].append(request)
-
-        def work_through(queue: list[Request]) -> list[Reply]:
-            return [self._serve(job, request, prebuilt) for request in queue]
+        """Serve requests side by side, and return a row like ``Reply`` for each. Those for one target take turns.
+
+        Where the mart is built for all of them together, that time counts toward each one's ``time_taken``.
+        """
+        folder, queues = scratch_folder(self.spark, "replies"), defaultdict(list)
+        for number, request in enumerate(requests):
+            queues[str(request.get(TARGET))].append(number)
+
+        def answer(number: int) -> tuple:
+            request, started = requests[number], time.monotonic() - build_seconds
+            echoed = [None if request.get(name) is None else str(request[name]) for name in (CLIENT, SOURCE)]
+            try:
+                with temporary_tables():
+                    rows_loaded = self._refresh(job, request, common, folder / f"request_no={number}")
+            except Exception as error:
+                log.error("The %s refresh for client %s failed: %s", job, request.get(CLIENT), error)
+                return number, *echoed, "Failed", None, f"{type(error).__name__}: {error}", None, str(time.time())
+            return number, *echoed, "Success", rows_loaded, None, time.monotonic() - started, str(time.time())
 
         with temporary_tables():
-            prebuilt = self._build_once(job, requests)
-            served = run_concurrently(self.spark, work_through, queues.values())
-        return literal_table(self.spark, [reply for replies in served for reply in replies], REPLY_SCHEMA)
-
-    def _serve(self, job: str, request: Request, prebuilt: DataFrame | None) -> Reply:
-        client, tenant = request.get(CLIENT), request.get(SOURCE)
-        started = time.monotonic()
-        try:
-            rows_loaded = self._refresh(job, tenant, request.get(TARGET), prebuilt)
-        except Exception as error:
-            log.error("The %s refresh for client %s failed: %s", job, client, error)
-            return Reply(client, tenant, "Failed", None, f"{type(error).__name__}: {error}", None, str(time.time()))
-        return Reply(client, tenant, "Success", rows_loaded, None, time.monotonic() - started, str(time.time()))
-
-    def _refresh(self, job: str, tenant: str, schema: str, prebuilt: DataFrame | None) -> int:
-        require_safe_name(tenant, "source")
-        require_safe_name(schema, "target")
+            build_started = time.monotonic()
+            common = self._build_once(job, requests)
+            build_seconds = time.monotonic() - build_started
+            served = run_concurrently(self.spark, lambda queue: list(map(answer, queue)), queues.values())
+        outcomes = literal_table(self.spark, [outcome for queue in served for outcome in queue], _OUTCOME_SCHEMA)
+        return self._with_messages(outcomes, self.marts.get(job), folder)
+
+    def _refresh(self, job: str, request: Request, common: _CommonBuild | None, batch_folder: StoragePath) -> int:
+        tenant = require_safe_name(request.get(SOURCE), "source")
+        schema = require_safe_name(request.get(TARGET), "target")
         if job not in self.marts:
             raise ValueError(f"There is no job {job!r}; choose from {list(self.marts)}")
-        if prebuilt is None:
-            return refresh_tenant(self.spark, self.marts[job], self.sources, tenant, self.warehouse, schema).rows_loaded
-        return self.marts[job].table(self.warehouse, schema).upsert(prebuilt.where(F.col("tenant") == tenant))
-
-    def _build_once(self, job: str, requests: Sequence[Request]) -> DataFrame | None:
+        mart = self.marts[job]
+        table = mart.table(self.warehouse, schema)
+        if common:
+            rows_loaded = table.upsert(common.rows.where(F.col("tenant") == tenant))
+            batched = common.keys.where(F.col("tenant") == tenant)
+        else:
+            tables = mart.fetch(self.spark, self.sources.source(tenant))
+            ids = F.col(mart.anchor).try_cast(mart.schema[mart.anchor].dataType).alias("ids")
+            keys = mart.eligible_keys(self.spark, tables).select(F.lit(tenant).alias("tenant"), ids)
+            batched = in_batches(keys.dropna().distinct(), "tenant", self.batch_size)
+            rows_loaded = refresh_mart(self.spark, mart, tables, self.warehouse, schema).rows_loaded
+        describe_batches(batched, table.read().select(mart.anchor)).write.parquet(str(batch_folder))
+        return rows_loaded
+
+    def _build_once(self, job: str, requests: Sequence[Request]) -> _CommonBuild | None:
         """A core mart for all tenants of the valid requests, where each would otherwise scan the same tables."""
         valid = (request for request in requests if all(is_safe_name(request.get(name)) for name in (SOURCE, TARGET)))
         tenants = {request[SOURCE] for request in valid}
         shared, mart = self.sources, self.marts.get(job)
         if not isinstance(shared, SharedFolder) or mart not in CORE_MARTS.values() or len(tenants) < 2:
             return None
+
+        def by_tenant(rows: DataFrame) -> DataFrame:
+            return write_split(rows, "tenant", len(tenants), scratch_folder(self.spark, "requests"))
+
         try:
             wanted = shared.replacing(opening=shared["opening"].where(F.col("tenant").isin(*tenants)))
-            rows = mart.build(self.spark, wanted, "tenant")
-            return write_split(rows, "tenant", len(tenants), scratch_folder(self.spark, "requests"))
+            keys = in_batches(mart.keys(self.spark, wanted, ["tenant"]), "tenant", self.batch_size)
+            return _CommonBuild(by_tenant(mart.build(self.spark, wanted, "tenant")), by_tenant(keys))
         except Exception as error:
             log.warning("The common %s build failed, so each request will run on its own: %s", job, error)
             return None
+
+    def _with_messages(self, outcomes: DataFrame, mart: Mart | None, folder: StoragePath) -> DataFrame:
+        key = mart.schema[mart.anchor].dataType.simpleString() if mart else "bigint"
+        columns = f"batch_no long, key_count long, first_key {key}, last_key {key}, rows_loaded long, request_no int"
+        batches = self.spark.read.schema(columns).parquet(str(folder))
+        # A request without keys has no batch, and the outer join gives it one with nothing in it.
+        status = F.struct(
+            F.coalesce("batch_no", F.lit(1)).alias("batch_no"),
+            F.lit("Success").alias("job_status"),
+            F.zeroifnull("key_count").alias("key_count"),
+            "first_key",
+            "last_key",
+            F.zeroifnull("rows_loaded").alias("rows_loaded"),
+        )
+        succeeded = outcomes.where("error IS NULL").select("request_no").join(batches, "request_no", "left")
+        messages = succeeded.groupBy("request_no").agg(F.sort_array(F.collect_list(status)).alias("message"))
+        return outcomes.join(messages, "request_no", "left").drop("request_no")

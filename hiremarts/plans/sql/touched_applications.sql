@@ -8,4 +8,4 @@ FROM (
     UNION ALL
     SELECT app_id, state_enter_date FROM application JOIN open_state_hist USING (opening_id) WHERE position_id = 0
 )
-WHERE app_id IS NOT NULL AND touched_at >= TIMESTAMP '2025-10-01'
+WHERE app_id IN (SELECT app_id FROM application) AND touched_at >= TIMESTAMP '2025-10-01'

@@ -1,19 +1,20 @@
 """Refreshing many tenants, each into its own schema, in a run that can be resumed.
 
 Each mart is built for all pending tenants in one Spark job, so the source is read once however many
-tenants there are. The output is split by tenant as it is written, and then published tenant by tenant.
+tenants there are, and the marts about candidates share one join of applications and openings.
+The output is split by tenant as it is written, and then published tenant by tenant.
 """
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
-from itertools import product
+from itertools import chain, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremarts.marts import CORE_MARTS, Mart
+from hiremarts.marts import CANDIDATE_MARTS, CORE_MARTS, Mart, sharing_applications
 from hiremarts.names import require_safe_name
 from hiremarts.operators.joins import broadcast_if_small
 from hiremarts.operators.keyed import stack
@@ -48,7 +49,7 @@ class RunLedger:
 
 def refresh_tenants(
     spark: SparkSession,
-    marts: Iterable[Mart],
+    marts: Collection[Mart],
     source: SourceLike,
     warehouse: ParquetWarehouse,
     run_id: str | None = None,
@@ -73,17 +74,24 @@ def refresh_tenants(
         ledger.record(mart, schema, attempt)
         log.info("Refreshed %s.%s with %d rows in attempt %d", schema, mart.name, rows_loaded, attempt)
 
-    def refresh(mart: Mart) -> None:
-        finished = ledger.finished(mart)
-        pending = {tenant: schema for tenant, schema in schemas.items() if schema not in finished}
-        if not pending:
-            return
-        routes = literal_table(spark, list(pending.items()), "tenant string, target string")
-        routed = tables.replacing(opening=tables["opening"].join(broadcast_if_small(routes), "tenant"))
-        rows = mart.build(spark, routed, "target")
-        warehouse.upsert_by_schema(rows, "target", pending.values(), mart.name, [mart.anchor], partial(record, mart))
-
-    run_concurrently(spark, refresh, marts)
+    finished = {mart.name: ledger.finished(mart) for mart in marts}
+    pending = {name: [schema for schema in targets if schema not in done] for name, done in finished.items()}
+    unfinished = set(chain.from_iterable(pending.values()))
+    pairs = [(tenant, schema) for tenant, schema in schemas.items() if schema in unfinished]
+    routes = literal_table(spark, pairs, "tenant string, target string")
+    routed = tables.replacing(opening=tables["opening"].join(broadcast_if_small(routes), "tenant"))
+
+    def refresh(source: Source, mart: Mart) -> None:
+        rows = mart.build(spark, source, "target").where(~F.col("target").isin(list(finished[mart.name])))
+        warehouse.upsert_by_schema(rows, "target", pending[mart.name], mart.name, [mart.anchor], partial(record, mart))
+
+    def refresh_together(group: list[Mart]) -> None:
+        source = sharing_applications(spark, routed) if len(group) > 1 else routed
+        run_concurrently(spark, partial(refresh, source), group)
+
+    due = [mart for mart in marts if pending[mart.name]]
+    alone = [[mart] for mart in due if mart not in CANDIDATE_MARTS]
+    run_concurrently(spark, refresh_together, [[mart for mart in due if mart in CANDIDATE_MARTS], *alone])
     return targets
 
 
@@ -93,7 +101,7 @@ def read_tenant_marts(mart: Mart, warehouse: ParquetWarehouse, tenants: Sequence
 
 
 def with_tenant_marts(tables: Source, warehouse: ParquetWarehouse) -> Source:
-    """The source together with all its tenants' stored marts, for reports to read."""
+    """The source together with all its tenants' stored marts, for reports to read. All must be there."""
     tenants = list_tenants(tables)
     stored = {name: read_tenant_marts(mart, warehouse, tenants) for name, mart in CORE_MARTS.items()}
     return tables.with_stored_marts(**stored)
