@@ -1,4 +1,4 @@
-"""Running aggregates in Spark's state store. Each batch upserts only the rows that it changed.
+"""Running aggregates. Each batch upserts only the rows that it changed.
 
 There is no watermark, because source rows come months late and must still count. State therefore grows
 with the number of keys.
@@ -6,16 +6,23 @@ with the number of keys.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hiremarts.codes import Codes
 from hiremarts.functions.ratings import is_detractor, is_promoter, is_rating, net_promoter_score
 from hiremarts.functions.times import day_of
 from hiremarts.history.stays import timed_changes
-from hiremarts.marts.eligibility import reportable_evaluations
+from hiremarts.marts.eligibility import reportable_applications
 from hiremarts.marts.milestones import is_qualifying
+from hiremarts.operators.joins import lookup
+from hiremarts.operators.keyed import stack
 from hiremarts.sinks import ParquetWarehouse
-from hiremarts.sources import SourceLike, open_source
-from hiremarts.streaming.live import LiveTable
+from hiremarts.sources import SourceLike
+from hiremarts.storage import materialize
+from hiremarts.streaming.live import LiveTable, static_rows_for
+
+_WINDOW_WEEKS = 4
+_SCORE_COLUMNS = "tenant string, window_start date, responses long, promoters long, detractors long, score double"
 
 
 def live_current_steps(
@@ -46,20 +53,39 @@ def live_daily_transitions(
 
 
 def live_sliding_nps(evaluations: DataFrame, source: SourceLike, warehouse: ParquetWarehouse, schema: str) -> LiveTable:
-    """Each tenant's net promoter score over four-week windows that start every Monday."""
-    spark = evaluations.sparkSession
-    rated = open_source(spark, source).replacing(evaluation=evaluations.where(is_rating("applicant_nps")))
-    # Windows are counted from 1970-01-01, a Thursday, so Monday is four days on.
-    weeks = F.window("eval_by_time", "28 days", "7 days", "4 days")
-    scores = (
-        reportable_evaluations(spark, rated)
-        .groupBy("tenant", weeks)
+    """Each tenant's net promoter score over four-week windows that start every Monday.
+
+    A batch is reduced to a row per application and week before it meets the static tables, so a busy application
+    does not crowd a task. Its counts are then added to the stored ones.
+    """
+    key = ["tenant", "window_start"]
+    table = warehouse.table(schema, "sliding_nps", StructType.fromDDL(_SCORE_COLUMNS), key)
+    counts = [F.sum(name).alias(name) for name in ("responses", "promoters", "detractors")]
+
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        # Counts add up, so the batch's number is published with its rows and a repeat is skipped.
+        if table.version().note.get("batch_no") == batch_no:
+            return
+        weekly = materialize(_weekly_responses(batch))
+        applications = reportable_applications(batch.sparkSession, static_rows_for(source, weekly.select("app_id")))
+        starts = F.explode(F.array(*(F.date_sub("monday", 7 * weeks) for weeks in range(_WINDOW_WEEKS))))
+        placed = lookup(weekly, applications, "app_id", spread_by="monday").withColumn("window_start", starts)
+        added = materialize(placed.groupBy(*key).agg(*counts))
+        totals = stack([added, table.read().join(added, key, "left_semi")]).groupBy(*key).agg(*counts)
+        score = net_promoter_score("promoters", "detractors", "responses")
+        table.upsert(totals.withColumn("score", score), note={"batch_no": batch_no})
+
+    return LiveTable(table, evaluations, apply)
+
+
+def _weekly_responses(evaluations: DataFrame) -> DataFrame:
+    day = day_of("eval_by_time")
+    return (
+        evaluations.where(is_rating("applicant_nps") & F.isnotnull("eval_by_time"))
+        .groupBy(F.col("application_id").alias("app_id"), F.date_sub(day, F.weekday(day)).alias("monday"))
         .agg(
             F.count("*").alias("responses"),
             F.count_if(is_promoter("applicant_nps")).alias("promoters"),
             F.count_if(is_detractor("applicant_nps")).alias("detractors"),
         )
-        .select("tenant", day_of("window.start").alias("window_start"), "responses", "promoters", "detractors")
-        .withColumn("score", net_promoter_score("promoters", "detractors", "responses"))
     )
-    return LiveTable(warehouse.table(schema, "sliding_nps", scores.schema, ["tenant", "window_start"]), scores)

@@ -1,7 +1,7 @@
 """Whether qualified applications get an evaluation soon, matched across two streams.
 
 A stream-to-stream outer join would need a watermark and lose late rows. Instead both sides are stored,
-and each batch recomputes only the qualifications near its own rows.
+in order of month and application, and each batch reads and recomputes only the qualifications near its own rows.
 """
 
 from datetime import timedelta
@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hiremarts.codes import Codes
+from hiremarts.functions.times import month_no
 from hiremarts.marts.milestones import is_qualifying, is_started_evaluation
 from hiremarts.operators.keyed import require_values, stack
 from hiremarts.operators.ordered import Following, Total, running, slice_hot_groups
 from hiremarts.operators.skew import materialize_if_large
 from hiremarts.sinks import ParquetWarehouse
-from hiremarts.streaming.live import LiveTable, with_batch_span
+from hiremarts.storage import materialize
+from hiremarts.streaming.live import LiveTable, within_reach
 
 # Evaluations are stored beside the qualifications, which have an ``eval_id`` of 0 only to complete the key.
 _KEY = ("app_id", "at", "is_evaluation", "eval_id")
@@ -42,13 +44,16 @@ def live_follow_ups(
     started = evaluations.where(is_started_evaluation(codes))
     started = started.selectExpr("application_id", "eval_start_time", "true", "eval_id")
     events = require_values(qualified.toDF(*_KEY).union(started), *_KEY)
-    table = warehouse.table(schema, "follow_ups", StructType.fromDDL(_COLUMNS), _KEY)
+    table = warehouse.table(schema, "follow_ups", StructType.fromDDL(_COLUMNS), _KEY, order=[month_no("at"), *_KEY])
+
+    def is_near(earliest: Column, latest: Column) -> Column:
+        in_view = (F.col("at") <= latest) | (F.col("is_evaluation") & (F.col("at") <= latest + within))
+        return (F.col("at") >= earliest - within) & in_view
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        needed_until = F.when(F.col("is_evaluation"), F.col("latest") + within).otherwise(F.col("latest"))
-        is_near = F.col("at").between(F.col("earliest") - within, needed_until)
-        near = with_batch_span(table.read(), batch, "app_id", "at").where(is_near).select(*_KEY)
-        table.upsert(stack([_match(batch.union(near).distinct(), within), batch.where("is_evaluation").distinct()]))
+        arrived = materialize(batch.distinct())
+        near = within_reach(table, arrived, is_near).select(*_KEY)
+        table.upsert(stack([_match(arrived.union(near).distinct(), within), arrived.where("is_evaluation")]))
 
     def qualifications(stored: DataFrame) -> DataFrame:
         matched = stored.where("NOT is_evaluation").drop("is_evaluation", "eval_id")

@@ -3,15 +3,19 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hiremarts.functions.times import moment
 from hiremarts.operators.joins import lookup
+from hiremarts.operators.key_sets import KeySet, any_of, covering_ranges
+from hiremarts.operators.skew import materialize_if_large
 from hiremarts.session import session_settings
 from hiremarts.sinks import ParquetTable
+from hiremarts.sources import Source, SourceLike, open_source
 from hiremarts.sources.schemas import declared_schema
-from hiremarts.storage import StoragePath, temporary_tables
+from hiremarts.storage import StoragePath, materialize, temporary_tables
 
 # State is never evicted, so unless the session says otherwise it is kept on disk rather than on the heap.
 _STATE_SETTINGS = {
@@ -31,13 +35,36 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return reader.parquet(str(StoragePath(spark, folder)))
 
 
-def with_batch_span(stored: DataFrame, batch: DataFrame, key: str, time: str, how: str = "inner") -> DataFrame:
-    """Add the ``earliest`` and ``latest`` time that the batch has for a stored row's key.
+def static_rows_for(source: SourceLike, app_ids: DataFrame, *columns: str) -> Source:
+    """The static tables with only these applications, in these further ``columns``, and only their openings.
 
-    They tell which stored rows the batch can affect, so that the others are neither recomputed nor rewritten.
+    So a batch shuffles static rows in proportion to its own, and still sees the tables as they are now.
     """
+    tables = open_source(app_ids.sparkSession, source)
+    applications = batch_applications(tables, app_ids, *columns)
+    openings = KeySet(applications.select("opening_id")).narrow(tables["opening"], "opening_id")
+    return tables.replacing(application=applications, opening=materialize_if_large(openings))
+
+
+def batch_applications(tables: Source, app_ids: DataFrame, *columns: str) -> DataFrame:
+    return materialize(KeySet(app_ids).narrow(tables["application"], "app_id").select("app_id", "opening_id", *columns))
+
+
+def within_reach(table: ParquetTable, batch: DataFrame, is_reached: Callable[[Column, Column], Column]) -> DataFrame:
+    """The stored rows that a batch can affect, so that the others are neither read, recomputed nor rewritten.
+
+    The table's key starts with an id and a time, which the batch has too. ``is_reached`` is a condition on a stored
+    row, given the earliest and the latest time of its id in the batch. It is first asked of whole ranges of ids, in
+    a form that lets the scan skip the rest of a table that is stored in order.
+    """
+    key, time = table.key[:2]
+    ranges = covering_ranges(batch, key, time)
+    of_ids = [F.col(key).between(low, high) for low, high, *_ in ranges]
+    of_times = [ids & is_reached(*map(moment, span[2:])) for ids, span in zip(of_ids, ranges)]
+    nearby = materialize_if_large(table.read(any_of(of_ids)).where(any_of(of_times)))
     spans = batch.groupBy(key).agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
-    return lookup(stored, spans, key, spread_by=time, how=how)
+    spanned = lookup(nearby, spans, key, spread_by=time)
+    return spanned.where(is_reached(F.col("earliest"), F.col("latest"))).select(*table.columns.names)
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from hiremarts.operators.keyed import last_per_key, require_values
 from hiremarts.sinks import ParquetWarehouse
 from hiremarts.sources import Source, SourceLike, open_source
 from hiremarts.storage import materialize
-from hiremarts.streaming.live import LiveTable
+from hiremarts.streaming.live import LiveTable, static_rows_for
 
 
 def live_nps(evaluations: DataFrame, source: SourceLike, warehouse: ParquetWarehouse, schema: str) -> LiveTable:
@@ -24,9 +24,9 @@ def live_nps(evaluations: DataFrame, source: SourceLike, warehouse: ParquetWareh
     """
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        spark = batch.sparkSession
-        latest = last_per_key(batch, [NPS.anchor], ["eval_by_time"])
-        table.upsert(NPS.build(spark, open_source(spark, source).replacing(evaluation=latest)))
+        latest = materialize(last_per_key(batch, [NPS.anchor], ["eval_by_time"]))
+        tables = static_rows_for(source, latest.select("application_id"))
+        table.upsert(NPS.build(batch.sparkSession, tables.replacing(evaluation=latest)))
 
     table = NPS.table(warehouse, schema)
     return LiveTable(table, evaluations, apply)
@@ -38,10 +38,10 @@ def live_rejections(exits: DataFrame, source: SourceLike, warehouse: ParquetWare
     The stream's state is each application's winning exit so far, so a lesser one never replaces it.
     """
 
-    def apply(winners: DataFrame, batch_no: int) -> None:
-        spark = winners.sparkSession
-        rejections = rejections_with(spark, open_source(spark, source), materialize(winners))
-        table.upsert(conform(rejections, REJECTED_APLS.fields).rows)
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        winners = materialize(batch)
+        tables = static_rows_for(source, winners.select("app_id"), "status_id", "last_status_change_date")
+        table.upsert(conform(rejections_with(batch.sparkSession, tables, winners), REJECTED_APLS.fields).rows)
 
     table = REJECTED_APLS.table(warehouse, schema)
     streamed = open_source(exits.sparkSession, source).replacing(application_exit=exits)

@@ -1,7 +1,8 @@
 """Bursts of activity at an opening, such as a screening meeting or a bulk rejection.
 
 Spark's own session windows either drop late rows or rewrite every session with each batch, and they
-keep an opening in one task. Here a batch is merged with only the stored sessions that it can touch.
+keep an opening in one task. Here sessions are stored in order of month and opening, and a batch reads only
+those that it can touch.
 """
 
 from datetime import timedelta
@@ -10,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hiremarts.functions.times import period_no
+from hiremarts.functions.times import month_no, period_no
 from hiremarts.operators.joins import lookup
 from hiremarts.operators.keyed import require_values, stack
 from hiremarts.operators.ordered import HighestBefore, Previous, running, slice_hot_groups
-from hiremarts.sinks import ParquetWarehouse
+from hiremarts.sinks import ParquetTable, ParquetWarehouse
 from hiremarts.sources import Source, SourceLike, open_source
 from hiremarts.storage import materialize
-from hiremarts.streaming.live import LiveTable, with_batch_span
+from hiremarts.streaming.live import LiveTable, batch_applications, within_reach
 
 _COLUMNS = (
     "opening_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, changes bigint, rejections bigint"
@@ -35,21 +36,23 @@ def live_opening_sessions(
 
     A session that is swallowed by another is stored with no changes, which hides it from readers.
     """
-    table = warehouse.table(schema, "opening_sessions", StructType.fromDDL(_COLUMNS), ["opening_id", "session_start"])
+    key = ["opening_id", "session_start"]
+    order = [month_no("session_end"), *key]
+    table = warehouse.table(schema, "opening_sessions", StructType.fromDDL(_COLUMNS), key, order)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         # Counts add up, so the batch's number is published with its rows and a repeat is skipped.
         if table.version().note.get("batch_no") == batch_no:
             return
         bursts = materialize(_bursts(batch, open_source(batch.sparkSession, source), gap))
-        table.upsert(_merge(bursts, table.read().where("changes > 0"), gap), note={"batch_no": batch_no})
+        table.upsert(_merge(bursts, table, gap), note={"batch_no": batch_no})
 
     return LiveTable(table, changes, apply, lambda stored: stored.where("changes > 0"))
 
 
 def _bursts(batch: DataFrame, tables: Source, gap: timedelta) -> DataFrame:
     """Rows in the same stretch of one gap's length surely share a session, so they are summed up early."""
-    per_application = (
+    per_application = materialize(
         require_values(batch, "app_id", "state_change_date")
         .groupBy("app_id", period_no("state_change_date", gap).alias("stretch"))
         .agg(
@@ -59,23 +62,21 @@ def _bursts(batch: DataFrame, tables: Source, gap: timedelta) -> DataFrame:
             F.count_if(F.col("to_step") == tables.codes.rejected_step).alias("rejections"),
         )
     )
-    openings = require_values(tables["application"], "opening_id").select("app_id", "opening_id")
-    placed = lookup(per_application, openings, "app_id", spread_by="stretch", keys_like=batch)
+    openings = require_values(batch_applications(tables, per_application.select("app_id")), "opening_id")
+    placed = lookup(per_application, openings, "app_id", spread_by="stretch")
     first_start = F.min("session_start").alias("session_start")
     return placed.groupBy("opening_id", "stretch").agg(first_start, *_totals()).drop("stretch")
 
 
-def _merge(bursts: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
-    # The last burst may end up to one gap after its start, and reach one gap further.
-    within_reach = (
-        with_batch_span(stored, bursts, "opening_id", "session_start")
-        .where(F.col("session_end") >= F.col("earliest") - gap)
-        .where(F.col("session_start") <= F.col("latest") + 2 * gap)
-        .select(*stored.columns, F.lit(True).alias("is_stored"))
-    )
+def _merge(bursts: DataFrame, table: ParquetTable, gap: timedelta) -> DataFrame:
+    def may_touch(earliest: Column, latest: Column) -> Column:
+        # The last burst may end up to one gap after its start, and reach one gap further.
+        return (F.col("session_end") >= earliest - gap) & (F.col("session_start") <= latest + 2 * gap)
+
+    stored = within_reach(table, bursts, may_touch).where("changes > 0").withColumn("is_stored", F.lit(True))
 
     key, order = ["opening_id"], ["session_start", "is_stored"]
-    pieces = slice_hot_groups(stack([bursts, within_reach]), "opening_id", order)
+    pieces = slice_hot_groups(stack([bursts, stored]), "opening_id", order)
     pieces = running(pieces, key, order, active_until=HighestBefore("session_end"))
     opens_session = F.isnull("active_until") | (F.col("session_start") > F.col("active_until") + gap)
     pieces = pieces.withColumn("opened_at", F.when(opens_session, F.col("session_start")))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hiremarts.codes import Codes
-from hiremarts.functions.times import moment
+from hiremarts.functions.times import moment, month_no
 from hiremarts.history.stays import timed_changes
 from hiremarts.operators.keyed import stack
 from hiremarts.operators.ordered import Following, running, slice_hot_groups
 from hiremarts.operators.skew import materialize_if_large
 from hiremarts.sinks import ParquetWarehouse
-from hiremarts.streaming.live import LiveTable, with_batch_span
+from hiremarts.storage import materialize
+from hiremarts.streaming.live import LiveTable, within_reach
 
 _COLUMNS = "app_id bigint, since timestamp_ntz, step_id bigint, resumed_at timestamp_ntz, stalled boolean"
 
@@ -30,26 +31,34 @@ def live_stalled_applications(
     The table holds every stay with a flag, so a late row can shorten one and withdraw its alert. The
     clock is the latest time in the stream, never the wall clock. A batch recomputes an application's
     stays only from its earliest new row onward, and raises the alerts that the clock has made due.
+    Open stays are stored apart, and all in order of month and application, so a batch reads little else.
     """
-    table = warehouse.table(schema, "stalled_applications", StructType.fromDDL(_COLUMNS), ["app_id", "since"])
+    key = ["app_id", "since"]
+    order = [F.isnull("resumed_at"), month_no("since"), *key]
+    table = warehouse.table(schema, "stalled_applications", StructType.fromDDL(_COLUMNS), key, order)
 
     def is_stalled(clock: datetime) -> Column:
         waited_until = F.coalesce("resumed_at", moment(clock))
         return ~F.col("step_id").isin(*codes.final_steps) & (waited_until > F.col("since") + patience)
 
+    def is_affected(earliest: Column, latest: Column) -> Column:
+        return F.isnull("resumed_at") | (F.col("resumed_at") >= earliest)
+
     def apply(batch: DataFrame, batch_no: int) -> None:
-        arrived = timed_changes(batch).selectExpr("app_id", "state_change_date AS since", "to_step AS step_id")
+        renamed = timed_changes(batch).selectExpr("app_id", "state_change_date AS since", "to_step AS step_id")
+        arrived = materialize(renamed)
         newest = arrived.agg(F.max("since")).first()[0]
         if newest is None:
             return
-        clock = max(newest, datetime.fromisoformat(table.version().note.get("clock", newest.isoformat())))
+        earlier_clock = datetime.fromisoformat(table.version().note.get("clock", newest.isoformat()))
+        clock = max(newest, earlier_clock)
 
-        is_affected = F.coalesce("resumed_at", "earliest") >= F.col("earliest")
-        is_newly_due = F.isnull("resumed_at") & ~F.col("stalled") & is_stalled(clock)
-        reopened = with_batch_span(table.read(), arrived, "app_id", "since", "left").where(is_affected | is_newly_due)
+        ran_out = table.read(F.col("since").between(moment(earlier_clock) - patience, moment(clock) - patience))
+        newly_due = ran_out.where(F.isnull("resumed_at") & ~F.col("stalled") & is_stalled(clock))
         # An application's rows at one time are one event, at the greatest of their steps.
-        events = stack([arrived, reopened]).groupBy("app_id", "since").agg(F.max("step_id").alias("step_id"))
-        sliced = slice_hot_groups(materialize_if_large(events), "app_id", ["since"])
+        events = stack([arrived, newly_due, within_reach(table, arrived, is_affected)]).groupBy(*key)
+        steps = materialize_if_large(events.agg(F.max("step_id").alias("step_id")))
+        sliced = slice_hot_groups(steps, "app_id", ["since"])
         stays = running(sliced, ["app_id"], ["since"], resumed_at=Following("since"))
         table.upsert(stays.withColumn("stalled", is_stalled(clock)), note={"clock": clock.isoformat()})
 
