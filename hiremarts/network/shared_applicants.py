@@ -10,6 +10,7 @@ from hiremarts.operators.graph import connected_components
 from hiremarts.operators.joins import lookup
 from hiremarts.operators.keyed import require_values
 from hiremarts.operators.similarity import similar_sets
+from hiremarts.operators.skew import materialize_if_large
 from hiremarts.sources import SourceLike, open_source
 from hiremarts.storage import materialize
 
@@ -21,12 +22,13 @@ def competing_opening_groups(spark: SparkSession, source: SourceLike) -> DataFra
     same openings as linking every pair would, and counts each applicant in exactly one place.
     """
     tables = open_source(spark, source)
-    applied = require_values(known_applications(tables), "applicant_id").select("applicant_id", "opening_id")
+    applications = require_values(known_applications(tables), "applicant_id")
+    applied = materialize_if_large(applications.select("applicant_id", "opening_id").distinct())
     homes = materialize(
         applied.groupBy("applicant_id").agg(F.min("opening_id").alias("home"), F.max("opening_id").alias("farthest"))
     )
     linking = homes.where("home < farthest")
-    links = lookup(applied, linking, "applicant_id", spread_by="opening_id", keys_like=tables["application"])
+    links = lookup(applied, linking, "applicant_id", spread_by="opening_id")
     components = connected_components(links.select("opening_id", "home")).toDF("opening_id", "group_id")
     residents = homes.groupBy(F.col("home").alias("opening_id")).agg(F.count("*").alias("residents"))
 

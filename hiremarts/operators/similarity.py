@@ -2,8 +2,11 @@
 
 See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). Items are ordered from
 rare to common. Two sets can only be similar if, from the rarest item they share onward, both still have
-as many items as they need to share. So only each set's rarer items propose candidates, and an item that
-is in a great many sets proposes none. Candidates are then counted in full, and no true pair is missed.
+as many items as they need to share. So only each set's rarer items propose candidates.
+
+The commonest items come last in a set, and there one shared item is not enough: two sets must also agree on a
+later one. Sets that do agree in great numbers are paired in blocks, on many tasks. Candidates are then counted in
+full, and no true pair is missed.
 """
 
 from fractions import Fraction
@@ -11,16 +14,22 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremarts.functions.numbers import divide_up
 from hiremarts.operators.joins import lookup
 from hiremarts.operators.keyed import require_values
 from hiremarts.operators.ordered import rank_rows
+from hiremarts.operators.skew import piece_count
 from hiremarts.storage import materialize
 
+# So many of a set's commonest items propose candidates only in twos.
+_TAIL_ITEMS = 12
+_SETS_PER_BLOCK = 256
+
 
 def similar_sets(memberships: DataFrame, least_jaccard: Fraction, least_size: int = 1) -> DataFrame:
     """From (set, item) rows, the pairs ``set_a`` < ``set_b`` with their ``shared`` items and ``jaccard``."""
-    members = _shareable_members(memberships, least_size)
-    candidates = materialize(_candidate_pairs(members, least_jaccard, least_size))
+    members = materialize(_shareable_members(memberships, least_size))
+    candidates = materialize(_proposed_pairs(members, least_jaccard, least_size).distinct())
 
     items = members.select("set_id", "item")
     shared = (
@@ -46,24 +55,52 @@ def _shareable_members(memberships: DataFrame, least_size: int) -> DataFrame:
     return rank_rows(sized, ["set_id"], [F.desc("count"), "item"], "onward").select("item", "set_id", "size", "onward")
 
 
-def _candidate_pairs(members: DataFrame, least_jaccard: Fraction, least_size: int) -> DataFrame:
-    size, onward = F.col("size"), F.col("onward")
-    as_small = members.where(_suffices(onward, 2 * size, least_jaccard))
-    as_large = members.where(
-        _suffices(onward, size + least_size, least_jaccard)
-        & (onward * least_jaccard.denominator >= size * least_jaccard.numerator)
-    )
+def _proposed_pairs(members: DataFrame, least_jaccard: Fraction, least_size: int) -> DataFrame:
+    """The ``small`` and ``large`` set of each pair that may be similar, once for every mark they share."""
+    small, large = _marks(members, least_jaccard, least_size)
+    blocks = materialize(small.groupBy("mark").agg(divide_up(F.count("*"), _SETS_PER_BLOCK).alias("blocks")))
+    dealt = lookup(small, blocks, "mark", spread_by="small").withColumn("block", F.pmod(F.xxhash64("small"), "blocks"))
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    copied = lookup(large, blocks, "mark", spread_by="large").withColumn("block", every_block)
     return (
-        as_small.toDF("item", "small", "small_size", "small_onward")
-        .join(as_large.toDF("item", "large", "large_size", "large_onward"), "item")
+        dealt.repartition(piece_count(members.sparkSession), "mark", "block")
+        .join(copied, ["mark", "block"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .withColumn("sizes", F.col("small_size") + F.col("large_size"))
         .where(_suffices(F.least("small_onward", "large_onward"), F.col("sizes"), least_jaccard))
         .select("small", "large", "sizes")
-        .distinct()
     )
 
 
+def _marks(members: DataFrame, least_jaccard: Fraction, least_size: int) -> tuple[DataFrame, DataFrame]:
+    """The hashes under which a set looks for larger sets, and those under which smaller ones find it.
+
+    If an item is in the tail of both sets, they meet under the item and a later one. Otherwise they meet under the
+    item and the side on which it stands alone.
+    """
+    item, size, onward = F.col("item"), F.col("size"), F.col("onward")
+    commonest_first = F.sort_array(F.collect_list(F.struct("onward", "item")))["item"]
+    tails = members.where(onward < _TAIL_ITEMS).groupBy("set_id").agg(commonest_first.alias("tail"))
+    proposing = members.where(
+        _suffices(onward, size + least_size, least_jaccard)
+        & (onward * least_jaccard.denominator >= size * least_jaccard.numerator)
+    )
+    proposing = materialize(lookup(proposing, tails, "set_id", spread_by="item", keys_like=members))
+
+    stands_alone = (onward > _TAIL_ITEMS) | _suffices(F.lit(1), size + least_size, least_jaccard)
+    with_later = F.transform(F.slice("tail", 1, (onward - 1).cast("int")), lambda later: F.xxhash64(item, later))
+    in_small, in_large = (F.xxhash64(item, F.lit(side)) for side in ("alone in small", "alone in large"))
+    of_small = F.when(stands_alone, F.array(in_small)).otherwise(F.array_append(with_later, in_large))
+    of_large = F.when(stands_alone, F.array(in_small, in_large)).otherwise(F.array_append(with_later, in_small))
+
+    def marked(rows: DataFrame, marks: Column, side: str) -> DataFrame:
+        names = "mark", side, f"{side}_size", f"{side}_onward"
+        return rows.select(F.explode(marks), "set_id", size, onward).toDF(*names)
+
+    may_be_small = proposing.where(_suffices(onward, 2 * size, least_jaccard))
+    return marked(may_be_small, of_small, "small"), marked(proposing, of_large, "large")
+
+
 def _suffices(overlap: Column, sizes: Column, least_jaccard: Fraction) -> Column:
     """Whether two sets with these added sizes are similar enough if they share ``overlap`` items."""
     return overlap * least_jaccard.denominator >= (sizes - overlap) * least_jaccard.numerator
