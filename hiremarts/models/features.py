@@ -17,7 +17,7 @@ from hiremarts.operators.joins import lookup
 from hiremarts.operators.skew import spread_if_small
 from hiremarts.sources import Source
 
-# The numbers in an application's metadata, each with the largest value that is taken seriously.
+# The numbers in an application's metadata, each with the size of its usual range.
 SCREENING_NUMBERS = {"screenScore": 100, "yearsExperience": 40, "noticeDays": 365}
 OPENING_CATEGORIES = ("bu_id", "jl_id", "employment_type", "skill_family")
 ARRIVAL_CATEGORIES = ("source_id", "app_source_cat_id", *OPENING_CATEGORIES)
@@ -41,15 +41,19 @@ def with_arrival_facts(tables: Source, applications: DataFrame) -> DataFrame:
 
 
 def with_screening_numbers(applications: DataFrame) -> DataFrame:
-    """Add each screening number; null if it is absent, not a number or out of its range."""
+    """Add each screening number; null if it is absent or not a number.
+
+    It passes through an arc tangent that hardly changes usual values, and keeps any others in order without letting
+    one wild value sway a model.
+    """
     spread = spread_if_small(applications, "app_id")
     numbers = with_json_fields(spread, "app_meta_data", list(SCREENING_NUMBERS), as_double)
     return numbers.withColumns(
-        {name: F.when(F.col(name).between(0, top), F.col(name)) for name, top in SCREENING_NUMBERS.items()}
+        {name: 2 * usual * F.atan(F.col(name) / (2 * usual)) for name, usual in SCREENING_NUMBERS.items()}
     )
 
 
-def with_features(rows: DataFrame, categories: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
+def with_features(rows: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
     """Add the vector ``features``.
 
     Each number gets two slots that no category can collide with: its value, and a mark if it is missing.
@@ -57,8 +61,6 @@ def with_features(rows: DataFrame, categories: Sequence[str], numbers: Sequence[
     labels = {f"_{name}": F.col(name).cast("string") for name in categories}
     hasher = FeatureHasher(inputCols=list(labels), outputCol="features", numFeatures=_HASHED_FEATURES)
     hashed = hasher.transform(rows.withColumns(labels)).drop(*labels)
-    if not numbers:
-        return hashed
     slots = {f"_{name}": F.coalesce(name, F.lit(0.0)) for name in numbers}
     slots |= {f"_{name}_missing": F.isnull(name).cast("double") * _MISSING_MARK for name in numbers}
     assembler = VectorAssembler(inputCols=[*slots, "_hashed"], outputCol="features")

@@ -6,8 +6,6 @@ stands beside each prediction where it is known, so accuracy can be checked on u
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +23,15 @@ from hiremarts.models.features import (
     with_features,
     with_screening_numbers,
 )
+from hiremarts.models.naive_bayes import likeliest_classes
 from hiremarts.operators.keyed import require_values
 from hiremarts.sources import SourceLike, open_source
 from hiremarts.storage import materialize
 
 DEFAULT_CUTOFF = date(2025, 1, 1)
 
-# A reason is suggested only if at least one in this many training rows has it. The rest is free text.
-_RAREST_REASON = 200
+# Bands within a screening number's usual range. Further ones lie beyond it.
+_BANDS = 20
 
 # Ridge penalties, divided by the number of training rows: they steady a small set and fade as it grows.
 _CHANCE_PRIOR = 80
@@ -88,22 +87,12 @@ def predict_rejection_reason(spark: SparkSession, source: SourceLike, cutoff: da
         .join(numbers, "apl_id", "left")
     )
     is_new = F.col("rejected_on") >= cutoff
-    is_past = ~is_new & F.isnotnull("reason")
-    size = rejections.where(is_past).count()
-    reasons = _usual_reasons(rejections.where(is_past), size)
-    if len(reasons) < 2:
-        only_reason = F.lit(next(iter(reasons), None)).cast("string")
-        return rejections.where(is_new).select("apl_id", "reason", only_reason.alias("predicted_reason"))
-
     # Reasons set in at thresholds, such as a long notice period, so numbers enter as bands.
-    bands = {f"{name}_band": F.floor(F.col(name) * 20 / top) for name, top in SCREENING_NUMBERS.items()}
-    examples = with_features(rejections.withColumns(bands), ["from_step", *OPENING_CATEGORIES, *bands])
-    # One more class gathers the rare reasons. It is learned like the others, but never suggested.
-    label = F.pmod(F.array_position(F.lit(reasons), F.col("reason")) - 1, len(reasons) + 1)
-    model = NaiveBayes(smoothing=0.1).fit(examples.where(is_past).withColumn("label", label))
-    chances = F.slice(vector_to_array(F.col("probability")), 1, len(reasons))
-    likeliest = F.element_at(F.lit(reasons), F.array_position(chances, F.array_max(chances)).cast("int"))
-    return model.transform(examples.where(is_new)).select("apl_id", "reason", likeliest.alias("predicted_reason"))
+    bands = [F.floor(F.col(name) * _BANDS / usual) for name, usual in SCREENING_NUMBERS.items()]
+    features = [*map(F.col, ("from_step", *OPENING_CATEGORIES)), *bands]
+    past = rejections.where(~is_new & F.isnotnull("reason"))
+    predicted = likeliest_classes(past, rejections.where(is_new), "apl_id", "reason", features)
+    return predicted.select("apl_id", "reason", F.col("predicted").alias("predicted_reason"))
 
 
 def _chances(labelled: DataFrame, outcome: str, is_past: Column) -> DataFrame:
@@ -122,8 +111,3 @@ def _arrival_examples(applications: DataFrame, *columns: Column) -> DataFrame:
     """Stored once, so that no pass of the training repeats the joins, the JSON parsing or the hashing."""
     examples = with_features(applications, ARRIVAL_CATEGORIES, list(SCREENING_NUMBERS))
     return materialize(examples.select("app_id", *columns, "features"))
-
-
-def _usual_reasons(past: DataFrame, size: int) -> list[str]:
-    commonest = past.groupBy("reason").count().orderBy(F.desc("count"), "reason").take(_RAREST_REASON)
-    return [reason for rank, (reason, count) in enumerate(commonest) if rank == 0 or count * _RAREST_REASON >= size]

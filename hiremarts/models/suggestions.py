@@ -1,13 +1,14 @@
 """Suggesting further openings to returning applicants.
 
-Openings are ranked in four kinds of lists, from narrow to wide:
+Openings are ranked in five kinds of lists, from narrow to wide:
 
 - per opening, by how many people applied to them just before or after it;
-- per tenant, skill family and month, by the applicants they drew in and soon after that month;
-- per tenant, and overall, by all the applicants they drew.
+- per tenant, skill family and month, by the applicants they drew from that month on, later ones counting less;
+- per tenant and skill family, per tenant, and overall, by all the applicants they drew.
 
 An opening's score is its share of a list, times how often applicants are seen to move within such a
-list. An applicant gets the best-scored openings that are new to them from the lists of their latest one.
+list. An applicant gets the best-scored openings that are new to them from the lists of their latest one,
+and from the list of the month after it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,11 +26,11 @@ from hiremarts.storage import materialize
 # The columns that name a list of each kind.
 _LIST_KEYS = {
     "neighbours": ("from_id",),
-    "family": ("tenant", "family", "month_no"),
+    "month": ("tenant", "family", "month_no"),
+    "family": ("tenant", "family"),
     "tenant": ("tenant",),
     "all": (),
 }
-_MONTHS_AHEAD = 24
 # Added to the applicants of every list, so that a share of very few applicants is not taken at face value.
 _DOUBT = 3
 
@@ -74,17 +75,21 @@ def _visits(tables: Source, openings: DataFrame) -> DataFrame:
 def _ranked_lists(known: DataFrame, openings: DataFrame) -> DataFrame:
     moves = known.where(F.col("visit_no") > 1)
     both_ways = "stack(2, before.opening_id, opening_id, opening_id, before.opening_id) AS (from_id, opening_id)"
+    from_then_on = Window.partitionBy("opening_id").orderBy(F.desc("month_no"))
+    fading = F.aggregate(
+        "onward", F.lit(0.0), lambda total, later: total + later["count"] / (1 + later["month_no"] - F.col("month_no"))
+    )
     upcoming = (
         known.groupBy(*openings.columns, "month_no")
         .count()
-        .withColumn("months_ahead", F.explode(F.sequence(F.lit(0), F.lit(_MONTHS_AHEAD))))
-        .groupBy(*openings.columns, (F.col("month_no") - F.col("months_ahead")).alias("month_no"))
-        .agg(F.round(F.sum(F.col("count") / (1 + F.col("months_ahead"))), 6).alias("count"))
+        .withColumn("onward", F.collect_list(F.struct("month_no", "count")).over(from_then_on))
+        .withColumn("count", F.round(fading, 6))
     )
     overall = openings.join(known.groupBy("opening_id").count(), "opening_id", "left").fillna({"count": 0})
     drawn = {
         "neighbours": moves.selectExpr(both_ways).groupBy("from_id", "opening_id").count(),
-        "family": upcoming,
+        "month": upcoming,
+        "family": overall,
         "tenant": overall,
         "all": overall,
     }
@@ -104,15 +109,15 @@ def _ranked_lists(known: DataFrame, openings: DataFrame) -> DataFrame:
 
 
 def _list_weights(moves: DataFrame) -> dict[str, float]:
-    """How often a move stays in its skill family, stays only in its tenant, or leaves that too."""
+    """How often a move stays in its skill family, at once or later, stays only in its tenant, or leaves that too."""
     reach = (
         F.when(F.col("tenant") != F.col("before.tenant"), "all")
-        .when(F.col("family").eqNullSafe(F.col("before.family")), "family")
-        .otherwise("tenant")
+        .when(~F.col("family").eqNullSafe(F.col("before.family")), "tenant")
+        .when(F.col("month_no") > F.col("before.month_no") + 1, "family")
+        .otherwise("month")
     )
-    seen = dict(moves.groupBy(reach).count().collect())
-    shares = {kind: (seen.get(kind, 0) + 1) / (sum(seen.values()) + 3) for kind in ("family", "tenant", "all")}
-    return {"neighbours": 1.0, **shares}
+    seen, kinds = dict(moves.groupBy(reach).count().collect()), ("month", "family", "tenant", "all")
+    return {"neighbours": 1.0, **{kind: (seen.get(kind, 0) + 1) / (sum(seen.values()) + len(kinds)) for kind in kinds}}
 
 
 def _best_new_openings(latest: DataFrame, known: DataFrame, lists: DataFrame, suggestions: int) -> DataFrame:
@@ -122,9 +127,10 @@ def _best_new_openings(latest: DataFrame, known: DataFrame, lists: DataFrame, su
     """
     last_place = F.col("visit_no") + suggestions
     places = F.sequence(F.when(F.col("visit_no") == 1, 1).otherwise(last_place), last_place)
+    next_month = F.concat_ws("/", F.lit("month"), "tenant", "family", F.col("month_no") + 1)
     wanted = (
         lookup(known.select("applicant_id", "visit_no"), latest, "applicant_id", spread_by="visit_no")
-        .withColumn("list", F.explode(F.array(*map(_list_name, _LIST_KEYS))))
+        .withColumn("list", F.explode(F.array(*map(_list_name, _LIST_KEYS), next_month)))
         .withColumn("place", F.explode(places))
     )
     rank = F.row_number().over(Window.partitionBy("applicant_id").orderBy(F.desc("score"), "opening_id"))
