@@ -7,17 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hiremarts.sources.schemas import SCHEMAS
-
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per source table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
@@ -58,6 +54,12 @@ def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def plan_nodes(plan) -> list:
+    """The nodes of one of Spark's plans, each before its children."""
+    children = (plan.children().apply(index) for index in range(plan.children().size()))
+    return [plan, *(node for child in children for node in plan_nodes(child))]
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))

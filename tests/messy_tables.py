@@ -8,6 +8,9 @@ import random
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tests.tables import at, write_tables
 
 ANCHORS = [at(day) for day in ("2023-02-01", "2024-09-08", "2024-12-31", "2025-01-01", "2025-10-01", "2025-12-31")]
@@ -24,9 +27,34 @@ KINDS = ["business_unit", "office_location", "job_level", "career_stream", "sour
 
 
 def write_messy_tables(folder: Path, seed: int) -> str:
+    for name, columns in messy_orders(seed).items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
     return write_tables(folder, messy_tables(seed))
 
 
+def messy_orders(seed: int) -> dict[str, dict[str, list]]:
+    draw = random.Random(seed)
+
+    def some(values, count: int) -> list:
+        return draw.choices([*values, None], k=count)
+
+    return {
+        "customer": {"c_custkey": list(range(8)), "c_name": some(TEXTS[:4], 8)},
+        "orders": {
+            "o_orderkey": list(range(80)),
+            "o_custkey": some(range(10), 80),
+            "o_orderstatus": some(["O", "O", "P", "F", "o", "O "], 80),
+            "o_totalprice": some(AMOUNTS[:5], 80),
+            "o_orderdate": some(ANCHORS, 80),
+        },
+        "lineitem": {
+            "l_orderkey": draw.choices([1] * 50 + list(range(100)), k=150),
+            "l_returnflag": some("RrN", 150),
+            "l_shipdate": some(ANCHORS[:3], 150),
+        },
+    }
+
+
 def messy_tables(seed: int) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
 
@@ -108,4 +136,8 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "offer_extracts": [offer(key) for key in ids(600)],
         "status_codes": [(key, maybe(TEXTS, 0.2)) for key in (*range(1, 9), *range(701, 713))],
         "lookups": [(key, kind, maybe(TEXTS, 0.2), maybe(TEXTS, 0.2), code()) for kind in KINDS for key in (1, 2, 3)],
+        "row_updates": [
+            (key, time(), *(maybe([*keys, 999_999], 0.8) for keys in (openings, ids(200), employees, people)))
+            for key in ids(30)
+        ],
     }

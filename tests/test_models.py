@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hiremarts import models
+from hiremarts.models.features import with_screening_numbers
 from hiremarts.sources import SharedFolder
 from tests.compare import rows_of, sql_rows
-from tests.tables import APPLICATION, OneTenant, at
+from tests.tables import APPLICATION, OPENING, OneTenant, at
 
 VISITS = """
     SELECT applicant_id, opening_id
@@ -242,3 +243,26 @@ def test_planted_faults_are_ranked_first_and_named(spark):
     ranked = rows_of(models.detect_unusual_histories(spark, source).select("anomaly_rank", "app_id", "main_signal"))
     assert [rank for rank, *_ in ranked] == list(range(1, len(histories) + 1))
     assert sorted(row[1:] for row in ranked[: len(faults)]) == list(enumerate(faults))
+
+
+def test_hundreds_of_reasons_are_told_apart_even_by_two_facts_together(spark):
+    keys = range(400 * 4)
+    days = [at("2024-06-01")] * 3 + [at("2025-06-01")]
+    source = OneTenant(
+        spark,
+        opening=[OPENING | {"opening_id": key, "bu_id": key // 20, "jl_id": key % 20} for key in range(400)],
+        application=[
+            APPLICATION | {"app_id": key, "opening_id": key // 4, "last_status_change_date": days[key % 4]}
+            for key in keys
+        ],
+        application_exit=[(key, 702, "X", f"reason {key // 4}") for key in keys],
+    )
+    scored = frame(models.predict_rejection_reason(spark, source))
+    assert len(scored) == 400 and (scored.reason == scored.predicted_reason).all()
+
+
+def test_large_screening_numbers_keep_their_order(spark):
+    notices = [-5, 30, 365, 366, 5000, 1e300]
+    rows = [APPLICATION | {"app_id": key, "app_meta_data": f'{{"noticeDays": {n}}}'} for key, n in enumerate(notices)]
+    values = frame(with_screening_numbers(OneTenant(spark, application=rows)["application"])).noticeDays
+    assert (values.diff()[1:] > 0).all() and values[1] == pytest.approx(30, rel=0.01) and values.max() < 2000

@@ -13,17 +13,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hiremarts.operators import ordered
+from hiremarts.operators import ordered, similarity, skew
 from hiremarts.operators.conform import Field, conform, count_conversions
 from hiremarts.operators.graph import connected_components, follow_chains
 from hiremarts.operators.joins import lookup, restrict_to_keys
+from hiremarts.operators.key_sets import KeySet, covering_ranges
 from hiremarts.operators.keyed import classify_changes, last_per_key, merge_by_key, upsert_rows
 from hiremarts.operators.profiling import count_orphans, profile_columns
 from hiremarts.operators.selection import exact_percentiles, sample_by_digest
 from hiremarts.operators.similarity import similar_sets
 from hiremarts.session import literal_table, session_settings
+from hiremarts.sources import SharedFolder
 from tests.compare import in_order, rows_of
-from tests.tables import at
+from tests.tables import APPLICATION, OPENING, at, write_tables
 
 few_examples = settings(max_examples=12, deadline=None, derandomize=True, database=None)
 small = st.none() | st.integers(-3, 3)
@@ -267,3 +269,56 @@ def test_profiles_of_empty_tables_are_zeros(spark):
 def test_the_first_day_of_1970_is_not_a_blank(spark):
     rows = literal_table(spark, [(date(1970, 1, 1), " "), (None, "")], "day date, label string")
     assert rows_of(profile_columns(rows)) == [("day", 2, 1, 0, 1), ("label", 2, 0, 1, 2)]
+
+
+def test_sets_that_share_one_common_item_are_proposed_only_with_a_second(unaided):
+    own_items = "id * 10 + 100, id * 10 + 101, id * 10 + 102"
+    sharing = unaided.range(2000).selectExpr("id", f"explode(array(-1, id % 20, {own_items})) AS item")
+    # Sets too small to count make each of the twenty items commoner than the one that all share.
+    padding = unaided.range(2000, 42_000).selectExpr("id", "id % 20")
+    members = similarity._shareable_members(sharing.union(padding), 5)
+    proposed = similarity._proposed_pairs(members, Fraction(1, 5), 5)
+    assert proposed.count() == 20 * 100 * 99 // 2
+    assert largest_task_share(proposed) <= 0.25
+
+
+def test_the_pairs_of_one_large_group_are_made_by_many_tasks(unaided):
+    alike = unaided.range(1000).selectExpr("id", "explode(array(-1, -2, id * 3, id * 3 + 1, id * 3 + 2))")
+    proposed = similarity._proposed_pairs(similarity._shareable_members(alike, 5), Fraction(1, 5), 5)
+    sizes = [size for _, size in proposed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 * 999 // 2 and max(sizes) < 0.6 * sum(sizes)
+
+
+def test_copies_of_one_row_are_spread_when_a_tenant_is_picked_out(unaided, tmp_path):
+    tables = {
+        "opening": [OPENING],
+        "application": [APPLICATION | {"app_id": key} for key in range(2000)],
+        "application_exit": [(key, 702, "X", None) for key in [*range(2000), *[7] * 2000]],
+    }
+    exits = SharedFolder(unaided, write_tables(tmp_path, tables)).source("acme")["application_exit"]
+    assert exits.count() == 4000 and largest_task_share(exits) < 0.25
+
+
+def test_a_source_column_is_profiled_once_however_it_is_reached(unaided, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path, {"opening": [OPENING], "application": [APPLICATION]})
+    profiled, profile = [], skew.profile_skew
+    monkeypatch.setattr(skew, "profile_skew", lambda *given, **named: profiled.append(1) or profile(*given, **named))
+    for columns in (["*"], ["opening_id", "app_id"], ["app_id", "opening_id", "step_id"]):
+        tables = SharedFolder(unaided, folder)
+        lookup(tables["application"].select(*columns), tables["opening"], "opening_id", spread_by="app_id")
+    assert len(profiled) == 1
+
+
+@pytest.mark.parametrize("keys", [[], [None], [3, 3, -(2**63), 2**63 - 1], list(range(0, 3000, 7))])
+def test_narrowing_keeps_just_the_rows_of_the_keys(unfriendly_session, keys):
+    values = [*range(3000), 3, None, -(2**63), 2**63 - 1]
+    rows, listed = (literal_table(unfriendly_session, [(key,) for key in own], "k bigint") for own in (values, keys))
+    key_set, wanted = KeySet(listed), set(keys) - {None}
+    assert rows_of(key_set.narrow(rows, "k")) == in_order((key,) for key in values if key in wanted)
+    assert rows_of(key_set.exclude(rows, "k")) == in_order((key,) for key in values if key not in wanted)
+
+
+def test_covering_ranges_leave_out_the_widest_gaps(spark):
+    rows = spark.range(100).selectExpr("id * id * id AS k", "-id AS v")
+    ranges = covering_ranges(rows, "k", "v")
+    assert ranges == [(0, 68**3, -68, 0), *((n**3, n**3, -n, -n) for n in range(69, 100))]

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from hiremarts import history, marts, reports
+from hiremarts import history, marts, plans, reports, storage
 from hiremarts.marts import tracing
 from hiremarts.session import session_settings
+from hiremarts.sources import open_source
+from tests.compare import plan_nodes
 
 LAZY_JOBS = [
     marts.nps_mart,
@@ -71,3 +73,21 @@ def test_extracts_are_merged_in_one_shuffle(plan_of):
 
 def test_only_code_tables_are_broadcast_on_request(plan_of, unfriendly_session):
     assert plan_of(marts.qualified_apls_mart).count("BroadcastExchange") == 4
+
+
+def test_an_incremental_refresh_narrows_every_table_before_it_is_aggregated(unfriendly_session, sample_folder):
+    tables = open_source(unfriendly_session, sample_folder)
+    touched = plans.touched_applications(unfriendly_session, tables)
+    narrowed = plans.incremental.narrowed_to_applications(tables, touched)
+    plan = marts.QUALIFIED_APLS.build(unfriendly_session, narrowed)._jdf.queryExecution().optimizedPlan()
+    narrowed_at_once = set()
+    for join in (node for node in plan_nodes(plan) if node.simpleString(1).startswith("Join LeftSemi")):
+        *steps, scan = plan_nodes(join.left())
+        assert {step.nodeName() for step in steps} <= {"Project", "Filter"}
+        narrowed_at_once.add(scan.relation().location().rootPaths().head().getName().removesuffix(".parquet"))
+    assert narrowed_at_once == marts.QUALIFIED_APLS.needs(tables.codes).keys()
+
+
+def test_the_scorecard_scans_applications_once(plan_of, monkeypatch):
+    monkeypatch.setattr(marts.qualified_apls, "materialize", lambda rows: rows.explain() or storage.materialize(rows))
+    assert tables_read(plan_of(reports.opening_scorecard)).count("application") == 1

@@ -1,6 +1,7 @@
 """Whole refresh jobs: repeats, failures, tenants, requests and restarts."""
 
 import json
+import time
 from dataclasses import replace
 from datetime import date
 
@@ -14,7 +15,7 @@ from hiremarts.marts import CORE_MARTS, NPS, REJECTED_APLS, Field, Mart
 from hiremarts.names import UnsafeNameError
 from hiremarts.plain_sql import plain_sql
 from hiremarts.session import literal_table
-from hiremarts.sinks import ParquetTable
+from hiremarts.sinks import AbsentTableError, ParquetTable
 from hiremarts.sources import SharedFolder, Source
 from tests.compare import assert_matches_sql, rows_of
 from tests.tables import APPLICATION, ONE_TENANT, OPENING, OneTenant, at, write_tables
@@ -147,13 +148,15 @@ def test_a_stopped_run_resumes_without_redoing_finished_tenants(spark, warehouse
             raise InterruptedError
         publish(table, version)
 
-    def stored():
-        return rows_of(plans.read_tenant_marts(NPS, warehouse, ["a", "b", "c"]).select("tenant", "eval_id"))
+    def stored(tenants="abc"):
+        return rows_of(plans.read_tenant_marts(NPS, warehouse, list(tenants)).select("tenant", "eval_id"))
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ParquetTable, "_publish", stop_at_last_tenant)
         plans.refresh_tenants(spark, [NPS], three_tenants, warehouse, "night")
-    assert stored() == [("a", 1)]
+    assert stored("ab") == [("a", 1)]
+    with pytest.raises(AbsentTableError):
+        stored()
     assert len(NPS.table(warehouse, "c").unused_folders()) == 1
 
     for _ in range(2):
@@ -205,3 +208,31 @@ def test_reports_read_stored_marts_without_the_detail_tables(spark, warehouse, s
     for report in (reports.opening_scorecard, reports.gender_selection_rates, reports.rejection_audit_sample):
         assert_matches_sql(report(spark, stored), sample_folder, plain_sql(report))
     assert NPS.rows(spark, stored).columns == NPS.schema.names
+
+
+def test_a_successful_reply_has_a_status_for_each_batch_of_eligible_keys(spark, warehouse, tmp_path):
+    steps = {9: 702, 3: 702, 5: 799, 10: 799, 20: 799}
+    tables = {
+        "opening": [OPENING, OPENING | {"opening_id": 11, "tenant": "idle"}],
+        "evaluation": [(key, 1000, step, 9001, 9, None, None) for key, step in steps.items()],
+    }
+    source = SharedFolder(spark, write_tables(tmp_path / "source", ONE_TENANT | tables))
+    service = plans.RefreshService(spark, source, warehouse, batch_size=2)
+    requests = [{"clientId": name, "scrSchemaName": name, "dstSchemaName": name} for name in ("acme", "idle", "a;b")]
+    batches = [(1, "Success", 2, 3, 5, 1), (2, "Success", 2, 9, 10, 1), (3, "Success", 1, 20, 20, 0)]
+    messages = dict(service.serve_all("nps", requests).select("client_id", "message").collect())
+    assert messages == {"acme": batches, "idle": [(1, "Success", 0, None, None, 0)], "a;b": None}
+    assert [tuple(entry.values()) for entry in service.serve("nps", requests[0]).as_message()["message"]] == batches
+
+
+def test_the_time_taken_includes_the_common_build(spark, warehouse, three_tenants, monkeypatch):
+    clock, build = time.monotonic, Mart.build
+
+    def build_for_an_hour(*arguments):
+        monkeypatch.setattr(time, "monotonic", lambda: clock() + 3600)
+        return build(*arguments)
+
+    monkeypatch.setattr(Mart, "build", build_for_an_hour)
+    requests = [{"clientId": tenant, "scrSchemaName": tenant, "dstSchemaName": tenant} for tenant in "ac"]
+    replies = plans.RefreshService(spark, SharedFolder(spark, three_tenants), warehouse).serve_all("nps", requests)
+    assert rows_of(replies.selectExpr("time_taken > 3600")) == [(True,), (True,)]

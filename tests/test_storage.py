@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from hiremarts.names import UnsafeNameError, is_safe_name
 from hiremarts.session import literal_table
+from hiremarts.sinks import AbsentTableError
 from hiremarts.sources import SharedFolder, TenantFolders, land_by_tenant
 from hiremarts.sources.schemas import OWNERS, SchemaMismatchError
 from hiremarts.storage import StoragePath, materialize, shared_folder, temporary_tables
@@ -106,7 +107,9 @@ def test_small_batches_leave_a_large_table_unwritten(spark, warehouse, table):
         assert rows_of(table.read()) == sorted(expected.items())
 
     warehouse.table("other", "things", table.columns, ["k"]).upsert(literal_table(spark, [(1999, "own")], COLUMNS))
-    together = warehouse.read_by_schema("schema", ["acme", "absent", "other"], "things", table.columns, ["k"])
+    with pytest.raises(AbsentTableError, match="absent"):
+        warehouse.read_by_schema("schema", ["acme", "absent", "other"], "things", table.columns, ["k"])
+    together = warehouse.read_by_schema("schema", ["acme", "other"], "things", table.columns, ["k"])
     assert rows_of(together) == [("acme", *row) for row in sorted(expected.items())] + [("other", 1999, "own")]
 
 

@@ -1,16 +1,20 @@
 """Live tables, fed batch by batch. Every delivery stops the stream, so each one also tests a restart."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from hiremarts import streaming
 from hiremarts.session import session_settings
 from hiremarts.sinks import ParquetTable
-from tests.compare import rows_of
+from hiremarts.storage import materialize
+from tests.compare import plan_nodes, rows_of
 from tests.tables import OneTenant, arrow_table, at
+from tests.tables import table as source_table
 
 START = at("2024-03-04")
 TICK = timedelta(microseconds=1)
@@ -158,3 +162,74 @@ def test_either_side_of_a_follow_up_may_arrive_first(warehouse, changes, evaluat
     assert rows_of(live.catch_up()) == [(1, day(0), 1, 7, day(7)), (1, day(30), 0, None, None)]
     evaluations.deliver(evaluation(6, day(0)), evaluation(5, day(0)), evaluation(7, day(7)), evaluation(4, day(37)))
     assert rows_of(live.catch_up()) == [(1, day(0), 3, 5, day(0)), (1, day(30), 1, 4, day(37))]
+
+
+MANY = 300_000
+
+
+@pytest.fixture
+def cost_of(unfriendly_session, monkeypatch):
+    """Applies a batch, and counts the rows that all its writes read from files and send through shuffles."""
+    write, totals = DataFrameWriter.parquet, Counter()
+
+    def measured(writer, path):
+        execution = writer._df.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+        for node in plan_nodes(execution.executedPlan()):
+            if node.nodeName().startswith("Scan parquet"):
+                totals["read"] += node.metrics().apply("numOutputRows").value()
+            elif node.nodeName() == "Exchange":
+                totals["shuffled"] += node.metrics().apply("shuffleRecordsWritten").value()
+        write(writer, path)
+
+    def run(live, batch) -> Counter:
+        fixed_plans = session_settings(unfriendly_session, {"spark.sql.adaptive.enabled": False})
+        with monkeypatch.context() as patch, fixed_plans:
+            patch.setattr(DataFrameWriter, "parquet", measured)
+            live.apply(batch, 1)
+        return totals
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def many_applications(spark):
+    known = OneTenant(spark)
+    applications = spark.range(MANY).selectExpr(
+        "id AS app_id", "id AS opening_id", "13L AS status_id", "timestamp_ntz'2024-01-01' AS last_status_change_date"
+    )
+    openings = spark.range(MANY).selectExpr("id opening_id", "4L status_id", "false confidential", "'acme' tenant")
+    return known.replacing(application=materialize(applications), opening=materialize(openings))
+
+
+@pytest.mark.parametrize("define", [streaming.live_nps, streaming.live_sliding_nps])
+def test_a_small_batch_moves_few_static_rows(spark, warehouse, evaluations, many_applications, cost_of, define):
+    live = define(evaluations.stream, many_applications, warehouse, "live")
+    batch = source_table(spark, "evaluation", [(key, key, 702, 9001, 9, None, START) for key in (5, MANY - 5)])
+    cost = cost_of(live, batch)
+    assert live.read().count() in (2, 4) and cost["shuffled"] < 100 and cost["read"] < MANY / 2
+
+
+def test_a_busy_application_is_reduced_before_any_shuffle(spark, warehouse, evaluations, many_applications, cost_of):
+    live = streaming.live_sliding_nps(evaluations.stream, many_applications, warehouse, "live")
+    batch = source_table(spark, "evaluation", [(key, 5, 702, 9001, 9, None, START) for key in range(5000)])
+    assert cost_of(live, batch)["shuffled"] < 100
+    assert rows_of(live.read().select("responses")) == [(5000,)] * 4
+
+
+@pytest.mark.parametrize("kind", ["sessions", "stalls", "follow_ups"])
+def test_a_small_batch_reads_little_of_the_stored_history(
+    spark, warehouse, changes, evaluations, many_applications, cost_of, kind
+):
+    time = "timestamp_ntz'2020-01-01' + make_dt_interval(0, 0, id * 5)"
+    columns = ["id AS app_id", "701L AS from_step", "702L AS to_step", f"{time} AS state_change_date"]
+    if kind == "sessions":
+        live = streaming.live_opening_sessions(changes.stream, many_applications, warehouse, "live")
+    elif kind == "stalls":
+        live = streaming.live_stalled_applications(changes.stream, warehouse, "live")
+    else:
+        live = streaming.live_follow_ups(changes.stream, evaluations.stream, warehouse, "live")
+        columns = ["id AS app_id", f"{time} AS at", "false AS is_evaluation", "0L AS eval_id"]
+    live.apply(spark.range(MANY - 3).selectExpr(*columns), 0)
+    cost = cost_of(live, spark.range(MANY - 5, MANY).selectExpr(*columns))
+    assert live.table.read().count() == MANY and cost["shuffled"] < 1000 and cost["read"] < MANY / 2
