@@ -9,14 +9,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremarts.llm.arrays import sum_by_key
 from hiremarts.llm.kneser_ney import MAX_ORDER, KneserNey, cross_entropies, ngrams
 from hiremarts.llm.tables import column, texts_by_id, written
 from hiremarts.llm.tasks import Batches, Columns, in_slices, map_batches, map_partitions
-from hiremarts.operators.joins import lookup
+from hiremarts.operators.keyed import listed_values
 
 UNDETERMINED = "und"
 
@@ -45,21 +45,19 @@ class LanguageModels:
 
 
 def train_language_models(
-    docs: DataFrame, *, order: int = 4, max_ngrams: int = 1_000_000, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, *, order: int = 4, max_ngrams: int = 4_000_000, text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModels:
     """Learn from the whole text of every row that has a language. Null and letterless texts add nothing.
 
-    All n-grams are counted in Spark. The models that go to the tasks hold at most ``max_ngrams`` of the highest
-    order, in equal shares per language; a language that has more keeps its commonest. For calibration, a tenth of
-    the texts is scored by models built without it. The final models hold all counts.
+    The n-grams are counted in Spark, and the models that go to the tasks hold at most ``max_ngrams`` different ones.
+    If the rows have more, the languages with the most are fitted on a sample of their rows, by a hash of the text.
+    For calibration, a tenth of the texts is scored by models built without it. The final models hold all counts.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 1 and {MAX_ORDER}")
     labelled = docs.select(column(text_col).cast("string"), column(lang_col).cast("string")).toDF("text", "lang")
     labelled = labelled.dropna().withColumn("aside", F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0)
-    partial_counts = map_partitions(labelled, partial(_count, order), "lang string, gram long, n long, n_aside long")
-    counts = partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n_aside").alias("n_aside"))
-    kept = _commonest(written(counts), max_ngrams).toArrow()
+    kept = _bounded_counts(labelled, order, max_ngrams).toArrow()
 
     provisional = LanguageModels(order, _models(kept, pc.subtract(kept["n"], kept["n_aside"]), order))
     return LanguageModels(order, _models(kept, kept["n"], order), _calibrate(labelled.where("aside"), provisional))
@@ -111,14 +109,24 @@ def _summed(held: dict[tuple[str, bool], list]) -> Iterator[Columns]:
         yield pa.repeat(lang, len(grams)), grams, counts, counts * aside
 
 
-def _commonest(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """At most ``max_ngrams`` rows. Each language's least count is read off a histogram, so no n-grams are sorted."""
-    histogram = written(counts.groupBy("lang", "n").count())
-    share = max_ngrams // max(1, histogram.select("lang").distinct().count())
-    at_least_as_common = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-    fitting = histogram.withColumn("rank", at_least_as_common).where(F.col("rank") <= share)
-    least = fitting.groupBy("lang").agg(F.min("n").alias("least"))
-    return lookup(counts, least, "lang", spread_by="gram").where("n >= least").drop("least")
+def _bounded_counts(labelled: DataFrame, order: int, max_ngrams: int) -> DataFrame:
+    """The full counts of all rows, or of ever smaller samples until they take no more than ``max_ngrams`` rows."""
+    lot = F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 62)) / (1 << 62)
+    sample, shares = labelled, {}
+    while True:
+        parts = map_partitions(sample, partial(_count, order), "lang string, gram long, n long, n_aside long")
+        counts = written(parts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n_aside").alias("n_aside")))
+        languages = listed_values(counts, "lang")
+        if lost := sorted(shares.keys() - set(languages)):
+            raise ValueError(f"Raise max_ngrams: {max_ngrams} leave no room for the languages {lost}")
+        if counts.count() <= max_ngrams:
+            return counts
+        fair = max_ngrams / len(languages)
+        for lang, size in counts.groupBy("lang").count().where(F.col("count") > fair).collect():
+            # Distinct n-grams grow about as the square root of the text.
+            shares[lang] = shares.get(lang, 1.0) * min(0.5, (fair / size) ** 2)
+        share = F.coalesce(*(F.when(F.col("lang") == lang, own) for lang, own in shares.items()), F.lit(1.0))
+        sample = labelled.where(lot <= share)
 
 
 def _models(table: pa.Table, counts: pa.ChunkedArray, order: int) -> dict[str, KneserNey]:
