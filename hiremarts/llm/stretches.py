@@ -22,6 +22,7 @@ from hiremarts.llm import arrays
 from hiremarts.llm.tables import written
 from hiremarts.llm.tasks import Batches, Columns, in_slices, map_batches, map_partitions
 from hiremarts.operators.joins import lookup
+from hiremarts.operators.skew import is_plain_scan
 
 _SLAB_UNITS = 1 << 16
 _ANCHORS_AT_ONCE = 1 << 19
@@ -139,7 +140,9 @@ def _chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _suspects(texts: DataFrame, layout: Layout) -> DataFrame:
     """Per text, the stretches whose anchor occurs twice in the corpus. No other window can have a copy."""
     schema = "key long, salt int, doc_id long, start int, windows int, anchors int"
-    anchors = map_partitions(texts, partial(_announce, layout), schema)
+    # Salts follow the order of the rows, which has to be the same if a task is run again.
+    ordered = texts if is_plain_scan(texts) else texts.sortWithinPartitions("doc_id")
+    anchors = map_partitions(ordered, partial(_announce, layout), schema)
     counted = anchors.withColumn("anchors", F.sum("anchors").over(Window.partitionBy("key", "salt")))
     listed = F.collect_list(F.struct("key", "start", "windows"))
     return counted.where("anchors > 1").groupBy("doc_id").agg(listed.alias("suspects"))
