@@ -24,7 +24,7 @@ _SCORES_AT_ONCE = 1 << 18
 
 @dataclass(frozen=True)
 class Search:
-    """How candidates are found: the passages' and the space's sizes, the sample that it is fitted on, and the cosine."""
+    """How candidates are found. The space is fitted on at most ``sample_texts``, but all texts are searched."""
 
     passage_words: int = 20
     rank: int = 192
@@ -148,7 +148,8 @@ class BenchmarkIndex:
         self.query_words, lengths = 3 * search.passage_words // 2, np.diff(bounds)
         counts = -(-lengths // self.query_words)
         self.query_item, part = np.repeat(np.arange(len(counts)), counts), arrays.ranges(0 * counts, counts)
-        self.query_start, ends = (lengths[self.query_item] * step // counts[self.query_item] for step in (part, part + 1))
+        words, parts = lengths[self.query_item], counts[self.query_item]
+        self.query_start, ends = words * part // parts, words * (part + 1) // parts
         self.queries = np.full((len(part), self.query_words), self.vocabulary.size, np.int32)
         self.queries.ravel()[arrays.ranges(np.arange(len(part)) * self.query_words, ends - self.query_start)] = terms
 

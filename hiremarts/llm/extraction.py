@@ -32,7 +32,7 @@ def train_block_labeller(
     id_col: str = "page_id",
     html_col: str = "html",
 ) -> BidirectionalLstm | None:
-    """Train the network on at most ``sample_pages`` pages. It is None if none of them has any text.
+    """Train the network on runs of 48 blocks from at most ``sample_pages`` pages. It is None if none has any text.
 
     No hand labels are needed. A page that marks its content, as with ``<article>`` or ``class="post"``, labels its
     own blocks. The sample's text is also poured into other common layouts. Each page is shown once as it is and

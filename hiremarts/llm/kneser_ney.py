@@ -86,7 +86,8 @@ class KneserNey:
         for length in range(order, 0, -1):
             once, twice = np.count_nonzero(counts == 1) + 3, np.count_nonzero(counts == 2) + 0.5
             discount = once / (once + 2 * twice)
-            contexts, context, kinds = np.unique(grams >> np.uint64(self._bits), return_inverse=True, return_counts=True)
+            before = grams >> np.uint64(self._bits)
+            contexts, context, kinds = np.unique(before, return_inverse=True, return_counts=True)
             totals = np.bincount(context, counts)
             own, handed_down = (counts - discount) / totals[context], discount * kinds / totals
             self._orders.insert(0, (HashArray(grams, own), HashArray(contexts, handed_down)))

@@ -19,7 +19,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _steps(offsets: np.ndarray, direction: str) -> list[np.ndarray]:
-    """The rows of each time step, longest sequence first, so that a step's rows continue the first of the last step's."""
+    """The rows of each time step, longest sequence first, so that sequences drop out from the end."""
     lengths = np.diff(offsets)
     first, stride = (offsets[:-1], 1) if direction == "forward" else (offsets[1:] - 1, -1)
     first = first[np.argsort(-lengths)]

@@ -83,8 +83,8 @@ def _tokenise(definition: str, end_id: int, stored_as: np.dtype, batches: Batche
         slices = list(in_slices([batch]))
         for rows, (ids, offsets) in zip(slices, encoder_for(definition).encode([rows["text"] for rows in slices])):
             ids, offsets = np.insert(ids, offsets[1:], end_id).astype(stored_as), offsets + np.arange(len(offsets))
-            places = total + offsets[:-1]
-            yield rows["doc_id"], np.full(len(places), part), places, np.diff(offsets), arrays.binary_array(ids, offsets)
+            places, sizes = total + offsets[:-1], np.diff(offsets)
+            yield rows["doc_id"], np.full(len(places), part), places, sizes, arrays.binary_array(ids, offsets)
             total += len(ids)
 
 

@@ -55,7 +55,7 @@ class CountingQuotientFilter:
 
     @classmethod
     def merged(cls, filters: Sequence[CountingQuotientFilter]) -> CountingQuotientFilter:
-        """The sum of filters of any sizes. Each is read out in sorted order and the runs are merged; nothing is lost."""
+        """The lossless sum of filters of any sizes. Each is read out in sorted order, and these runs are merged."""
         (bits,) = {one.bits for one in filters}
         fingerprints, counts = zip(*(one.items() for one in filters))
         return cls.of(bits, np.concatenate(fingerprints), np.concatenate(counts))

@@ -85,8 +85,7 @@ def close_links(distinct: DataFrame, max_distance: int) -> DataFrame:
         F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "flip", "node"
     )
     nearest_first = Window.partitionBy("variant").orderBy("flip").rowsBetween(Window.unboundedPreceding, 0)
-    met = variants.select(
-        "node", "flip", F.first("node").over(nearest_first).alias("hub"), F.first("flip").over(nearest_first).alias("to")
-    )
-    distance = F.bit_count(F.get(ball, "flip").bitwiseXOR(F.get(ball, "to")))
+    hub, hub_flip = (F.first(name).over(nearest_first) for name in ("node", "flip"))
+    met = variants.select("node", "flip", hub.alias("hub"), hub_flip.alias("hub_flip"))
+    distance = F.bit_count(F.get(ball, "flip").bitwiseXOR(F.get(ball, "hub_flip")))
     return met.where((F.col("node") != F.col("hub")) & (distance <= max_distance)).select("node", "hub").distinct()

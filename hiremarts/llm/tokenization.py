@@ -23,7 +23,7 @@ class Encoder:
     """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives, without truncation.
 
     A byte-level tokenizer never merges across its own word splits. So texts are cut at places where it is sure to
-    split, and each distinct chunk is encoded once, which is about ten times faster. Any other tokenizer gets whole texts.
+    split, and each distinct chunk is encoded only once. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
