@@ -41,10 +41,10 @@ class Evidence:
     answer nearby, or ``run_words`` of them in a row. It always holds ``least_words``, or all of a shorter item.
     """
 
-    overlap: float = 0.7
+    overlap: float = 0.6
     overlap_with_answer: float = 0.5
     run_words: int = 13
-    least_words: int = 8
+    least_words: int = 11
 
 
 def find_leaks(
