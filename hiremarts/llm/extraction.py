@@ -3,7 +3,7 @@
 The design follows Leonhardt et al., "Boilerplate Removal using a Neural Sequence Labeling Model" (2020).
 """
 
-from collections.abc import Iterator
+import random
 from functools import partial
 from itertools import compress
 
@@ -11,16 +11,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hiremarts.llm import page_features
 from hiremarts.llm.arrays import offsets_of
 from hiremarts.llm.html_blocks import Block, parse_blocks
-from hiremarts.llm.lstm import BidirectionalLstm, Example
-from hiremarts.llm.page_features import Zone, structure_vectors, word_vectors, zones
+from hiremarts.llm.lstm import BidirectionalLstm
+from hiremarts.llm.page_features import block_vectors
+from hiremarts.llm.page_layouts import rearranged
+from hiremarts.llm.page_outline import Outline, Zone
 from hiremarts.llm.tables import bounded_sample, column, texts_by_id
 from hiremarts.llm.tasks import Columns, map_batches
 
 _TRAINING_BLOCKS = 48
-_LEAST_LAYOUTS = 300
+_LEAST_LAYOUTS = 1500
 
 
 def train_block_labeller(
@@ -34,9 +35,9 @@ def train_block_labeller(
 ) -> BidirectionalLstm | None:
     """Train the network on runs of 48 blocks from at most ``sample_pages`` pages. It is None if none has any text.
 
-    No hand labels are needed. A page that marks its content, as with ``<article>`` or ``class="post"``, labels its
-    own blocks. The sample's text is also poured into other common layouts. Each page is shown once as it is and
-    once with its marks taken off, so the network also learns to tell content by words, links and neighbours alone.
+    No hand labels are needed. A page that marks its article, as with ``<article>`` or ``class="post"``, labels its
+    own blocks. The sample's text is also poured into other common layouts, with and without such marks, so
+    the network learns to tell content by structure, links and neighbours too.
     """
     sample = bounded_sample(texts_by_id(pages, id_col, html_col).where("text != ''"), sample_pages)
     layouts = -(-_LEAST_LAYOUTS // max(1, sample.count()))
@@ -80,28 +81,15 @@ def parsed_pages(htmls: pa.Array) -> list[list[Block]]:
 
 
 def _training_rows(layouts: int, batch: pa.RecordBatch) -> Columns:
-    examples = []
+    inputs, labels = [], []
     for page_id, blocks in zip(batch["doc_id"].to_pylist(), parsed_pages(batch["text"])):
-        random = np.random.default_rng(page_id % (1 << 64))
-        examples += _examples(blocks, random)
-        if paragraphs := [block.text for block in blocks if block.link_share < 0.5] or [block.text for block in blocks]:
-            for _ in range(layouts):
-                examples += _examples(parse_blocks(page_features.rearranged_page(paragraphs, random)), random)
-    return [inputs.tobytes() for inputs, _ in examples], [labels.tobytes() for _, labels in examples]
-
-
-def _examples(blocks: list[Block], random: np.random.Generator) -> Iterator[Example]:
-    """A run of a page's blocks with its marks, and one without its content marks or without any."""
-    marked = zones(blocks)
-    labels = page_features.declared_labels(marked)
-    if labels is None:
-        return
-    words, anonymous = word_vectors(blocks), random.random() < 0.6
-    unmarked = np.full_like(marked, Zone.UNMARKED) if anonymous else np.minimum(marked, Zone.UNMARKED)
-    for structure in structure_vectors(blocks, marked), structure_vectors(blocks, unmarked, anonymous):
-        first = np.clip(random.integers(len(blocks)) - _TRAINING_BLOCKS // 2, 0, max(0, len(blocks) - _TRAINING_BLOCKS))
-        run = slice(first, first + _TRAINING_BLOCKS)
-        yield np.hstack([structure[run], words[run]]), labels[run]
+        draw, declared = random.Random(page_id), Outline(blocks).zones() == Zone.ARTICLE
+        labelled = [rearranged(blocks, draw) for _ in range(layouts if blocks else 0)]
+        for page, is_main in [(blocks, declared), *labelled] if declared.any() else labelled:
+            first = draw.choice([0, max(0, len(page) - _TRAINING_BLOCKS)])
+            inputs.append(block_vectors([page])[first : first + _TRAINING_BLOCKS].tobytes())
+            labels.append(is_main[first : first + _TRAINING_BLOCKS].tobytes())
+    return inputs, labels
 
 
 def _extract(labeller: BidirectionalLstm | None, batch: pa.RecordBatch) -> Columns:
@@ -109,9 +97,7 @@ def _extract(labeller: BidirectionalLstm | None, batch: pa.RecordBatch) -> Colum
     offsets = offsets_of([len(blocks) for blocks in pages])
     is_content = np.ones(offsets[-1], bool)
     if labeller and offsets[-1]:
-        structure = np.vstack([structure_vectors(blocks, zones(blocks)) for blocks in pages if blocks])
-        words = word_vectors([block for blocks in pages for block in blocks])
-        is_content = labeller.probabilities(np.hstack([structure, words]), offsets) >= 0.5
+        is_content = labeller.probabilities(block_vectors(pages), offsets) >= 0.5
     kept = [list(compress(blocks, chosen)) for blocks, chosen in zip(pages, np.split(is_content, offsets[1:-1]))]
     texts = ["\n".join(block.text for block in blocks) for blocks in kept]
     return batch["doc_id"], batch["url"], texts, list(map(len, texts)), np.diff(offsets), list(map(len, kept))

@@ -20,8 +20,6 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
 
-_PATH_ELEMENTS = 12
-
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|<!--.*?(?:-->|\Z)|<[!?][^>]*>?""", re.S
 )
@@ -39,10 +37,10 @@ class Element:
     parent: Element | None
     hidden: bool
 
-    def path(self) -> list[Element]:
+    def path(self, length: int) -> list[Element]:
         """This element and its nearest ancestors."""
         path = [self]
-        while path[-1].parent and len(path) < _PATH_ELEMENTS:
+        while path[-1].parent and len(path) < length:
             path.append(path[-1].parent)
         return path
 

@@ -1,164 +1,64 @@
-"""What the block labeller reads, and the training labels that well-marked pages give for free."""
+"""The vectors that the block labeller reads."""
 
-import re
 import zlib
-from collections import Counter
 from collections.abc import Sequence
-from enum import IntEnum
 from functools import lru_cache
-from html import escape
 
 import numpy as np
 import pyarrow as pa
 
 from hiremarts.llm import arrays
-from hiremarts.llm.html_blocks import Block, Element
+from hiremarts.llm.html_blocks import Block
+from hiremarts.llm.page_outline import Outline, Zone, name_words
 
-PATH_BUCKETS, WORD_BUCKETS = 64, 32
+_PATH_ELEMENTS = 12
+_TAG_BUCKETS, _NAME_BUCKETS, _WORD_BUCKETS = 56, 8, 32
 
-# Tags, and words in class names, ids and roles, with which authors mark the parts of a page.
-FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright discussion foot footer gdpr legal login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond "
-    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-CONTENT_WORDS = frozenset("article content entry main post story".split())
-# A name with one of these, such as "has-sidebar", describes the layout around a part and not the part.
-LAYOUT_WORDS = frozenset("and category has layout no tag with without".split())
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
+    """A row per block of all pages: its hashed tag path, its place in its page, and its hashed words."""
+    blocks = [block for page in pages for block in page]
+    places = np.vstack([_place_vectors(Outline(page)) for page in pages if page])
+    return np.hstack([_path_vectors(blocks), places, _word_vectors(blocks)])
 
 
-class Zone(IntEnum):
-    """What the markup above a block declares it to be."""
-
-    FURNITURE = 0
-    UNMARKED = 1
-    CONTENT = 2
-    ARTICLE = 3
-
-
-def zones(blocks: Sequence[Block]) -> np.ndarray:
-    """Each block's zone. Everything inside furniture is furniture, such as a comment's own article element."""
-    known: dict[Element | None, Zone] = {None: Zone.UNMARKED}
-    for block in blocks:
-        element, unknown = block.element, []
-        while element not in known:
-            unknown.append(element)
-            element = element.parent
-        for element in reversed(unknown):
-            known[element] = _zone(element.tag, element.names, known[element.parent])
-    return np.array([known[block.element] for block in blocks], np.int64)
+def _path_vectors(blocks: Sequence[Block]) -> np.ndarray:
+    vectors = np.zeros((len(blocks), _TAG_BUCKETS + _NAME_BUCKETS), np.float32)
+    for row, block in enumerate(blocks):
+        steps = tuple((element.tag, element.names) for element in block.element.path(_PATH_ELEMENTS))
+        vectors[row, _path_buckets(steps)] = 0.25
+    return vectors
 
 
 @lru_cache(maxsize=4096)
-def _zone(tag: str, names: tuple[str, ...], outer: Zone) -> Zone:
-    if tag in ("html", "body"):
-        return outer
-    if tag == "main":
-        return max(outer, Zone.CONTENT)
-    words = {word for name in map(_words, names) if LAYOUT_WORDS.isdisjoint(name) for word in name}
-    is_page_header = (tag == "header" or "header" in words) and outer < Zone.CONTENT
-    if outer == Zone.FURNITURE or tag in FURNITURE_TAGS or words & FURNITURE_WORDS or is_page_header:
-        return Zone.FURNITURE
-    if tag == "article":
-        return Zone.ARTICLE
-    return max(outer, Zone.CONTENT) if words & CONTENT_WORDS else outer
-
-
-def _words(name: str) -> list[str]:
-    return [word.lower() for word in _NAME_WORD.findall(name)]
-
-
-def declared_labels(marked: np.ndarray) -> np.ndarray | None:
-    """Which blocks lie in a page's most specific content zone, or None if it declares none."""
-    return marked == marked.max() if len(marked) and marked.max() >= Zone.CONTENT else None
-
+def _path_buckets(steps: tuple[tuple[str, tuple[str, ...]], ...]) -> np.ndarray:
+    """Names are hashed apart from tags, so that an unheard-of class name cannot pass for a tag."""
+    tags = [tag for tag, _ in steps]
+    of_tags = (zlib.crc32(token.encode()) % _TAG_BUCKETS for token in (*tags, f"leaf {tags[0]}"))
+    words = (word for _, names in steps for name in names for word in name_words(name))
+    return np.array([*of_tags, *(_TAG_BUCKETS + zlib.crc32(word.encode()) % _NAME_BUCKETS for word in words)])
 
-def structure_vectors(blocks: Sequence[Block], marked: np.ndarray, anonymous: bool = False) -> np.ndarray:
-    """Per block of one page: its hashed tag path, its zone, and its size beside that of its neighbours.
 
-    With ``anonymous``, the path reads as if the page were built from nameless ``div`` elements.
-    """
-    path = np.zeros((len(blocks), PATH_BUCKETS), np.float32)
-    for row, block in enumerate(blocks):
-        steps = tuple((element.tag, element.names) for element in block.element.path())
-        path[row, _path_buckets(steps, anonymous)] = 0.25
-
-    lengths = np.array([len(block.text) for block in blocks])
-    links = np.array([block.link_share for block in blocks])
-    containers = [id(_container(block.element)) for block in blocks]
-    prose = Counter()
-    for container, length in zip(containers, lengths * (1 - links)):
-        prose[container] += length
-    best = marked.max(initial=Zone.UNMARKED)
+def _place_vectors(outline: Outline) -> np.ndarray:
+    blocks, zones = outline.blocks, outline.zones()
+    holders = [block.element.parent or block.element for block in blocks]
     measures = [
-        *(marked == zone for zone in Zone),
-        marked < best,
-        np.log1p(lengths) / 8,
-        links,
-        np.array([prose[container] for container in containers]) / max(1, prose.total()),
-        arrays.changes(np.array(containers)),
+        *(zones == zone for zone in Zone),
+        zones < zones.max(initial=Zone.UNMARKED),
+        outline.under(outline.densest),
+        outline.under(outline.densest_titled),
+        [outline.prose[holder] / outline.total for holder in holders],
+        arrays.changes(np.array([id(holder) for holder in holders])),
+        np.log1p([len(block.text) for block in blocks]) / 8,
+        [block.link_share for block in blocks],
     ]
-    return np.hstack([path, np.array(measures, np.float32).T])
-
-
-def _container(element: Element) -> Element:
-    return element if element.tag in ("", "body", "div", "td") else element.parent
+    return np.array(measures, np.float32).T
 
 
-@lru_cache(maxsize=4096)
-def _path_buckets(steps: tuple[tuple[str, tuple[str, ...]], ...], anonymous: bool) -> np.ndarray:
-    if anonymous:
-        telling = FURNITURE_TAGS | {"article", "header", "main", "section"}
-        steps = tuple(("div" if tag in telling else tag, ()) for tag, _ in steps)
-    tags = [tag for tag, _ in steps]
-    tokens = [*tags, f"leaf {tags[0]}", " in ".join(tags[:2])]
-    tokens += (f".{word}" for _, names in steps for name in names for word in _words(name))
-    return np.array([zlib.crc32(token.encode()) % PATH_BUCKETS for token in tokens])
-
-
-def word_vectors(blocks: Sequence[Block]) -> np.ndarray:
-    """Per block, the share of its words in each hash bucket."""
+def _word_vectors(blocks: Sequence[Block]) -> np.ndarray:
+    """The share of each block's words in each hash bucket, damped for blocks with few words."""
     data, offsets = arrays.flat_bytes(pa.array([block.text for block in blocks], pa.large_string()))
     words = arrays.find_words(data != 0x20, offsets)
-    buckets = (arrays.hash_words(data, words) >> np.uint64(32)).astype(np.int64) % WORD_BUCKETS
-    counts = np.bincount(arrays.owners(words.bounds) * WORD_BUCKETS + buckets, minlength=len(blocks) * WORD_BUCKETS)
-    return (counts.reshape(-1, WORD_BUCKETS) / np.diff(words.bounds)[:, None]).astype(np.float32)
-
-
-def rearranged_page(paragraphs: Sequence[str], random: np.random.Generator) -> str:
-    """A page in a random common layout, filled with the given text, so that training sees more than one site's."""
-
-    def pick(options: Sequence):
-        return options[random.integers(len(options))]
-
-    def text(most_words: int | None = None) -> str:
-        return escape(" ".join(pick(paragraphs).split()[: most_words and random.integers(1, most_words + 1)]))
-
-    def some(part, least: int, most: int) -> str:
-        return "".join(part() for _ in range(random.integers(least, most + 1)))
-
-    def links() -> str:
-        return f"<ul>{some(lambda: f'<li><a>{text(4)}</a>', 1, 8)}</ul>"
-
-    def furniture() -> str:
-        tag = pick([*sorted(FURNITURE_TAGS), *["div"] * 6, "section"])
-        name = "" if tag in FURNITURE_TAGS else pick(sorted(FURNITURE_WORDS))
-        entries = some(lambda: f"<div><p>{text(60)}</p></div>", 1, 4)
-        return f"<{tag} class='{name}'>{pick([links(), links(), text(20), f'<p>{text()}</p>', entries])}</{tag}>"
-
-    def prose() -> str:
-        listed = f"<ul>{some(lambda: f'<li>{text(12)}', 1, 4)}</ul>"
-        others = [listed, f"<h2>{text(8)}</h2>", f"<blockquote>{text()}</blockquote>", f"<div>{text()}</div>"]
-        others += [f"<p>{text(9)} <a>{text(6)}</a>", f"<table><tr><td>{text(2)}<td>{text(2)}</table>", furniture()]
-        return pick([*others, f"<p><a>{text(6)}</a>", f"<p>{text(3)}"]) if random.random() < 0.4 else f"<p>{text()}</p>"
-
-    tag, name = pick([("article", ""), ("main", ""), ("div", pick(sorted(CONTENT_WORDS)))])
-    main = f"<{tag} class='{name}'>{some(lambda: f'<h1>{text(10)}</h1>', 0, 1)}{some(prose, 1, 12)}</{tag}>"
-    before, after = (
-        some(lambda: pick([furniture(), furniture(), links(), f"<div>{text(8)}</div>"]), 0, 3) for _ in range(2)
-    )
-    return pick(["<html><body>", "<html><body><div>", ""]) + (before + main + after if random.random() < 0.85 else main)
+    buckets = (arrays.hash_words(data, words) >> np.uint64(32)).astype(np.int64) % _WORD_BUCKETS
+    counts = np.bincount(arrays.owners(words.bounds) * _WORD_BUCKETS + buckets, minlength=len(blocks) * _WORD_BUCKETS)
+    return (counts.reshape(-1, _WORD_BUCKETS) / (np.diff(words.bounds)[:, None] + 5)).astype(np.float32)
