@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -24,7 +23,10 @@ _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|<!--.*?(?:-->|\Z)|<[!?][^>]*>?""", re.S
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_MAY_HIDE = re.compile("hidden|none", re.I)
 _END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I) for tag in UNSHOWN_TAGS}
 
 
@@ -90,7 +92,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if not self._current.hidden:
-            self._parts.append(decoded := unescape(text))
+            self._parts.append(decoded := unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
             if self._in_link:
                 self._linked += len(decoded.strip())
 
@@ -101,7 +103,8 @@ class _Page:
             self._parts, self._linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
-        names, hidden = _described(attributes) if attributes else ((), False)
+        matters = attributes and (tag in BLOCK_TAGS or _MAY_HIDE.search(attributes))
+        names, hidden = _described(attributes) if matters else ((), False)
         if tag in BLOCK_TAGS:
             self.end_block()
             while self._current.tag == "p" or self._current.tag in IMPLIED_ENDS.get(tag, ()):
@@ -129,7 +132,6 @@ class _Page:
         return tag
 
 
-@lru_cache(maxsize=4096)
 def _described(attributes: str) -> tuple[tuple[str, ...], bool]:
     """An element's names, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

@@ -52,6 +52,7 @@ def labeller(spark):
         ("<div title='a>b'>1 < 2</div>3<div>4</span></div></div>", ["1 < 2", "3", "4"]),
         ("<p>a<span hidden>b<span>c</span>d</span>e<div style='display: none'><p>f</div>g", ["ae", "g"]),
         ("<ul><li hidden>a<li>b</ul><svg/><noscript>c<script>d", ["b", "c"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="overlong references"),
         ("<p>cut off <a href='x", ["cut off"]),
     ],
 )
