@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from hiremarts.operators.joins import lookup, row_position
 from hiremarts.operators.keyed import require_values
-from hiremarts.operators.skew import within_broadcast_limit
+from hiremarts.operators.skew import materialize_if_large, within_broadcast_limit
 from hiremarts.session import literal_table
-from hiremarts.storage import materialize
 
 _RANGES = 32
 _FINE_RANGE_BITS = 12
@@ -21,10 +20,10 @@ _MOST_SLOTS = 1 << 24
 
 
 class KeySet:
-    """The distinct values of a one-column table, stored once for all the tables that it narrows."""
+    """The distinct values of a one-column table, prepared once for all the tables that they narrow."""
 
     def __init__(self, keys: DataFrame):
-        self.keys = materialize(require_values(keys.toDF("key"), "key").distinct())
+        self.keys = materialize_if_large(require_values(keys.toDF("key"), "key").distinct())
 
     def narrow(self, scan: DataFrame, link: str) -> DataFrame:
         """The rows of a source table whose ``link`` is in the set, whatever the size of either.
@@ -42,11 +41,14 @@ class KeySet:
 
         If the set is too large to broadcast, the rows that the filter rules out pass without being shuffled.
         """
-        listed = scan[key] == self.keys["key"]
+
+        def unlisted(rows: DataFrame) -> DataFrame:
+            return rows.alias("own").join(self.keys.alias("listed"), F.expr(f"own.`{key}` = listed.key"), "left_anti")
+
         if within_broadcast_limit(self.keys):
-            return scan.join(self.keys, listed, "left_anti")
+            return unlisted(scan)
         in_doubt = self._may_hold(F.col(key)).eqNullSafe(True)
-        return scan.where(~in_doubt).union(scan.where(in_doubt).join(self.keys, listed, "left_anti"))
+        return scan.where(~in_doubt).union(unlisted(scan.where(in_doubt)))
 
     def _may_hold(self, value: Column) -> Column:
         slots, marks = self._marks

@@ -101,6 +101,8 @@ def hot_values(rows: DataFrame, value: Column) -> list:
     They are remembered by the optimized plan, so a source column is measured once, whichever job, projection or
     stream batch asks for it.
     """
+    if within_broadcast_limit(rows):
+        return []
     values = rows.select(value.alias("value"))
     plan = values._jdf.queryExecution().optimizedPlan().semanticHash(), input_bytes(values), values.dtypes[0]
     known = _known_hot_keys.get(plan)

@@ -97,7 +97,7 @@ def refresh_changed_keys(
     """
     require_safe_name(schema, "target")
     tables = open_source(spark, source)
-    narrowed = narrowed_to_applications(tables, touched_applications(spark, tables, last_run))
+    narrowed = narrowed_to_applications(tables, materialize(touched_applications(spark, tables, last_run)))
     return refresh_and_read(spark, QUALIFIED_APLS, narrowed, target, schema)
 
 

@@ -66,7 +66,8 @@ def refresh_mart(
     apart = [run_column] if run_column else []
     merged = mart.merged(spark, mart.fetch(spark, source), *apart)
     if run_column or may_refuse(merged, mart.fields):
-        merged = materialize(merged)
+        # In order of run, each run's upsert can skip the pages of the others.
+        merged = materialize(merged.sortWithinPartitions(run_column) if run_column else merged)
     rows, refused = conform(merged, mart.fields, keep=apart)
 
     rows_refused = 0 if refused is None else refused_rows(warehouse, schema, mart.name).upsert(_described(refused))

@@ -80,7 +80,7 @@ class Source:
         """The same source, from which these further tables can be read."""
         changed = copy.copy(self)
         changed.own_schemas = {**self.own_schemas, **schemas}
-        changed._tables = {name: rows for name, rows in self._tables.items() if name not in self.own_schemas}
+        changed._tables = dict(self._tables)
         return changed
 
     def fetching(self, needs: Mapping[str, Need]) -> Source:

@@ -12,7 +12,7 @@ import pytest
 from hiremarts import catalog, history, models, reports
 from hiremarts.cli import LIVE_TABLES, main
 from hiremarts.marts import NPS
-from tests.tables import ONE_TENANT, write_tables
+from tests.tables import ONE_TENANT, OPENING, write_tables
 
 
 @pytest.fixture
@@ -37,7 +37,7 @@ def test_a_refresh_prints_its_reply_and_sets_the_exit_code(places, capsys, tenan
     assert json.loads(capsys.readouterr().out)["jobStatus"] == status
 
 
-def test_a_report_from_the_nightly_marts(places, warehouse, tmp_path, capsys):
+def test_a_report_from_the_nightly_marts_and_a_purge_of_them(places, warehouse, tmp_path, capsys):
     main(["refresh-all", *places])
     assert [json.loads(line)["row_count"] for line in capsys.readouterr().out.splitlines()] == [2, 1, 1, 1]
     output = tmp_path / "report"
@@ -45,6 +45,10 @@ def test_a_report_from_the_nightly_marts(places, warehouse, tmp_path, capsys):
     main(["run", "nps_rolling_by_unit", *places[:2], *options])
     assert pq.read_table(output)["score"].to_pylist() == [100.0]
 
+    hidden = write_tables(tmp_path / "later", {"opening": [OPENING | {"confidential": True}]})
+    main(["purge", "--tenant", "acme", "--source", hidden, *places[2:]])
+    assert json.loads(capsys.readouterr().out) == {"nps": 2, "qualified_apls": 1, "rejected_apls": 1}
+
 
 def test_a_stream_catches_up(places, warehouse, tmp_path):
     write_tables(tmp_path / "feeds" / "evaluation", {"evaluation": ONE_TENANT["evaluation"]})

@@ -149,6 +149,8 @@ def test_a_version_opens_only_when_a_conformed_value_changes(spark, warehouse):
 def test_a_mart_declared_by_query_text_reads_its_tenants_own_table(spark, warehouse, visit_folders):
     plans.refresh_tenant(spark, VISITS, visit_folders, "acme", warehouse, "acme")
     assert rows_of(VISITS.stored(warehouse, "acme")) == [(1, 2, "{x}")]
+    in_memory = Source(visit=literal_table(spark, [(5, "on site")], VISITS.tables["visit"]))
+    assert rows_of(VISITS.build(spark, in_memory)) == [(5, 1, "{x}")]
 
 
 @pytest.mark.parametrize(
