@@ -17,6 +17,7 @@ from hiremarts.llm.quotient_filter import CountingQuotientFilter
 from hiremarts.llm.tables import lower_ascii, texts_by_id, written
 from hiremarts.llm.tasks import Batches, Columns, map_batches, map_partitions
 from hiremarts.operators.joins import lookup
+from hiremarts.operators.key_sets import KeySet
 
 _FILTER_ENTRIES = 1 << 20
 _FILTERS_PER_MERGE = 256
@@ -52,7 +53,7 @@ def exact_duplicates(
     routed = lookup(digests.select("doc_id", "fingerprint"), repeated, "fingerprint", spread_by="doc_id")
 
     normalised = (lower_ascii("text") if ignore_case else F.col("text")).cast("binary").alias("content")
-    suspects = written(texts.join(written(routed), "doc_id").select("doc_id", "fingerprint", normalised))
+    suspects = written(KeySet(routed.select("doc_id")).narrow(texts, "doc_id").select("doc_id", normalised))
     keep_id = F.coalesce("keep_id", "doc_id")
     return digests.join(_verified(suspects), "doc_id", "left").select(
         "doc_id",
@@ -110,6 +111,6 @@ def _merge_filters(low_bits: int, batches: Batches) -> Iterator[Columns]:
 
 def _verified(suspects: DataFrame) -> DataFrame:
     """Each suspect's group by its bytes. Copies are counted before the shuffle, and a large group joins salted."""
-    same = ["fingerprint", "content"]
-    groups = suspects.groupBy(*same).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return lookup(suspects, groups, same, spread_by="doc_id").select("doc_id", "keep_id", "group_size")
+    same, sized = ["size", "content"], suspects.withColumn("size", F.length("content"))
+    groups = sized.groupBy(*same).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    return lookup(sized, groups, same, spread_by="doc_id").select("doc_id", "keep_id", "group_size")
