@@ -14,6 +14,7 @@ from hiremarts.llm import warc_records
 from hiremarts.llm.tables import column, one_row_per_id, written
 from hiremarts.llm.tasks import BATCH_BYTES, Batches, Columns, map_batches, map_partitions
 from hiremarts.operators.joins import lookup
+from hiremarts.operators.key_sets import KeySet
 from hiremarts.storage import StoragePath
 
 _RECORDS = (
@@ -68,7 +69,7 @@ def write_archives(
     )
     captures = one_row_per_id(chosen, "page_id", "payload")
     revisits = written(find_revisits(captures, min_bytes))
-    responses = captures.join(revisits, "page_id", "left_anti")
+    responses = KeySet(revisits.select("page_id")).exclude(captures, "page_id")
     records = responses.unionByName(revisits.withColumn("payload", F.lit(b"")), allowMissingColumns=True)
 
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
