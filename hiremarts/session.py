@@ -21,6 +21,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and stream batches repeat the same steps, so their generated code is kept and shared among sessions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark renders a plan as text whenever adaptive execution changes it.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
