@@ -20,7 +20,8 @@ def plain_sql(job: Callable) -> str | None:
 
 def _expanded(path: Path) -> str:
     def subquery(placeholder: re.Match) -> str:
-        (named,) = Path(__file__).parent.glob(f"*/sql/{placeholder[1]}.sql")
+        beside = path.with_name(f"{placeholder[1]}.sql")
+        (named,) = [beside] if beside.exists() else Path(__file__).parent.glob(f"*/sql/{beside.name}")
         return f"(\n{_expanded(named)}\n)"
 
     return _PLACEHOLDER.sub(subquery, path.read_text(encoding="utf-8").strip())
