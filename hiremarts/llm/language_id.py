@@ -139,14 +139,14 @@ def _models(table: pa.Table, counts: pa.ChunkedArray, order: int) -> dict[str, K
 
 
 def _calibrate(unseen: DataFrame, models: LanguageModels) -> dict[str, Usual]:
-    """Regress each language's squared deviations on the inverse of the text length."""
+    """Regress each language's squared deviations on the inverse of the text length. Copies of a text count once."""
     known = unseen.where(F.col("lang").isin(list(models.models)))
     scored = map_batches(known, partial(_own_entropy, models), "lang string, bits double, length long")
     bits, inverse = F.col("bits"), 1 / F.col("length")
     moments = [F.count("*"), F.avg(bits), F.var_pop(bits), F.avg(inverse), F.var_pop(inverse)]
     moments += [F.covar_pop(inverse, bits), F.covar_pop(inverse, bits * bits)]
     usual = {}
-    for lang, *values in scored.where("length > 0").groupBy("lang").agg(*moments).collect():
+    for lang, *values in scored.where("length > 0").distinct().groupBy("lang").agg(*moments).collect():
         texts, mean, variance, mean_inverse, inverse_variance, with_bits, with_squares = values
         slope = (with_squares - 2 * mean * with_bits) / inverse_variance if inverse_variance else 0.0
         # Long texts vary too, so length is credited with no more than half of the variance.
