@@ -19,6 +19,8 @@ from hiremarts.llm.tables import texts_by_id, written
 from hiremarts.llm.tasks import Batches, Columns, in_slices, map_batches, map_partitions
 from hiremarts.llm.tokenization import encoder_for
 
+# The more text at once, the more of its words are repeats that need no encoding.
+_TOKENISED_AT_ONCE = 40 << 20
 _PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
@@ -79,8 +81,7 @@ def _tokenise(definition: str, end_id: int, stored_as: np.dtype, batches: Batche
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     part, total = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        slices = list(in_slices([batch]))
+    for slices in _gathered(in_slices(batches)):
         for rows, (ids, offsets) in zip(slices, encoder_for(definition).encode([rows["text"] for rows in slices])):
             ids, offsets = np.insert(ids, offsets[1:], end_id).astype(stored_as), offsets + np.arange(len(offsets))
             places, sizes = total + offsets[:-1], np.diff(offsets)
@@ -88,6 +89,18 @@ def _tokenise(definition: str, end_id: int, stored_as: np.dtype, batches: Batche
             total += len(ids)
 
 
+def _gathered(batches: Batches) -> Iterator[list[pa.RecordBatch]]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _TOKENISED_AT_ONCE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _cut(bases: dict[int, int], width: int, stored_as: np.dtype, batch: pa.RecordBatch) -> Columns:
     sizes = batch["doc_tokens"].to_numpy()
     begins = batch["place"].to_numpy() + [bases[part] for part in batch["part"].to_pylist()]

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from hiremarts.session import session_settings
 from hiremarts.storage import materialize
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Every batch on its way to Python is held several times outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def column(name: str) -> Column:
@@ -23,7 +27,7 @@ def lower_ascii(text: Column | str) -> Column:
 
 def written(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and return a scan of them. The shuffle files behind them are freed."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with session_settings(rows.sparkSession, _FRUGAL_SETTINGS):
         return materialize(rows)
 
 

@@ -37,6 +37,7 @@ def map_partitions(rows: DataFrame, task: Callable[[Batches], Iterable[Columns]]
             arrays = [_typed(value, field.type) for value, field in zip(values, arrow_schema, strict=True)]
             if len(arrays[0]):
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, columns)
 
