@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from hiremarts.operators.joins import lookup, row_position
 from hiremarts.operators.keyed import require_values
-from hiremarts.operators.skew import materialize_if_large, within_broadcast_limit
+from hiremarts.operators.skew import within_broadcast_limit
 from hiremarts.session import literal_table
+from hiremarts.storage import materialize
 
 _RANGES = 32
 _FINE_RANGE_BITS = 12
@@ -20,10 +21,11 @@ _MOST_SLOTS = 1 << 24
 
 
 class KeySet:
-    """The distinct values of a one-column table, prepared once for all the tables that they narrow."""
+    """The values of a one-column table, prepared once for all the tables that they narrow."""
 
     def __init__(self, keys: DataFrame):
-        self.keys = materialize_if_large(require_values(keys.toDF("key"), "key").distinct())
+        listed = require_values(keys.toDF("key"), "key")
+        self.keys = listed if within_broadcast_limit(listed) else materialize(listed.distinct())
 
     def narrow(self, scan: DataFrame, link: str) -> DataFrame:
         """The rows of a source table whose ``link`` is in the set, whatever the size of either.

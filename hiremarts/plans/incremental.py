@@ -57,7 +57,7 @@ def narrowed_to_applications(tables: Source, keys: DataFrame) -> Source:
     """The source with only what the funnel mart reads for these applications. Nothing else reaches an aggregate."""
     chosen = KeySet(keys)
     applications = chosen.narrow(tables["application"], "app_id")
-    parents = materialize_if_large(applications.select("opening_id", "applicant_id"))
+    parents = materialize(applications.select("opening_id", "applicant_id"))
     openings, applicants = (KeySet(parents.select(link)) for link in parents.columns)
     links = {
         "application_state_history": (chosen, "app_id"),
