@@ -2,12 +2,13 @@
 
 import gzip
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremarts.llm import warc_records
@@ -19,26 +20,29 @@ from hiremarts.storage import StoragePath
 
 _RECORDS = (
     "page_id long, record_id string, record_type string, url string, date string, payload_digest string, "
-    "refers_to_record string, payload binary"
+    "refers_to_record string, http_header binary, payload binary"
 )
 _GZIP_FORMAT = 31
+_RECORD_START = "WARC/1."
 
 
 def find_revisits(captures: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """The rows of (page_id, url, payload) whose payload, of at least ``min_bytes``, a smaller page id has too.
+    """The rows of (page_id, url, date, http_header, payload) whose payload an earlier capture has too.
+
+    Of captures at one time, that with the smallest id is the earliest. Payloads under ``min_bytes`` do not count.
 
     Only headers are shuffled. They are reduced to one original per digest within each task first, and a payload
     with very many captures joins its original salted. A second hash keeps crafted SHA-1 collisions apart.
     """
     sized = captures.where(F.length("payload") >= min_bytes).withColumn("check", F.xxhash64("payload"))
-    schema = "page_id long, url string, check long, payload_bytes long, payload_digest string"
+    schema = "page_id long, url string, date string, http_header binary, check long, payload_bytes long, payload_digest string"
     headers = written(map_batches(sized, _headers, schema, sized_by="payload"))
     same = ["payload_digest", "check"]
-    originals = headers.groupBy(*same).agg(
-        F.min("page_id").alias("refers_to"), F.min_by("url", "page_id").alias("refers_to_url"), F.count("*").alias("n")
-    )
-    resolved = lookup(headers, originals.where("n > 1"), same, spread_by="page_id")
-    return resolved.where("page_id != refers_to").drop("check", "n")
+    earliest = F.min(F.struct(F.col("date").try_cast("timestamp"), "page_id", "url", "date"))
+    repeated = headers.groupBy(*same).agg(earliest.alias("first"), F.count("*").alias("n")).where("n > 1")
+    originals = repeated.select(*same, "first.page_id", "first.url", "first.date")
+    named = originals.toDF(*same, "refers_to", "refers_to_url", "refers_to_date")
+    return lookup(headers, named, same, spread_by="page_id").where("page_id != refers_to").drop("check")
 
 
 def write_archives(
@@ -55,9 +59,9 @@ def write_archives(
     """Write one record per page, with fresh headers, to ``.warc.gz`` files in the new ``folder``.
 
     Of pages with equal payloads of at least ``min_bytes``, that with the smallest id is a response and the others
-    revisit it. The payload column may be text or binary, so the result of ``resolve_revisits`` can be written anew.
-    Each record is a gzip member of its own and carries the id as ``WARC-Page-ID``. A file holds about
-    ``file_bytes`` of payload at most. Spark's writer commits the files, so a repeated task leaves no doubles.
+    revisit it. The payload column may be text or binary. Each record is a gzip member of its own and carries the id
+    as ``WARC-Page-ID``. A file holds about ``file_bytes`` of payload at most. Spark's writer commits the files, so a
+    repeated task leaves no doubles.
 
     A null payload is empty, a long one is stored whole, and a null URL becomes ``urn:page:<id>``. Rows without an
     id are left out, rows that share one count once, other columns are ignored, and an empty table gives no records.
@@ -67,28 +71,45 @@ def write_archives(
         column(url_col).cast("string").alias("url"),
         F.coalesce(column(payload_col).cast("binary"), F.lit(b"")).alias("payload"),
     )
-    captures = one_row_per_id(chosen, "page_id", "payload")
-    revisits = written(find_revisits(captures, min_bytes))
-    responses = KeySet(revisits.select("page_id")).exclude(captures, "page_id")
-    records = responses.unionByName(revisits.withColumn("payload", F.lit(b"")), allowMissingColumns=True)
+    fresh = {"date": _stamp(date), "http_header": F.lit(None).cast("binary")}
+    captures = one_row_per_id(chosen, "page_id", "payload").withColumns(fresh)
+    _write_records(_deduplicated(captures, min_bytes), folder, file_bytes)
 
-    stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    members = map_batches(records, partial(_members, stamp), "value binary", sized_by="payload")
-    writer = members.select(F.col("value").cast("string")).write
-    writer.option("maxRecordsPerFile", max(1, file_bytes // BATCH_BYTES)).text(str(folder), "none", lineSep="\0")
-    target = StoragePath(pages.sparkSession, folder)
-    for name in target.child_names():
-        if name.endswith(".txt"):
-            (target / name).move_to(target / f"{name.removesuffix('.txt')}.warc.gz")
+
+def deduplicate_archives(
+    spark: SparkSession, source: str, folder: str, *, min_bytes: int = 0, file_bytes: int = 128 << 20
+) -> None:
+    """Write the responses and revisits of any writer's archives to the new ``folder``, with each payload once.
+
+    Revisits are first resolved. Then the earliest capture of each payload becomes the response, whichever file held
+    it. Every capture keeps its URL, date and HTTP header, and gets fresh WARC headers and a new page id.
+
+    A revisit whose original is not in ``source`` stays one, with its reference. A record that occurs several times
+    is written once, one without a date gets the present, and other kinds, such as requests, are not carried over.
+    """
+    resolved = written(resolve_revisits(read_archives(spark, source)))
+    numbered = written(
+        resolved.withColumns({"page_id": F.monotonically_increasing_id(), "date": F.coalesce("date", _stamp(None))})
+    )
+    distinct = KeySet(written(_later_copies(numbered))).exclude(numbered, "page_id")
+    described = "page_id", "url", "date", "http_header"
+    whole = _deduplicated(distinct.where("payload IS NOT NULL").select(*described, "payload"), min_bytes)
+    reference = "payload_digest", "refers_to_record", F.lit(b"").alias("payload")
+    dangling = distinct.where("payload IS NULL").select(*described, *reference)
+    _write_records(whole.unionByName(dangling, allowMissingColumns=True), folder, file_bytes)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the ``.warc`` and ``.warc.gz`` files in ``folder``, as stored. A damaged file is an error.
 
-    A task holds one compressed file at a time. ``page_id`` is null in archives from other writers.
+    A gzipped file is streamed, so it may be of any size; a plain one must fit in a task. ``page_id`` is null in
+    archives from other writers, and a response that states no payload digest is given its own.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(str(folder))
-    return map_partitions(files.select("content"), _records, _RECORDS)
+    plain = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(str(folder))
+    # Spark never splits a gzipped file, so its "lines" reach one task in order, where they are joined again.
+    gzipped = spark.read.text(str(folder), lineSep=_RECORD_START, pathGlobFilter="*.warc.gz")
+    parts = plain.select("path", "content").union(gzipped.select("_metadata.file_path", F.col("value").cast("binary")))
+    return map_partitions(parts, _records, _RECORDS)
 
 
 def resolve_revisits(records: DataFrame, *, with_payload: bool = True) -> DataFrame:
@@ -99,7 +120,7 @@ def resolve_revisits(records: DataFrame, *, with_payload: bool = True) -> DataFr
     """
     sized = records.where(F.col("record_type").isin("response", "revisit"))
     sized = sized.withColumn("payload_bytes", F.length("payload").cast("long"))
-    stored = written(sized if with_payload else sized.drop("payload"))
+    stored = written(sized if with_payload else sized.drop("http_header", "payload"))
     content = ["payload_bytes", "payload"] if with_payload else ["payload_bytes"]
     responses, revisits = (stored.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
 
@@ -115,53 +136,95 @@ def resolve_revisits(records: DataFrame, *, with_payload: bool = True) -> DataFr
     return responses.unionByName(resolved.drop("original"), allowMissingColumns=True)
 
 
+def _stamp(date: datetime | None) -> Column:
+    return F.lit((date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+
+
+def _later_copies(records: DataFrame) -> DataFrame:
+    """The page ids of all but one occurrence of each record, as when crawls that are merged overlap."""
+    capture = F.to_json(F.struct("record_id", "url", "date", "payload_digest"))
+    named = records.where("record_id IS NOT NULL").select("page_id", capture.alias("capture"))
+    firsts = named.groupBy("capture").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return lookup(named, firsts, "capture", spread_by="page_id").where("page_id != first").select("page_id")
+
+
+def _deduplicated(captures: DataFrame, min_bytes: int) -> DataFrame:
+    """The captures as records to write. Only one that ``is_response`` keeps its payload."""
+    revisits = written(find_revisits(captures, min_bytes))
+    responses = KeySet(revisits.select("page_id")).exclude(captures, "page_id").withColumn("is_response", F.lit(True))
+    return responses.unionByName(revisits.withColumn("payload", F.lit(b"")), allowMissingColumns=True)
+
+
+def _write_records(records: DataFrame, folder: str, file_bytes: int) -> None:
+    members = map_batches(records, _members, "value binary", sized_by="payload")
+    writer = members.select(F.col("value").cast("string")).write
+    writer.option("maxRecordsPerFile", max(1, file_bytes // BATCH_BYTES)).text(str(folder), "none", lineSep="\0")
+    target = StoragePath(records.sparkSession, folder)
+    for name in target.child_names():
+        if name.endswith(".txt"):
+            (target / name).move_to(target / f"{name.removesuffix('.txt')}.warc.gz")
+
+
 def _headers(batch: pa.RecordBatch) -> Columns:
     payloads = batch["payload"].to_pylist()
     digests = [warc_records.base32_sha1(payload) for payload in payloads]
-    return batch["page_id"], batch["url"], batch["check"], [len(payload) for payload in payloads], digests
+    carried = (batch[name] for name in ("page_id", "url", "date", "http_header", "check"))
+    return *carried, [len(payload) for payload in payloads], digests
 
 
-def _record(date: str, row: dict) -> bytes:
-    digest = row["payload_digest"] or warc_records.base32_sha1(row["payload"])
+def _record(row: dict) -> bytes:
+    digest = warc_records.base32_sha1(row["payload"]) if row["is_response"] else row["payload_digest"]
     fields = {
         "WARC-Type": "response",
-        "WARC-Record-ID": warc_records.record_id(row["page_id"], digest, date),
-        "WARC-Date": date,
+        "WARC-Record-ID": warc_records.record_id(row["page_id"], digest, row["date"]),
+        "WARC-Date": row["date"],
         "WARC-Target-URI": warc_records.target_uri(row["page_id"], row["url"]),
         "WARC-Page-ID": row["page_id"],
-        "WARC-Payload-Digest": f"sha1:{digest}",
     }
+    if digest:
+        fields["WARC-Payload-Digest"] = f"sha1:{digest}"
+    if not row["is_response"]:
+        fields |= {"WARC-Type": "revisit", "WARC-Profile": warc_records.REVISIT_PROFILE}
+    if row.get("refers_to_record"):
+        fields["WARC-Refers-To"] = row["refers_to_record"]
     if row["refers_to"] is not None:
         fields |= {
-            "WARC-Type": "revisit",
-            "WARC-Profile": warc_records.REVISIT_PROFILE,
-            "WARC-Refers-To": warc_records.record_id(row["refers_to"], digest, date),
+            "WARC-Refers-To": warc_records.record_id(row["refers_to"], digest, row["refers_to_date"]),
             "WARC-Refers-To-Target-URI": warc_records.target_uri(row["refers_to"], row["refers_to_url"]),
-            "WARC-Refers-To-Date": date,
+            "WARC-Refers-To-Date": row["refers_to_date"],
         }
-    return warc_records.http_record(fields, row["payload_bytes"] or len(row["payload"]), row["payload"])
+    size = row["payload_bytes"] or len(row["payload"])
+    return warc_records.http_record(fields, size, row["payload"], row["http_header"])
 
 
-def _members(date: str, batch: pa.RecordBatch) -> Columns:
+def _members(batch: pa.RecordBatch) -> Columns:
     """A batch as one "line" for the text writer, whose line separator restores the zero byte that ends a member.
 
     That byte is the top of the member's size. After a record of 16 MB or more, an empty member supplies it.
     """
-    members = [zlib.compress(_record(date, row), 4, _GZIP_FORMAT) for row in batch.to_pylist()]
+    members = [zlib.compress(_record(row), 4, _GZIP_FORMAT) for row in batch.to_pylist()]
     if members[-1][-1]:
         members.append(gzip.compress(b"", mtime=0))
     return ([b"".join(members)[:-1]],)
 
 
+def _rejoined(lines: Iterable[bytes]) -> Iterator[bytes]:
+    for number, line in enumerate(lines):
+        yield _RECORD_START.encode() + line if number else line
+
+
 def _records(batches: Batches) -> Iterator[Columns]:
     held, size = [], 0
-    for archive in (content.as_py() for batch in batches for content in batch["content"]):
-        for fields, payload in warc_records.parse(archive):
-            page_id, digest = fields.get("warc-page-id"), fields.get("warc-payload-digest")
+    parts = (part for batch in batches for part in zip(batch["path"].to_pylist(), batch["content"]))
+    for _, of_file in groupby(parts, itemgetter(0)):
+        for fields, head, payload in warc_records.parse(_rejoined(content.as_py() for _, content in of_file)):
+            page_id = int(fields["warc-page-id"]) if fields.get("warc-page-id") else None
             described = (fields.get(f"warc-{name}") for name in ("record-id", "type", "target-uri", "date"))
-            digest = digest.rpartition(":")[2].upper() if digest else None
-            held.append((int(page_id) if page_id else None, *described, digest, fields.get("warc-refers-to"), payload))
-            size += len(payload) + sum(map(len, fields.values()))
+            digest = fields.get("warc-payload-digest", "").rpartition(":")[2].upper() or None
+            if not digest and fields.get("warc-type") == "response":
+                digest = warc_records.base32_sha1(payload)
+            held.append((page_id, *described, digest, fields.get("warc-refers-to"), head, payload))
+            size += len(head) + len(payload) + sum(map(len, fields.values()))
             if size >= BATCH_BYTES:
                 yield list(zip(*held))
                 held, size = [], 0

@@ -5,13 +5,14 @@ import io
 import re
 import uuid
 from base64 import b32encode
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from hashlib import sha1
 from urllib.parse import quote
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_HTML_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _UNFIT_FOR_HEADER = re.compile(r"[\s\x00-\x1f\x7f]")
 _END_OF_HTTP_HEADER = re.compile(rb"\r?\n\r?\n")
 
@@ -30,27 +31,31 @@ def target_uri(page_id: int, url: str | None) -> str:
     return _UNFIT_FOR_HEADER.sub(lambda found: quote(found[0]), url) if url else f"urn:page:{page_id}"
 
 
-def http_record(fields: Mapping[str, object], payload_bytes: int, payload: bytes) -> bytes:
-    """A record that holds an HTTP response. A revisit passes an empty ``payload`` and the length of the original."""
-    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % payload_bytes
-    block += payload
+def http_record(fields: Mapping[str, object], payload_bytes: int, payload: bytes, head: bytes | None = None) -> bytes:
+    """A record that holds a response. A revisit passes an empty ``payload`` and the length of the original.
+
+    ``head`` is the HTTP header as captured, empty for another protocol. By default it is that of an HTML page.
+    """
+    head = _HTML_HEAD % payload_bytes if head is None else head
+    block = head + payload
     fields = {
         **fields,
         "WARC-Block-Digest": f"sha1:{base32_sha1(block)}",
-        "Content-Type": "application/http; msgtype=response",
+        "Content-Type": "application/http; msgtype=response" if head else "application/octet-stream",
         "Content-Length": len(block),
     }
     header = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (header.encode(), block)
 
 
-def parse(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, by lower-case name, and the payload of each record of a plain or gzipped archive.
+def parse(archive: bytes | Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
+    """The fields, by lower-case name, the HTTP header and the payload of each record of a plain or gzipped archive.
 
-    Raises ValueError if a record is malformed, cut short or at odds with its block digest.
+    The archive may come in parts, cut anywhere, which are read only as they are needed. Raises ValueError if a
+    record is malformed, cut short or at odds with its block digest.
     """
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
+    stream = io.BufferedReader(_Parts([archive] if isinstance(archive, bytes) else archive), 1 << 16)
+    if stream.peek(1)[:1] == _GZIP_MAGIC[:1]:
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16)
     for version in stream:
         if not version.strip():
@@ -63,10 +68,27 @@ def parse(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         method, _, stated = fields.get("warc-block-digest", "").partition(":")
         if len(block) != length or (method == "sha1" and len(stated) == 32 and stated.upper() != base32_sha1(block)):
             raise ValueError(f"The WARC record {fields.get('warc-record-id')} is damaged")
+        head_bytes = 0
         if fields.get("content-type", "").startswith("application/http"):
             header_end = _END_OF_HTTP_HEADER.search(block)
-            block = block[header_end.end() :] if header_end else b""
-        yield fields, block
+            head_bytes = header_end.end() if header_end else length
+        yield fields, block[:head_bytes], block[head_bytes:]
+
+
+class _Parts(io.RawIOBase):
+    """Consecutive byte strings as one file."""
+
+    def __init__(self, parts: Iterable[bytes]):
+        self._parts, self._rest = filter(None, parts), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._parts, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
 
 
 def _fields(stream: io.BufferedIOBase) -> dict[str, str]:

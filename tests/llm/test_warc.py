@@ -1,6 +1,7 @@
 """Web archives: what is written, and that it reads back."""
 
 import gzip
+import random
 import zlib
 from base64 import b32encode
 from hashlib import sha1
@@ -8,7 +9,7 @@ from hashlib import sha1
 import pytest
 
 from hiremarts.llm import warc_records
-from hiremarts.llm.warc import read_archives, resolve_revisits, write_archives
+from hiremarts.llm.warc import deduplicate_archives, read_archives, resolve_revisits, write_archives
 from hiremarts.session import literal_table
 from tests.llm.corpus import by_id, made_odd
 
@@ -81,6 +82,70 @@ def test_revisits_from_another_writer_resolve_by_digest_or_not_at_all(spark, tmp
     assert dict(resolved.select("record_id", "payload").collect()) == {"a": b"body", "b": b"body", "c": None}
 
 
+def test_crawls_of_other_writers_are_merged_with_each_payload_once(spark, tmp_path):
+    # The crawls are made up.
+    image, missing = b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n", b"HTTP/1.0 404 Not Found\r\n\r\n"
+    body, digest = b"\x89PNG\xff", warc_records.base32_sha1(b"\x89PNG\xff")
+
+    def record(kind, name, second, head, payload=b"", **more):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": name, "WARC-Target-URI": name}
+        fields |= {"WARC-Date": f"2024-01-01T00:00:{second}Z"} if second else {}
+        fields |= {f"WARC-{field.replace('_', '-')}": value for field, value in more.items()}
+        return warc_records.http_record(fields, len(payload), payload, head)
+
+    late = record("response", "late", "01.5", image, body)
+    first = [late, record("revisit", "again", "09", missing, payload_digest=f"sha1:{digest}")]
+    second = [
+        late,
+        record("request", "asked", "01", b"GET / HTTP/1.1\r\n\r\n"),
+        record("response", "early", "01", image, body),
+        record("response", "dns", None, b"", b"a\n\nb"),
+        record("revisit", "lost", "02", missing, payload_digest="sha1:BB", refers_to="elsewhere"),
+    ]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "first.warc").write_bytes(b"".join(first))
+    (tmp_path / "in" / "second.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
+    deduplicate_archives(spark, tmp_path / "in", tmp_path / "out")
+
+    stored = read_archives(spark, tmp_path / "out")
+    found = by_id(stored.select("url", *stored.drop("url").columns))
+    assert {url: (row.record_type, row.http_header, row.payload) for url, row in found.items()} == {
+        "early": ("response", image, body),
+        "late": ("revisit", image, b""),
+        "again": ("revisit", missing, b""),
+        "dns": ("response", b"", b"a\n\nb"),
+        "lost": ("revisit", missing, b""),
+    }
+    assert found["late"].refers_to_record == found["again"].refers_to_record == found["early"].record_id
+    assert (found["lost"].payload_digest, found["lost"].refers_to_record) == ("BB", "elsewhere")
+    assert found["late"].date == "2024-01-01T00:00:01.5Z" and found["dns"].date
+
+
+def test_a_folder_without_archives_is_deduplicated_to_none(spark, tmp_path):
+    deduplicate_archives(spark, tmp_path, tmp_path / "out")
+    assert read_archives(spark, tmp_path / "out").isEmpty()
+
+
+def test_any_bytes_survive_being_streamed(spark, tmp_path):
+    draw, scraps = random.Random(0), [b"WARC/1.", b"WARC/1", b"WARC", b"W", b"\r\n", b"\xff", b"\0", b"\xef\xbb\xbf"]
+    pages = [(key, "u", b"".join(draw.choices(scraps, k=key**3))) for key in range(50)]
+    found = round_trip(literal_table(spark, pages, "page_id long, url string, html binary"), tmp_path / "out")
+    assert [(key, row.url, row.payload) for key, row in sorted(found.items())] == pages
+
+
+def test_an_archive_is_read_only_as_far_as_its_records_are_asked_for():
+    parts = iter([warc_records.http_record({"WARC-Type": "response"}, 4, b"body")] * 100_000)
+    assert next(warc_records.parse(parts))[2] == b"body" and len(list(parts)) > 99_000
+
+
+def test_a_gzipped_file_that_was_cut_short_is_an_error(spark, tmp_path):
+    member = gzip.compress(warc_records.http_record({"WARC-Type": "response"}, 4, b"body"))
+    # Cut on purpose.
+    (tmp_path / "cut.warc.gz").write_bytes(member + member[:40])
+    with pytest.raises(Exception, match="FAILED_READ_FILE|ValueError"):
+        read_archives(spark, tmp_path).collect()
+
+
 def test_a_damaged_archive_is_an_error():
     whole = warc_records.http_record({"WARC-Type": "response"}, 4, b"body")
     # Each is corrupted on purpose.
