@@ -3,7 +3,9 @@
 from hiremarts.plans.batches import eligible_key_batches
 from hiremarts.plans.incremental import (
     refresh_changed_keys,
+    refresh_touched_feedback,
     refresh_touched_positions,
+    refresh_touched_rejections,
     refresh_with_changes,
     touched_applications,
     touched_positions,
@@ -54,7 +56,9 @@ __all__ = [
     "refresh_rejected_apls",
     "refresh_tenant",
     "refresh_tenants",
+    "refresh_touched_feedback",
     "refresh_touched_positions",
+    "refresh_touched_rejections",
     "refresh_with_changes",
     "refused_rows",
     "touched_applications",

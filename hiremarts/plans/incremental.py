@@ -1,12 +1,14 @@
 """Refreshes that look at what changed: in the source since the last run, or in the mart through this one."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremarts.functions.times import moment
-from hiremarts.marts import POSITION, QUALIFIED_APLS, Mart
+from hiremarts.marts import NPS, POSITION, QUALIFIED_APLS, REJECTED_APLS, Mart
 from hiremarts.marts.eligibility import applications_at, positions_at
 from hiremarts.names import require_safe_name
 from hiremarts.operators.joins import restrict_to_keys
@@ -20,6 +22,18 @@ from hiremarts.storage import materialize
 
 DEFAULT_LAST_RUN = datetime(2025, 10, 1)
 
+# By table: the column of an application that leads to its rows there, and that table's own name for it.
+_LINKS = {
+    "application_state_history": ("app_id", "app_id"),
+    "application_exit": ("app_id", "application_id"),
+    "evaluation": ("app_id", "application_id"),
+    "req_positions": ("app_id", "application_id"),
+    "applicant_attributes": ("applicant_id", "applicant_id"),
+    "opening": ("opening_id", "opening_id"),
+    "open_state_hist": ("opening_id", "opening_id"),
+}
+_FUNNEL_DETAILS = tuple(name for name in _LINKS if name != "application_exit")
+
 
 def touched_applications(spark: SparkSession, source: SourceLike, since: datetime = DEFAULT_LAST_RUN) -> DataFrame:
     """The ids of applications with a time at or after ``since``.
@@ -53,22 +67,21 @@ def touched_positions(spark: SparkSession, source: SourceLike, since: datetime =
     return tables["req_positions"].select("pos_no").join(named, "pos_no", "left_semi")
 
 
-def narrowed_to_applications(tables: Source, keys: DataFrame) -> Source:
-    """The source with only what the funnel mart reads for these applications. Nothing else reaches an aggregate."""
+def narrowed_to_applications(tables: Source, keys: DataFrame, details: Sequence[str] = _FUNNEL_DETAILS) -> Source:
+    """The source with only these applications and their rows of the ``details``. Nothing else reaches an aggregate."""
     chosen = KeySet(keys)
     applications = chosen.narrow(tables["application"], "app_id")
     parents = materialize(applications.select("opening_id", "applicant_id"))
-    openings, applicants = (KeySet(parents.select(link)) for link in parents.columns)
-    links = {
-        "application_state_history": (chosen, "app_id"),
-        "evaluation": (chosen, "application_id"),
-        "req_positions": (chosen, "application_id"),
-        "applicant_attributes": (applicants, "applicant_id"),
-        "opening": (openings, "opening_id"),
-        "open_state_hist": (openings, "opening_id"),
-    }
-    details = {name: key_set.narrow(tables[name], link) for name, (key_set, link) in links.items()}
-    return tables.replacing(application=applications, **details)
+
+    @cache
+    def values_of(column: str) -> KeySet:
+        return chosen if column == "app_id" else KeySet(parents.select(column))
+
+    def narrowed(name: str) -> DataFrame:
+        column, link = _LINKS[name]
+        return values_of(column).narrow(tables[name], link)
+
+    return tables.replacing(application=applications, **{name: narrowed(name) for name in details})
 
 
 def narrowed_to_positions(tables: Source, keys: DataFrame) -> Source:
@@ -101,6 +114,36 @@ def refresh_changed_keys(
     return refresh_and_read(spark, QUALIFIED_APLS, narrowed, target, schema)
 
 
+def refresh_touched_feedback(
+    spark: SparkSession,
+    source: SourceLike,
+    target: TargetLike = None,
+    schema: str = DEFAULT_SCHEMA,
+    last_run: datetime = DEFAULT_LAST_RUN,
+) -> DataFrame:
+    """Refresh the feedback mart only for applications touched since ``last_run``, and return it as stored.
+
+    An edit of an opening, such as making it public, touches its applications too. Ratings have no time of their own,
+    so one that is given when nothing else changes waits for the next full refresh.
+    """
+    return _refresh_touched(spark, NPS, "evaluation", source, target, schema, last_run)
+
+
+def refresh_touched_rejections(
+    spark: SparkSession,
+    source: SourceLike,
+    target: TargetLike = None,
+    schema: str = DEFAULT_SCHEMA,
+    last_run: datetime = DEFAULT_LAST_RUN,
+) -> DataFrame:
+    """Refresh the rejections mart only for applications touched since ``last_run``, and return it as stored.
+
+    An edit of an opening, such as making it public, touches its applications too. Exits have no time of their own,
+    so one that is corrected when nothing else changes waits for the next full refresh.
+    """
+    return _refresh_touched(spark, REJECTED_APLS, "application_exit", source, target, schema, last_run)
+
+
 def refresh_touched_positions(
     spark: SparkSession,
     source: SourceLike,
@@ -135,6 +178,18 @@ def refresh_with_changes(
     return table.read().join(changes, mart.anchor).select(*mart.schema.names, "change_kind")
 
 
+def _refresh_touched(
+    spark: SparkSession, mart: Mart, detail: str, source: SourceLike, target: TargetLike, schema: str, since: datetime
+) -> DataFrame:
+    """The incremental refresh of a mart that reads applications, their openings and one ``detail`` table."""
+    require_safe_name(schema, "target")
+    tables = open_source(spark, source)
+    edited = _recent(tables["row_updates"], since, "updated_at").select("opening_id").distinct()
+    keys = touched_applications(spark, tables, since).union(applications_at(tables, edited).select("app_id"))
+    narrowed = narrowed_to_applications(tables, materialize(keys), ["opening", detail])
+    return refresh_and_read(spark, mart, narrowed, target, schema)
+
+
 def _recent(rows: DataFrame, since: datetime, *times: str) -> DataFrame:
     return rows.where(any_of([F.col(time) >= moment(since) for time in times]))
 

@@ -95,6 +95,31 @@ def test_only_touched_seats_are_rebuilt(spark, warehouse):
     assert POSITION.table(warehouse, "marts").version() == version
 
 
+@pytest.mark.parametrize(
+    "whole, incremental, value",
+    [
+        (plans.refresh_nps, plans.refresh_touched_feedback, "nps"),
+        (plans.refresh_rejected_apls, plans.refresh_touched_rejections, "int(rejection_code)"),
+    ],
+)
+def test_only_touched_applications_and_edited_openings_are_rebuilt(spark, warehouse, whole, incremental, value):
+    def state(number: int, changed_at, confidential: bool, edits: list) -> Source:
+        own = {1: {"last_status_change_date": changed_at}, 2: {}, 3: {"opening_id": 11}}
+        return OneTenant(
+            spark,
+            opening=[OPENING, OPENING | {"opening_id": 11, "confidential": confidential}],
+            application=[APPLICATION | {"app_id": key} | columns for key, columns in own.items()],
+            evaluation=[(key, key, 702, 9002, number, EARLIER, EARLIER) for key in own],
+            application_exit=[(key, 702, str(number), None) for key in own],
+            row_updates=edits,
+        )
+
+    whole(spark, state(5, EARLIER, True, []), warehouse)
+    edits = [(1, LAST_RUN, 11, None, None, None), (2, EARLIER, 10, None, None, None), (3, LAST_RUN, None, 10, 1, 1)]
+    stored = incremental(spark, state(9, LAST_RUN, False, edits), warehouse, last_run=LAST_RUN)
+    assert rows_of(stored.selectExpr("apl_id", value)) == [(1, 9), (2, 5), (3, 9)]
+
+
 def test_a_purge_takes_out_only_rows_of_openings_not_known_to_be_public(spark, any_warehouse):
     flags = {10: False, 11: True, 12: None}
     openings = [OPENING | {"opening_id": key, "status_id": 6, "confidential": flag} for key, flag in flags.items()]
