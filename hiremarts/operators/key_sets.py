@@ -1,7 +1,7 @@
 """Narrowing large tables to a set of integer keys, at a cost that follows the set rather than the tables."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -16,8 +16,9 @@ from hiremarts.storage import materialize
 
 _RANGES = 32
 _FINE_RANGE_BITS = 12
-_SLOTS_PER_KEY = 32
-_MOST_SLOTS = 1 << 24
+_KEYS_PER_WORD = 2
+_MARKS_PER_KEY = 3
+_MOST_WORDS = 1 << 21
 
 
 class KeySet:
@@ -31,7 +32,7 @@ class KeySet:
         """The rows of a source table whose ``link`` is in the set, whatever the size of either.
 
         A salted semi-join decides. So that few other rows of a large table reach its shuffle, the scan skips what
-        lies outside the set's ranges, and then drops rows that a one-hash Bloom filter of at most 16 MB rules out.
+        lies outside the set's ranges, and then drops rows that a Bloom filter of at most 16 MB rules out.
         """
         placed = scan.withColumn("_position", row_position(scan))
         likely = placed if within_broadcast_limit(scan) else placed.where(self._may_hold(F.col(link)))
@@ -53,8 +54,9 @@ class KeySet:
         return scan.where(~in_doubt).union(unlisted(scan.where(in_doubt)))
 
     def _may_hold(self, value: Column) -> Column:
-        slots, marks = self._marks
-        is_marked = F.substring(marks.scalar(), (_slot(value, slots) + 1).cast("int"), 1) == F.lit(b"\1")
+        size, words = self._filter
+        place, marks = _place_and_marks(value, size)
+        is_marked = F.get(words.scalar(), place).bitwiseAND(marks) == marks
         return any_of([value.between(low, high) for low, high in self._ranges]) & is_marked
 
     @cached_property
@@ -62,15 +64,14 @@ class KeySet:
         return covering_ranges(self.keys, "key")
 
     @cached_property
-    def _marks(self) -> tuple[int, DataFrame]:
-        """The number of hash slots, and a one-cell table with a byte for each that says whether a key falls in it."""
-        slots = min(_SLOTS_PER_KEY * (self.keys.count() + 1), _MOST_SLOTS)
-        placed = self.keys.select(_slot(F.col("key"), slots).alias("slot"))
-        words = placed.groupBy(F.shiftright("slot", 5)).agg(F.expr("bit_or(shiftleft(1, int(slot % 32)))")).toArrow()
-        bits = np.zeros(slots // 32, "<i4")
-        bits[words[0].to_numpy()] = words[1].to_numpy()
-        marks = np.unpackbits(bits.view(np.uint8), bitorder="little").tobytes()
-        return slots, literal_table(self.keys.sparkSession, [(marks,)], "marks binary")
+    def _filter(self) -> tuple[int, DataFrame]:
+        """The number of 64-bit words in the Bloom filter, and a one-cell table that holds them."""
+        size = min(self.keys.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
+        place, marks = _place_and_marks(F.col("key"), size)
+        marked = self.keys.groupBy(place.alias("place")).agg(F.bit_or(marks).alias("marks")).toArrow()
+        words = np.zeros(size, np.int64)
+        words[marked["place"].to_numpy()] = marked["marks"].to_numpy()
+        return size, literal_table(self.keys.sparkSession, [(words,)], "words array<bigint>")
 
 
 def covering_ranges(rows: DataFrame, key: str, *spanned: str) -> list[tuple]:
@@ -98,5 +99,10 @@ def any_of(conditions: Sequence[Column]) -> Column:
     return any_of(conditions[: len(conditions) // 2]) | any_of(conditions[len(conditions) // 2 :])
 
 
-def _slot(value: Column, slots: int) -> Column:
-    return F.pmod(F.xxhash64(value.cast("long")), slots)
+def _place_and_marks(value: Column, size: int) -> tuple[Column, Column]:
+    """Which word of the filter a key falls in, and the bits that it sets there. One hash gives both."""
+    hashed = F.xxhash64(value.cast("long"))
+    bits = (F.shiftright(hashed, 6 * mark).bitwiseAND(63).cast("int") for mark in range(_MARKS_PER_KEY))
+    marks = (F.call_function("shiftleft", F.lit(1).cast("long"), bit) for bit in bits)
+    place = F.pmod(F.shiftright(hashed, 6 * _MARKS_PER_KEY), size).cast("int")
+    return place, reduce(lambda some, more: some.bitwiseOR(more), marks)

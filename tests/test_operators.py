@@ -318,6 +318,12 @@ def test_narrowing_keeps_just_the_rows_of_the_keys(unfriendly_session, keys):
     assert rows_of(key_set.exclude(rows, "k")) == in_order((key,) for key in values if key not in wanted)
 
 
+def test_the_filter_of_millions_of_keys_still_rules_out_nearly_all_others(spark):
+    even, others = KeySet(spark.range(0, 10_000_000, 2)), spark.range(100_000)
+    passing = dict(others.where(even._may_hold(F.col("id"))).groupBy(F.col("id") % 2).count().collect())
+    assert passing[0] == 50_000 and passing.get(1, 0) < 500
+
+
 def test_covering_ranges_leave_out_the_widest_gaps(spark):
     rows = spark.range(100).selectExpr("id * id * id AS k", "-id AS v")
     ranges = covering_ranges(rows, "k", "v")
