@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hiremarts.llm.arrays import sum_by_key
 from hiremarts.llm.kneser_ney import MAX_ORDER, KneserNey, cross_entropies, ngrams
 from hiremarts.llm.tables import column, texts_by_id, written
-from hiremarts.llm.tasks import Batches, Columns, in_slices, map_batches, map_partitions
+from hiremarts.llm.tasks import Batches, Columns, in_slices, map_batches, map_partitions, rows_where
 from hiremarts.operators.keyed import listed_values
 
 UNDETERMINED = "und"
@@ -82,10 +82,28 @@ def identify_language(
     texts are ``und`` and only those are rejected. A tie goes to the first language by name. Rows without an id are
     left out, rows that share one count once, other columns are ignored, and an empty table gives no rows.
     """
+    identify = partial(_identify, models, _surprise_limit(max_false_rejects))
+    schema = "doc_id long, lang_pred string, score double, cross_entropy double, rejected boolean"
+    return map_batches(texts_by_id(docs, id_col, text_col), identify, schema)
+
+
+def in_known_languages(
+    docs: DataFrame, models: LanguageModels, *, max_false_rejects: float = 0.01, text_col: str = "text"
+) -> DataFrame:
+    """The rows whose text ``identify_language`` does not reject, unchanged and with all their columns.
+
+    Each row is judged where it is read, so nothing is shuffled, however many go. Null and letterless texts go, long
+    ones are read whole, repeated rows are judged alike, and an empty table gives no rows.
+    """
+    text = F.coalesce(column(text_col).cast("string"), F.lit(""))
+    return rows_where(docs, text, partial(_is_known, models, _surprise_limit(max_false_rejects)))
+
+
+def _surprise_limit(max_false_rejects: float) -> float:
+    """How many standard deviations above its mean a value lies at most that often, by Cantelli's inequality."""
     if not 0 < max_false_rejects < 1:
         raise ValueError("max_false_rejects must lie between 0 and 1")
-    schema = "doc_id long, lang_pred string, score double, cross_entropy double, rejected boolean"
-    return map_batches(texts_by_id(docs, id_col, text_col), partial(_identify, models, max_false_rejects), schema)
+    return (1 / max_false_rejects - 1) ** 0.5
 
 
 def _count(order: int, batches: Batches) -> Iterator[Columns]:
@@ -164,20 +182,29 @@ def _own_entropy(models: LanguageModels, batch: pa.RecordBatch) -> Columns:
     return batch["lang"], entropies[np.arange(len(own)), own], lengths
 
 
-def _identify(models: LanguageModels, max_false_rejects: float, batch: pa.RecordBatch) -> Columns:
-    entropies, lengths = cross_entropies(list(models.models.values()), batch["text"], models.order)
+def _identify(models: LanguageModels, limit: float, batch: pa.RecordBatch) -> Columns:
+    return batch["doc_id"], *_verdicts(models, limit, batch["text"])
+
+
+def _is_known(models: LanguageModels, limit: float, texts: pa.Array) -> np.ndarray:
+    *_, rejected = _verdicts(models, limit, texts)
+    return ~rejected
+
+
+def _verdicts(models: LanguageModels, limit: float, texts: pa.Array) -> Columns:
+    """Each text's language, its score, its cross-entropy, and whether it is rejected."""
+    entropies, lengths = cross_entropies(list(models.models.values()), texts, models.order)
     letterless, rows = lengths == 0, len(lengths)
     if not models.models:
-        return batch["doc_id"], [UNDETERMINED] * rows, np.zeros(rows), pa.nulls(rows), letterless
+        return [UNDETERMINED] * rows, np.zeros(rows), pa.nulls(rows), letterless
 
     best, bits = entropies.argmin(axis=1), entropies.min(axis=1)
     posterior = 1 / np.exp2((bits[:, None] - entropies) * lengths[:, None]).sum(axis=1)
     mean, between, within = np.array([models.usual.get(lang, _UNCALIBRATED) for lang in models.models])[best].T
     surprise = (bits - mean) / np.sqrt(between + within / np.maximum(lengths, 1))
     return (
-        batch["doc_id"],
         pa.array([*models.models, UNDETERMINED]).take(np.where(letterless, len(models.models), best)),
         np.where(letterless, 0.0, posterior),
         pa.array(bits, mask=letterless),
-        letterless | (surprise > np.sqrt(1 / max_false_rejects - 1)),
+        letterless | (surprise > limit),
     )

@@ -7,10 +7,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -49,6 +51,20 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(step, in_slices(batches, sized_by)), schema)
 
 
+def rows_where(rows: DataFrame, text: Column, test: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose ``text`` passes ``test``, which gets about a megabyte at a time. No other column leaves Spark."""
+    _ship_package(rows.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def passes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            slices = in_slices([pa.record_batch({"text": texts})])
+            yield pa.array(np.concatenate([np.empty(0, bool), *(test(part["text"]) for part in slices)]))
+        pa.default_memory_pool().release_unused()
+
+    return rows.where(passes(text))
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], sized_by: str = "text", size: int = BATCH_BYTES) -> Batches:
     """Cut batches between rows, so that each has about ``size`` bytes in the column ``sized_by``."""
     for batch in batches:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from hiremarts.llm.kneser_ney import KneserNey, cross_entropies, ngrams, symbol_bits
-from hiremarts.llm.language_id import identify_language, train_language_models
+from hiremarts.llm.language_id import identify_language, in_known_languages, train_language_models
 from hiremarts.session import literal_table
 from tests.llm.corpus import SYLLABLES, by_id, documents, made_odd, prose
 
@@ -68,6 +68,15 @@ def test_unseen_texts_get_their_language_and_foreign_ones_are_rejected(spark, la
     assert all(found[key].rejected and found[key].lang_pred in SYLLABLES for key in foreign)
 
 
+def test_the_filter_keeps_just_what_is_not_rejected_and_shuffles_nothing(unfriendly_session, labelled):
+    texts = {1: None, 2: "", 3: "это совсем другой язык " * 9, 4: prose(200_000, 4), 5: prose(30, 5, "zu"), 6: "1 2"}
+    docs, models = documents(unfriendly_session, texts).coalesce(1), train_language_models(labelled)
+    kept = in_known_languages(docs, models)
+    assert dict(kept.collect()) == {4: texts[4], 5: texts[5]}
+    assert by_id(identify_language(docs, models).where("NOT rejected")).keys() == {4, 5}
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_models_that_would_be_too_large_are_fitted_on_a_sample_but_lose_no_language(spark, labelled):
     docs = documents(spark, {0: prose(30, 999, "ka"), 1: prose(30, 999, "zu")})
     found = by_id(identify_language(docs, train_language_models(labelled, order=6, max_ngrams=10_000)))
