@@ -1,10 +1,10 @@
 """Finding benchmark items in a corpus, verbatim or paraphrased, by latent semantic retrieval."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,12 @@ from hiremarts.session import literal_table
 _LEAKS = "doc_id long, item_id long, overlap double, cosine double, answer_found boolean, near_word long"
 _CLOSING_WORDS = 3
 _SCORES_AT_ONCE = 1 << 18
+_RUNS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
 class Search:
-    """How candidates are found. The space is fitted on at most ``sample_texts``, but all texts are searched."""
+    """How close passages are found. The space is fitted on at most ``sample_texts``, but all texts are searched."""
 
     passage_words: int = 20
     rank: int = 192
@@ -65,9 +66,12 @@ def find_leaks(
     the position ``near_word``; all null for a clean document. A tie goes to the smaller item id.
 
     Every passage of every text is projected into a latent space (see ``latent``) and compared with the benchmark's.
-    Around each close one, the words themselves are held to ``evidence``; case and punctuation do not count. Without
-    an ``answer_col``, an item's closing words are its answer. The benchmark is taken ``search.block_bytes`` at a time,
-    which bounds what the tasks are sent, and the corpus is never shuffled.
+    Around each close one, the words themselves are held to ``evidence``; case and punctuation do not count. A short
+    excerpt need not make its passage close, so the same is done wherever a text has ``evidence.run_words`` of an
+    item's words in a row, or all of a shorter item, whatever the cosine. Only rewordings depend on ``min_cosine``.
+
+    Without an ``answer_col``, an item's closing words are its answer. The benchmark is taken ``search.block_bytes`` at
+    a time, which bounds what the tasks are sent, and the corpus is never shuffled.
 
     Null and empty texts are clean, long ones are searched whole, and items without words match nothing. Rows without
     an id are left out, documents that share one count once, items that share one are all searched for, other
@@ -85,7 +89,8 @@ def find_leaks(
     found = [literal_table(docs.sparkSession, [], _LEAKS)]
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct()
-        index = BenchmarkIndex(chosen.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")]), search)
+        ordered = chosen.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
+        index = BenchmarkIndex(ordered, search, evidence.run_words)
         if len(index.queries):
             index.fit(texts)
             found.append(written(map_batches(texts, partial(_search, index, evidence), _LEAKS)))
@@ -134,10 +139,39 @@ def _share_run(words: list[int], region: list[int], length: int) -> bool:
     return any(tuple(region[start : start + length]) in runs for start in range(len(region) - length + 1))
 
 
+class Runs:
+    """The runs of ``length`` terms at the given ``starts`` by their hashes, with the queries in which they start."""
+
+    def __init__(self, terms: np.ndarray, starts: np.ndarray, queries: np.ndarray, length: int):
+        hashes = _run_hashes(terms, length)[starts]
+        order = np.lexsort((queries, hashes))
+        order = order[arrays.changes(hashes[order], queries[order])]
+        self.hashes, self.counts = np.unique(hashes[order], return_counts=True)
+        self.length, self.queries, self.offsets = length, queries[order], arrays.offsets_of(self.counts)
+
+    def find(self, terms: np.ndarray, room: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places and queries of all matches, some at a time. A run may take up ``room`` terms from each place."""
+        places = np.flatnonzero(room >= self.length)
+        found, runs = arrays.find_sorted(self.hashes, _run_hashes(terms, self.length)[places])
+        places, starts, counts = places[found], self.offsets[runs], self.counts[runs]
+        for first, end in arrays.cut_by_size(counts, _RUNS_AT_ONCE):
+            part = slice(first, end)
+            yield np.repeat(places[part], counts[part]), self.queries[arrays.ranges(starts[part], counts[part])]
+
+
+def _run_hashes(terms: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` terms from each place on that has so many left."""
+    mixed, hashes = arrays.mix(terms.astype(np.uint64)), np.zeros(max(len(terms) - length + 1, 0), np.uint64)
+    for step in range(length):
+        hashes *= arrays.GOLDEN
+        hashes += mixed[step : step + len(hashes)]
+    return hashes
+
+
 class BenchmarkIndex:
-    """A block of items, cut into queries of about a passage each, and their places in the latent space."""
+    """A block of items, cut into queries of about a passage each, their places in the latent space, and their runs."""
 
-    def __init__(self, items: pa.Table, search: Search):
+    def __init__(self, items: pa.Table, search: Search, run_words: int):
         self.search, self.item_ids = search, items["item_id"].to_pylist()
         texts, answers = (items[name].combine_chunks() for name in ("text", "answer"))
         hashes, _ = word_hashes(pa.concat_arrays([texts, answers]))
@@ -153,6 +187,13 @@ class BenchmarkIndex:
         self.queries = np.full((len(part), self.query_words), self.vocabulary.size, np.int32)
         self.queries.ravel()[arrays.ranges(np.arange(len(part)) * self.query_words, ends - self.query_start)] = terms
 
+        query_of_term = np.repeat(np.arange(len(part)), ends - self.query_start)
+        self.runs, run_lengths = [], lengths.clip(1, run_words)
+        for length in np.unique(run_lengths).tolist():
+            chosen = np.flatnonzero(run_lengths == length)
+            starts = arrays.ranges(bounds[chosen], lengths[chosen] - length + 1)
+            self.runs.append(Runs(terms, starts, query_of_term[starts], length))
+
     def fit(self, texts: DataFrame) -> None:
         self.vectors = term_vectors(texts, self.queries, self.vocabulary, self.search.rank, self.search.sample_texts)
         self.query_vectors = _unit(sum_rows(self.vectors, self.queries))
@@ -168,6 +209,19 @@ class BenchmarkIndex:
             found += zip((passage + first).tolist(), query.tolist(), cosines[passage, query].tolist())
         return found
 
+    def excerpts(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
+        """The passage, query and cosine of every pair in which the same run starts, however far apart they are."""
+        # A run ends with its text, or before a word that no item has.
+        stops = np.union1d(passages.bounds, np.flatnonzero(passages.terms == self.vocabulary.size))
+        room = np.repeat(stops[1:], np.diff(stops)) - np.arange(len(passages.terms))
+        firsts = passages.bounds[passages.owner] + passages.start
+        for places, queries in chain.from_iterable(runs.find(passages.terms, room) for runs in self.runs):
+            pairs = (np.searchsorted(firsts, places, side="right") - 1) * len(self.queries) + queries
+            passage, query = np.divmod(np.unique(pairs), len(self.queries))
+            vectors = _unit(sum_rows(self.vectors, passages.rows(passage)))
+            cosines = np.einsum("ij,ij->i", vectors, self.query_vectors[query])
+            yield from zip(passage.tolist(), query.tolist(), cosines.tolist())
+
     def region(self, passages: Passages, passage: int, query: int) -> list[int]:
         """The words that the whole item, with some insertions, could take up if this part of it lay in the passage."""
         item, text = self.items[self.query_item[query]], passages.owner[passage]
@@ -187,7 +241,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def _search(index: BenchmarkIndex, evidence: Evidence, batch: pa.RecordBatch) -> Columns:
     passages, doc_ids, best = Passages(index.vocabulary, batch["text"]), batch["doc_id"].to_pylist(), {}
-    for passage, query, cosine in index.candidates(passages):
+    for passage, query, cosine in chain(index.candidates(passages), index.excerpts(passages)):
         item = index.query_item[query]
         if checked := index.items[item].check(index.region(passages, passage, query), evidence):
             pair = doc_ids[passages.owner[passage]], index.item_ids[item]
