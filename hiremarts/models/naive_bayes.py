@@ -1,7 +1,8 @@
 """Naive Bayes over categories, as count tables that stay in Spark. There may be any number of classes.
 
-A row is not paired with every class. Each of its values, each two of them, and all of them together put forward the
-class that they most often had in training. Those few are then scored on all the row's values.
+A row gets the class with the highest posterior of all, yet is not paired with every class. Each of its values, each two
+of them, and all of them together put forward the class that they most often had in training. The best of those sets a
+score to beat, and another class is left unscored only if an upper bound shows that it cannot reach that score.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,8 @@ from hiremarts.storage import materialize
 
 # A class's values are taken to follow those of all rows until it has about so many rows of its own.
 _PRIOR_ROWS = 20
+# Added to upper bounds, so that rounding never rules out a class that ties with the best.
+_SLACK = 1e-6
 
 
 def likeliest_classes(past: DataFrame, new: DataFrame, key: str, label: str, features: Sequence[Column]) -> DataFrame:
@@ -35,24 +38,53 @@ def likeliest_classes(past: DataFrame, new: DataFrame, key: str, label: str, fea
     contexts = materialize(asked.select("values").distinct()).withColumn("context", context)
     nominated = materialize(lookup(contexts, favourites, "context", spread_by="values").drop("context").distinct())
 
-    best = _scored(nominated, seen, len(features)).groupBy("values").agg(_best_class(F.round("score", 9)))
+    gains, bases = _weights(seen, len(features))
+    to_beat = materialize(_scored(nominated, gains, bases).groupBy("values").agg(F.max("score").alias("to_beat")))
+    contenders = materialize(_contenders(to_beat, gains, bases))
+    best = _scored(contenders, gains, bases).groupBy("values").agg(_best_class(F.round("score", 9)))
     by_profile = best.select(F.xxhash64("values").alias("profile"), F.col("class").alias("predicted"))
     profiled = new.withColumn("profile", F.xxhash64(values))
     unique = by_profile.groupBy("profile").agg(F.min("predicted").alias("predicted"))
     return lookup(profiled, unique, "profile", spread_by=key, how="left").drop("profile")
 
 
-def _scored(nominated: DataFrame, seen: DataFrame, features: int) -> DataFrame:
-    """The log posterior of each (values, class), up to a constant. A value never seen with a class adds nothing."""
+def _weights(seen: DataFrame, features: int) -> tuple[DataFrame, DataFrame]:
+    """The positive ``gain`` of each (value, class) that occurs, and the ``base`` of each class, which gains add to."""
     total = seen.agg(F.sum("count")).first()[0] or 0
-    value = F.explode("values")
-    together = materialize(seen.withColumn("value", value).groupBy("value", "class").agg(F.sum("count").alias("both")))
+    each_value = seen.select("class", "count", F.posexplode("values").alias("place", "value"))
+    together = materialize(each_value.groupBy("place", "value", "class").agg(F.sum("count").alias("both")))
     of_value = together.groupBy("value").agg(F.sum("both").alias("with_value"))
     gain = F.log1p(F.col("both") / F.col("with_value") * (total / _PRIOR_ROWS))
-    gains = lookup(together, of_value, "value", spread_by="class").select("value", "class", gain.alias("gain"))
+    gains = lookup(together, of_value, "value", spread_by="class").select("place", "value", "class", gain.alias("gain"))
     size = F.sum("count")
     bases = seen.groupBy("class").agg((F.log(size) - features * F.log(size + _PRIOR_ROWS)).alias("base"))
+    return materialize(gains), materialize(bases)
+
+
+def _contenders(to_beat: DataFrame, gains: DataFrame, bases: DataFrame) -> DataFrame:
+    """Every (values, class) that may win, given that some class reaches the score ``to_beat``."""
+    peaks = gains.groupBy("class", "place").agg(F.max("gain").alias("peak"))
+    of_class = peaks.groupBy("class").agg(F.collect_list("peak").alias("peaks")).join(bases, "class")
+    # The most that a class can score on a row of whose values this one gains it most.
+    bound = F.aggregate("peaks", F.col("base") + _SLACK, lambda score, peak: score + F.least(peak, F.col("gain")))
+    bounded = lookup(gains, of_class, "class", spread_by="value").withColumn("bound", bound)
+    bounds = materialize(bounded.select("value", "class", "bound"))
+
+    # With the score's whole part in the key, a common value does not pair all its rows with all its rare classes.
+    asked = to_beat.withColumn("value", F.explode("values")).withColumn("level", F.floor("to_beat"))
+    levels = asked.select("value", "level").distinct()
+    within_reach = materialize(lookup(bounds, levels, "value", spread_by="class").where("bound >= level"))
+    sharing = lookup(asked, within_reach, ["value", "level"], spread_by="values").where("bound >= to_beat")
 
+    # A class that shares no value with a row scores its base, so only that with the best base can win in this way.
+    best_base = bases.agg(_best_class(F.round("base", 9)))
+    unrelated = to_beat.select("values").crossJoin(F.broadcast(best_base))
+    return sharing.select("values", "class").unionByName(unrelated).distinct()
+
+
+def _scored(nominated: DataFrame, gains: DataFrame, bases: DataFrame) -> DataFrame:
+    """The log posterior of each (values, class), up to a constant. A value never seen with a class adds nothing."""
+    value = F.explode("values")
     evidence = lookup(nominated.withColumn("value", value), gains, ["value", "class"], spread_by="values", how="left")
     summed = evidence.groupBy("values", "class").agg(F.zeroifnull(F.sum("gain")).alias("gain"))
     based = lookup(summed, bases, "class", spread_by="values", keys_like=nominated)

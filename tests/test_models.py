@@ -1,7 +1,10 @@
 """Models: accuracy on rows they have not seen, agreement with direct solutions, and no peeking."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 
 from hiremarts import models
 from hiremarts.models.features import with_screening_numbers
+from hiremarts.models.naive_bayes import likeliest_classes
+from hiremarts.session import literal_table
 from hiremarts.sources import SharedFolder
 from tests.compare import rows_of, sql_rows
 from tests.tables import APPLICATION, OPENING, OneTenant, at
@@ -261,6 +266,38 @@ def test_hundreds_of_reasons_are_told_apart_even_by_two_facts_together(spark):
     assert len(scored) == 400 and (scored.reason == scored.predicted_reason).all()
 
 
+def classify(spark, past: list[tuple], new: list[tuple]) -> list[str]:
+    labelled = literal_table(spark, past, "label string, a int, b int, c int")
+    asked = literal_table(spark, [(key, *row) for key, row in enumerate(new)], "key int, a int, b int, c int")
+    predicted = likeliest_classes(labelled, asked, "key", "label", [F.col(name) for name in "abc"])
+    return frame(predicted).predicted.tolist()
+
+
+def test_a_class_that_is_second_for_every_value_can_be_the_likeliest(spark):
+    leaders = [("a", 1, 0, 0), ("b", 0, 1, 0), ("c", 0, 0, 1)]
+    past = leaders * 40 + [("second", *row[1:]) for row in leaders] * 30 + [("commonest", 0, 0, 0)] * 100
+    assert classify(spark, past, [(1, 1, 1)]) == ["second"]
+
+
+def test_the_likeliest_class_is_that_of_scoring_every_class(unfriendly_session):
+    draw = random.Random(0)
+    labels = [f"class {key}" for key, size in enumerate([90, 40, 25, 12, 10, 5, 3, 2] + [1] * 30) for _ in range(size)]
+    past = [(label, *(min(int(draw.expovariate(0.6)), 7) for _ in range(3))) for label in labels]
+    sizes = Counter(labels)
+    with_value = Counter(value for _, *row in past for value in enumerate(row))
+    both = Counter((label, value) for label, *row in past for value in enumerate(row))
+
+    def posterior(label: str, row: tuple) -> Fraction:
+        chance = Fraction(sizes[label])
+        for value in enumerate(row):
+            chance *= (both[label, value] + 20 * Fraction(with_value[value] or 1, len(past))) / (sizes[label] + 20)
+        return chance
+
+    new = list(product(range(9), repeat=3))
+    expected = [min((-posterior(label, row), label) for label in sizes)[1] for row in new]
+    assert classify(unfriendly_session, past, new) == expected
+
+
 def test_large_screening_numbers_keep_their_order(spark):
     notices = [-5, 30, 365, 366, 5000, 1e300]
     rows = [APPLICATION | {"app_id": key, "app_meta_data": f'{{"noticeDays": {n}}}'} for key, n in enumerate(notices)]
