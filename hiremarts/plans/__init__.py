@@ -23,7 +23,7 @@ from hiremarts.plans.refresh import (
     refresh_tenant,
     refused_rows,
 )
-from hiremarts.plans.requests import RefreshService, Reply
+from hiremarts.plans.requests import Answers, RefreshService, Reply
 from hiremarts.plans.row_history import history_table, mart_row_history, record_versions
 from hiremarts.plans.tenants import (
     RunLedger,
@@ -34,6 +34,7 @@ from hiremarts.plans.tenants import (
 )
 
 __all__ = [
+    "Answers",
     "RefreshResult",
     "RefreshService",
     "Reply",

@@ -60,6 +60,15 @@ class Reply(NamedTuple):
         return common | {"timeTaken": self.time_taken, "rowsLoaded": self.rows_loaded, "message": batches}
 
 
+class Answers(NamedTuple):
+    """The outcome of several requests. Either table can be read without computing the other."""
+
+    # A row like ``Reply`` for each request.
+    replies: DataFrame
+    # A row for each entry of each ``message``, after the request's place ``request_no``, from 0, and its ``client_id``.
+    batches: DataFrame
+
+
 class _CommonBuild(NamedTuple):
     """A mart's rows and batched keys for several tenants."""
 
@@ -94,8 +103,13 @@ class RefreshService:
             return Reply(*self.serve_all(job, [request]).first())
 
     def serve_all(self, job: str, requests: Sequence[Request]) -> DataFrame:
-        """Serve requests side by side, and return a row like ``Reply`` for each. Those for one target take turns.
+        """Serve requests as ``answer_all`` does, and return a row like ``Reply`` for each."""
+        return self.answer_all(job, requests).replies
 
+    def answer_all(self, job: str, requests: Sequence[Request]) -> Answers:
+        """Serve requests side by side. Those for one target take turns.
+
+        A reply holds all its statuses in one row. For large tenants read ``batches``, which never gathers them.
         Where the mart is built for all of them together, that time counts toward each one's ``time_taken``.
         """
         folder, queues = scratch_folder(self.spark, "replies"), defaultdict(list)
@@ -119,7 +133,8 @@ class RefreshService:
             build_seconds = time.monotonic() - build_started
             served = run_concurrently(self.spark, lambda queue: list(map(answer, queue)), queues.values())
         outcomes = literal_table(self.spark, [outcome for queue in served for outcome in queue], _OUTCOME_SCHEMA)
-        return self._with_messages(outcomes, self.marts.get(job), folder)
+        batches = self._batch_statuses(outcomes, self.marts.get(job), folder)
+        return Answers(_with_messages(outcomes, batches), batches)
 
     def _refresh(self, job: str, request: Request, common: _CommonBuild | None, batch_folder: StoragePath) -> int:
         tenant = require_safe_name(request.get(SOURCE), "source")
@@ -159,12 +174,18 @@ class RefreshService:
             log.warning("The common %s build failed, so each request will run on its own: %s", job, error)
             return None
 
-    def _with_messages(self, outcomes: DataFrame, mart: Mart | None, folder: StoragePath) -> DataFrame:
+    def _batch_statuses(self, outcomes: DataFrame, mart: Mart | None, folder: StoragePath) -> DataFrame:
         key = mart.schema[mart.anchor].dataType.simpleString() if mart else "bigint"
         columns = f"batch_no long, key_count long, first_key {key}, last_key {key}, rows_loaded long, request_no int"
         batches = self.spark.read.schema(columns).parquet(str(folder))
-        # A request without keys has no batch, and the outer join gives it one with nothing in it.
-        status = F.struct(
+        succeeded = outcomes.where("error IS NULL").select("request_no", "client_id")
+        # The requests go to the batches, so that one tenant's batches are not shuffled into one task.
+        described = batches.join(F.broadcast(succeeded), "request_no")
+        # A request without keys has no batch, and gets one with nothing in it.
+        idle = succeeded.join(batches.where("batch_no = 1"), "request_no", "left_anti")
+        return described.unionByName(idle, allowMissingColumns=True).select(
+            "request_no",
+            "client_id",
             F.coalesce("batch_no", F.lit(1)).alias("batch_no"),
             F.lit("Success").alias("job_status"),
             F.zeroifnull("key_count").alias("key_count"),
@@ -172,6 +193,9 @@ class RefreshService:
             "last_key",
             F.zeroifnull("rows_loaded").alias("rows_loaded"),
         )
-        succeeded = outcomes.where("error IS NULL").select("request_no").join(batches, "request_no", "left")
-        messages = succeeded.groupBy("request_no").agg(F.sort_array(F.collect_list(status)).alias("message"))
-        return outcomes.join(messages, "request_no", "left").drop("request_no")
+
+
+def _with_messages(outcomes: DataFrame, batches: DataFrame) -> DataFrame:
+    status = F.struct(*batches.drop("request_no", "client_id").columns)
+    messages = batches.groupBy("request_no").agg(F.sort_array(F.collect_list(status)).alias("message"))
+    return outcomes.join(messages, "request_no", "left").drop("request_no")

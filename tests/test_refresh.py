@@ -225,6 +225,23 @@ def test_a_successful_reply_has_a_status_for_each_batch_of_eligible_keys(spark,
     assert [tuple(entry.values()) for entry in service.serve("nps", requests[0]).as_message()["message"]] == batches
 
 
+def test_batch_statuses_can_be_read_without_gathering_them_in_one_row(unfriendly_session, warehouse, tmp_path, capsys):
+    tables = {
+        "opening": [OPENING, OPENING | {"opening_id": 11, "tenant": "idle"}],
+        "evaluation": [(key, 1000, 702, 9001, 9, None, None) for key in range(1, 41)],
+    }
+    source = SharedFolder(unfriendly_session, write_tables(tmp_path / "source", ONE_TENANT | tables))
+    requests = [{"clientId": name, "scrSchemaName": name, "dstSchemaName": name} for name in ("acme", "idle", "a;b")]
+    answers = plans.RefreshService(unfriendly_session, source, warehouse, batch_size=1).answer_all("nps", requests)
+    expected = [(0, "acme", key, "Success", 1, key, key, 1) for key in range(1, 41)]
+    expected.append((1, "idle", 1, "Success", 0, None, None, 0))
+    assert sorted(answers.batches.collect()) == expected
+    assert sorted(answers.replies.select("client_id", F.inline("message")).collect()) == [row[1:] for row in expected]
+    answers.batches.explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "collect_list" not in plan
+
+
 def test_the_time_taken_includes_the_common_build(spark, warehouse, three_tenants, monkeypatch):
     clock, build = time.monotonic, Mart.build
 
