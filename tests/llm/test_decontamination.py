@@ -53,6 +53,45 @@ def test_the_space_holds_nearly_as_much_as_that_of_an_exact_svd(spark):
     assert held == pytest.approx((np.linalg.svdvals(weighted / lengths)[:6] ** 2).sum(), rel=0.01)
 
 
+@pytest.mark.parametrize("common_terms", [256, 4096])
+def test_every_passage_of_every_text_shapes_the_space(spark, common_terms):
+    draw = random.Random(0)
+    topics = [[f"t{topic}w{word}" for word in range(4)] for topic in range(4)]
+    scattered = [f"s{word}" for word in range(600)]
+
+    def about(words: list[str], length: int) -> str:
+        return " ".join(draw.choices(words, k=length))
+
+    # Two topics occur only near the end of one long text among thousands.
+    long = " ".join([about(topics[0], 80_000), about(scattered, 3000), about(topics[2], 9000), about(topics[3], 7000)])
+    texts = [*(f"{about(topics[key % 2], 15)} unlisted" for key in range(5000)), long, ""]
+    listed = pa.array([" ".join(words) for words in (*topics, scattered)])
+    vocabulary = latent.Vocabulary(np.unique(latent.word_hashes(listed)[0]), 20)
+    rows = latent.Passages(vocabulary, pa.array(texts)).rows()
+    counts = np.array([np.bincount(row, minlength=vocabulary.size + 1)[:-1] for row in rows])
+    weights = np.log((len(rows) + 1000) / ((counts > 0).sum(axis=0) + 10))
+    unit = counts * weights / np.linalg.norm(counts * weights, axis=1, keepdims=True)
+    exact = np.linalg.eigh(unit.T @ unit / len(unit) + unit[:2].T @ unit[:2] / 2).eigenvectors[:, -4:]
+
+    docs = documents(spark, dict(enumerate(texts)))
+    found = latent.term_vectors(docs, rows[:2], vocabulary, 4, common_terms)[:-1] / weights[:, None]
+    assert np.abs(found @ found.T - exact @ exact.T).max() < 0.002
+
+
+@settings(max_examples=50, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.integers(0, 20), min_size=6, max_size=6), max_size=20), st.sampled_from([0, 256, 600]))
+def test_pairs_of_common_and_rare_terms_are_summed_exactly(terms, common_terms):
+    rows, weights = 30 * np.array(terms, np.int32).reshape(-1, 6), np.linspace(1, 3, 600)
+    counts = np.array([np.bincount(row, minlength=601)[:-1] for row in rows]).reshape(-1, 600)
+    scaled = counts / np.maximum(np.linalg.norm(counts * weights, axis=1, keepdims=True), 1)
+    corners = [(256 * row, 256 * column) for row in range(3) for column in range(row + 1)]
+    pairs, triangle = latent.TermPairs(np.arange(601), weights, common_terms), np.zeros((600, 600))
+    for (tile,), (cells,), (sums,) in pairs.tiles([rows[:7], rows[7:]], 0.5):
+        row, column = np.divmod(np.frombuffer(cells, np.uint16), 256)
+        triangle[corners[tile][0] + row, corners[tile][1] + column] += np.frombuffer(sums, np.float32)
+    assert np.allclose(triangle + triangle.T, 0.5 * scaled.T @ scaled)
+
+
 def test_the_search_finds_what_checking_every_pair_would_and_leaves_clean_texts_alone(spark):
     texts = {key: prose(150, key) for key in range(400)}
     for key, item in ITEMS.items():
