@@ -9,12 +9,17 @@ from hiremarts.marts.matches import first_missing
 from hiremarts.marts.milestones import STAGES, qualifying_transitions
 from hiremarts.marts.rejected_apls import EXIT_ORDER, REJECTED_APLS, named_exits
 from hiremarts.operators.joins import lookup
-from hiremarts.operators.keyed import stack
+from hiremarts.operators.keyed import require_values, stack
+from hiremarts.operators.skew import materialize_if_large
 from hiremarts.sources import Source, SourceLike, open_source
 
 
 def dropped_key_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Every eligible key that a refresh leaves out, with the first required match that it lacks."""
+    """Every eligible key that a refresh leaves out, with the first required match that it lacks.
+
+    Large marts are checked one after the other. In a single plan, adaptive execution would share the tasks out among
+    them by compressed bytes, and give all the keys of a mart to one or two.
+    """
     tables = open_source(spark, source)
     matched = [
         (nps.NPS, "eval_id", nps.matched_evaluations, nps.REQUIRED_MATCHES),
@@ -26,7 +31,8 @@ def dropped_key_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
         for mart, key, join, required in matched
     ]
     findings.append(_rejections_without_exit(spark, tables))
-    return stack(rows.toDF("mart", "ids", "reason") for rows in findings).where(F.isnotnull("reason"))
+    dropped = (rows.toDF("mart", "ids", "reason").where(F.isnotnull("reason")) for rows in findings)
+    return stack(map(materialize_if_large, dropped))
 
 
 def ambiguous_winner_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -75,8 +81,14 @@ def duration_zero_causes(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def _rejections_without_exit(spark: SparkSession, tables: Source) -> DataFrame:
+    """Keys and exits meet in one aggregation, so a task holds each id once and sorts nothing."""
     steps = tables.code_table("status").select(F.col("status_id").alias("from_step"), F.lit(True).alias("known"))
-    exits = tables["application_exit"].join(steps, "from_step", "left").groupBy(F.col("application_id").alias("ids"))
-    found = exits.agg(F.lit(True).alias("_has_exit"), F.max("known").alias("_has_exit_step"))
-    rejections = eligible_rejections(spark, tables).join(found, "ids", "left")
+    exits = require_values(tables["application_exit"], "application_id").join(steps, "from_step", "left")
+    marks = [
+        eligible_rejections(spark, tables).withColumn("is_key", F.lit(True)),
+        exits.select(F.col("application_id").alias("ids"), F.lit(True).alias("is_exit"), "known"),
+    ]
+    found = F.max("is_exit").alias("_has_exit"), F.max("known").alias("_has_exit_step")
+    per_id = stack(marks).groupBy("ids").agg(F.count("is_key").cast("int").alias("listed"), *found)
+    rejections = per_id.withColumn("ids", F.explode(F.array_repeat("ids", "listed")))
     return rejections.select(F.lit(REJECTED_APLS.name), "ids", first_missing(["exit", "exit_step"]))

@@ -63,6 +63,16 @@ def test_a_missing_match_drops_the_row_and_the_audit_names_it(spark):
     ]
 
 
+def test_the_audit_of_large_tables_leaves_no_shuffles_for_the_marts_to_share(unfriendly_session, capsys):
+    exits = [(1, 702, "X", ""), (1, 999, "X", ""), (2, None, "X", ""), (None, 702, "X", ""), (9, 999, "X", "")]
+    applications = [APPLICATION | {"app_id": key} for key in (1, 2, 3, 3)]
+    source = OneTenant(unfriendly_session, application=applications, application_exit=exits)
+    audit = dropped_key_audit(unfriendly_session, source)
+    audit.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert rows_of(audit) == [("rejected_apls", 2, "exit_step"), *[("rejected_apls", 3, "exit")] * 2]
+
+
 def test_a_match_without_a_name_keeps_the_row(spark):
     nameless = {"employee": [(1, None, None), (2, None, None)], "job_level": [(1, None)]}
     assert values(spark, POSITION, "ta_spoc_name", "jl_name", **nameless) == [(" ", "")]
