@@ -33,6 +33,10 @@ _LIST_KEYS = {
 }
 # Added to the applicants of every list, so that a share of very few applicants is not taken at face value.
 _DOUBT = 3
+_PAGE_PLACES = 16
+_OFFERS_PER_TASK = 500_000
+# The offers to someone with more known openings than this are shared among tasks.
+_VISITS_PER_SHARE = 1000
 
 
 def recommend_openings(spark: SparkSession, source: SourceLike, suggestions: int = 10) -> DataFrame:
@@ -46,7 +50,9 @@ def recommend_openings(spark: SparkSession, source: SourceLike, suggestions: int
     is_hidden = F.col("is_last") & (F.col("visit_no") > 1)
     known = visits.where(~is_hidden)
 
-    hidden = visits.where(is_hidden).select("applicant_id", F.col("opening_id").alias("hidden_id"), "before.*")
+    hidden = visits.where(is_hidden).select(
+        "applicant_id", F.col("opening_id").alias("hidden_id"), (F.col("visit_no") - 1).alias("visits"), "before.*"
+    )
     latest = hidden.withColumnRenamed("opening_id", "from_id")
     best = _best_new_openings(latest, known, _ranked_lists(known, openings), suggestions)
     return best.select(
@@ -123,26 +129,63 @@ def _list_weights(moves: DataFrame) -> dict[str, float]:
 def _best_new_openings(latest: DataFrame, known: DataFrame, lists: DataFrame, suggestions: int) -> DataFrame:
     """Someone with n known openings finds enough new ones in the first n + ``suggestions`` places of a list.
 
-    So each known opening asks for one more place, and the result is that of reading the lists in full.
+    So only the pages that hold these places are fetched, and the result is that of reading the lists in full. Pages
+    are unpacked after their last shuffle, in as many tasks as their entries call for.
     """
-    last_place = F.col("visit_no") + suggestions
-    places = F.sequence(F.when(F.col("visit_no") == 1, 1).otherwise(last_place), last_place)
+    last_page = _page(F.col("visits") + suggestions)
+    pages_per_list, deepest = latest.agg(F.sum(last_page + 1), F.max(last_page)).first()
+    pages = materialize(
+        lists.withColumn("page", _page(F.col("place")))
+        .where(F.col("page") <= (deepest or 0))
+        .groupBy("list", "page")
+        .agg(F.collect_list(F.struct("opening_id", "score")).alias("entries"))
+    )
+
     next_month = F.concat_ws("/", F.lit("month"), "tenant", "family", F.col("month_no") + 1)
-    wanted = (
-        lookup(known.select("applicant_id", "visit_no"), latest, "applicant_id", spread_by="visit_no")
-        .withColumn("list", F.explode(F.array(*map(_list_name, _LIST_KEYS), next_month)))
-        .withColumn("place", F.explode(places))
+    names = [*map(_list_name, _LIST_KEYS), next_month]
+    shares = F.ceil(F.col("visits") / _VISITS_PER_SHARE).alias("shares")
+    wanted = latest.withColumn("page", F.explode(F.sequence(F.lit(0), last_page))).select(
+        "applicant_id", "hidden_id", shares, "page", F.explode(F.array(*names)).alias("list")
     )
-    rank = F.row_number().over(Window.partitionBy("applicant_id").orderBy(F.desc("score"), "opening_id"))
-    return (
-        lookup(wanted, lists, ["list", "place"], spread_by="applicant_id")
-        .join(known.select("applicant_id", "opening_id"), ["applicant_id", "opening_id"], "left_anti")
-        .groupBy("applicant_id", "opening_id", "hidden_id")
-        .agg(F.max("score").alias("score"))
-        .withColumn("suggestion_rank", rank)
-        .where(F.col("suggestion_rank") <= suggestions)
-        .withColumn("suggestion_rank", F.col("suggestion_rank").cast("long"))
+    offered = lookup(wanted, pages, ["list", "page"], spread_by="applicant_id").drop("list", "page")
+    sharing = latest.select("applicant_id", "hidden_id", shares)
+    visited = lookup(known.select("applicant_id", "opening_id"), sharing, "applicant_id", spread_by="opening_id")
+    # A known opening is an entry without a score, which strikes out the offers of it.
+    struck = F.array(F.struct("opening_id", F.lit(None).cast("double").alias("score")))
+    packed = offered.unionByName(visited.select(*sharing.columns, struck.alias("entries")))
+
+    offers = (pages_per_list or 0) * len(names) * _PAGE_PLACES
+    tasks = max(-(-offers // _OFFERS_PER_TASK), latest.sparkSession.sparkContext.defaultParallelism)
+    scored = (
+        _in_shares(packed)
+        .repartition(tasks, "applicant_id", "share")
+        .select("applicant_id", "share", "hidden_id", F.inline("entries"))
+        .groupBy("applicant_id", "share", "hidden_id", "opening_id")
+        .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
+        .where("is_new")
     )
+    return _leading(_leading(scored, suggestions, "applicant_id", "share"), suggestions, "applicant_id")
+
+
+def _page(place: Column) -> Column:
+    return F.floor((place - 1) / _PAGE_PLACES)
+
+
+def _in_shares(packed: DataFrame) -> DataFrame:
+    """Add the ``share`` of each row. Where an applicant has several, entries are dealt out to them by opening."""
+
+    def part(share: Column, entries: Column) -> Column:
+        return F.struct(share.cast("long").alias("share"), entries.alias("entries"))
+
+    dealt = F.transform("entries", lambda entry: part(F.pmod(F.xxhash64(entry.opening_id), "shares"), F.array(entry)))
+    parts = F.when(F.col("shares") > 1, dealt).otherwise(F.array(part(F.lit(0), F.col("entries"))))
+    return packed.select("applicant_id", "hidden_id", F.inline(parts))
+
+
+def _leading(scored: DataFrame, suggestions: int, *group: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), "opening_id"))
+    best = scored.withColumn("rank", rank).where(F.col("rank") <= suggestions)
+    return best.withColumn("suggestion_rank", F.col("rank").cast("long")).drop("rank")
 
 
 def _list_name(kind: str) -> Column:

@@ -7,6 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hiremarts.session import session_settings
+
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per source table in the folder."""
@@ -60,6 +62,15 @@ def plan_nodes(plan) -> list:
     return [plan, *(node for child in children for node in plan_nodes(child))]
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run ``rows`` with a fixed plan, and count the rows that go through its shuffles."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        execution = rows.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+    shuffles = (node for node in plan_nodes(execution.executedPlan()) if node.nodeName() == "Exchange")
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
