@@ -1,23 +1,30 @@
 """Naive Bayes over categories, as count tables that stay in Spark. There may be any number of classes.
 
-A row gets the class with the highest posterior of all, yet is not paired with every class. Each of its values, each two
-of them, and all of them together put forward the class that they most often had in training. The best of those sets a
-score to beat, and another class is left unscored only if an upper bound shows that it cannot reach that score.
+A row gets the class with the highest posterior of all, yet is not paired with every class. The few largest classes, the
+leaders, are scored where the row lies, and it is settled there if an upper bound shows that no other can reach the best
+of them.
+
+Only the remaining rows are searched further. Each of a row's values, each two of them, and all of them together put
+forward the other class that they most often had in training. The best so far sets a score to beat, and a class is left
+unscored only if its upper bound is below that score.
 """
 
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hiremarts.operators.joins import lookup
+from hiremarts.operators.keyed import stack
 from hiremarts.storage import materialize
 
 # A class's values are taken to follow those of all rows until it has about so many rows of its own.
 _PRIOR_ROWS = 20
 # Added to upper bounds, so that rounding never rules out a class that ties with the best.
 _SLACK = 1e-6
+# How many classes are scored for every row. No prediction depends on it.
+_LEADERS = 16
 
 
 def likeliest_classes(past: DataFrame, new: DataFrame, key: str, label: str, features: Sequence[Column]) -> DataFrame:
@@ -27,25 +34,35 @@ def likeliest_classes(past: DataFrame, new: DataFrame, key: str, label: str, fea
     """
     values = F.array(*(F.xxhash64(F.lit(place), feature) for place, feature in enumerate(features)))
     seen = materialize(past.groupBy(values.alias("values"), F.col(label).alias("class")).count())
-    asked = new.withColumn("values", values)
-
-    places = range(len(features))
-    subsets = dict.fromkeys([(), *combinations(places, 1), *combinations(places, 2), tuple(places)])
-    hashed = (f"xxhash64(0{''.join(f', values[{place}]' for place in subset)})" for subset in subsets)
-    context = F.explode(F.expr(f"array({', '.join(hashed)})"))
-    in_context = seen.withColumn("context", context).groupBy("context", "class").agg(F.sum("count").alias("count"))
-    favourites = materialize(in_context.groupBy("context").agg(_best_class(F.col("count"))))
-    contexts = materialize(asked.select("values").distinct()).withColumn("context", context)
-    nominated = materialize(lookup(contexts, favourites, "context", spread_by="values").drop("context").distinct())
-
     gains, bases = _weights(seen, len(features))
-    to_beat = materialize(_scored(nominated, gains, bases).groupBy("values").agg(F.max("score").alias("to_beat")))
-    contenders = materialize(_contenders(to_beat, gains, bases))
-    best = _scored(contenders, gains, bases).groupBy("values").agg(_best_class(F.round("score", 9)))
+    leaders = _leaders(bases)
+    if leaders.isEmpty():
+        return new.withColumn("predicted", F.lit(None).cast(seen.schema["class"].dataType))
+
+    def of_others(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(leaders), "class", "left_anti")
+
+    bounds = _bounds(of_others(gains), bases)
+    led = _with_best_leader(new.withColumn("values", values), key, len(features), leaders, gains, bounds)
+    best_other_base = of_others(bases).agg(F.max("base") + _SLACK).first()[0]
+    is_open = F.greatest("_reach", F.lit(best_other_base)) >= F.col("_score")
+    led = materialize(led.select(*new.columns, "predicted", "_score", F.when(is_open, F.col("values")).alias("values")))
+    settled, unsettled = led.where("values IS NULL").drop("_score", "values"), led.where("values IS NOT NULL")
+    if unsettled.isEmpty():
+        return settled
+
+    so_far = materialize(unsettled.select("values", "predicted", "_score").toDF("values", "class", "score").distinct())
+
+    def scored_with(rivals: DataFrame) -> GroupedData:
+        return so_far.unionByName(_scored(materialize(rivals), gains, bases).select(*so_far.columns)).groupBy("values")
+
+    nominated = _nominated(so_far.select("values"), of_others(seen), len(features))
+    to_beat = materialize(scored_with(nominated).agg(F.max("score").alias("to_beat")))
+    best = scored_with(_contenders(to_beat, bounds, of_others(bases))).agg(_best_class(F.round("score", 9)))
     by_profile = best.select(F.xxhash64("values").alias("profile"), F.col("class").alias("predicted"))
-    profiled = new.withColumn("profile", F.xxhash64(values))
+    profiled = unsettled.select(*new.columns, F.xxhash64("values").alias("profile"))
     unique = by_profile.groupBy("profile").agg(F.min("predicted").alias("predicted"))
-    return lookup(profiled, unique, "profile", spread_by=key, how="left").drop("profile")
+    return settled.unionByName(lookup(profiled, unique, "profile", spread_by=key, how="left").drop("profile"))
 
 
 def _weights(seen: DataFrame, features: int) -> tuple[DataFrame, DataFrame]:
@@ -57,19 +74,70 @@ def _weights(seen: DataFrame, features: int) -> tuple[DataFrame, DataFrame]:
     gain = F.log1p(F.col("both") / F.col("with_value") * (total / _PRIOR_ROWS))
     gains = lookup(together, of_value, "value", spread_by="class").select("place", "value", "class", gain.alias("gain"))
     size = F.sum("count")
-    bases = seen.groupBy("class").agg((F.log(size) - features * F.log(size + _PRIOR_ROWS)).alias("base"))
+    base = F.log(size) - features * F.log(size + _PRIOR_ROWS)
+    bases = seen.groupBy("class").agg(size.alias("size"), base.alias("base"))
     return materialize(gains), materialize(bases)
 
 
-def _contenders(to_beat: DataFrame, gains: DataFrame, bases: DataFrame) -> DataFrame:
-    """Every (values, class) that may win, given that some class reaches the score ``to_beat``."""
+def _leaders(bases: DataFrame) -> DataFrame:
+    """The largest classes with their bases. Their ``slot`` counts from 1 in the order of the classes."""
+    largest = bases.where(F.isnotnull("class")).orderBy(F.desc("size"), "class").limit(_LEADERS)
+    listed = largest.agg(F.sort_array(F.collect_list(F.struct("class", "base"))).alias("leaders"))
+    return materialize(listed.select(F.posexplode("leaders")).select((F.col("pos") + 1).alias("slot"), "col.*"))
+
+
+def _with_best_leader(
+    asked: DataFrame, key: str, features: int, leaders: DataFrame, gains: DataFrame, bounds: DataFrame
+) -> DataFrame:
+    """Add the best leader as ``predicted``, its ``_score``, and the highest bound of the row's values as ``_reach``."""
+    bases = [base for _, base in sorted(leaders.select("slot", "base").collect())]
+    by_slot = (F.zeroifnull(F.max(F.when(F.col("slot") == slot + 1, F.col("gain")))) for slot in range(len(bases)))
+    known = stack([gains.join(F.broadcast(leaders), "class"), bounds]).groupBy(F.col("value").alias("_value"))
+    of_value = materialize(known.agg(F.array(*by_slot).alias("_gains"), F.max("bound").alias("_bound")))
+
+    rows = asked.withColumns({"_scores": F.lit(bases), "_reach": F.lit(None).cast("double")})
+    added = {
+        "_scores": F.zip_with("_scores", F.coalesce("_gains", F.lit([0.0] * len(bases))), lambda a, b: a + b),
+        "_reach": F.greatest("_reach", "_bound"),
+    }
+    for place in range(features):
+        value = F.col("values")[place].alias("_value")
+        keys = asked.select(value)
+        rows = lookup(rows.select("*", value), of_value, "_value", spread_by=key, how="left", keys_like=keys)
+        rows = rows.withColumns(added).drop(*of_value.columns)
+    # Rounding is slow, and only decides among scores that nearly tie.
+    rounded = F.transform("_scores", lambda score: F.when(score + _SLACK >= F.col("_score"), F.round(score, 9)))
+    return (
+        rows.withColumn("_score", F.array_max("_scores"))
+        .withColumn("_rounded", rounded)
+        .withColumn("_slot", F.array_position("_rounded", F.array_max("_rounded")))
+        .join(F.broadcast(leaders.toDF("_slot", "predicted", "_base")), "_slot", "left")
+    )
+
+
+def _nominated(profiles: DataFrame, seen: DataFrame, features: int) -> DataFrame:
+    """The (values, class) whose class was the commonest in some context of these values."""
+    places = range(features)
+    subsets = dict.fromkeys([(), *combinations(places, 1), *combinations(places, 2), tuple(places)])
+    hashed = (f"xxhash64(0{''.join(f', values[{place}]' for place in subset)})" for subset in subsets)
+    context = F.explode(F.expr(f"array({', '.join(hashed)})"))
+    in_context = seen.withColumn("context", context).groupBy("context", "class").agg(F.sum("count").alias("count"))
+    favourites = materialize(in_context.groupBy("context").agg(_best_class(F.col("count"))))
+    contexts = profiles.withColumn("context", context)
+    return lookup(contexts, favourites, "context", spread_by="values").drop("context").distinct()
+
+
+def _bounds(gains: DataFrame, bases: DataFrame) -> DataFrame:
+    """Per (value, class), the most that the class can score on a row of whose values this one gains it most."""
     peaks = gains.groupBy("class", "place").agg(F.max("gain").alias("peak"))
     of_class = peaks.groupBy("class").agg(F.collect_list("peak").alias("peaks")).join(bases, "class")
-    # The most that a class can score on a row of whose values this one gains it most.
     bound = F.aggregate("peaks", F.col("base") + _SLACK, lambda score, peak: score + F.least(peak, F.col("gain")))
     bounded = lookup(gains, of_class, "class", spread_by="value").withColumn("bound", bound)
-    bounds = materialize(bounded.select("value", "class", "bound"))
+    return materialize(bounded.select("value", "class", "bound"))
 
+
+def _contenders(to_beat: DataFrame, bounds: DataFrame, bases: DataFrame) -> DataFrame:
+    """Every (values, class) that may win, given that some class reaches the score ``to_beat``."""
     # With the score's whole part in the key, a common value does not pair all its rows with all its rare classes.
     asked = to_beat.withColumn("value", F.explode("values")).withColumn("level", F.floor("to_beat"))
     levels = asked.select("value", "level").distinct()
