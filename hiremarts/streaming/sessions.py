@@ -15,6 +15,7 @@ from hiremarts.functions.times import month_no, period_no
 from hiremarts.operators.joins import lookup
 from hiremarts.operators.keyed import require_values, stack
 from hiremarts.operators.ordered import HighestBefore, Previous, running, slice_hot_groups
+from hiremarts.operators.skew import hot_values, materialize_if_large
 from hiremarts.sinks import ParquetTable, ParquetWarehouse
 from hiremarts.sources import Source, SourceLike, open_source
 from hiremarts.storage import materialize
@@ -44,28 +45,35 @@ def live_opening_sessions(
         # Counts add up, so the batch's number is published with its rows and a repeat is skipped.
         if table.version().note.get("batch_no") == batch_no:
             return
-        bursts = materialize(_bursts(batch, open_source(batch.sparkSession, source), gap))
+        bursts = _bursts(batch, open_source(batch.sparkSession, source), gap)
         table.upsert(_merge(bursts, table, gap), note={"batch_no": batch_no})
 
     return LiveTable(table, changes, apply, lambda stored: stored.where("changes > 0"))
 
 
 def _bursts(batch: DataFrame, tables: Source, gap: timedelta) -> DataFrame:
-    """Rows in the same stretch of one gap's length surely share a session, so they are summed up early."""
-    per_application = materialize(
-        require_values(batch, "app_id", "state_change_date")
-        .groupBy("app_id", period_no("state_change_date", gap).alias("stretch"))
-        .agg(
-            F.min("state_change_date").alias("session_start"),
-            F.max("state_change_date").alias("session_end"),
-            F.count("*").alias("changes"),
-            F.count_if(F.col("to_step") == tables.codes.rejected_step).alias("rejections"),
-        )
+    """The batch as short sessions, most of them of one row.
+
+    Rows in the same stretch of one gap's length surely share a session, so those of a busy opening are summed up
+    early. Elsewhere that would cost a shuffle and spare hardly a row.
+    """
+    is_rejection = F.col("to_step").eqNullSafe(tables.codes.rejected_step).alias("is_rejection")
+    changes = require_values(batch, "app_id", "state_change_date").select("app_id", "state_change_date", is_rejection)
+    openings = require_values(batch_applications(tables, changes.select("app_id")), "opening_id")
+    placed = materialize(lookup(changes, openings, "app_id").drop("app_id"))
+    single = placed.select(
+        "opening_id",
+        F.col("state_change_date").alias("session_start"),
+        F.col("state_change_date").alias("session_end"),
+        F.lit(1).cast("long").alias("changes"),
+        F.col("is_rejection").cast("long").alias("rejections"),
     )
-    openings = require_values(batch_applications(tables, per_application.select("app_id")), "opening_id")
-    placed = lookup(per_application, openings, "app_id", spread_by="stretch")
-    first_start = F.min("session_start").alias("session_start")
-    return placed.groupBy("opening_id", "stretch").agg(first_start, *_totals()).drop("stretch")
+    busy = hot_values(placed, F.col("opening_id"))
+    if not busy:
+        return single
+    is_busy, first_start = F.col("opening_id").isin(busy), F.min("session_start").alias("session_start")
+    summed = single.where(is_busy).groupBy("opening_id", period_no("session_start", gap)).agg(first_start, *_totals())
+    return stack([single.where(~is_busy), summed.select(*single.columns)])
 
 
 def _merge(bursts: DataFrame, table: ParquetTable, gap: timedelta) -> DataFrame:
@@ -73,7 +81,8 @@ def _merge(bursts: DataFrame, table: ParquetTable, gap: timedelta) -> DataFrame:
         # The last burst may end up to one gap after its start, and reach one gap further.
         return (F.col("session_end") >= earliest - gap) & (F.col("session_start") <= latest + 2 * gap)
 
-    stored = within_reach(table, bursts, may_touch).where("changes > 0").withColumn("is_stored", F.lit(True))
+    touched = materialize_if_large(within_reach(table, bursts, may_touch).where("changes > 0"))
+    stored = touched.withColumn("is_stored", F.lit(True))
 
     key, order = ["opening_id"], ["session_start", "is_stored"]
     pieces = slice_hot_groups(stack([bursts, stored]), "opening_id", order)

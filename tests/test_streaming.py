@@ -217,6 +217,20 @@ def test_a_busy_application_is_reduced_before_any_shuffle(spark, warehouse, eval
     assert rows_of(live.read().select("responses")) == [(5000,)] * 4
 
 
+@pytest.mark.parametrize("applications, minutes_apart, shuffles", [(500, 60, 3.5), (1, 1, 1.5)])
+def test_changes_are_shuffled_few_times_on_their_way_into_sessions(
+    spark, warehouse, changes, many_applications, cost_of, applications, minutes_apart, shuffles
+):
+    size = 20_000
+    time = f"timestamp_ntz'2020-01-01' + make_dt_interval(0, 0, id DIV {applications} * {minutes_apart})"
+    step = "if(id % 4 = 0, 710L, NULL) AS to_step"
+    batch = spark.range(size).selectExpr(f"id % {applications} AS app_id", step, f"{time} AS state_change_date")
+    live = streaming.live_opening_sessions(changes.stream, many_applications, warehouse, "live")
+    assert cost_of(live, batch)["shuffled"] < shuffles * size
+    totals = live.read().selectExpr("count(*)", "sum(changes)", "sum(rejections)")
+    assert rows_of(totals) == [(size if minutes_apart > 30 else applications, size, size // 4)]
+
+
 @pytest.mark.parametrize("kind", ["sessions", "stalls", "follow_ups"])
 def test_a_small_batch_reads_little_of_the_stored_history(
     spark, warehouse, changes, evaluations, many_applications, cost_of, kind
